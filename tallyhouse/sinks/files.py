@@ -1,0 +1,84 @@
+"""The few file system calls that the sinks need, on whichever file system a path names."""
+
+from __future__ import annotations
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def sibling(self, name: str) -> Location:
+        """The location of that name in the same folder."""
+        parent = self._fs.makeQualified(self._hadoop_path).getParent()
+        return Location(self.spark, f"{parent.toString().rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """The names in this folder in ascending order; none if the folder is absent."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._hadoop_path)
+
+    def modified_ms(self) -> int:
+        return self._fs.getFileStatus(self._hadoop_path).getModificationTime()
+
+    def set_modified_ms(self, epoch_ms: int) -> None:
+        self._fs.setTimes(self._hadoop_path, epoch_ms, -1)
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create this file; fails if it exists."""
+        stream = self._fs.create(self._hadoop_path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def move_unless_taken(self, target: Location) -> bool:
+        """Rename to ``target`` in one step; false, with nothing changed, if that name is taken.
+
+        ``FileSystem.rename`` would overwrite a local file or move into an existing folder, so this
+        goes through ``FileContext``, as Spark does for its own streaming logs.
+        """
+        gateway = self.spark.sparkContext._gateway
+        rename = getattr(gateway.jvm, "org.apache.hadoop.fs.Options$Rename")
+        no_overwrite = gateway.new_array(rename, 0)
+        contexts = getattr(gateway.jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
+        try:
+            context.rename(self._hadoop_path, target._hadoop_path, no_overwrite)
+        except Py4JJavaError:
+            if target.exists() and self.exists():
+                return False
+            raise
+        return True
+
+    def remove(self) -> None:
+        """Remove with all content. Only for locations that the caller created in this run."""
+        self._fs.delete(self._hadoop_path, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove when the application ends. Only for locations that the caller just created."""
+        self._fs.deleteOnExit(self._hadoop_path)
