@@ -14,7 +14,10 @@ from pathlib import Path
 def definition_of(job: Callable) -> str | None:
     """One self-contained statement, or nothing for a job whose result is an estimate."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    shared_terms = Path(__file__).with_suffix(".sql").read_text(encoding="utf-8")
-    return f"{shared_terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return with_shared_terms(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_shared_terms(query: str) -> str:
+    """The query preceded by the terms that it may use."""
+    terms = Path(__file__).with_suffix(".sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{query})"

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
-# The written forms of money, counts, small integers, dates and times of day.
+# The written forms of money, sums of money, small integers, dates and times of day.
 MONEY_FORM = "[+-]?[0-9]{1,16}([.][0-9]{1,2})?"
-COUNT_FORM = "[+-]?[0-9]{1,16}"
+TOTAL_FORM = "[+-]?[0-9]{1,26}([.][0-9]{1,2})?"
 INTEGER_FORM = "[+-]?[0-9]{1,9}"
 DATE_FORM = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_FORM = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -41,9 +41,9 @@ def money(text: Column | str) -> Column:
     return _read(text, MONEY_FORM, MONEY)
 
 
-def whole_count(text: Column | str) -> Column:
-    """A count of up to sixteen digits."""
-    return _read(text, COUNT_FORM, "bigint")
+def large_sum(text: Column | str) -> Column:
+    """A sum of amounts, which may have ten digits more than any one of them."""
+    return _read(text, TOTAL_FORM, TOTAL)
 
 
 def integer(text: Column | str) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import last_per_group
 
 # The column family of user orders, and the qualifier under which each column is stored in it.
@@ -73,3 +74,16 @@ def current_value(column: str) -> Column:
 def current_cells(cells: DataFrame) -> DataFrame:
     """The latest version of every cell."""
     return last_per_group(cells, CELL_KEY, ["written_at"])
+
+
+def without_replaced(cells: DataFrame, new_cells: DataFrame) -> DataFrame:
+    """The cells whose key does not occur among ``new_cells``, which hold user-order columns only.
+
+    The new cells are folded into one bit each, so the join moves one short row per row key.
+    """
+    bit = F.coalesce(
+        *[F.when(is_cell_of([name]), 1 << place) for place, name in enumerate(ROW_COLUMNS)]
+    )
+    replaced = new_cells.groupBy("rowkey").agg(F.bit_or(bit).alias("replaced"))
+    is_replaced = F.zeroifnull(F.col("replaced").bitwiseAND(bit)) != 0
+    return lookup(cells, replaced, ["rowkey"]).where(~is_replaced).drop("replaced")

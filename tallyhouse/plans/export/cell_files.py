@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import ROW_NUMBER_DIGITS
 from tallyhouse.operators.cells import CELL_COLUMNS, to_sorted_cells
-from tallyhouse.plans.export.pairs import KeyedPairs, keyable, pair_up, with_rowkeys
+from tallyhouse.plans.export.pairs import KeyedPairs, pair_up, with_rowkeys
 from tallyhouse.sinks.folders import refuse_existing, write_new
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.scratch import new_folder
@@ -31,19 +31,10 @@ def export_files(
     rejected = USER_FEED.rejected(user_lines).unionByName(ORDER_FEED.rejected(order_lines))
     quarantine.keep("lines", rejected)
     users = USER_FEED.records(user_lines).withColumnRenamed("limit", "user_limit")
-    return _export(pair_up(users, ORDER_FEED.records(order_lines)), output, digits)
-
-
-def export_tables(
-    users: DataFrame,
-    orders: DataFrame,
-    output: str,
-    quarantine: Quarantine,
-    digits: int = ROW_NUMBER_DIGITS,
-) -> KeyedPairs:
-    """Export the user and order tables to a new folder; a null gives no cell."""
-    refuse_existing(users.sparkSession, output)
-    return _export(pair_up(users, keyable(orders, quarantine)), output, digits)
+    keyed = with_rowkeys(pair_up(users, ORDER_FEED.records(order_lines)), digits=digits)
+    # Key order is not number order: uid "1" is numbered before "1 2", whose keys sort before "1-".
+    write_new(_cast_all(to_sorted_cells(keyed.rows), "binary"), output)
+    return keyed
 
 
 def read_cell_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,12 +51,5 @@ def user_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cell_files(spark, f"{folder}/cells")
 
 
-def _export(pairs: DataFrame, output: str, digits: int) -> KeyedPairs:
-    keyed = with_rowkeys(pairs, digits=digits)
-    # Key order is not number order: uid "1" is numbered before "1 2", whose keys sort before "1-".
-    write_new(_cast_all(to_sorted_cells(keyed.rows), "binary"), output)
-    return keyed
-
-
 def _cast_all(cells: DataFrame, data_type: str) -> DataFrame:
     return cells.select([F.col(name).cast(data_type) for name in CELL_COLUMNS])

@@ -15,9 +15,10 @@ from tallyhouse.operators.cells import (
     current_cells,
     to_rows,
     to_sorted_cells,
+    without_replaced,
 )
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.export.cell_files import export_tables, read_cell_files
+from tallyhouse.plans.export.cell_files import read_cell_files
 from tallyhouse.plans.export.pairs import KeyedPairs, keyable, pair_up, with_rowkeys
 from tallyhouse.sinks.files import Location
 from tallyhouse.sinks.folders import Batch
@@ -28,7 +29,7 @@ from tallyhouse.sources.tables import CELLS, read_tables
 
 
 class CellTable:
-    """The wide-column table as Parquet snapshots whose files are in key order.
+    """The wide-column table as Parquet snapshots in which every file is in key order.
 
     Until its first change, the table consists of the ``earlier`` cells, if any are given.
     """
@@ -41,25 +42,30 @@ class CellTable:
     def read(self) -> DataFrame:
         return self._earlier if self._is_unwritten() else self._snapshots.read()
 
-    def load_export(self, folder: str) -> datetime | None:
+    def load(self, sorted_cells: DataFrame, name: str) -> datetime | None:
         """Merge an export in: its cells replace stored ones under equal keys, the rest stay.
 
-        Returns the ``written_at`` given to the new cells, or nothing if this export was loaded
-        before. Superseded versions of all cells are dropped on the way.
+        The new cells are staged as they come and never shuffled again; one snapshot then takes them
+        in together with the current version of each stored cell that they do not replace. Returns
+        their ``written_at``, or nothing if an export of that ``name`` was loaded before.
         """
-        # The names of an export's files are unique to the run that wrote it.
-        batch = Batch(f"export {Location(self.spark, folder).names()[-1]}")
+        batch = Batch(f"export {name}")
         if self._snapshots.includes(batch):
             return None
         version = self._next_version()
-        loaded = read_cell_files(self.spark, folder).withColumn("written_at", _literal(version))
+        staged = self._snapshots.stage(sorted_cells.withColumn("written_at", _literal(version)))
 
-        def merge(stored: DataFrame) -> DataFrame:
-            both = current_cells(self._earlier if self._is_unwritten() else stored)
-            ranges = both.unionByName(loaded).repartitionByRange(*CELL_KEY)
-            return current_cells(ranges).sortWithinPartitions(*CELL_KEY)
+        def survivors(stored: DataFrame) -> DataFrame:
+            stored = self._earlier if self._is_unwritten() else stored
+            kept = without_replaced(stored, self._snapshots.read_staged(staged))
+            return current_cells(kept).orderBy(*CELL_KEY)
 
-        return version if self._snapshots.update(merge, batch) else None
+        return version if self._snapshots.update(survivors, batch, staged=[staged]) else None
+
+    def load_files(self, folder: str) -> datetime | None:
+        """Load the cell files of an export, which go by the run id in their file names."""
+        cells = read_cell_files(self.spark, folder).sortWithinPartitions(*CELL_KEY)
+        return self.load(cells, name=Location(self.spark, folder).names()[-1])
 
     def append_missing(
         self,
@@ -101,9 +107,9 @@ def user_order_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide-column table after a fresh export of all user orders was merged into it."""
     folder = new_folder(spark, "bulk-load")
     users, orders, cells = read_tables(spark, data_dir, "t_user", "t_order", "stored_cells")
-    export_tables(users, orders, f"{folder}/staged", Quarantine(spark, f"{folder}/quarantine"))
+    pairs = pair_up(users, keyable(orders, Quarantine(spark, f"{folder}/quarantine")))
     table = CellTable(spark, f"{folder}/table", earlier=cells)
-    version = table.load_export(f"{folder}/staged")
+    version = table.load(to_sorted_cells(with_rowkeys(pairs).rows), name=str(data_dir))
     is_loaded = F.col("written_at") == _literal(version)
     return table.read().select(*CELL_COLUMNS, is_loaded.alias("is_loaded"))
 

@@ -30,12 +30,10 @@ def merge_backlog(
     new_ends = {name: end for name, end in ends.items() if end > merged_up_to.get(name, end - 1)}
     backlog = decoded(_between(messages, merged_up_to, new_ends))
 
-    stored = table.read()
     deltas = totals.click_deltas(backlog).unionByName(totals.spend_deltas(backlog, users))
-    report = materialize(totals.changes(stored, deltas))
+    report = materialize(totals.changes(table.read(), deltas))
     if new_ends:
         quarantine.keep("messages", dead_letters(backlog))
-        quarantine.keep("stored_values", totals.unreadable(stored))
         table.add(report.select("result_key", "delta"), *[Batch(*end) for end in new_ends.items()])
     return report
 
@@ -44,9 +42,9 @@ def totals_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes when the backlog of both topics is merged into the stored totals."""
     folder = new_folder(spark, "catch-up")
     table = ResultTable(spark, f"{folder}/results")
-    table.create(read_table(spark, data_dir, "stored_totals"))
-    clicks, orders, users = read_tables(spark, data_dir, "click_topic", "order_topic", "t_user")
     quarantine = Quarantine(spark, f"{folder}/quarantine")
+    table.open(read_table(spark, data_dir, "stored_totals"), quarantine)
+    clicks, orders, users = read_tables(spark, data_dir, "click_topic", "order_topic", "t_user")
     return merge_backlog(labelled(clicks, orders), users, table, quarantine)
 
 

@@ -42,6 +42,26 @@ class Snapshot:
         wanted = self.parts if parts is None else parts
         return {folder for part in wanted for folder in self.parts.get(part, [])}
 
+    def following(
+        self, replaced: Collection[str] | None, added: Collection[Staged], batches: Collection[Batch]
+    ) -> Snapshot:
+        """The next snapshot: without the replaced parts (``None``: all), with the added folders."""
+        kept = [] if replaced is None else [part for part in self.parts if part not in replaced]
+        parts = {part: list(self.parts[part]) for part in kept}
+        for staged in added:
+            for part, folder in staged.folders.items():
+                parts.setdefault(part, []).append(folder)
+        taken = self.batches | {batch.writer: batch.number for batch in batches}
+        return Snapshot(self.version + 1, parts, taken)
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows that are written under a table but belong to no snapshot yet."""
+
+    write_id: str
+    folders: dict[str, str]
+
 
 class SnapshotTable:
     """A table with atomic, replay-safe updates.
@@ -98,15 +118,16 @@ class SnapshotTable:
 
     def create(self, rows: DataFrame) -> bool:
         """Give the table its first rows; does nothing if it exists."""
-        return not self.exists() and self._commit(Snapshot(), rows, None, [])
+        return not self.exists() and self._commit(Snapshot(), rows)
 
     def update(
         self,
         change: Callable[[DataFrame], DataFrame],
         *batches: Batch,
         parts: Collection[str] | None = None,
+        staged: Collection[Staged] = (),
     ) -> bool:
-        """Replace the rows of ``parts`` (default: all) by ``change(rows)``.
+        """Replace the rows of ``parts`` (default: all) by ``change(rows)`` and any staged rows.
 
         Resulting rows that belong in other parts are added to those. If another writer commits
         first, the change is applied again on top of its snapshot. If the table already includes
@@ -116,7 +137,8 @@ class SnapshotTable:
             base = self._latest()
             if batches and all(map(base.includes, batches)):
                 return False
-            if self._commit(base, change(self._rows(base.folders(parts))), parts, batches):
+            rows = change(self._rows(base.folders(parts)))
+            if self._commit(base, rows, parts, batches, staged):
                 return True
         raise RuntimeError(f"other writers kept changing {self.root.path}")
 
@@ -127,6 +149,25 @@ class SnapshotTable:
         compacted = cut_up if self.part_by is not None else []
         return self.update(rows.select(self.schema.names).unionByName, *batches, parts=compacted)
 
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write rows where readers do not see them, for a later update to take in without a copy."""
+        write_id = uuid.uuid4().hex
+        folder = self.root / f"data/{write_id}"
+        rows = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema])
+        if self.part_by is None:
+            rows.write.parquet(folder.path)
+            return Staged(write_id, {_WHOLE: write_id})
+        # Rebalancing gathers small parts into one file each and spreads large ones over many tasks.
+        parted = rows.withColumn(_PART, _part_name(self.part_by)).hint("rebalance", _PART)
+        parted.write.partitionBy(_PART).parquet(folder.path)
+        names = [name for name in folder.names() if name.startswith(f"{_PART}=")]
+        return Staged(
+            write_id, {unquote(name.partition("=")[2]): f"{write_id}/{name}" for name in names}
+        )
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return self._rows(staged.folders.values())
+
     def unused_folders(self) -> list[str]:
         """Data folders outside the current snapshot, for a retention job to remove while idle."""
         used = _writes(self._latest().folders())
@@ -137,41 +178,24 @@ class SnapshotTable:
         self,
         base: Snapshot,
         rows: DataFrame,
-        replaced: Collection[str] | None,
-        batches: Collection[Batch],
+        replaced: Collection[str] | None = None,
+        batches: Collection[Batch] = (),
+        staged: Collection[Staged] = (),
     ) -> bool:
-        write_id = uuid.uuid4().hex
-        kept = [] if replaced is None else [part for part in base.parts if part not in replaced]
-        parts = {part: base.parts[part] for part in kept}
-        for part, folder in self._write(rows, write_id).items():
-            parts[part] = [*parts.get(part, []), folder]
-        taken = base.batches | {batch.writer: batch.number for batch in batches}
-        snapshot = Snapshot(base.version + 1, parts, taken)
-
-        draft = self.root / f"snapshots/_draft-{write_id}"
+        written = self.stage(rows)
+        snapshot = base.following(replaced, [written, *staged], batches)
+        draft = self.root / f"snapshots/_draft-{written.write_id}"
         draft.write_text(json.dumps(asdict(snapshot)))
         is_next = max(self._versions(), default=0) == base.version
         if not (is_next and draft.move_unless_taken(self._snapshot_file(snapshot.version))):
             draft.remove()
-            (self.root / f"data/{write_id}").remove()
+            (self.root / f"data/{written.write_id}").remove()
             return False
         self._own_versions.add(snapshot.version)
-        self._own_writes[write_id] = snapshot.version
+        self._own_writes |= {added.write_id: snapshot.version for added in (written, *staged)}
         self._expire_own(base, snapshot)
         return True
 
-    def _write(self, rows: DataFrame, write_id: str) -> dict[str, str]:
-        folder = self.root / f"data/{write_id}"
-        rows = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema])
-        if self.part_by is None:
-            rows.write.parquet(folder.path)
-            return {_WHOLE: write_id}
-        # Rebalancing gathers small parts into one file each and spreads large ones over many tasks.
-        parted = rows.withColumn(_PART, _part_name(self.part_by)).hint("rebalance", _PART)
-        parted.write.partitionBy(_PART).parquet(folder.path)
-        names = [name for name in folder.names() if name.startswith(f"{_PART}=")]
-        return {unquote(name.partition("=")[2]): f"{write_id}/{name}" for name in names}
-
     def _expire_own(self, base: Snapshot, latest: Snapshot) -> None:
         for snapshot in (base, latest):
             for write_id in _writes(snapshot.folders()) & self._own_writes.keys():

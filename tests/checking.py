@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.definitions import definition_of
+from tallyhouse.definitions import definition_of, with_shared_terms
 from tallyhouse.sources.tables import SCHEMAS, table_path
 
 _LIST_OF_TEXT = pa.list_(pa.string())
@@ -29,6 +29,11 @@ def expected_of(job, data_dir: str) -> pa.Table:
     return run_sql(data_dir, definition_of(job))
 
 
+def select(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query over the tables and the definitions' shared terms."""
+    return _tuples(run_sql(data_dir, with_shared_terms(query)))
+
+
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; only doubles may differ in their last digits."""
     got = actual.toArrow()
@@ -54,8 +59,12 @@ def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(f.name, _LIST_OF_TEXT if pa.types.is_list(f.type) else f.type) for f in table.schema]
 
 
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in table.columns]))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*[column.to_pylist() for column in table.columns])
+    rows = _tuples(table)
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
 
 
