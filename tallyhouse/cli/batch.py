@@ -6,22 +6,28 @@ import inspect
 import json
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.catalog import table_jobs
 from tallyhouse.cli import options
 from tallyhouse.functions.keys import ROW_NUMBER_DIGITS
 from tallyhouse.plans.export.cell_files import export_files
+from tallyhouse.plans.export.puts import COPIES, PUT_ROWS, put_user_orders
 from tallyhouse.plans.ingest.publishing import click_messages, order_messages, publish_files
 from tallyhouse.plans.ingest.typed_tables import load_order_files, load_user_files, order_table
 from tallyhouse.plans.store.loads import CellTable
 from tallyhouse.plans.store.reads import scan_range
+from tallyhouse.plans.store.user_changes import write_with_user_changes
 from tallyhouse.plans.totals.catch_up import merge_backlog
+from tallyhouse.plans.totals.repairs import resend_repaired
 from tallyhouse.plans.totals.stored import decode_totals
-from tallyhouse.sinks.folders import refuse_existing, write_new
+from tallyhouse.sinks.folders import read_folders, refuse_existing, write_new
+from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.results import ResultTable
-from tallyhouse.sources.messages import labelled
+from tallyhouse.sources.messages import DEAD_LETTERS, labelled
+from tallyhouse.sources.tables import CELLS, ORDERS, USER_UPDATES, USERS
 from tallyhouse.sources.text_files import read_lines
 
 
@@ -36,10 +42,32 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load an export into the wide-column table, all at once and only once."""
-    written_at = CellTable(spark, args.table).load_files(args.export)
+    written_at = _cell_table(spark, args).load_files(args.export)
     _report(loaded=written_at is not None)
 
 
+def append(spark: SparkSession, args: Namespace) -> None:
+    """Add the users' days that the wide-column table lacks, from Parquet users and orders."""
+    quarantine = Quarantine(spark, args.quarantine)
+    table = _cell_table(spark, args)
+    new = table.append_missing(*_users_and_orders(spark, args), quarantine, args.digits)
+    _report(rows=new.count, outgrew_padding=new.outgrew_padding, rejected=quarantine.counts)
+
+
+def put(spark: SparkSession, args: Namespace) -> None:
+    """Put joined Parquet users and orders into a keyed table, each in numbered copies."""
+    quarantine, target = Quarantine(spark, args.quarantine), KeyedTable(spark, args.table, PUT_ROWS)
+    put_user_orders(*_users_and_orders(spark, args), target, quarantine, args.copies)
+    _report(rows=target.read().count(), rejected=quarantine.counts)
+
+
+def apply_user_updates(spark: SparkSession, args: Namespace) -> None:
+    """Write the wide-column table's cells anew, with users changed and deleted ones erased."""
+    updates = spark.read.schema(USER_UPDATES).parquet(args.updates)
+    cells = write_with_user_changes(CellTable(spark, args.table).read(), updates, args.output)
+    _report(cells=cells.count())
+
+
 def scan(spark: SparkSession, args: Namespace) -> None:
     """Show the current cells in a range of row keys of the wide-column table."""
     cells = scan_range(CellTable(spark, args.table).read(), args.start, args.stop)
@@ -72,6 +100,13 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     _report(rejected=quarantine.counts)
 
 
+def resend(spark: SparkSession, args: Namespace) -> None:
+    """Repair the dead letters whose damage has only one reading, and publish them again."""
+    letters = read_folders(spark, [args.dead_letters], StructType.fromDDL(DEAD_LETTERS))
+    judged = resend_repaired(letters, *options.topics(spark, args), args.delivery)
+    _report(letters=judged.count(), resent=judged.dropna(subset="repaired_value").count())
+
+
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Merge the messages that no earlier catch-up has seen into the result table."""
     refuse_existing(spark, args.report)
@@ -103,10 +138,23 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def register(commands) -> None:
     parser = options.add_command(commands, "export", export)
     _add_locations(parser, "users", "orders", "output", "quarantine")
-    parser.add_argument("--digits", type=int, default=ROW_NUMBER_DIGITS, help="row number width")
+    _add_digits(parser)
 
     parser = options.add_command(commands, "load", load)
     _add_locations(parser, "export", "table")
+    _add_earlier_cells(parser)
+
+    parser = options.add_command(commands, "append", append)
+    _add_locations(parser, "users", "orders", "table", "quarantine")
+    _add_earlier_cells(parser)
+    _add_digits(parser)
+
+    parser = options.add_command(commands, "put", put)
+    _add_locations(parser, "users", "orders", "table", "quarantine")
+    parser.add_argument("--copies", type=int, default=COPIES, help="default: %(default)s")
+
+    parser = options.add_command(commands, "apply-user-updates", apply_user_updates)
+    _add_locations(parser, "table", "updates", "output")
 
     parser = options.add_command(commands, "scan", scan)
     _add_locations(parser, "table")
@@ -123,6 +171,11 @@ def register(commands) -> None:
     parser.add_argument("--delivery", help="a name under which a failed run can be repeated")
     parser.add_argument("--echo", type=int, metavar="N", help="also print N messages per topic")
 
+    parser = options.add_command(commands, "resend", resend)
+    _add_locations(parser, "dead-letters")
+    options.add_topic_options(parser)
+    parser.add_argument("--delivery", required=True, help="a name for this set of letters")
+
     parser = options.add_command(commands, "catch-up", catch_up)
     _add_locations(parser, "results", "report", "quarantine")
     options.add_topic_options(parser)
@@ -146,10 +199,28 @@ def _add_locations(parser, *names: str) -> None:
         parser.add_argument(f"--{name}", required=True, metavar="FOLDER")
 
 
+def _add_digits(parser) -> None:
+    parser.add_argument("--digits", type=int, default=ROW_NUMBER_DIGITS, help="row number width")
+
+
+def _add_earlier_cells(parser) -> None:
+    parser.add_argument("--earlier", metavar="FOLDER", help="Parquet cells to start a new table")
+
+
 def _add_row_limit(parser) -> None:
     parser.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
 
+def _cell_table(spark: SparkSession, args: Namespace) -> CellTable:
+    earlier = spark.read.schema(CELLS).parquet(args.earlier) if args.earlier else None
+    return CellTable(spark, args.table, earlier)
+
+
+def _users_and_orders(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    users = spark.read.schema(USERS).parquet(args.users)
+    return users, spark.read.schema(ORDERS).parquet(args.orders)
+
+
 def _like(default: object, text: str) -> object:
     return type(default)(text) if isinstance(default, int | float) else text
 

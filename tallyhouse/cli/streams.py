@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cli import options
-from tallyhouse.sinks.files import Location
+from tallyhouse.locations import Location
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.results import ResultTable
 from tallyhouse.sources.messages import labelled

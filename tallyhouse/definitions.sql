@@ -119,7 +119,9 @@ stored_values AS (
 ),
 -- What each usable message adds to the result table.
 additions AS (
-    SELECT 'click+' || pid AS result_key, CAST(1 AS DECIMAL(28, 2)) AS number FROM page_clicks
+    SELECT 'click+' || pid AS result_key, CAST(1 AS DECIMAL(28, 2)) AS number, arrived_at
+    FROM page_clicks
     UNION ALL
-    SELECT 'buy+' || coalesce(age, 0), amount FROM placed_orders LEFT JOIN user_ages USING (uid)
+    SELECT 'buy+' || coalesce(age, 0), amount, arrived_at
+    FROM placed_orders LEFT JOIN user_ages USING (uid)
 )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
+MONEY_DIGITS = 16
 
 # The written forms of money, sums of money, small integers, dates and times of day.
 MONEY_FORM = "[+-]?[0-9]{1,16}([.][0-9]{1,2})?"

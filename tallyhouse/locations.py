@@ -1,4 +1,4 @@
-"""The few file system calls that the sinks need, on whichever file system a path names."""
+"""The few file system calls that the jobs need, on whichever file system a path names."""
 
 from __future__ import annotations
 
@@ -32,6 +32,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
 
+    def content(self) -> tuple[int, int]:
+        """The number of files at or under this location, and their bytes."""
+        summary = self._fs.getContentSummary(self._hadoop_path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 

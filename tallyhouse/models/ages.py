@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models import tastes
-from tallyhouse.sinks.scratch import materialize, new_folder
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ class AgeModel(tastes.TasteModel):
 
 
 def with_cohort(buyers: DataFrame, users: DataFrame) -> DataFrame:
-    """Add each uid's smallest plausible ``known_age`` and its ``cohort``: train, test or unknown."""
+    """Add each uid's smallest plausible ``known_age`` and ``cohort``: train, test or unknown."""
     plausible = users.where(F.col("age").between(*PLAUSIBLE_AGES))
     known = plausible.groupBy("uid").agg(F.min("age").alias("known_age"))
     cohort = (

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import TOTAL, total
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import dated, priced
 
@@ -75,7 +75,7 @@ def daily_spend_forecast(
 
 
 def _daily_series(orders: DataFrame, cutoff: date, oldest: int, days: int) -> DataFrame:
-    """Per category, a map ``spend`` by day from the cut-off; all days before ``oldest`` share one."""
+    """Per category, a map ``spend`` by day from the cut-off; days before ``oldest`` share one."""
     day = F.greatest(F.datediff("buy_date", F.lit(cutoff)), F.lit(oldest - 1))
     usable = priced(dated(orders.where(F.col("cate_id").isNotNull()))).where(day < days)
     sums = usable.groupBy("cate_id", day.alias("day")).agg(total("amount").alias("amount"))

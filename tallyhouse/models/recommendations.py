@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models import tastes
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import write_new
-from tallyhouse.sinks.scratch import materialize, new_folder
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import dated
 
@@ -30,9 +31,10 @@ class Recommender:
 
     def __init__(self, history: DataFrame, places: int = 5):
         self.places = places
-        bought = tastes.purchases(history.where(F.col("cate_id").isNotNull()))
-        self.ranks, self.category_count = tastes.rank_categories(bought)
-        self.baskets = materialize(tastes.baskets(bought, self.ranks))
+        self.bought = tastes.purchases(history.where(F.col("cate_id").isNotNull()))
+        self.ranks, self.category_count = tastes.rank_categories(self.bought)
+        self.modelled = min(self.category_count, tastes.MODELLED_CATEGORIES)
+        self.baskets = materialize(tastes.baskets(self.bought, self.ranks))
 
     def fit(self, groups: int = 32, iterations: int = 4) -> tastes.TasteModel:
         """Find the taste groups by classification EM."""
@@ -40,9 +42,8 @@ class Recommender:
         heaviest = F.array_max(
             F.transform("basket", lambda entry: F.struct(entry.weight, entry.rank.alias("rank")))
         )
-        model, _ = tastes.fit_tastes(
-            self.baskets.withColumn("group", heaviest.rank % groups), categories
-        )
+        by_favourite = self.baskets.withColumn("group", F.zeroifnull(heaviest.rank) % groups)
+        model, _ = tastes.fit_tastes(by_favourite, categories)
         for _ in range(iterations if categories else 0):
             likeliest = model.infer(lambda chances, _: pa.array(chances.argmax(axis=1)), "bigint")
             model, _ = tastes.fit_tastes(self.baskets.withColumn("group", likeliest), categories)
@@ -65,13 +66,32 @@ class Recommender:
 
     def _recommend(self, preferred: Column) -> DataFrame:
         """Take the preferred ranks, then fill any free places from all categories by popularity."""
-        enough = F.least(F.size("basket") + self.places, F.lit(self.category_count))
+        enough = F.least(F.size("basket") + self.places, F.lit(self.modelled))
         in_order = F.concat(preferred, F.sequence(F.lit(0).cast("bigint"), enough - 1))
         chosen = F.slice(F.array_except(in_order, "basket.rank"), 1, self.places)
         picks = self.baskets.select("uid", F.posexplode(chosen).alias("index", "rank"))
+        if self.category_count > self.modelled:
+            picks = picks.unionByName(self._beyond_model())
         named = lookup(picks, self.ranks, ["rank"], "inner")
         return named.select("uid", (F.col("index") + 1).alias("place"), "cate_id")
 
+    def _beyond_model(self) -> DataFrame:
+        """The remaining places of buyers who have tried nearly all modelled categories.
+
+        Each of a buyer's next few untried ranks closely follows a tried one or the model's last.
+        """
+        filled = (self.modelled - F.size("basket")).alias("filled")
+        short = self.baskets.select("uid", filled).where(F.col("filled") < self.places)
+        theirs = lookup(self.bought, short, ["uid"], "inner")
+        tried = lookup(theirs, self.ranks, ["cate_id"], "inner").select("uid", "filled", "rank")
+        tried = materialize(tried.where(F.col("rank") >= self.modelled))
+        anchors = tried.unionByName(short.withColumn("rank", F.lit(self.modelled - 1)))
+        following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + self.places))
+        untried = anchors.withColumn("rank", following).subtract(tried)
+        nearest = top_per_group(untried, ["uid"], ["rank"], self.places)
+        index = (F.col("filled") + F.col("place") - 1).alias("index")
+        return nearest.select("uid", index, "rank").where(F.col("index") < self.places)
+
 
 def count_hits(recommendations: DataFrame, later_orders: DataFrame) -> int:
     """How many of the recommended categories their buyer went on to order from."""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.saved import SavedModel
-from tallyhouse.sinks.scratch import materialize, new_folder
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.sources.warehouse import dated, with_age
 
@@ -45,7 +45,7 @@ class RepeatPurchaseModel(SavedModel):
 
 
 def buyer_histories(orders: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
-    """What is known of each buyer before the cut-off, and whether they ``bought_again`` after it."""
+    """What is known of each buyer at the cut-off, and whether they ``bought_again`` after it."""
     ago = F.col("days_ago")
     days = (
         dated(orders.where(F.col("uid").isNotNull()))
@@ -75,7 +75,8 @@ def fit_repeat_purchase(orders: DataFrame, users: DataFrame, cutoff: date) -> Re
         F.col("bought_again").cast("double").alias("label"),
     )
     fitted = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(labelled)
-    return RepeatPurchaseModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
+    weights = dict(zip(features, map(float, fitted.coefficients)))
+    return RepeatPurchaseModel(fitted.intercept, weights)
 
 
 def score_quality(scored: DataFrame) -> dict[str, float | None]:

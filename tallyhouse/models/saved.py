@@ -8,7 +8,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.sinks.files import Location
+from tallyhouse.locations import Location
 
 
 @dataclass(frozen=True)

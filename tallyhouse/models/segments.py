@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import total
 from tallyhouse.models.saved import SavedModel
-from tallyhouse.sinks.scratch import materialize, new_folder
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import dated, priced
 

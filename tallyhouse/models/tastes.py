@@ -1,7 +1,8 @@
 """Groups of buyers with a common taste, as a multinomial naive Bayes model over categories.
 
 A group's taste is the share of its purchases that goes to each category. The model knows a bounded
-number of the most bought categories, so it stays small enough to send to every task.
+number of the most bought categories, so it stays small enough to send to every task, and no
+buyer's basket can outgrow it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.saved import SavedModel
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.scratch import materialize
 
 MODELLED_CATEGORIES = 2000
 
@@ -82,9 +83,10 @@ def rank_categories(bought: DataFrame) -> tuple[DataFrame, int]:
 
 
 def baskets(bought: DataFrame, ranks: DataFrame) -> DataFrame:
-    """One ``basket`` per uid: the rank and weight of each ranked category that it bought from."""
-    entry = F.when(F.col("rank").isNotNull(), F.struct("rank", "weight"))
-    return lookup(bought, ranks, ["cate_id"]).groupBy("uid").agg(F.collect_list(entry).alias("basket"))
+    """One ``basket`` per uid: the rank and weight of each modelled category that it bought from."""
+    entry = F.when(F.col("rank") < MODELLED_CATEGORIES, F.struct("rank", "weight"))
+    buyers = lookup(bought, ranks, ["cate_id"]).groupBy("uid")
+    return buyers.agg(F.collect_list(entry).alias("basket"))
 
 
 def modelled_categories(ranks: DataFrame) -> list[str]:
@@ -94,12 +96,11 @@ def modelled_categories(ranks: DataFrame) -> list[str]:
 
 
 def fit_tastes(grouped: DataFrame, categories: list[str]) -> tuple[TasteModel, list[int]]:
-    """Learn from baskets that each have a ``group``; also return the groups in the model's order."""
+    """Learn from baskets that each have a ``group``; also return the groups, in model order."""
     # An entry of rank -1 counts the group's members in the same pass.
     member = F.struct(F.lit(-1).cast("bigint").alias("rank"), F.lit(1.0).alias("weight"))
     entries = grouped.select("group", F.inline(F.array_append("basket", member)))
-    modelled = entries.where(F.col("rank") < len(categories))
-    sums = modelled.groupBy("group", "rank").sum("weight").collect()
+    sums = entries.groupBy("group", "rank").sum("weight").collect()
 
     groups = sorted({group for group, _, _ in sums})
     places = {group: place for place, group in enumerate(groups)}

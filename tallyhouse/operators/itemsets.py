@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import quotient
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.scratch import materialize
 
 _HOLDERS_PER_GROUP = 2048
 
@@ -29,7 +29,8 @@ def frequent_sets(holdings: DataFrame, holders: int, min_holders: int) -> DataFr
     number of different holders in it.
     """
     counted = holdings.groupBy("item").agg(F.count("*").alias("holders"))
-    frequent = counted.where(F.col("holders") >= min_holders).withColumn("rarity", -F.col("holders"))
+    held = F.col("holders")
+    frequent = counted.where(held >= min_holders).withColumn("rarity", -held)
     items, item_count = number_rows(frequent, ["rarity", "item"], "rank")
     items = materialize(items.select("item", F.col("rank").cast("int"), "holders"))
     ranked = lookup(holdings, items.select("item", "rank"), ["item"], "inner")
@@ -42,8 +43,8 @@ def frequent_sets(holdings: DataFrame, holders: int, min_holders: int) -> DataFr
 
     members = reduce(DataFrame.unionByName, levels).withColumn("rank", F.explode("ranks"))
     named = lookup(members, items.select("rank", "item"), ["rank"], "inner")
-    sets = named.groupBy("ranks", "holders").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    return sets.select("items", "holders")
+    sets = named.groupBy("ranks", "holders").agg(F.collect_list("item").alias("items"))
+    return sets.select(F.sort_array("items").alias("items"), "holders")
 
 
 def _blocks(ranked: DataFrame, holders: int, item_count: int) -> DataFrame:
@@ -62,7 +63,7 @@ def _blocks(ranked: DataFrame, holders: int, item_count: int) -> DataFrame:
         F.sequence(F.lit(0), F.lit(max(item_count - 1, 0))),
         lambda rank: F.coalesce(F.col("by_rank")[rank], F.lit(0)),
     )
-    # Blocks are small but costly to count on, so they are spread over all cores whatever their size.
+    # Blocks are small but costly to count on, so they go to all cores whatever their size.
     cores = ranked.sparkSession.sparkContext.defaultParallelism
     return blocks.repartition(cores, "group", "block").select(dense.alias("words"))
 

@@ -1,4 +1,4 @@
-"""An equi-join that no hot key can pile up in one task.
+"""Equi-joins that no hot key can pile up in one task.
 
 Adaptive execution splits a skewed join only when both sides come straight out of a shuffle and
 the next step does not rely on the join's partitioning. A lookup in a table that was first reduced
@@ -7,16 +7,13 @@ to one row per key is not of that shape, so hot keys are found and spread here.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CENSUS_FRACTION = 0.02
-_MIN_SIGHTINGS = 20
-_SLICES_PER_PARTITION = 4
+from tallyhouse.operators.skew import hot_groups
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -26,19 +23,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each hot key, the number of slices that its rows should be cut into.
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table that has at least every row whose key occurs in ``rows``.
 
-    A slice is a quarter of an average shuffle partition, so there are at most four hot keys per
-    partition however large the data is. The sample only steers where rows go, never which match.
+    When few rows meet a large table, as a micro-batch meets the users, their keys filter the table
+    where it is scanned, and the rest of it is never shuffled.
     """
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.sample(_CENSUS_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
-    counts = sample.rollup("key").count().where(F.col("count") >= _MIN_SIGHTINGS)
-    largest = dict(counts.orderBy(F.desc("count"), "key").limit(slices + 1).collect())
-    sampled = largest.pop(None, 0)
-    wanted = {key: math.ceil(count * slices / sampled) for key, count in largest.items()}
-    return {key: count for key, count in wanted.items() if count > 1}
+    wanted = rows.select(*keys).distinct()
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -52,7 +46,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = hot_key_slices(rows, keys)
+    hot = hot_groups(rows, F.xxhash64(*keys))
     if not hot:
         return rows.join(table, keys, how)
 

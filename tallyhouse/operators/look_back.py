@@ -28,14 +28,13 @@ def with_recent_clicks(
     """Describe the clicks from ``reach`` seconds before each moment up to it, both included.
 
     ``moments`` has one row per key and ``tick``; ``clicks`` has the keys, ``click_time`` in
-    whole seconds, ``pid`` and the number of ``clicks`` that the row stands for. Adds
-    ``recent_clicks``, and the ``last_click`` among them with its ``last_pid`` (the smallest if
-    several tie). ``slot`` is in seconds, and at least the reach.
+    whole seconds, and ``pid``. Adds ``recent_clicks``, and the ``last_click`` among them with its
+    ``last_pid`` (the smallest if several tie). ``slot`` is in seconds, and at least the reach.
     """
     if slot < reach:
         raise ValueError("a slot must be at least as long as the reach")
     per_second = clicks.groupBy(*keys, "click_time").agg(
-        F.sum("clicks").alias("_clicks"), F.min("pid").alias("_pid")
+        F.count("*").alias("_clicks"), F.min("pid").alias("_pid")
     )
     slots_in_reach = F.sequence(
         quotient("tick", 2 * slot), quotient(F.col("tick") + 2 * reach, 2 * slot)

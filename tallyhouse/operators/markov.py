@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def number_rows(

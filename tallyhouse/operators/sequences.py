@@ -1,9 +1,13 @@
 """Window functions over each key's rows in order, for keys too large for one task.
 
-A window partitioned by key alone sorts a hot key's whole history in one task. Here the history is
-cut into *blocks*, such as ten minutes of time, that are processed independently. Each block is
-preceded by one extra row that sums up the key's earlier blocks, so the only window over a whole
-key sees one row per block. ``block`` must never decrease along ``order``.
+A window partitioned by key alone sorts a hot key's whole history in one task. Here such a history
+is cut into *blocks* that are processed independently: by the hour, a crowded hour by the minute,
+and so on down to stretches of offsets within one instant. Each block is preceded by one extra row
+that sums up the key's earlier blocks, so the only window over a whole hot key sees one row per
+block. All other keys get a plain window.
+
+``cuts`` lists the ways to cut from coarse to fine. Taken together they must never decrease along
+``order``.
 """
 
 from __future__ import annotations
@@ -13,14 +17,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import HOUR, MINUTE, quotient, slot_number
+from tallyhouse.operators.skew import hot_groups
+
 Fold = Callable[[str], Column]
 
+NUMBERS_PER_BLOCK = 2**14
+
+
+def number_cut(number: str) -> Column:
+    """Cuts rows that are ordered by an offset or id into stretches of it."""
+    return quotient(number, NUMBERS_PER_BLOCK)
+
+
+def time_cuts(order: Sequence[str]) -> list[Column]:
+    """The cuts for an order that starts with a time and ends with an offset or id."""
+    slots = [slot_number(order[0], seconds) for seconds in (HOUR, MINUTE, 1)]
+    return [*slots, F.struct(*order[:-1], number_cut(order[-1]).alias("stretch"))]
+
 
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
     order: Sequence[str],
+    cuts: Sequence[Column],
     **folds: tuple[Fold, Column],
 ) -> DataFrame:
     """Add running aggregates over each key's rows up to and including the current one.
@@ -28,45 +48,72 @@ def with_running(
     Each fold is ``F.sum``, ``F.min`` or ``F.max`` with the value to aggregate, as in
     ``spent=(F.sum, F.col("amount"))``.
     """
-    terms = rows.withColumns({"_block": block, **{name: term for name, (_, term) in folds.items()}})
-    blocks = terms.groupBy(*keys, "_block").agg(
-        *[fold(name).alias(name) for name, (fold, _) in folds.items()]
-    )
-    earlier = _across_blocks(keys).rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.withColumns(
-        {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
-    )
-    so_far = _within_block(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {name: fold(name).over(so_far) for name, (fold, _) in folds.items()}
-    return _evaluate(terms, carried.dropna(how="all", subset=list(folds)), running)
+
+    def folded(window: WindowSpec, last: int = Window.currentRow) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, last)
+        return {name: fold(name).over(frame) for name, (fold, _) in folds.items()}
+
+    def carried(hot_rows: DataFrame, block: list[str]) -> DataFrame:
+        sums = [fold(name).alias(name) for name, (fold, _) in folds.items()]
+        blocks = hot_rows.groupBy(*keys, *block).agg(*sums)
+        return blocks.withColumns(folded(Window.partitionBy(*keys).orderBy(*block), last=-1))
+
+    terms = rows.withColumns({name: term for name, (_, term) in folds.items()})
+    return _in_blocks(terms, keys, order, cuts, carried, folded)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cuts: Sequence[Column],
+    values: Sequence[str],
 ) -> DataFrame:
     """Add ``previous_<value>`` from the key's preceding row; null on a key's first row."""
-    blocked = rows.withColumn("_block", block)
-    record = F.struct(*dict.fromkeys([*order, *values]))
-    ends = blocked.groupBy(*keys, "_block").agg(F.max(record).alias("_last"))
-    carried = (
-        ends.withColumn("_last", F.lag("_last").over(_across_blocks(keys)))
-        .where(F.col("_last").isNotNull())
-        .select(*keys, "_block", "_last.*")
-    )
-    within = _within_block(keys, order)
-    return _evaluate(blocked, carried, {f"previous_{v}": F.lag(v).over(within) for v in values})
-
 
-def _across_blocks(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("_block")
+    def lagged(window: WindowSpec) -> dict[str, Column]:
+        return {f"previous_{name}": F.lag(name).over(window) for name in values}
 
+    def carried(hot_rows: DataFrame, block: list[str]) -> DataFrame:
+        record = F.struct(*dict.fromkeys([*order, *values]))
+        ends = hot_rows.groupBy(*keys, *block).agg(F.max(record).alias("_last"))
+        before = F.lag("_last").over(Window.partitionBy(*keys).orderBy(*block))
+        shifted = ends.withColumn("_last", before).where(F.col("_last").isNotNull())
+        return shifted.select(*keys, *block, "_last.*")
 
-def _within_block(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "_block").orderBy("_is_own", *order)
+    return _in_blocks(rows, keys, order, cuts, carried, lagged)
 
 
-def _evaluate(rows: DataFrame, carried: DataFrame, windowed: dict[str, Column]) -> DataFrame:
-    both = rows.withColumn("_is_own", F.lit(True)).unionByName(
-        carried.withColumn("_is_own", F.lit(False)), allowMissingColumns=True
-    )
-    return both.withColumns(windowed).where("_is_own").drop("_is_own", "_block")
+def _in_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cuts: Sequence[Column],
+    carried: Callable[[DataFrame, list[str]], DataFrame],
+    windowed: Callable[[WindowSpec], dict[str, Column]],
+) -> DataFrame:
+    block = _block_columns(rows, keys, cuts)
+    if not block:
+        return rows.withColumns(windowed(Window.partitionBy(*keys).orderBy(*order)))
+    blocked = rows.withColumns(block)
+    openings = carried(blocked.where("_is_hot"), list(block)).withColumn("_is_own", F.lit(False))
+    own = blocked.withColumn("_is_own", F.lit(True))
+    within = Window.partitionBy(*keys, *block).orderBy("_is_own", *order)
+    swept = own.unionByName(openings, allowMissingColumns=True).withColumns(windowed(within))
+    return swept.where("_is_own").drop("_is_own", *block)
+
+
+def _block_columns(
+    rows: DataFrame, keys: Sequence[str], cuts: Sequence[Column]
+) -> dict[str, Column]:
+    """The columns that name a row's block. A cut applies only inside groups that are still hot."""
+    groups = [F.xxhash64(*keys, *cuts[:depth]) for depth in range(len(cuts))]
+    hot = list(hot_groups(rows, *groups))
+    if not hot:
+        return {}
+    is_crowded = is_hot = groups[0].isin(hot)
+    block = {"_is_hot": is_hot}
+    for depth, (group, cut) in enumerate(zip(groups, cuts)):
+        is_crowded &= group.isin(hot)
+        block[f"_cut_{depth}"] = F.when(is_crowded, cut)
+    return block

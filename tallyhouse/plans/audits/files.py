@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import money, split_fields
 from tallyhouse.operators.parsing import with_parsed
+from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.folders import write_new
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sources.feeds import CLICK_FEED, ORDER_FEED, USER_FEED, Feed
 from tallyhouse.sources.tables import read_table
 
@@ -24,8 +24,8 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 def malformed_lines(lines_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
     """The lines that are blank or too short, and the orders whose amounts are not money."""
     amount = money(ORDER_FEED.field("price")) - money(ORDER_FEED.field("discount"))
-    further_faults = {ORDER_FEED: F.when(amount.isNull(), "bad_amount")}
-    found = [feed.rejected(lines, further_faults.get(feed)) for feed, lines in lines_by_feed.items()]
+    further = {ORDER_FEED: F.when(amount.isNull(), "bad_amount")}
+    found = [feed.rejected(lines, further.get(feed)) for feed, lines in lines_by_feed.items()]
     return reduce(DataFrame.unionByName, found)
 
 
@@ -48,7 +48,7 @@ def file_accounts(lines_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that would break the export, the publisher or the totals, with place and reason."""
+    """Each line that would break the export, the publisher or the totals, and the reason."""
     output = f"{new_folder(spark, 'malformed-lines')}/table"
     return write_malformed_lines(_landed_lines(spark, data_dir), output)[0]
 

@@ -15,7 +15,8 @@ FIELD_READERS = {"buy_time": real_date, "price": money, "qty": integer, "discoun
 def field_profile(orders: DataFrame) -> DataFrame:
     """Per field: its null, empty, unreadable and different values, and its longest one.
 
-    Values are counted first, so each different one is checked once. An empty table has a profile too.
+    Values are counted first, so each different one is checked once. An empty table has a profile
+    too.
     """
     values = orders.unpivot([], orders.columns, "field_name", "value").withColumn("rows", F.lit(1))
     every_field = orders.sparkSession.range(1, numPartitions=1).select(

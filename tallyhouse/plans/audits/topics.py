@@ -1,4 +1,4 @@
-"""Lost stretches, disorder and flooding keys in the topics."""
+"""Lost stretches, disorder, delays and flooding keys in the topics."""
 
 from __future__ import annotations
 
@@ -7,22 +7,24 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import quotient
-from tallyhouse.operators.sequences import with_previous
-from tallyhouse.sources.messages import labelled
+from tallyhouse.functions.text import real_time
+from tallyhouse.functions.times import DAY, HOUR, MINUTE, span
+from tallyhouse.operators.parsing import with_parsed
+from tallyhouse.operators.sequences import number_cut, with_previous
+from tallyhouse.sources.messages import clicked_page, labelled
 from tallyhouse.sources.tables import read_table, read_tables
 
-_OFFSETS_PER_BLOCK = 2**16
+DELAYS = {"10s": 10, "1m": MINUTE, "10m": 10 * MINUTE, "1h": HOUR, "1d": DAY}
 
 
-def partition_health(messages: DataFrame, offsets_per_block: int = _OFFSETS_PER_BLOCK) -> DataFrame:
-    """Per topic and partition: its size, the gaps in its offsets, and steps back in arrival time."""
+def partition_health(messages: DataFrame) -> DataFrame:
+    """Per topic and partition: its size, the gaps in its offsets, and steps back in time."""
     partition, fields = ["topic", "partition_id"], ["msg_offset", "arrived_at"]
     neighbours = with_previous(
         messages.select(*partition, *fields),
         partition,
-        block=quotient("msg_offset", offsets_per_block),
         order=["msg_offset"],
+        cuts=[number_cut("msg_offset")],
         values=fields,
     )
     absent = F.coalesce(F.col("msg_offset") - F.col("previous_msg_offset") - 1, F.lit(0))
@@ -37,6 +39,23 @@ def partition_health(messages: DataFrame, offsets_per_block: int = _OFFSETS_PER_
     )
 
 
+def click_delays(messages: DataFrame) -> DataFrame:
+    """Per day of arrival: the counted clicks, and how many of them exceed each delay.
+
+    That is what a consumer would lose by waiting no longer than the delay for late clicks.
+    """
+    click_time = real_time(F.substring_index("msg_value", ",", 1))
+    clicks = with_parsed(messages.where(clicked_page().isNotNull()), click_time=click_time)
+    delay = F.col("arrived_at") - F.col("click_time")
+    late = [F.count_if(delay > span(bound)).alias(f"late_{name}") for name, bound in DELAYS.items()]
+    return clicks.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
+        F.count("*").alias("clicks"),
+        F.count_if(delay.isNull()).alias("untimed"),
+        F.count_if(delay < span(0)).alias("ahead_of_time"),
+        *late,
+    )
+
+
 def heavy_keys(messages: DataFrame, share: float) -> DataFrame:
     """The keys that have at least the given share of all keyed messages, with exact counts.
 
@@ -55,6 +74,11 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_health(labelled(*read_tables(spark, data_dir, "click_topic", "order_topic")))
 
 
+def click_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late clicks arrive on each day, to tell when an hour's counts can be trusted."""
+    return click_delays(read_table(spark, data_dir, "click_topic"))
+
+
 def approx_heavy_clickers(spark: SparkSession, data_dir: str, share: float = 0.0025) -> DataFrame:
     """The few keys that flood the click topic, such as shared accounts and robots."""
     return heavy_keys(read_table(spark, data_dir, "click_topic"), share)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.keys import ROW_NUMBER_DIGITS
 from tallyhouse.operators.cells import CELL_COLUMNS, to_sorted_cells
 from tallyhouse.plans.export.pairs import KeyedPairs, pair_up, with_rowkeys
+from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.folders import refuse_existing, write_new
 from tallyhouse.sinks.quarantine import Quarantine
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sources.feeds import ORDER_FEED, USER_FEED
 from tallyhouse.sources.tables import read_tables
 

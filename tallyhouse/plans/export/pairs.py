@@ -12,9 +12,9 @@ from tallyhouse.functions.keys import ROW_NUMBER_DIGITS, numbered_rowkey
 from tallyhouse.operators.cells import ROW_COLUMNS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.folders import write_new
 from tallyhouse.sinks.quarantine import Quarantine
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sources.tables import ORDER_DETAILS, USER_DETAILS, read_tables
 
 log = logging.getLogger(__name__)

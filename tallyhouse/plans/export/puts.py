@@ -15,11 +15,13 @@ from tallyhouse.functions.text import matches
 from tallyhouse.operators.cells import FAMILY, QUALIFIERS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.export.pairs import PAIR_ORDER, keyable
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.keyed import KeyedTable, KeyedTarget
 from tallyhouse.sinks.quarantine import Quarantine
-from tallyhouse.sinks.scratch import materialize, new_folder
 from tallyhouse.sources.tables import USER_DETAILS, read_tables
 
+COPIES = 1000
+
 PUT_ROWS = (
     f"rowkey string, {FAMILY} struct<uid string, age int, sex string, active_date string, "
     "`limit` string, buy_time string, price string, qty string, cate_id string, discount string>, "
@@ -40,7 +42,8 @@ def surviving_puts(users: DataFrame, orders: DataFrame, copies: int) -> DataFram
         pairs.select(key_prefix().alias("rowkey"), F.struct(*PAIR_ORDER).alias("pair"), "puts")
     )
     cells = [F.col("pair")[name].alias(qualifier) for name, qualifier in QUALIFIERS.items()]
-    return _numbered_copies(prefixes, copies).select("rowkey", F.struct(cells).alias(FAMILY), "puts")
+    family = F.struct(cells).alias(FAMILY)
+    return _numbered_copies(prefixes, copies).select("rowkey", family, "puts")
 
 
 def put_user_orders(
@@ -48,7 +51,7 @@ def put_user_orders(
     orders: DataFrame,
     target: KeyedTarget,
     quarantine: Quarantine,
-    copies: int = 1000,
+    copies: int = COPIES,
 ) -> None:
     """Put every joined order ``copies`` times, for example to fill a store for a load test."""
     target.put(surviving_puts(users, keyable(orders, quarantine), copies))

@@ -1,7 +1,7 @@
 """Click and order files as messages keyed by uid.
 
 Fields pass unchecked: judging their content is left to the consumers. Each message also proposes
-a position, its file as the partition and its line as the offset, which a folder topic keeps.
+a position, its file as the partition and its line as the offset, for a folder topic to use.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.quarantine import Quarantine
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sources.feeds import CLICK_FEED, ORDER_FEED
 from tallyhouse.sources.messages import CLICK_TOPIC, ORDER_TOPIC, labelled
 from tallyhouse.sources.tables import read_tables
@@ -67,6 +67,6 @@ def _messages(records: DataFrame, *value_fields: str) -> DataFrame:
     return records.select(
         F.col("uid").alias("msg_key"),
         F.concat_ws(",", *value_fields).alias("msg_value"),
-        F.shiftrightunsigned(F.xxhash64("file_name"), 1).alias("partition_id"),
+        F.xxhash64("file_name").alias("partition_id"),
         F.col("line_no").alias("msg_offset"),
     )

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import TOTAL, integer, money, real_date
 from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import refuse_existing, write_new
 from tallyhouse.sinks.quarantine import Quarantine
-from tallyhouse.sinks.scratch import materialize, new_folder
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.feeds import ORDER_FEED, USER_FEED
 from tallyhouse.sources.tables import read_table

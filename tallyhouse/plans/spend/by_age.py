@@ -9,7 +9,7 @@ from tallyhouse.functions.text import TOTAL, total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_per_group, top_per_group
 from tallyhouse.plans.totals.backfill import buyer_spend, buyer_totals
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.sources.warehouse import priced, with_age
 
@@ -23,9 +23,8 @@ _EXACT_AS_DOUBLE = 10**13
 
 def band_and_sex_spend(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Totals by ten-year age band and sex, with ``all`` marking subtotals and the grand total."""
-    profiles = first_per_group(
-        users.select("uid", "age", "sex"), ["uid"], [F.asc_nulls_last("age"), F.asc_nulls_last("sex")]
-    )
+    preferred = [F.asc_nulls_last("age"), F.asc_nulls_last("sex")]
+    profiles = first_per_group(users.select("uid", "age", "sex"), ["uid"], preferred)
     age, sex = F.col("age"), F.upper(F.trim("sex"))
     buyers = buyer_totals(orders).join(profiles, "uid", "left")
     groups = buyers.groupBy(
@@ -79,11 +78,7 @@ def amount_quantiles(orders: DataFrame, users: DataFrame) -> DataFrame:
         values = [value.cast(TOTAL).alias(name) for name, value in estimates.items()]
         return ages.select("age", "order_count", *values)
 
-    # Huge estimates have lost their last digits, so look up the amounts that they came from.
-    originals = [
-        F.min(F.when(amount == value, F.col("amount"))).cast(TOTAL).alias(name)
-        for name, value in estimates.items()
-    ]
+    originals = [_original(estimates[name], q).alias(name) for name, q in QUANTILES.items()]
     return lookup(aged, ages, ["age"], "inner").groupBy("age", "order_count").agg(*originals)
 
 
@@ -105,3 +100,16 @@ def top_buyers_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of order amounts for each buyer age."""
     return amount_quantiles(*read_tables(spark, data_dir, "t_order", "t_user"))
+
+
+def _original(estimate: Column, quantile: float) -> Column:
+    """Aggregate: the amount behind an estimate that is so huge that it lost its last digits.
+
+    Several amounts may round to it. Their distances from it are small, so a second sketch of those
+    tells them apart.
+    """
+    amount, anchor = F.col("amount"), estimate.cast(TOTAL)
+    distance = F.percentile_approx((amount - anchor).cast("double"), quantile, _QUANTILE_ACCURACY)
+    alike = F.when(amount.cast("double") == estimate, amount)
+    refined = F.max(anchor) + distance.cast(TOTAL)
+    return F.least(F.greatest(refined, F.min(alike)), F.max(alike)).cast(TOTAL)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 

@@ -29,7 +29,7 @@ def category_months(orders: DataFrame) -> DataFrame:
 
 
 def buyer_days(orders: DataFrame) -> DataFrame:
-    """Each buyer's days with orders: spend that day, to date and in 30 days, and the pause before."""
+    """Per buyer and day with orders: spend then, to date and in 30 days, and the pause before."""
     usable = priced(dated(orders.where(F.col("uid").isNotNull())))
     days = usable.groupBy("uid", "buy_date").agg(total("amount").alias("amount"))
     in_order = Window.partitionBy("uid").orderBy("day")

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import rowkey_agrees
 from tallyhouse.functions.text import TOTAL, money, total
-from tallyhouse.operators.cells import (
-    QUALIFIERS,
-    ROW_COLUMNS,
-    current_value,
-    is_cell_of,
-    to_rows,
-)
+from tallyhouse.operators.cells import QUALIFIERS, ROW_COLUMNS, current_value, is_cell_of, to_rows
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -70,7 +64,7 @@ def differences_from_source(users: DataFrame, orders: DataFrame, cells: DataFram
 
 
 def stored_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the wide-column table that lack fields, hold foreign cells or contradict their key."""
+    """Stored rows that lack fields, hold foreign cells or contradict their key."""
     return faulty_rows(read_table(spark, data_dir, "stored_cells"))
 
 

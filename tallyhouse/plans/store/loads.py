@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import ROW_NUMBER_DIGITS, rowkey_number
 from tallyhouse.functions.times import moment
+from tallyhouse.locations import Location
 from tallyhouse.operators.cells import (
     CELL_COLUMNS,
     CELL_KEY,
@@ -20,10 +21,9 @@ from tallyhouse.operators.cells import (
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.export.cell_files import read_cell_files
 from tallyhouse.plans.export.pairs import KeyedPairs, keyable, pair_up, with_rowkeys
-from tallyhouse.sinks.files import Location
+from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.quarantine import Quarantine
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.tables import CELLS, read_tables
 

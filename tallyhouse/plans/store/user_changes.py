@@ -15,9 +15,10 @@ from tallyhouse.operators.cells import (
 )
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import last_per_group
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import refuse_existing, write_new
-from tallyhouse.sinks.scratch import materialize, new_folder
 from tallyhouse.sources.tables import USER_DETAILS, read_tables
+from tallyhouse.sources.warehouse import UPDATE_ORDER
 
 
 def with_user_changes(cells: DataFrame, updates: DataFrame) -> DataFrame:
@@ -26,13 +27,14 @@ def with_user_changes(cells: DataFrame, updates: DataFrame) -> DataFrame:
     A deletion takes all cells of the user's rows. Any other update sets their four user cells, or
     removes those it has no value for; set cells are dated with the update, so it can be repeated.
     """
-    last_updates = last_per_group(updates, ["uid"], ["changed_at", "update_id"])
+    last_updates = last_per_group(updates, ["uid"], UPDATE_ORDER)
     changed_rows = materialize(lookup(to_rows(cells, ["uid"]), last_updates, ["uid"], "inner"))
 
     marked = lookup(cells, changed_rows.select("rowkey", "is_deleted"), ["rowkey"])
     stays = F.col("is_deleted").isNull() | ~(F.col("is_deleted") | is_cell_of(USER_DETAILS))
     kept = current_cells(marked.where(stays).drop("is_deleted"))
-    rewritten = changed_rows.where(~F.col("is_deleted")).withColumnRenamed("changed_at", "written_at")
+    remaining = changed_rows.where(~F.col("is_deleted"))
+    rewritten = remaining.withColumnRenamed("changed_at", "written_at")
     return kept.unionByName(to_cells(rewritten, USER_DETAILS, "written_at"))
 
 

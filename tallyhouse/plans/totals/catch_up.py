@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import totals
 from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.results import ResultTable
-from tallyhouse.sinks.scratch import materialize, new_folder
-from tallyhouse.sources.messages import dead_letters, decoded, labelled
+from tallyhouse.sources.messages import labelled
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -28,12 +28,11 @@ def merge_backlog(
     merged_up_to = table.last_batches()
     ends = dict(messages.groupBy(_partition()).agg(F.max("msg_offset")).collect())
     new_ends = {name: end for name, end in ends.items() if end > merged_up_to.get(name, end - 1)}
-    backlog = decoded(_between(messages, merged_up_to, new_ends))
+    backlog = totals.Tally(_between(messages, merged_up_to, new_ends))
 
-    deltas = totals.click_deltas(backlog).unionByName(totals.spend_deltas(backlog, users))
-    report = materialize(totals.changes(table.read(), deltas))
+    report = materialize(totals.changes(table.read(), backlog.deltas(users)))
     if new_ends:
-        quarantine.keep("messages", dead_letters(backlog))
+        quarantine.keep("messages", backlog.dead_letters())
         table.add(report.select("result_key", "delta"), *[Batch(*end) for end in new_ends.items()])
     return report
 

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import total
-from tallyhouse.functions.times import DAY, MINUTE, slot_number, span
+from tallyhouse.functions.times import DAY, span
 from tallyhouse.operators.look_back import tick, with_recent_clicks
 from tallyhouse.operators.markov import settle
-from tallyhouse.operators.sequences import with_previous, with_running
-from tallyhouse.sinks.scratch import materialize
-from tallyhouse.sources.messages import POSITION, VISIT_GAP, placed_orders, visitor_clicks
+from tallyhouse.operators.sequences import time_cuts, with_previous, with_running
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.messages import (
+    EVENT_ORDER,
+    VISIT_GAP,
+    labelled,
+    placed_orders,
+    shop_events,
+    visitor_clicks,
+)
 from tallyhouse.sources.tables import read_tables
 
 # No clicked page has an empty name, so that name is free for the step of placing an order.
@@ -23,39 +30,26 @@ def last_click_spend(clicks: DataFrame, orders: DataFrame, reach: int = DAY) ->
     moments = orders.groupBy("uid", tick("arrived_at").alias("tick")).agg(
         F.count("*").alias("order_count"), total("amount").alias("amount")
     )
-    credited = with_recent_clicks(
-        moments, clicks.withColumn("clicks", F.lit(1)), ["uid"], reach, slot=2 * reach
-    )
+    credited = with_recent_clicks(moments, clicks, ["uid"], reach, slot=4 * reach)
     return credited.groupBy(F.col("last_pid").alias("pid")).agg(
         F.sum("order_count").alias("order_count"), total("amount").alias("amount")
     )
 
 
-def path_steps(clicks: DataFrame, orders: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+def path_steps(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """Each uid's clicks and orders in time order, cut into paths after an order or a long pause.
 
-    A step has its ``path`` number within the uid, its ``pid``, the ``source`` page it came from
-    (null on a path's first step) and, for an order, the ``amount``.
+    A step has its ``pid``, the ``source`` page it came from (null on a path's first step) and, for
+    an order, the ``amount``.
     """
-    events = clicks.select("uid", F.col("click_time").alias("at"), *POSITION, "pid").unionByName(
-        orders.select(
-            "uid", F.col("arrived_at").alias("at"), *POSITION, F.lit(_ORDER).alias("pid"), "amount"
-        ),
-        allowMissingColumns=True,
-    )
-    events = events.withColumn("is_order", F.col("pid") == _ORDER)
-    block, order = slot_number("at", 10 * MINUTE), ["at", "is_order", *POSITION]
-    continues = (F.col("previous_pid") != _ORDER) & (F.col("at") <= F.col("previous_at") + span(gap))
-    steps = with_previous(events, ["uid"], block, order, ["pid", "at"]).select(
-        *events.columns, F.when(continues, F.col("previous_pid")).alias("source")
-    )
-    starts = F.col("source").isNull().cast("bigint")
-    return with_running(materialize(steps), ["uid"], block, order, path=(F.sum, starts))
+    events = events.fillna({"pid": _ORDER})
+    follows = F.col("at") <= F.col("previous_at") + span(gap)
+    source = F.when(follows & (F.col("previous_pid") != _ORDER), F.col("previous_pid"))
+    steps = with_previous(events, ["uid"], EVENT_ORDER, time_cuts(EVENT_ORDER), ["pid", "at"])
+    return steps.select(*events.columns, source.alias("source"))
 
 
-def removal_effects(
-    clicks: DataFrame, orders: DataFrame, tolerance: float = 1e-4, max_steps: int = 500
-) -> DataFrame:
+def removal_effects(events: DataFrame, tolerance: float = 1e-4, max_steps: int = 500) -> DataFrame:
     """Share the spend that follows a path among all pages, by the orders that depend on each.
 
     Moves between pages, to an order and out of the shop form an absorbing Markov chain, which gives
@@ -64,20 +58,14 @@ def removal_effects(
     that way, and its ``attributed_amount`` is in proportion to it. One solution of the chain thus
     serves all pages. Spend that follows no click stands in a row without page.
     """
-    steps = path_steps(clicks, orders)
-    per_path = steps.groupBy("uid", "path", "pid", "source").agg(
-        F.count("*").alias("moves"), F.sum("amount").alias("amount")
-    )
-    per_path = materialize(per_path)
+    steps = materialize(path_steps(events))
     moves = materialize(
-        per_path.groupBy("source", "pid").agg(
-            F.sum("moves").alias("moves"), total("amount").cast("double").alias("amount")
+        steps.groupBy("source", "pid").agg(
+            F.count("*").alias("moves"), total("amount").cast("double").alias("amount")
         )
     )
-    pages = per_path.where(F.col("pid") != _ORDER).groupBy("pid")
-    reach = pages.agg(F.count_distinct("uid", "path").alias("paths"))
     chances = _order_probabilities(moves, tolerance, max_steps).toDF("pid", "order_probability")
-    pages = materialize(reach.join(chances, "pid", "left").fillna(0.0))
+    pages = materialize(_paths_per_page(steps).join(chances, "pid", "left").fillna(0.0))
 
     ordering = moves.where(F.col("pid") == _ORDER)
     after_path = ordering.where(F.col("source").isNotNull())
@@ -106,11 +94,19 @@ def spend_by_last_clicked_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net spend shared among pages by how much less likely an order becomes without each."""
     clicks, orders = read_tables(spark, data_dir, "click_topic", "order_topic")
-    return removal_effects(visitor_clicks(clicks), placed_orders(orders))
+    return removal_effects(shop_events(labelled(clicks, orders)))
+
+
+def _paths_per_page(steps: DataFrame) -> DataFrame:
+    """How many paths reach each page, however often each of them returns to it."""
+    arrivals = steps.where(~F.col("is_order") & ~F.col("source").eqNullSafe(F.col("pid")))
+    starts = (F.sum, F.col("source").isNull().cast("bigint"))
+    numbered = with_running(arrivals, ["uid"], EVENT_ORDER, time_cuts(EVENT_ORDER), path=starts)
+    return numbered.groupBy("pid").agg(F.count_distinct("uid", "path").alias("paths"))
 
 
 def _order_probabilities(moves: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
-    """Pass the certainty of an order backwards along the moves; staying on a page changes nothing."""
+    """Pass the certainty of an order backwards along the moves that leave their page."""
     onward = moves.where(~F.col("source").eqNullSafe(F.col("pid")))
     stays = onward.groupBy(F.col("pid").alias("source")).agg(F.sum("moves").alias("stays"))
     backward = onward.join(stays, "source").select(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sketches import distinct_sketch, sketch_estimate
 from tallyhouse.functions.text import total
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import write_new
-from tallyhouse.sinks.scratch import materialize, new_folder
 from tallyhouse.sources.messages import visitor_clicks
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import UNKNOWN_AGE, priced, user_ages, with_age

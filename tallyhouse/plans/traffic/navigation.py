@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import MINUTE, slot_number
 from tallyhouse.operators.markov import propagate
-from tallyhouse.operators.sequences import with_previous
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.operators.sequences import time_cuts, with_previous
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.messages import POSITION, VISIT_GAP, visitor_clicks
 from tallyhouse.sources.tables import read_table
 
@@ -18,12 +17,9 @@ _ALL_PAGES = ""
 
 def arrivals(clicks: DataFrame) -> DataFrame:
     """How often each page was reached from each page; ``from_pid`` is null where a visit starts."""
+    order = ["click_time", *POSITION]
     steps = with_previous(
-        clicks.select("uid", "click_time", "pid", *POSITION),
-        ["uid"],
-        block=slot_number("click_time", 10 * MINUTE),
-        order=["click_time", *POSITION],
-        values=["pid", "click_time"],
+        clicks.select("uid", "pid", *order), ["uid"], order, time_cuts(order), ["pid", "click_time"]
     )
     seconds = (F.col("click_time") - F.col("previous_click_time")).cast("bigint")
     from_pid = F.when(seconds <= VISIT_GAP, F.col("previous_pid"))
@@ -62,8 +58,8 @@ def page_scores(clicks: DataFrame, iterations: int = 20, damping: float = 0.85)
 
     scores = propagate(pages.withColumn("value", F.lit(1 / page_count)), edges, iterations)
     shared = scores.where(F.col("node") == _ALL_PAGES).agg(F.sum("value")).first()[0] or 0.0
-    score = F.coalesce("value", F.lit(0.0)) + shared / page_count
-    return pages.join(scores, "node", "left").select(F.col("node").alias("pid"), score.alias("score"))
+    score = (F.zeroifnull("value") + shared / page_count).alias("score")
+    return pages.join(scores, "node", "left").select(F.col("node").alias("pid"), score)
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

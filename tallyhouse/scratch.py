@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sinks.files import Location
+from tallyhouse.locations import Location
+
+_short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
@@ -32,10 +36,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives lost executors.
 
     A written table, unlike ``checkpoint()``, runs the plan only once, and gives later plans column
-    pruning and a true size for choosing joins. It is removed when the application ends.
+    pruning and a true size for choosing joins. It is removed when the application ends, or at the
+    end of the enclosing ``short_lived_steps`` block.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    Location(spark, path).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    step = Location(spark, new_folder(spark, "step"))
+    rows.write.parquet(step.path)
+    if (steps := _short_lived.get()) is None:
+        step.remove_on_exit()
+    else:
+        steps.append(step)
+    return spark.read.schema(rows.schema).parquet(step.path)
+
+
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that an endless job fills no disk."""
+    steps: list[Location] = []
+    token = _short_lived.set(steps)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for step in steps:
+            step.remove()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows that the block reads several times; a lost executor's share is computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

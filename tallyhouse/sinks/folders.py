@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sinks.files import Location
+from tallyhouse.locations import Location
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sinks.files import Location
+from tallyhouse.locations import Location
 from tallyhouse.sinks.folders import Batch, read_folders
 
 _PART = "part"
@@ -43,7 +43,10 @@ class Snapshot:
         return {folder for part in wanted for folder in self.parts.get(part, [])}
 
     def following(
-        self, replaced: Collection[str] | None, added: Collection[Staged], batches: Collection[Batch]
+        self,
+        replaced: Collection[str] | None,
+        added: Collection[Staged],
+        batches: Collection[Batch],
     ) -> Snapshot:
         """The next snapshot: without the replaced parts (``None``: all), with the added folders."""
         kept = [] if replaced is None else [part for part in self.parts if part not in replaced]
@@ -150,7 +153,7 @@ class SnapshotTable:
         return self.update(rows.select(self.schema.names).unionByName, *batches, parts=compacted)
 
     def stage(self, rows: DataFrame) -> Staged:
-        """Write rows where readers do not see them, for a later update to take in without a copy."""
+        """Write rows out of the readers' sight, for a later update to take in without a copy."""
         write_id = uuid.uuid4().hex
         folder = self.root / f"data/{write_id}"
         rows = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema])

@@ -1,12 +1,12 @@
 """What the messages on the two topics mean.
 
 Both are keyed by uid. A click's value is ``click_time,pid``; an order's is ``uid,price,discount``.
-All functions are row by row, so they serve batch tables and streams alike.
+All functions work row by row, so they serve batch tables and streams alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import money, real_time, split_fields
@@ -21,6 +21,8 @@ ORDER_TOPIC = "t_order"
 VISIT_GAP = 30 * MINUTE
 
 POSITION = ("partition_id", "msg_offset")
+# A click comes before an order of the same moment.
+EVENT_ORDER = ("at", "is_order", *POSITION)
 DEAD_LETTERS = (
     "topic string, partition_id bigint, msg_offset bigint, msg_key string, msg_value string, "
     "reason string"
@@ -40,7 +42,7 @@ def labelled(clicks: DataFrame | None = None, orders: DataFrame | None = None) -
 
 
 def decoded(messages: DataFrame) -> DataFrame:
-    """Labelled messages with a click's ``pid``, an order's ``amount`` or a ``reason`` for neither."""
+    """Labelled messages with a click's ``pid``, an order's ``amount``, or else a ``reason``."""
     is_click = F.col("topic") == CLICK_TOPIC
     parsed = with_parsed(
         messages.withColumn("fields", split_fields("msg_value")),
@@ -65,9 +67,14 @@ def dead_letters(decoded_messages: DataFrame) -> DataFrame:
     return rejected.select("topic", *POSITION, "msg_key", "msg_value", "reason")
 
 
+def clicked_page() -> Column:
+    """The page under which the totals count a click message, null if it counts for nothing."""
+    return F.get(split_fields("msg_value"), 1)
+
+
 def page_clicks(messages: DataFrame) -> DataFrame:
     """Clicks as the totals count them: any value with a second field, whatever its key and time."""
-    clicks = with_parsed(messages, pid=F.get(split_fields("msg_value"), 1))
+    clicks = with_parsed(messages, pid=clicked_page())
     return clicks.where(F.col("pid").isNotNull()).select(
         F.col("msg_key").alias("uid"), "pid", "arrived_at", *POSITION
     )
@@ -106,3 +113,22 @@ def placed_orders(messages: DataFrame) -> DataFrame:
         "arrived_at",
         *POSITION,
     )
+
+
+def shop_events(messages: DataFrame) -> DataFrame:
+    """The visitor clicks and the orders among labelled messages, on one timeline.
+
+    ``at`` is a click's own time or an order's arrival. A click has a ``pid``; an order has an
+    ``amount``, and may lack its ``uid``.
+    """
+    is_order = F.col("topic") == ORDER_TOPIC
+    events = with_parsed(
+        messages.withColumn("fields", F.split("msg_value", ",", 4)),
+        at=F.when(is_order, F.col("arrived_at")).otherwise(real_time(F.get("fields", 0))),
+        pid=F.when(~is_order, F.get("fields", 1)),
+        amount=F.when(is_order, money(F.get("fields", 1)) - money(F.get("fields", 2))),
+    )
+    is_visit = F.col("msg_key").isNotNull() & F.col("at").isNotNull() & (F.col("pid") != "")
+    return events.where(is_visit | F.col("amount").isNotNull()).select(
+        F.col("msg_key").alias("uid"), "at", is_order.alias("is_order"), *POSITION, "pid", "amount"
+    )

@@ -8,49 +8,60 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.sinks.files import Location
-from tallyhouse.sinks.scratch import new_folder
+from tallyhouse.locations import Location
+from tallyhouse.scratch import new_folder
 from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
 
+# A backlog of any size is worked off in batches of at most this many bytes of files.
+MAX_BATCH_BYTES = 256 * 2**30
+
 _MIN_ROWS_PER_TASK = 20_000
 
 
-def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def file_stream_reader(
+    spark: SparkSession, files_per_batch: int | None = None, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataStreamReader:
     """A reader for files as they land. By default Spark would skip a file a week out of date."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", batch_bytes)
+
 
+def stream_folder(spark: SparkSession, folder: str, schema: str, **batch_size: int) -> DataFrame:
+    """The rows of Parquet files as they land anywhere under a folder, oldest file first.
 
-def stream_folder(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of Parquet files as they land anywhere under a folder, oldest file first."""
-    reader = file_stream_reader(spark, files_per_batch).option("recursiveFileLookup", True)
+    ``batch_size`` is ``files_per_batch`` or ``batch_bytes``.
+    """
+    reader = file_stream_reader(spark, **batch_size).option("recursiveFileLookup", True)
     return reader.schema(schema).parquet(folder)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """All rows of a table as a stream of about ``batches`` micro-batches.
+    """All rows of a table as a stream of about ``batches`` micro-batches, or more if it is huge.
 
     A batch consists of whole files. A table of many files is streamed where it lies; one of too
     few is first cut into more, in the shared folder and in its stored order.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    files = len(table.inputFiles())
-    if files < max(batches, 2):
-        folder = new_folder(spark, f"replay-{name}")
-        files = _cut_into_files(table, Location(spark, folder), batches)
-    return stream_folder(spark, folder, SCHEMAS[name], math.ceil(files / batches))
+    path = table_path(data_dir, name)
+    files, size = Location(spark, path).content()
+    if files > batches:
+        batch_bytes = min(math.ceil(size / batches), MAX_BATCH_BYTES)
+        return stream_folder(spark, path, SCHEMAS[name], batch_bytes=batch_bytes)
+    folder, files = _cut_into_files(read_table(spark, data_dir, name), batches)
+    return stream_folder(spark, folder, SCHEMAS[name], files_per_batch=math.ceil(files / batches))
 
 
-def _cut_into_files(table: DataFrame, folder: Location, batches: int) -> int:
-    rows, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
+def _cut_into_files(table: DataFrame, batches: int) -> tuple[str, int]:
+    spark = table.sparkSession
+    rows, cores = table.count(), spark.sparkContext.defaultParallelism
     files_per_batch = max(1, min(cores, rows // (batches * _MIN_ROWS_PER_TASK)))
     rows_per_file = math.ceil(rows / (batches * files_per_batch))
+    folder = Location(spark, new_folder(spark, "replay"))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
     folder.remove_on_exit()
     # Names follow the stored order, but a file stream goes by modification time.
     names = [name for name in folder.names() if name.endswith(".parquet")]
     for second, name in enumerate(names, start=int(time.time()) - len(names)):
         (folder / name).set_modified_ms(second * 1000)
-    return len(names)
+    return folder.path, len(names)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.replay import file_stream_reader
 
 _SPLIT = ["file_path", "split_start"]

@@ -13,7 +13,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sinks.files import Location
+from tallyhouse.locations import Location
 from tallyhouse.sinks.folders import AppendTable, Batch
 from tallyhouse.sources.replay import stream_folder
 from tallyhouse.sources.tables import MESSAGES
@@ -39,22 +39,29 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files. A batch that is published again is stored once."""
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.files_per_batch = files_per_batch
         self._table = AppendTable(spark, path, MESSAGES)
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
-        """Store messages, which bring their own ``partition_id`` and ``msg_offset``."""
-        self._table.append(messages.withColumn("arrived_at", _in_utc(F.current_timestamp())), batch)
+        """Store messages under their own ``msg_offset``, in partitions that are new for the batch.
+
+        So no position occurs twice, even if a later delivery proposes the same ones again.
+        """
+        partition = F.xxhash64("partition_id", F.lit(batch.writer), F.lit(batch.number))
+        placed = {
+            "partition_id": F.shiftrightunsigned(partition, 1),
+            "arrived_at": _in_utc(F.current_timestamp()),
+        }
+        self._table.append(messages.withColumns(placed), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def stream(self) -> DataFrame:
         Location(self.spark, self.path).make_folder()
-        return stream_folder(self.spark, self.path, MESSAGES, self.files_per_batch)
+        return stream_folder(self.spark, self.path, MESSAGES)
 
 
 class KafkaTopic:

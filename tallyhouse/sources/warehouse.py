@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import money, real_date
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, narrowed
 from tallyhouse.operators.parsing import with_parsed
+from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.sources.tables import USER_DETAILS
 
 # Buyers who are missing from the user table, or have no age in it, are reported under this age.
 UNKNOWN_AGE = 0
 
+# Of a user's updates the last in this order decides, whenever it is delivered.
+UPDATE_ORDER = ("changed_at", "update_id")
+
 
 def priced(orders: DataFrame) -> DataFrame:
     """Orders whose price and discount are money, typed, with ``amount``: price minus discount.
@@ -28,6 +33,14 @@ def dated(orders: DataFrame) -> DataFrame:
     return with_parsed(orders, buy_date=real_date("buy_time")).where(F.col("buy_date").isNotNull())
 
 
+def as_first_updates(users: DataFrame) -> DataFrame:
+    """One row per uid of a user table, as an undated update that precedes all real ones."""
+    known = users.where(F.col("uid").isNotNull())
+    firsts = first_per_group(known, ["uid"], [F.asc_nulls_last(name) for name in USER_DETAILS])
+    undated = dict.fromkeys(UPDATE_ORDER, F.lit(None))
+    return firsts.withColumns({**undated, "is_deleted": F.lit(False)})
+
+
 def user_ages(users: DataFrame) -> DataFrame:
     """One row per known uid with its smallest age, so that repeated users multiply nothing."""
     known = users.where(F.col("uid").isNotNull())
@@ -39,7 +52,7 @@ def with_age(rows: DataFrame, users: DataFrame, one_row_per_uid: bool = False) -
 
     Rows that are already grouped by uid have no hot key to look for; say so to save that pass.
     """
-    ages = user_ages(users)
+    ages = user_ages(narrowed(users.select("uid", "age"), rows, ["uid"]))
     joined = rows.join(ages, "uid", "left") if one_row_per_uid else lookup(rows, ages, ["uid"])
     return joined.withColumns(
         {

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import money, total
-from tallyhouse.functions.times import MINUTE, moment, slot_number
+from tallyhouse.functions.times import moment
+from tallyhouse.operators.joins import lookup, narrowed
 from tallyhouse.operators.ranking import first_per_group
-from tallyhouse.operators.sequences import with_running
+from tallyhouse.operators.sequences import time_cuts, with_running
+from tallyhouse.scratch import cached, materialize, new_folder
 from tallyhouse.sinks.folders import Batch
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.messages import POSITION, placed_orders
 from tallyhouse.sources.replay import replay_table
@@ -36,7 +37,8 @@ class LimitAlerts(BatchwiseJob):
 
     A batch winds the balances back to its earliest order and goes through the ledger from there,
     which for a stream in time order is little more than the batch itself. Alerts raised before
-    that point stand, whatever is refunded later.
+    that point stand, whatever is refunded later. Only the orders of users who could have passed
+    their limit since then are sorted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: TableReader):
@@ -51,39 +53,40 @@ class LimitAlerts(BatchwiseJob):
         return orders.select(self.ledger.schema.names)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        since = rows.agg(F.min("arrived_at").cast("string")).first()[0]
-        if since is None:
-            return
-        self.ledger.append(rows, batch)
-        self.balances.add(rows.withColumn("order_count", F.lit(1)), batch)
+        with cached(rows):
+            since = rows.agg(F.min("arrived_at").cast("string")).first()[0]
+            if since is None:
+                return
+            self.ledger.append(rows, batch)
+            self.balances.add(rows.withColumn("order_count", F.lit(1)), batch)
         days = [day for day in self.ledger.parts() if day >= since.split()[0]]
         recent = self.ledger.read(days).where(F.col("arrived_at") >= moment(since))
 
         def renew(alerts: DataFrame) -> DataFrame:
             standing = alerts.where(F.col("alerted_at") < moment(since))
-            overruns = _overruns(self._openings(recent), recent)
-            return first_per_group(standing.unionByName(overruns), ["uid"], ["order_count"])
+            at_risk = materialize(self._at_risk(recent).join(standing, "uid", "left_anti"))
+            return standing.unionByName(_first_overruns(lookup(recent, at_risk, ["uid"], "inner")))
 
         self.alerts.update(renew, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _openings(self, recent: DataFrame) -> DataFrame:
-        """The limit of each user with recent orders, and their balance before those orders."""
-        limits = self.users().groupBy("uid").agg(F.min(money("user_limit")).alias("user_limit"))
+    def _at_risk(self, recent: DataFrame) -> DataFrame:
+        """The users who would be over their limit but for recent refunds, as they stood before."""
+        users = narrowed(self.users().select("uid", "user_limit"), recent, ["uid"])
+        limits = users.groupBy("uid").agg(F.min(money("user_limit")).alias("user_limit"))
         spent = recent.groupBy("uid").agg(
-            F.count("*").alias("recent_count"), total("amount").alias("recent_amount")
+            F.count("*").alias("recent_count"),
+            total("amount").alias("recent_amount"),
+            total(F.when(F.col("amount") < 0, -F.col("amount"))).alias("refunded"),
         )
-        return (
-            spent.join(limits, "uid")
-            .join(self.balances.read(), "uid")
-            .select(
-                "uid",
-                "user_limit",
-                (F.col("order_count") - F.col("recent_count")).alias("order_count"),
-                (F.col("amount") - F.col("recent_amount")).alias("amount"),
-            )
+        known = spent.join(limits, "uid").join(self.balances.read(), "uid")
+        return known.where(F.col("amount") + F.col("refunded") > F.col("user_limit")).select(
+            "uid",
+            "user_limit",
+            (F.col("order_count") - F.col("recent_count")).alias("earlier_count"),
+            (F.col("amount") - F.col("recent_amount")).alias("earlier_amount"),
         )
 
 
@@ -94,21 +97,16 @@ def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(replay_table(spark, data_dir, "order_topic"))
 
 
-def _overruns(openings: DataFrame, orders: DataFrame) -> DataFrame:
-    """The orders after which a user is over their limit. Openings have no time and sort first."""
-    entries = openings.unionByName(
-        orders.withColumn("order_count", F.lit(1)), allowMissingColumns=True
-    )
-    running = with_running(
-        entries,
-        ["uid"],
-        block=slot_number("arrived_at", 10 * MINUTE),
-        order=["arrived_at", *POSITION],
-        user_limit=(F.max, F.col("user_limit")),
-        order_count=(F.sum, F.col("order_count")),
-        running_amount=(F.sum, F.col("amount")),
-    )
-    is_over = F.col("arrived_at").isNotNull() & (F.col("running_amount") > F.col("user_limit"))
-    return running.where(is_over).select(
-        "uid", "user_limit", F.col("arrived_at").alias("alerted_at"), "order_count", "running_amount"
+def _first_overruns(orders: DataFrame) -> DataFrame:
+    """The first order after which each user is over their limit."""
+    order = ["arrived_at", *POSITION]
+    folds = {"count": (F.sum, F.lit(1)), "spent": (F.sum, F.col("amount"))}
+    running = with_running(orders, ["uid"], order, time_cuts(order), **folds).select(
+        "uid",
+        "user_limit",
+        F.col("arrived_at").alias("alerted_at"),
+        (F.col("earlier_count") + F.col("count")).alias("order_count"),
+        (F.col("earlier_amount") + F.col("spent")).alias("running_amount"),
     )
+    overruns = running.where(F.col("running_amount") > F.col("user_limit"))
+    return first_per_group(overruns, ["uid"], ["order_count"])

@@ -5,26 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import MINUTE
+from tallyhouse.functions.times import DAY, MINUTE, span
+from tallyhouse.operators.joins import narrowed
 from tallyhouse.operators.look_back import tick, with_recent_clicks
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import Batch
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sinks.snapshots import SnapshotTable
-from tallyhouse.sources.messages import (
-    CLICK_TOPIC,
-    ORDER_TOPIC,
-    POSITION,
-    labelled,
-    placed_orders,
-    visitor_clicks,
-)
+from tallyhouse.sources.messages import labelled, shop_events
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.streaming.job import BatchwiseJob
 from tallyhouse.streaming.state import days_around
 
+_CLICKS = "uid string, at timestamp_ntz"
 _MATCHED_ORDERS = (
     "partition_id bigint, msg_offset bigint, uid string, amount decimal(28,2), clicks bigint, "
-    "last_click timestamp_ntz, arrived_at timestamp_ntz"
+    "last_click timestamp_ntz, at timestamp_ntz"
 )
 
 
@@ -36,42 +31,41 @@ class ClicksBeforeOrder(BatchwiseJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, reach: int = 30 * MINUTE):
+        if reach > DAY:
+            raise ValueError("orders look back a day at most")
         super().__init__(spark, folder)
         self.reach = reach
-        self.clicks = SnapshotTable(
-            spark, f"{folder}/clicks", "uid string, click_time timestamp_ntz", F.to_date("click_time")
-        )
-        self.orders = SnapshotTable(
-            spark, f"{folder}/orders", _MATCHED_ORDERS, F.to_date("arrived_at")
-        )
+        self.clicks = SnapshotTable(spark, f"{folder}/clicks", _CLICKS, F.to_date("at"))
+        self.orders = SnapshotTable(spark, f"{folder}/orders", _MATCHED_ORDERS, F.to_date("at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        clicks = visitor_clicks(stream.where(F.col("topic") == CLICK_TOPIC))
-        orders = placed_orders(stream.where(F.col("topic") == ORDER_TOPIC))
-        return clicks.select("uid", "click_time").unionByName(
-            orders.select(*POSITION, "uid", "amount", "arrived_at"), allowMissingColumns=True
-        )
+        return shop_events(stream).drop("pid")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        new_clicks = rows.where(F.col("click_time").isNotNull()).select("uid", "click_time")
-        new_orders = rows.where(F.col("click_time").isNull()).drop("click_time")
+        events = materialize(rows)
+        new_orders = events.where("is_order")
+        new_clicks = events.where(~F.col("is_order")).select("uid", "at")
         self.clicks.append(new_clicks, batch)
-        all_clicks = self.clicks.read(days_around(new_orders, "arrived_at", before=self.reach))
+        in_reach = self.clicks.read(days_around(new_orders, "at", before=self.reach))
+        for_new = narrowed(in_reach, new_orders, ["uid"])
+
+        days = sorted(days_around(new_clicks, "at", after=self.reach) & {*self.orders.parts()})
+        last_day_reached = F.to_date(F.col("at") + span(self.reach))
+        for_stored = new_clicks.where(F.to_date("at").isin(days) | last_day_reached.isin(days))
 
         def match(stored_orders: DataFrame) -> DataFrame:
-            return self._matched(_sides(new_orders, stored_orders), _sides(all_clicks, new_clicks))
+            return self._matched(_sides(new_orders, stored_orders), _sides(for_new, for_stored))
 
-        affected_days = days_around(new_clicks, "click_time", after=self.reach)
-        self.orders.update(match, batch, parts=affected_days)
+        self.orders.update(match, batch, parts=days)
 
     def result(self) -> DataFrame:
-        return self.orders.read().drop("arrived_at")
+        return self.orders.read().drop("at")
 
     def _matched(self, orders: DataFrame, clicks: DataFrame) -> DataFrame:
         keys = ["uid", "is_new_order"]
-        orders = orders.withColumn("tick", tick("arrived_at"))
+        orders = orders.withColumn("tick", tick("at"))
         moments = orders.select(*keys, "tick").dropna().distinct()
-        clicks = clicks.withColumns({"clicks": F.lit(1), "pid": F.lit(None)})
+        clicks = clicks.select(*keys, F.col("at").alias("click_time"), F.lit(None).alias("pid"))
         found = with_recent_clicks(moments, clicks, keys, self.reach, slot=12 * self.reach)
         return orders.join(found, [*keys, "tick"], "left").withColumns(
             {

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import TOTAL
+from tallyhouse.scratch import cached, new_folder
 from tallyhouse.sinks.folders import AppendTable, Batch
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sources.messages import (
     DEAD_LETTERS,
     POSITION,
@@ -29,6 +29,20 @@ ENRICHED_ORDERS = (
 )
 
 
+def enriched(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """The orders among the messages, with their buyer's age and whether key and value disagree."""
+    inner_uid = F.substring_index("msg_value", ",", 1)
+    orders = placed_orders(messages).select(
+        *POSITION,
+        "uid",
+        "price",
+        "discount",
+        F.col("amount").cast(TOTAL),
+        (~F.col("uid").eqNullSafe(inner_uid)).alias("key_differs"),
+    )
+    return with_age(orders, users)
+
+
 class OrderEnrichment(BatchwiseJob):
     """Appends each order with the age that the user table gives when its batch runs."""
 
@@ -39,17 +53,9 @@ class OrderEnrichment(BatchwiseJob):
         self.rejected = AppendTable(spark, f"{folder}/quarantine/messages", DEAD_LETTERS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.rejected.append(dead_letters(decoded(labelled(orders=rows))), batch)
-        inner_uid = F.substring_index("msg_value", ",", 1)
-        orders = placed_orders(rows).select(
-            *POSITION,
-            "uid",
-            "price",
-            "discount",
-            F.col("amount").cast(TOTAL),
-            (~F.col("uid").eqNullSafe(inner_uid)).alias("key_differs"),
-        )
-        self.orders.append(with_age(orders, self.users()), batch)
+        with cached(rows):
+            self.rejected.append(dead_letters(decoded(labelled(orders=rows))), batch)
+            self.orders.append(enriched(rows, self.users()), batch)
 
     def result(self) -> DataFrame:
         return self.orders.read()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.folders import Batch
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sources.messages import VISIT_GAP, visitor_clicks
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.streaming.job import BatchwiseJob

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.scratch import short_lived_steps
 from tallyhouse.sinks.folders import Batch
 
 BATCH_INTERVAL = "10 seconds"
@@ -62,7 +63,7 @@ class BatchwiseJob(StreamJob):
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Fold one batch of prepared rows into the tables."""
+        """Fold one batch of prepared rows into the tables. Each use of them reads the source."""
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self._on_batch)
@@ -70,11 +71,8 @@ class BatchwiseJob(StreamJob):
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, and so changes exactly when numbering starts anew.
         writer = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
-        try:
+        with short_lived_steps():
             self.apply(rows, Batch(writer, number))
-        finally:
-            rows.unpersist()
 
 
 def run_until(queries: Sequence[StreamingQuery], should_stop: Callable[[], bool]) -> None:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import real_time
+from tallyhouse.scratch import cached, new_folder
 from tallyhouse.sinks.folders import AppendTable, Batch
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sources.feeds import CLICK_FEED, REJECTED_LINES
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.text_files import number_lines
@@ -28,11 +28,12 @@ class ClickIngest(BatchwiseJob):
         self.rejected = AppendTable(spark, f"{folder}/quarantine/lines", REJECTED_LINES)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        lines = number_lines(rows)
-        self.rejected.append(CLICK_FEED.rejected(lines), batch)
-        clicks = CLICK_FEED.records(lines).withColumn("click_time", real_time("click_time"))
-        by_day = clicks.withColumn("click_date", F.to_date("click_time"))
-        self.clicks.append(by_day.hint("rebalance", "click_date"), batch)
+        with cached(rows):
+            lines = number_lines(rows)
+            self.rejected.append(CLICK_FEED.rejected(lines), batch)
+            clicks = CLICK_FEED.records(lines).withColumn("click_time", real_time("click_time"))
+            by_day = clicks.withColumn("click_date", F.to_date("click_time"))
+            self.clicks.append(by_day.hint("rebalance", "click_date"), batch)
 
     def result(self) -> DataFrame:
         return self.clicks.read().drop("click_date")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.sinks.scratch import new_folder
+from tallyhouse.scratch import new_folder
 from tallyhouse.sources.messages import DEAD_LETTERS, dead_letters, decoded, labelled
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import MESSAGES

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import first_per_group, last_per_group
+from tallyhouse.operators.ranking import last_per_group
+from tallyhouse.scratch import cached, new_folder
 from tallyhouse.sinks.folders import Batch
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import USER_DETAILS, USER_UPDATES, read_table
+from tallyhouse.sources.warehouse import UPDATE_ORDER, as_first_updates
 from tallyhouse.streaming.job import BatchwiseJob
 
 
@@ -29,19 +30,18 @@ class UserUpsert(BatchwiseJob):
 
     def open(self, users: DataFrame) -> None:
         """Start from one row per uid of an earlier user table, unless the table exists."""
-        known = users.where(F.col("uid").isNotNull())
-        firsts = first_per_group(known, ["uid"], [F.asc_nulls_last(name) for name in USER_DETAILS])
-        untouched = {"update_id": F.lit(None), "changed_at": F.lit(None), "is_deleted": F.lit(False)}
-        self.users.create(firsts.withColumns(untouched))
+        self.users.create(as_first_updates(users))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         def merge(stored: DataFrame) -> DataFrame:
-            return last_per_group(stored.unionByName(rows), ["uid"], ["changed_at", "update_id"])
+            return last_per_group(stored.unionByName(rows), ["uid"], UPDATE_ORDER)
 
-        self.users.update(merge, batch, parts=self.users.parts_of(rows))
+        with cached(rows):
+            self.users.update(merge, batch, parts=self.users.parts_of(rows))
 
     def result(self) -> DataFrame:
-        return self.users.read().where(~F.col("is_deleted")).select("uid", *USER_DETAILS, "update_id")
+        remaining = self.users.read().where(~F.col("is_deleted"))
+        return remaining.select("uid", *USER_DETAILS, "update_id")
 
 
 def stream_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

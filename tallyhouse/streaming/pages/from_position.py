@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import Batch
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sinks.snapshots import SnapshotTable
-from tallyhouse.sources.messages import page_clicks
+from tallyhouse.sources.messages import clicked_page
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.topics import BEGINNING, END, start_time
@@ -59,14 +59,15 @@ class ClicksFromPosition(BatchwiseJob):
             positions = positions.withColumn("start_offset", F.col("next_offset"))
         placed = lookup(rows, positions.drop("next_offset"), ["partition_id"])
         due = placed.where(F.col("msg_offset") >= F.coalesce("start_offset", "msg_offset"))
-        self.counts.add(page_clicks(due).withColumn("clicks", F.lit(1)), batch)
-
-        reached = due.select("partition_id", "start_offset", F.col("msg_offset") + 1)
-        advanced = (
-            positions.union(reached)
-            .groupBy("partition_id", "start_offset")
-            .agg(F.max("next_offset").alias("next_offset"))
+        partition = ["partition_id", "start_offset"]
+        pages = due.groupBy(*partition, clicked_page().alias("pid")).agg(
+            F.count("*").alias("clicks"), (F.max("msg_offset") + 1).alias("next_offset")
         )
+        pages = materialize(pages)
+        self.counts.add(pages.where(F.col("pid").isNotNull()), batch)
+
+        reached = positions.unionByName(pages.select(positions.columns))
+        advanced = reached.groupBy(partition).agg(F.max("next_offset").alias("next_offset"))
         self.positions.update(lambda _: advanced, batch)
 
     def result(self) -> DataFrame:

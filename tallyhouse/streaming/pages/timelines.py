@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, MINUTE, slot_start, span
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import Batch
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.messages import page_clicks, timed_clicks
 from tallyhouse.sources.replay import replay_table
@@ -38,27 +38,28 @@ class ClickHistory(BatchwiseJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         start = slot_start("arrived_at", self.interval_seconds).alias("interval_start")
-        return page_clicks(stream).select("pid", start, F.lit(1).alias("clicks"))
+        return page_clicks(stream).select("pid", start)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        first_day = min(self.log.parts_of(rows), default=None)
+        fresh = materialize(rows.groupBy("pid", "interval_start").agg(_clicks()))
+        first_day = min(self.log.parts_of(fresh), default=None)
         if first_day is None:
             return
-        self.days.add(rows.withColumn("day", self.log.part_by), batch)
+        self.days.add(fresh.withColumn("day", self.log.part_by), batch)
         since_then = [day for day in self.log.parts() if day >= first_day]
-        self.log.update(lambda stored: self._recounted(stored, rows), batch, parts=since_then)
+        self.log.update(lambda stored: self._recounted(stored, fresh), batch, parts=since_then)
 
     def result(self) -> DataFrame:
         return self.log.read()
 
-    def _recounted(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    def _recounted(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         through_day = F.sum("clicks").over(Window.partitionBy("pid").orderBy("day"))
         openings = self.days.read().select(
             "pid", "day", (through_day - F.col("clicks")).alias("opening")
         )
         intervals = (
             stored.drop("running_clicks")
-            .unionByName(rows)
+            .unionByName(fresh)
             .groupBy("pid", "interval_start")
             .agg(F.sum("clicks").alias("clicks"))
             .withColumn("day", self.log.part_by)
@@ -88,12 +89,12 @@ class HourlyClicks(BatchwiseJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         clicks = timed_clicks(stream).withColumn("hour_start", slot_start("click_time", HOUR))
         is_late = F.col("arrived_at") > F.col("hour_start") + span(HOUR + self.grace)
-        return clicks.select(
-            "pid", "hour_start", F.lit(1).alias("clicks"), is_late.cast("int").alias("late_clicks")
-        )
+        return clicks.select("pid", "hour_start", is_late.alias("is_late"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.hours.add(rows, batch)
+        late_clicks = F.count_if("is_late").alias("late_clicks")
+        hours = rows.groupBy("pid", "hour_start").agg(_clicks(), late_clicks)
+        self.hours.add(materialize(hours), batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -127,7 +128,7 @@ class TrendingPages(BatchwiseJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # Counting per slide first means that sums, not clicks, are repeated for each window.
-        slots = rows.groupBy("pid", "slot").agg(F.count("*").alias("clicks"))
+        slots = materialize(rows.groupBy("pid", "slot").agg(_clicks()))
         window = F.window("slot", f"{self.length} seconds", f"{self.slide} seconds")
         days = self.counts.add(slots.withColumn("window_start", window.start), batch)
         leaders = top_per_group(
@@ -155,3 +156,7 @@ def stream_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most clicked pages of the last hour, renewed every quarter of an hour."""
     job = TrendingPages(spark, new_folder(spark, "trending-pages"))
     return job.catch_up(replay_table(spark, data_dir, "click_topic"))
+
+
+def _clicks() -> Column:
+    return F.count("*").alias("clicks")

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators.ranking import last_per_group
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import Batch
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.messages import page_clicks
 from tallyhouse.sources.replay import replay_table
@@ -35,12 +35,13 @@ class PageVisitors(BatchwiseJob):
         return super().sink(writer.outputMode("update"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
+        # The state store advances only when a batch is read, so even a repeated one must be.
+        changed = materialize(rows)
+
         def upsert(stored: DataFrame) -> DataFrame:
-            return last_per_group(stored.unionByName(rows), ["pid"], ["clicks"])
+            return last_per_group(stored.unionByName(changed), ["pid"], ["clicks"])
 
-        if not self.pages.update(upsert, batch):
-            # The state store advances only when a batch is read, even one that is repeated.
-            rows.count()
+        self.pages.update(upsert, batch)
 
     def result(self) -> DataFrame:
         return self.pages.read()

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import HOUR, span
 from tallyhouse.operators.runs import merge_runs, short_runs
+from tallyhouse.scratch import materialize
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.snapshots import SnapshotTable, part_names
 
@@ -43,13 +44,15 @@ class SumTable(SnapshotTable):
         self.keys = keys
 
     def add(self, rows: DataFrame, batch: Batch) -> set[str] | None:
-        """Add the rows once per batch, and return the parts they fall in if the table has parts."""
+        """Add the rows once per batch. A table with parts first finds theirs, and returns them."""
         parts = None if self.part_by is None else self.parts_of(rows)
         rows = rows.select(self.schema.names)
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        self.update(
-            lambda stored: stored.unionByName(rows).groupBy(*self.keys).agg(*sums), batch, parts=parts
-        )
+
+        def summed(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(rows).groupBy(*self.keys).agg(*sums)
+
+        self.update(summed, batch, parts=parts)
         return parts
 
 
@@ -72,8 +75,9 @@ class RunTable(SnapshotTable):
 
     def absorb(self, events: DataFrame, batch: Batch) -> None:
         """Extend, join and open runs with a batch of events, however late they are."""
-        fresh = short_runs(events, self.keys, F.struct(self.event_fields), self.gap)
-        days = days_around(events, "at", before=self.gap + _LONG_RUN, after=self.gap)
+        fresh = materialize(short_runs(events, self.keys, F.struct(self.event_fields), self.gap))
+        # A short run ends less than one gap after it starts.
+        days = days_around(fresh, "first.at", before=self.gap + _LONG_RUN, after=2 * self.gap)
         self.update(
             lambda stored: merge_runs(stored.unionByName(fresh), self.keys, self.gap),
             batch,

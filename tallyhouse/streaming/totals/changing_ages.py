@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import total
-from tallyhouse.functions.times import MINUTE, slot_number
-from tallyhouse.operators.sequences import with_running
+from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.sequences import time_cuts, with_running
+from tallyhouse.scratch import cached, materialize, new_folder
 from tallyhouse.sinks.folders import Batch
-from tallyhouse.sinks.scratch import new_folder
-from tallyhouse.sources.messages import placed_orders
+from tallyhouse.sources.messages import POSITION, placed_orders
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import UNKNOWN_AGE, with_age
@@ -23,22 +23,18 @@ from tallyhouse.streaming.state import SumTable
 def with_updated_age(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Orders with the ``updated_age`` of their uid's last update so far; null before any update."""
     age = F.coalesce(F.when(~F.col("is_deleted"), F.col("age")), F.lit(UNKNOWN_AGE))
-    changes = updates.select(
+    changes = narrowed(updates, orders, ["uid"]).select(
         "uid",
         F.col("changed_at").alias("at"),
         F.lit(False).alias("is_order"),
         F.struct("changed_at", "update_id", age.alias("age")).alias("change"),
     )
     timeline = orders.select(
-        "uid", F.col("arrived_at").alias("at"), F.lit(True).alias("is_order"), "amount"
+        "uid", F.col("arrived_at").alias("at"), F.lit(True).alias("is_order"), *POSITION, "amount"
     ).unionByName(changes, allowMissingColumns=True)
-    swept = with_running(
-        timeline,
-        ["uid"],
-        block=slot_number("at", 10 * MINUTE),
-        order=["at", "is_order"],
-        change=(F.max, F.col("change")),
-    )
+    order = ["at", "is_order", *POSITION]
+    latest = (F.max, F.col("change"))
+    swept = with_running(timeline, ["uid"], order, time_cuts(order), change=latest)
     return swept.where("is_order").select("uid", "amount", F.col("change.age").alias("updated_age"))
 
 
@@ -56,15 +52,15 @@ class SpendByChangingAge(BatchwiseJob):
         self.totals = SumTable(spark, f"{folder}/totals", schema, ["age"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return placed_orders(stream).select("uid", "arrived_at", "amount")
+        return placed_orders(stream).select("uid", "arrived_at", *POSITION, "amount")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         unchanged_uid = F.when(F.col("updated_age").isNull(), F.col("uid")).alias("uid")
-        sums = (
-            with_updated_age(rows, self.updates())
-            .groupBy("updated_age", unchanged_uid)
-            .agg(F.count("*").alias("order_count"), total("amount").alias("amount"))
-        )
+        with cached(rows):
+            buyers = with_updated_age(rows, self.updates()).groupBy("updated_age", unchanged_uid)
+            sums = materialize(
+                buyers.agg(F.count("*").alias("order_count"), total("amount").alias("amount"))
+            )
         aged = with_age(sums, self.users(), one_row_per_uid=True)
         self.totals.add(aged.withColumn("age", F.coalesce("updated_age", "age")), batch)
 

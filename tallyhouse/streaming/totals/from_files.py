@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.ingest.publishing import click_messages, order_messages, unpublishable
+from tallyhouse.scratch import cached, new_folder
 from tallyhouse.sinks.folders import AppendTable, Batch
 from tallyhouse.sinks.results import ResultStore, ResultTable
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sources.feeds import REJECTED_LINES
 from tallyhouse.sources.messages import CLICK_TOPIC, ORDER_TOPIC, labelled
 from tallyhouse.sources.replay import replay_table
@@ -32,12 +32,13 @@ class FilePublisher(BatchwiseJob):
         self.rejected = AppendTable(spark, f"{folder}/quarantine/lines", REJECTED_LINES)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        lines = number_lines(rows)
-        clicks = lines.where(F.col("topic") == CLICK_TOPIC)
-        orders = lines.where(F.col("topic") == ORDER_TOPIC)
-        self.rejected.append(unpublishable(clicks, orders), batch)
-        self.click_topic.publish(click_messages(clicks), batch)
-        self.order_topic.publish(order_messages(orders), batch)
+        with cached(rows):
+            lines = number_lines(rows)
+            clicks = lines.where(F.col("topic") == CLICK_TOPIC)
+            orders = lines.where(F.col("topic") == ORDER_TOPIC)
+            self.rejected.append(unpublishable(clicks, orders), batch)
+            self.click_topic.publish(click_messages(clicks), batch)
+            self.order_topic.publish(order_messages(orders), batch)
 
     def result(self) -> DataFrame:
         return labelled(self.click_topic.read(), self.order_topic.read())

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import TOTAL
 from tallyhouse.functions.times import MINUTE
+from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.folders import Batch
-from tallyhouse.sinks.scratch import new_folder
 from tallyhouse.sources.messages import placed_orders
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import read_table

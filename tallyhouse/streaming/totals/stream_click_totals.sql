@@ -1,4 +1,4 @@
 SELECT result_key, CAST(coalesce(sum(number), 0) AS BIGINT) AS clicks
-FROM (FROM additions UNION ALL SELECT result_key, number FROM stored_values)
+FROM (FROM additions UNION ALL BY NAME FROM stored_values)
 WHERE starts_with(result_key, 'click+')
 GROUP BY result_key

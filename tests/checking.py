@@ -70,6 +70,6 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _close(left: tuple, right: tuple) -> bool:
     return left == right or all(
-        math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+        math.isclose(a, b, rel_tol=1e-9) if type(a) is type(b) is float else a == b
         for a, b in zip(left, right)
     )

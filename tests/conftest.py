@@ -1,20 +1,29 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import shops
+from tallyhouse.sinks.quarantine import Quarantine
+from tests import running, shops
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("spark")
     # A zone with daylight saving time shows up any timestamp that passes through it.
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder}")
+        .config("spark.checkpoint.dir", str(folder))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "20")
@@ -28,22 +37,19 @@ def spark():
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    earlier = {}
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(running.setting(spark, name, value))
 
-    def change(name: str, value: object) -> None:
-        earlier.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
 
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+@pytest.fixture
+def like_a_cluster(spark):
+    with running.as_if_large(spark):
+        yield
 
 
 @pytest.fixture
-def like_a_cluster(settings):
-    """Treat small inputs as large: broadcast nothing, and keep shuffles in several partitions."""
-    settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+def quarantine(spark, tmp_path):
+    return Quarantine(spark, f"{tmp_path}/quarantine")
 
 
 @pytest.fixture(scope="session")

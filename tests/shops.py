@@ -39,9 +39,8 @@ def arrow_table(schema: str, rows) -> pa.Table:
     """Tuples as a table; the schema is DDL with simple types only."""
     fields = [field.split() for field in schema.split(",")]
     columns = list(zip(*rows)) or [[] for _ in fields]
-    return pa.table(
-        {name: pa.array(values, _ARROW_TYPES[kind]) for (name, kind), values in zip(fields, columns)}
-    )
+    arrays = [pa.array(values, _ARROW_TYPES[kind]) for (_, kind), values in zip(fields, columns)]
+    return pa.table(arrays, names=[name for name, _ in fields])
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -126,7 +125,8 @@ class _Oddities(random.Random):
 
     def details(self) -> tuple:
         age = self.usually([9, 20, 29, 30, 45], [None, -1, 0, 124])
-        return age, self.usually(["F", "M"], [" f ", "m", "", "x", None]), self.date(), self.amount()
+        sex = self.usually(["F", "M"], [" f ", "m", "", "x", None])
+        return age, sex, self.date(), self.amount()
 
     def user(self) -> tuple:
         return self.choice(["0", "0", *UIDS, None]), *self.details()
@@ -138,11 +138,14 @@ class _Oddities(random.Random):
 
     def update(self, update_id: int) -> tuple:
         uid = self.choice(["0", "0", "0", "new", *UIDS[:6]])
-        return update_id, uid, self.usually([self.time()], MOMENTS), self.random() < 0.3, *self.details()
+        changed_at = self.usually([self.time()], MOMENTS)
+        return update_id, uid, changed_at, self.random() < 0.3, *self.details()
 
     def damaged(self, text: str) -> str:
         cut = text.rpartition(",")[0]
-        return self.usually([text], ["", ",,,", cut, f"{cut},", f"{cut},,x", f"{text},,", f"{text},x"])
+        shortened = ["", ",,,", cut, f"{cut},", f"{cut},,x"]
+        altered = [f"{text},,", f"{text},x", text.replace(",", "\t"), text.replace(",", ",¥", 1)]
+        return self.usually([text], shortened + altered)
 
     def lines(self, feed: Feed, records: list[tuple]) -> list[tuple]:
         texts = [",".join("" if v is None else str(v).strip("\n") for v in r) for r in records]

@@ -1,6 +1,7 @@
 """The commands, from text files to stored results. Damaged lines are made up for the tests."""
 
 import json
+import shutil
 import threading
 import time
 import uuid
@@ -12,6 +13,9 @@ from tallyhouse.sinks.results import ResultTable
 from tests.checking import rows_of
 from tests.shops import at, write_files, write_tables
 
+FILES = "--clicks @/clicks --orders @/orders"
+USERS = "--users @/tables/t_user.parquet"
+UPDATES = "--updates @/tables/user_updates.parquet"
 TOTALS = [("buy+0", "3.00"), ("buy+30", "10.00"), ("click+p1", "2")]
 
 
@@ -26,6 +30,7 @@ def command(spark, tmp_path, capsys):
         t_user=[("u", 30, "F", "2024-01-01", "5")],
         t_order=[("u", "2024-06-01", "1", "1", "c", "0")],
         user_updates=[(1, "v", at(0), False, 41, "M", None, None)],
+        stored_cells=[("v-t-000000006", "cf1", "uid", "v", at(0))],
         stored_totals=[("click+p1", "40")],
     )
 
@@ -38,9 +43,9 @@ def command(spark, tmp_path, capsys):
 
 @pytest.fixture
 def published(command):
-    echo = command("publish --clicks @/clicks --orders @/orders --quarantine @/q --topic-folder @/t --echo 1")
+    echo = command(f"publish {FILES} --quarantine @/q --topic-folder @/t --echo 1")
     assert "u,10.50,0.5" in echo or "v,3,0" in echo
-    return "--topic-folder @/t --users @/tables/t_user.parquet"
+    return f"--topic-folder @/t {USERS}"
 
 
 @pytest.fixture
@@ -59,6 +64,29 @@ def test_export_load_and_scan(command):
     assert command("scan --table @/store --start u-").count("u-2024-06-01-000000000") == 10
 
 
+def test_append_put_and_user_updates(command):
+    source = f"{USERS} --orders @/tables/t_order.parquet --quarantine @/q"
+    append = f"append {source} --table @/store --earlier @/tables/stored_cells.parquet"
+    assert [json.loads(command(append))["rows"] for _ in range(2)] == [1, 0]
+    assert command("scan --table @/store").count("u-2024-06-01-000000007") == 10
+    updated = command(f"apply-user-updates --table @/store {UPDATES} --output @/updated")
+    assert json.loads(updated) == {"cells": 13}
+    assert json.loads(command(f"put {source} --table @/puts"))["rows"] == 1000
+
+
+def test_dead_letters_are_repaired_and_counted(spark, tmp_path, command, published, results):
+    write_files(tmp_path / "late", a=["header", "u,2024-06-01,¥5,1,c,0"])
+    write_files(tmp_path / "none", a=["header"])
+    command("publish --clicks @/none --orders @/late --quarantine @/q --topic-folder @/t")
+    totals = f"totals --folder @/job --results @/results {published} --once"
+    command(totals)
+    letters = "--dead-letters @/job/quarantine/messages"
+    report = command(f"resend {letters} --topic-folder @/t --delivery repairs")
+    assert json.loads(report) == {"letters": 1, "resent": 1}
+    command(totals)
+    assert results() == [TOTALS[0], ("buy+30", "15.00"), TOTALS[2]]
+
+
 def test_ingest(spark, tmp_path, command):
     users = command("ingest-users --files @/users --table @/typed-users --quarantine @/q")
     orders = command("ingest-orders --files @/orders --table @/typed-orders --quarantine @/q")
@@ -67,7 +95,7 @@ def test_ingest(spark, tmp_path, command):
     assert spark.read.parquet(f"{tmp_path}/job/clicks").count() == 2
 
 
-def test_both_streams_keep_the_totals_until_a_stop_file_appears(tmp_path, command, published, results):
+def test_both_streams_run_until_a_stop_file_appears(tmp_path, command, published, results):
     def stop_after_first_batch():
         deadline = time.time() + 120
         while time.time() < deadline and not (tmp_path / "job/checkpoint/offsets/0").exists():
@@ -81,7 +109,8 @@ def test_both_streams_keep_the_totals_until_a_stop_file_appears(tmp_path, comman
 
 
 def test_each_stream_alone_shares_the_table(command, published, results):
-    shared = f"--results @/results --opening-totals @/tables/stored_totals.parquet {published} --once"
+    opening = "--opening-totals @/tables/stored_totals.parquet"
+    shared = f"--results @/results {opening} {published} --once"
     command(f"totals --only clicks --folder @/a {shared}")
     assert results() == [("click+p1", "42")]
     command(f"totals --only orders --folder @/b {shared}")
@@ -102,10 +131,9 @@ def test_catch_up(command, published, results):
 
 def test_files_to_totals_with_live_users(tmp_path, command, results):
     (tmp_path / "updates").mkdir()
-    (tmp_path / "updates/a.parquet").write_bytes((tmp_path / "tables/user_updates.parquet").read_bytes())
-    command("user-upsert --folder @/live --updates @/updates --users @/tables/t_user.parquet --once")
-    files = "--clicks @/clicks --orders @/orders"
-    command(f"files-to-totals {files} --folder @/job --results @/results --live-users @/live --once")
+    shutil.copy(tmp_path / "tables/user_updates.parquet", tmp_path / "updates")
+    command(f"user-upsert --folder @/live --updates @/updates {USERS} --once")
+    command(f"files-to-totals {FILES} --folder @/a --results @/results --live-users @/live --once")
     assert results() == [TOTALS[1], ("buy+41", "3.00"), TOTALS[2]]
 
 
@@ -113,7 +141,7 @@ def test_followers_read_the_topics_they_need(spark, tmp_path, command, published
     for name in ("sessions", "enrichment", "archive"):
         command(f"follow {name} --folder @/{name} {published} --once")
     command("count-clicks --folder @/counts --topic-folder @/t --start earliest --once")
-    command(f"changing-ages --folder @/ages --updates @/tables/user_updates.parquet {published} --once")
+    command(f"changing-ages --folder @/ages {UPDATES} {published} --once")
     assert streams.ClickSessions(spark, f"{tmp_path}/sessions").result().count() == 2
     assert spark.read.parquet(f"{tmp_path}/enrichment/orders").count() == 2
     assert spark.read.parquet(f"{tmp_path}/archive/messages").count() == 4

@@ -1,32 +1,56 @@
 """Every job that has an SQL definition returns exactly what the definition does."""
 
+from functools import partial
+
 import pytest
 
 from tallyhouse.catalog import table_jobs
 from tallyhouse.definitions import definition_of
 from tests.checking import assert_same_rows, expected_of
+from tests.running import as_if_large, side_by_side
+
+JOBS = table_jobs()
+# The streams take longest, so they start first.
+NAMES = sorted(JOBS, key=lambda name: not name.startswith("stream_"))
+DEFINED = [name for name in NAMES if definition_of(JOBS[name])]
+
+
+def assert_as_defined(spark, tables, name):
+    assert_same_rows(JOBS[name](spark, tables), expected_of(JOBS[name], tables))
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_tables):
+    return side_by_side(request, partial(assert_as_defined, spark, sample_tables))
+
 
-DEFINED = {name: job for name, job in table_jobs().items() if definition_of(job)}
-ESTIMATING = {name: job for name, job in table_jobs().items() if name not in DEFINED}
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_tables):
+    with as_if_large(spark):
+        return side_by_side(request, partial(assert_as_defined, spark, odd_tables))
 
-for_each_defined_job = pytest.mark.parametrize("job", DEFINED.values(), ids=DEFINED)
 
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_tables):
+    def check(name):
+        if name in DEFINED:
+            assert_as_defined(spark, empty_tables, name)
+        else:
+            assert JOBS[name](spark, empty_tables).collect() == []
 
-@for_each_defined_job
-def test_on_sample_tables(spark, sample_tables, job):
-    assert_same_rows(job(spark, sample_tables), expected_of(job, sample_tables))
+    return side_by_side(request, check)
 
 
-@for_each_defined_job
-def test_on_odd_rows_in_several_partitions(spark, like_a_cluster, odd_tables, job):
-    assert_same_rows(job(spark, odd_tables), expected_of(job, odd_tables))
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
-@for_each_defined_job
-def test_on_empty_tables(spark, empty_tables, job):
-    assert_same_rows(job(spark, empty_tables), expected_of(job, empty_tables))
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_odd_rows_in_several_partitions(on_odd_rows, name):
+    on_odd_rows[name].result()
 
 
-@pytest.mark.parametrize("job", ESTIMATING.values(), ids=ESTIMATING)
-def test_estimating_jobs_find_nothing_in_empty_tables(spark, empty_tables, job):
-    assert job(spark, empty_tables).collect() == []
+@pytest.mark.parametrize("name", NAMES)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

@@ -58,7 +58,8 @@ def test_active_users_are_close(spark, tables):
 
 def test_amount_quantiles_occur_and_are_close_in_rank(spark, tables):
     query = "SELECT age, list(amount ORDER BY amount) FROM priced_orders GROUP BY age"
-    amounts, found = dict(select(tables, query)), rows_of(approx_amount_quantiles_by_age(spark, tables))
+    amounts = dict(select(tables, query))
+    found = rows_of(approx_amount_quantiles_by_age(spark, tables))
     assert [row[:2] for row in found] == sorted((age, len(a)) for age, a in amounts.items())
     for age, _, *values in found:
         assert values == sorted(values)
@@ -74,7 +75,8 @@ def test_heavy_clickers_are_all_found(spark, tables):
 
 
 def test_split_points_divide_the_pairs_evenly(spark, tables):
-    prefixes = sorted(p for (p,) in select(tables, "SELECT uid || '-' || buy_time FROM keyed_pairs"))
+    query = "SELECT uid || '-' || buy_time FROM keyed_pairs"
+    prefixes = sorted(prefix for (prefix,) in select(tables, query))
     points = rows_of(approx_rowkey_split_points(spark, tables))
     assert [number for number, _ in points] == list(range(1, 16))
     for number, key in points:
@@ -124,7 +126,8 @@ class TestRemovalAttribution:
         )
         paths, before = [], None
         for event in sorted(events):
-            if not (before and before[0] == event[0] and not before[2] and event[1] - before[1] <= GAP):
+            follows = before and before[0] == event[0] and event[1] - before[1] <= GAP
+            if not follows or before[2]:
                 paths.append([])
             paths[-1].append(event[-1])
             before = event

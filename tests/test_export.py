@@ -11,15 +11,21 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tallyhouse.operators.cells import CELL_COLUMNS, CELL_KEY, current_cells, to_sorted_cells
+from tallyhouse.operators.cells import (
+    CELL_COLUMNS,
+    CELL_KEY,
+    current_cells,
+    to_rows,
+    to_sorted_cells,
+)
 from tallyhouse.plans.export.cell_files import export_files
 from tallyhouse.plans.export.pairs import keyable, pair_up, with_rowkeys, write_joined
 from tallyhouse.plans.export.puts import PUT_ROWS, put_user_orders, surviving_puts
+from tallyhouse.plans.store.category_index import INDEX_ORDER, category_rows, write_category_index
 from tallyhouse.plans.store.loads import CellTable
 from tallyhouse.plans.store.reads import scan_range
 from tallyhouse.plans.store.user_changes import write_with_user_changes
 from tallyhouse.sinks.keyed import ClientTarget, KeyedTable
-from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sources.tables import CELLS, ORDERS, USER_UPDATES, USERS, read_table, read_tables
 from tallyhouse.sources.text_files import read_lines
 from tests.checking import rows_of
@@ -28,11 +34,6 @@ from tests.shops import at, frame, write_files
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
-@pytest.fixture
-def quarantine(spark, tmp_path):
-    return Quarantine(spark, f"{tmp_path}/quarantine")
-
-
 @pytest.fixture
 def users_and_orders(spark, odd_tables):
     return read_tables(spark, odd_tables, "t_user", "t_order")
@@ -92,7 +93,10 @@ class TestPuts:
     def test_copies_overwrite_each_other_as_single_puts_would(self, spark, copies):
         users = [(uid, age, "F", "d", "l") for uid in ("a", "a-1") for age in (9, 10)]
         times = ["", "1", "1", "11", "111", "10", "1-1", "7x"]
-        orders = [(uid, t, f"{n}", "1", "c", "0") for uid in ("a", "a-1") for n, t in enumerate(times)]
+        orders = [
+            (uid, time, str(price), "1", "c", "0")
+            for uid, (price, time) in product(("a", "a-1"), enumerate(times))
+        ]
         pairs = sorted((u[0], o[1], u[1], o[2]) for u, o in product(users, orders) if u[0] == o[0])
         target = {}
         for pair, copy in product(pairs, range(copies)):
@@ -103,7 +107,7 @@ class TestPuts:
         found = puts.select("rowkey", "cf1.uid", "cf1.buy_time", "cf1.age", "cf1.price", "puts")
         assert rows_of(found) == sorted((key, *row) for key, row in target.items())
 
-    def test_a_retried_write_leaves_the_same_table(self, spark, tmp_path, users_and_orders, quarantine):
+    def test_a_retried_write_changes_nothing(self, spark, tmp_path, users_and_orders, quarantine):
         table = KeyedTable(spark, f"{tmp_path}/table", PUT_ROWS)
         put_user_orders(*users_and_orders, table, quarantine, copies=2)
         first = table.read().orderBy("rowkey").collect()
@@ -167,7 +171,8 @@ class TestCellTable:
         new = table.append_missing(*users_and_orders, quarantine)
         after = rows_of(table.read())
         assert rows_of(table.read().join(new.rows, "rowkey", "left_anti")) == rows_of(stored_cells)
-        assert table.read().join(new.rows, "rowkey").select("rowkey").distinct().count() == new.count
+        appended = table.read().join(new.rows, "rowkey").select("rowkey")
+        assert appended.distinct().count() == new.count
         assert_files_in_key_order(table.read())
         assert table.append_missing(*users_and_orders, quarantine).count == 0
         assert rows_of(table.read()) == after
@@ -179,6 +184,16 @@ def test_adjoining_scans_make_up_the_table(stored_cells):
     assert all(scans) and sum(scans, []) == rows_of(current_cells(stored_cells))
 
 
+def test_the_category_index_is_sorted_and_finds_what_a_scan_does(spark, tmp_path, stored_cells):
+    index = write_category_index(stored_cells, f"{tmp_path}/index")
+    entries = sum(file_contents(index.inputFiles(), *INDEX_ORDER), [])
+    assert entries == sorted(entries)
+    category, day, _ = entries[len(entries) // 2]
+    found = rows_of(category_rows(stored_cells, index, category, day, f"{day} "))
+    rows = to_rows(stored_cells)
+    assert found == rows_of(rows.where((rows.cate_id == category) & (rows.buy_time == day))) != []
+
+
 class TestUserChanges:
     def test_applying_them_again_changes_nothing(self, spark, tmp_path, odd_tables, stored_cells):
         updates = read_table(spark, odd_tables, "user_updates")

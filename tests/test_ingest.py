@@ -5,7 +5,6 @@ import pytest
 from tallyhouse.plans.audits.files import write_malformed_lines
 from tallyhouse.plans.ingest.publishing import publish_files
 from tallyhouse.plans.ingest.typed_tables import load_order_files, load_user_files, order_table
-from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sources.feeds import CLICK_FEED, ORDER_FEED
 from tallyhouse.sources.tables import LINES, read_table
 from tallyhouse.sources.topics import FolderTopic
@@ -13,11 +12,6 @@ from tests.checking import rows_of
 from tests.shops import frame
 
 
-@pytest.fixture
-def quarantine(spark, tmp_path):
-    return Quarantine(spark, f"{tmp_path}/quarantine")
-
-
 def with_headers(spark, **files):
     rows = [(name, *line) for name, text in files.items() for line in enumerate(["head", *text], 1)]
     return frame(spark, LINES, rows)

@@ -88,10 +88,12 @@ class TestAges:
     def test_estimates_beat_the_median_on_held_out_buyers(self, spark, large_tables, model_path):
         found = buyer_age_estimates(spark, large_tables, model_path)
         buyers = found.toPandas()
-        test, median = buyers[buyers.cohort == "test"], buyers[buyers.cohort == "train"].known_age.median()
+        test = buyers[buyers.cohort == "test"]
+        median = buyers[buyers.cohort == "train"].known_age.median()
         error = (test.estimated_age - test.known_age).abs().mean()
         assert error <= 0.9 * (median - test.known_age).abs().mean()
-        again = AgeModel.load(spark, model_path).estimate(read_table(spark, large_tables, "t_order"))
+        orders = read_table(spark, large_tables, "t_order")
+        again = AgeModel.load(spark, model_path).estimate(orders)
         assert rows_of(again) == rows_of(found.select("uid", "estimated_age"))
 
     def test_every_buyer_has_a_cohort_and_test_ages_do_not_leak(self, spark, odd_tables, tmp_path):
@@ -139,7 +141,8 @@ class TestRecommendations:
 
     def test_categories_beyond_the_model_fill_the_places(self, spark, odd_tables, monkeypatch):
         monkeypatch.setattr(tastes, "MODELLED_CATEGORIES", 2)
-        self.checked(spark, odd_tables)
+        found, untried, _ = self.checked(spark, odd_tables)
+        assert all(set(found[uid]) == set(untried[uid][:5]) for uid in untried)
 
 
 class TestForecast:
@@ -172,7 +175,10 @@ class TestForecast:
     def test_a_weekly_pattern_continues_despite_a_sale_and_later_orders(self, spark):
         cutoff = date(2024, 6, 17)
         prices = {day: 900 if day == -3 or day >= 0 else 10 + day % 7 for day in range(-28, 14)}
-        orders = [("u", str(cutoff + timedelta(d)), str(p), "1", "c", "0") for d, p in prices.items()]
+        orders = [
+            ("u", str(cutoff + timedelta(day)), str(price), "1", "c", "0")
+            for day, price in prices.items()
+        ]
         forecast = [row[3] for row in rows_of(forecast_spend(frame(spark, ORDERS, orders), cutoff))]
         assert forecast == pytest.approx([10 + day % 7 for day in range(14)])
 
@@ -183,6 +189,8 @@ def test_a_few_identical_buyers_still_get_answers(spark, tmp_path, category):
     users = [] if category else [("a", 40, None, None, None)]
     tables = write_tables(tmp_path, t_order=orders, t_user=users)
     assert [row.segment for row in buyer_segments(spark, tables).collect()] == [0, 0, 0]
-    assert [0 < row.score < 1 for row in repeat_purchase_scores(spark, tables).collect()] == [True] * 3
-    assert buyer_age_estimates(spark, tables).where(F.col("estimated_age").between(1, 120)).count() == 3
+    scores = repeat_purchase_scores(spark, tables).collect()
+    assert [0 < row.score < 1 for row in scores] == [True] * 3
+    estimates = buyer_age_estimates(spark, tables)
+    assert estimates.where(F.col("estimated_age").between(1, 120)).count() == 3
     assert category_recommendations(spark, tables).isEmpty()

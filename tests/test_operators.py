@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -10,14 +10,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import quotient
+from tallyhouse.operators import sequences, skew
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.operators.joins import fits_broadcast, hot_key_slices, lookup
+from tallyhouse.operators.joins import fits_broadcast, lookup, narrowed
 from tallyhouse.operators.look_back import tick, with_recent_clicks
 from tallyhouse.operators.markov import propagate, settle
 from tallyhouse.operators.numbering import number_rows, weighted_split_points
 from tallyhouse.operators.runs import merge_runs, short_runs
-from tallyhouse.operators.sequences import with_previous, with_running
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.operators.sequences import time_cuts, with_previous, with_running
+from tallyhouse.operators.skew import hot_groups
+from tallyhouse.scratch import materialize
 from tests.checking import rows_of
 from tests.shops import at, frame
 
@@ -50,7 +52,18 @@ class TestLookup:
         assert largest_share(materialize(lookup(rows, table, ["key"]))) < 0.25
 
     def test_finds_no_hot_key_in_even_rows(self, spark):
-        assert hot_key_slices(spark.range(60_000), ["id"]) == {}
+        assert hot_groups(spark.range(60_000), F.xxhash64("id")) == {}
+
+    def test_a_small_sample_is_enough_to_size_the_slices(self, spark, monkeypatch):
+        with monkeypatch.context() as patch:
+            patch.setattr(skew, "SAMPLE_FRACTION", 0.02)
+            assert hot_groups(skewed(spark, 7), F.col("key")) == {7: pytest.approx(11, abs=1)}
+
+    def test_few_rows_narrow_a_large_table(self, spark, settings):
+        table = spark.range(1000)
+        settings("spark.sql.autoBroadcastJoinThreshold", "1k")
+        assert rows_of(narrowed(table, spark.range(2), ["id"])) == [(0,), (1,)]
+        assert narrowed(table, spark.range(500), ["id"]) is table
 
     def test_broadcasts_only_within_the_size_limit(self, spark, settings):
         settings("spark.sql.autoBroadcastJoinThreshold", "1k")
@@ -92,17 +105,32 @@ class TestSequences:
 
     def test_running_aggregates_equal_a_window_over_the_key(self, events, block_size):
         whole, value = Window.partitionBy("key").orderBy("step"), F.col("value")
-        block = quotient("step", block_size)
-        running = with_running(events, ["key"], block, ["step"], s=(F.sum, value), m=(F.min, value))
+        cuts = [quotient("step", 50), quotient("step", block_size)]
+        running = with_running(events, ["key"], ["step"], cuts, s=(F.sum, value), m=(F.min, value))
         expected = events.select("*", F.sum(value).over(whole), F.min(value).over(whole))
         assert rows_of(running) == rows_of(expected)
 
     def test_previous_values_equal_a_window_over_the_key(self, events, block_size):
         whole = Window.partitionBy("key").orderBy("step")
-        previous = with_previous(events, ["key"], quotient("step", block_size), ["step"], ["value"])
+        cuts = [quotient("step", block_size), quotient("step", 3)]
+        previous = with_previous(events, ["key"], ["step"], cuts, ["value"])
         assert rows_of(previous) == rows_of(events.select("*", F.lag("value").over(whole)))
 
 
+def test_a_flood_of_one_key_at_one_instant_is_divided(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "NUMBERS_PER_BLOCK", 500)
+    events = spark.range(-30_000, 30_000, numPartitions=16).selectExpr(
+        "id",
+        "if(id % 3 = 0, 7, id % 1000) AS key",
+        "TIMESTAMP_NTZ '2024-06-01' + if(id % 3 = 0, 0, id % 7001) * INTERVAL '0.7' SECOND AS at",
+    )
+    order = ["at", "id"]
+    previous = materialize(with_previous(events, ["key"], order, time_cuts(order), ["id"]))
+    whole = Window.partitionBy("key").orderBy(order)
+    assert rows_of(previous) == rows_of(events.select("*", F.lag("id").over(whole)))
+    assert largest_share(previous) < 0.25
+
+
 @pytest.mark.parametrize("slot", [10, 25, 1000])
 def test_recent_clicks_equal_a_range_join(spark, slot):
     chance = random.Random(2)
@@ -120,8 +148,8 @@ def test_recent_clicks_equal_a_range_join(spark, slot):
         ),
         frame(
             spark,
-            "uid string, click_time timestamp_ntz, pid string, clicks int",
-            [(uid, at(time), pid, 1) for uid, time, pid in clicks],
+            "uid string, click_time timestamp_ntz, pid string",
+            [(uid, at(time), pid) for uid, time, pid in clicks],
         ),
         ["uid"],
         reach=10,
@@ -164,9 +192,8 @@ def test_frequent_sets_equal_counting_every_subset(spark):
     chance = random.Random(3)
     odds = {"a": 0.9, "": 0.7, "B": 0.7, "类": 0.5, "e": 0.3, "f": 0.1, "g": 0.01}
     baskets = [sorted(i for i, p in odds.items() if chance.random() < p) for _ in range(5000)]
-    held = Counter(
-        subset for basket in baskets for size in range(1, 8) for subset in combinations(basket, size)
-    )
+    subsets = (combinations(basket, size) for basket in baskets for size in range(1, 8))
+    held = Counter(chain.from_iterable(subsets))
     holdings = [(holder, item) for holder, basket in enumerate(baskets) for item in basket]
     found = frequent_sets(frame(spark, "holder int, item string", holdings), len(baskets), 150)
     assert rows_of(found) == sorted((list(s), count) for s, count in held.items() if count >= 150)

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.locations import Location
+from tallyhouse.scratch import materialize, shared_folder, short_lived_steps
 from tallyhouse.sinks import snapshots
 from tallyhouse.sinks.folders import AppendTable, Batch, write_new
 from tallyhouse.sinks.quarantine import Quarantine
-from tallyhouse.sinks.scratch import materialize, shared_folder
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tests.checking import rows_of
 
@@ -54,6 +55,13 @@ class TestScratch:
         folder = shared_folder(spark).removeprefix("file:")
         assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
+    def test_short_lived_steps_end_with_their_block_and_others_stay(self, spark):
+        lasting = materialize(spark.range(1))
+        with short_lived_steps():
+            passing = Location(spark, materialize(spark.range(1)).inputFiles()[0])
+            assert passing.exists()
+        assert (passing.exists(), ids(lasting)) == (False, [0])
+
     def test_a_cluster_without_a_shared_folder_is_refused(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -88,7 +96,7 @@ class TestSnapshotTable:
         assert (ids(reader), ids(table.read())) == ([0, 1], [10, 11])
 
     def test_only_the_named_parts_are_rewritten(self, spark, open_table):
-        table = open_table(part_by=F.when(F.col("id") % 3 > 0, F.concat(F.lit("a:/"), F.col("id") % 3)))
+        table = open_table(part_by=F.expr("concat('a:/', nullif(id % 3, 0))"))
         table.create(spark.range(6))
         assert table.parts() == ["a:/1", "a:/2", "none"]
         table.update(lambda _: spark.range(7, 9), parts=table.parts_of(spark.range(1, 2)))

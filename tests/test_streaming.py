@@ -1,6 +1,7 @@
 """Streaming jobs under crashes, restarts, late data and changing users. Bad input is made up."""
 
 import os
+import threading
 from decimal import Decimal
 from functools import partial
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.catalog import table_jobs
-from tallyhouse.sinks.files import Location
+from tallyhouse.locations import Location
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.results import ResultTable
 from tallyhouse.sources.messages import labelled
@@ -25,15 +26,17 @@ from tallyhouse.streaming.landing.topics import DeadLetters, TopicArchive
 from tallyhouse.streaming.landing.users import UserUpsert
 from tallyhouse.streaming.pages.from_position import ClicksFromPosition
 from tallyhouse.streaming.pages.timelines import ClickHistory, HourlyClicks
+from tallyhouse.streaming.pages.visitors import stream_approx_page_visitors
 from tallyhouse.streaming.totals.from_files import FilesToTotals
 from tallyhouse.streaming.totals.resends import SpendWithoutResends
 from tallyhouse.streaming.totals.result_table import RunningTotals
 from tests.checking import assert_same_rows, expected_of, rows_of
+from tests.running import side_by_side
 from tests.shops import at, click, frame, messages, order, write_files
 
 HOUR, DAY = 3600, 86400
 FILE_SINK_JOBS = {"stream_dead_letters", "stream_topic_archive"}
-BATCHWISE_JOBS = sorted({name for name in table_jobs() if name.startswith("stream_")} - FILE_SINK_JOBS)
+STREAMS = {name: job for name, job in table_jobs().items() if name.startswith("stream_")}
 
 
 class Feeder:
@@ -70,31 +73,44 @@ def one_user(spark, age=30, limit="10"):
     return frame(spark, USERS, [("u", age, "F", "2024-01-01", limit)])
 
 
-@pytest.mark.parametrize("name", BATCHWISE_JOBS)
-def test_a_crash_after_every_write_changes_nothing(spark, odd_tables, monkeypatch, name):
+@pytest.fixture(scope="module")
+def despite_crashes(request, spark, odd_tables):
     """Each time a table commits inside a batch, the job dies and is started again."""
-    job, move, catch_up = table_jobs()[name], Location.move_unless_taken, StreamJob.catch_up
-    crashes = []
+    move, catch_up = Location.move_unless_taken, StreamJob.catch_up
+    undisturbed_estimate = stream_approx_page_visitors(spark, odd_tables).toArrow()
+    this_run = threading.local()
 
     def commit_and_crash(source, target):
-        crashes.append(move(source, target))
-        raise OSError("power cut")
+        moved = move(source, target)
+        if spark.sparkContext.getLocalProperty("sql.streaming.queryId"):
+            raise OSError("power cut")
+        return moved
 
     def catch_up_despite_crashes(self, stream):
-        with monkeypatch.context() as patch:
-            patch.setattr(Location, "move_unless_taken", commit_and_crash)
-            for _ in range(20):
-                try:
-                    return catch_up(self, stream)
-                except StreamingQueryException as error:
-                    assert "power cut" in str(error)
-        pytest.fail("the job makes no progress")
-
-    is_estimate = name == "stream_approx_page_visitors"
-    expected = job(spark, odd_tables).toArrow() if is_estimate else expected_of(job, odd_tables)
-    monkeypatch.setattr(StreamJob, "catch_up", catch_up_despite_crashes)
-    assert_same_rows(job(spark, odd_tables), expected)
-    assert len(crashes) >= 3
+        for _ in range(20):
+            try:
+                return catch_up(self, stream)
+            except StreamingQueryException as error:
+                assert "power cut" in str(error)
+                this_run.crashes += 1
+        raise AssertionError("the job makes no progress")
+
+    def check(name):
+        job, this_run.crashes = STREAMS[name], 0
+        is_estimate = job is stream_approx_page_visitors
+        expected = undisturbed_estimate if is_estimate else expected_of(job, odd_tables)
+        assert_same_rows(job(spark, odd_tables), expected)
+        assert this_run.crashes >= 3
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "move_unless_taken", commit_and_crash)
+        patch.setattr(StreamJob, "catch_up", catch_up_despite_crashes)
+        return side_by_side(request, check)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS.keys() - FILE_SINK_JOBS))
+def test_a_crash_after_every_write_changes_nothing(despite_crashes, name):
+    despite_crashes[name].result()
 
 
 @pytest.mark.parametrize("job_type", [DeadLetters, TopicArchive])
@@ -162,7 +178,8 @@ class TestLandingFiles:
         def run():
             table = ResultTable(spark, f"{tmp_path}/results")
             chain = FilesToTotals(spark, folder, table, partial(one_user, spark))
-            totals = chain.catch_up(labelled(stream_lines(spark, clicks), stream_lines(spark, orders)))
+            lines = labelled(stream_lines(spark, clicks), stream_lines(spark, orders))
+            totals = chain.catch_up(lines)
             rejected = chain.publisher.rejected.read(), chain.consumer.rejected.read()
             return rows_of(totals), [rows.count() for rows in rejected]
 
@@ -219,7 +236,7 @@ class TestLateData:
         sessions = job.catch_up(topic.send(click("robot", "z", end + 1800)))
         assert rows_of(sessions) == [("robot", at(start), at(end + 1800), 2 * hours + 2, "a", "z")]
 
-    def test_a_batch_leaves_earlier_days_unwritten_and_corrects_later_ones(self, spark, folder, topic):
+    def test_a_batch_corrects_later_days_and_rewrites_no_earlier_one(self, spark, folder, topic):
         job = ClickHistory(spark, folder)
         job.catch_up(topic.send(click("u", "a", 0), click("u", "a", 2 * DAY)))
         first_day = set(job.log.read(["2024-06-01"]).inputFiles())

@@ -8,14 +8,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.functions.keys import CLICK_PREFIX
+from tallyhouse.operators.totals import Tally
 from tallyhouse.plans.totals.catch_up import merge_backlog
+from tallyhouse.plans.totals.repairs import resend_repaired
 from tallyhouse.plans.totals.stored import decode_totals
 from tallyhouse.sinks.folders import Batch
-from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.results import DatabaseResultTable, ResultTable
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.messages import labelled
-from tallyhouse.sources.tables import MESSAGES, RESULTS, USERS
+from tallyhouse.sources.messages import dead_letters, decoded, labelled
+from tallyhouse.sources.tables import MESSAGES, RESULTS, USERS, read_tables
 from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.streaming.totals.result_table import RunningTotals
 from tests.checking import rows_of
@@ -32,14 +33,10 @@ def table(spark, tmp_path):
     return ResultTable(spark, f"{tmp_path}/results")
 
 
-@pytest.fixture
-def quarantine(spark, tmp_path):
-    return Quarantine(spark, f"{tmp_path}/quarantine")
-
-
 def test_opening_tidies_only_the_writers_own_kind(spark, table, quarantine):
     others = [("buy+1", None), ("buy+1", "2.5"), ("probe", "ok")]
-    stored = frame(spark, RESULTS, [("click+a", "1"), ("click+a", "+2"), ("click+b", "1.5"), *others])
+    own = [("click+a", "1"), ("click+a", "+2"), ("click+b", "1.5")]
+    stored = frame(spark, RESULTS, own + others)
     for _ in range(2):
         table.open(stored, quarantine, [CLICK_PREFIX])
     table.add(deltas(spark, {"click+a": 4, "click+c": 1}), Batch("w"))
@@ -80,6 +77,32 @@ def test_a_repeated_or_overlapping_backlog_adds_only_what_is_new(spark, table, q
     assert quarantine.counts == {"messages": 1}
 
 
+def test_a_later_delivery_with_the_same_positions_counts_too(spark, tmp_path, table, quarantine):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    for day in ("monday", "tuesday"):
+        topic.publish(frame(spark, MESSAGES, messages(click("u", "a", 0))), Batch(day))
+        merge_backlog(labelled(clicks=topic.read()), frame(spark, USERS, []), table, quarantine)
+    assert rows_of(table.read()) == [("click+a", "2")]
+
+
+def test_a_tally_keeps_every_rejected_message(spark, odd_tables):
+    sent = labelled(*read_tables(spark, odd_tables, "click_topic", "order_topic"))
+    twice = sent.union(sent)
+    assert rows_of(Tally(twice).dead_letters()) == rows_of(dead_letters(decoded(twice)))
+
+
+def test_repaired_letters_reach_the_totals_once_and_nothing_is_guessed(spark, tmp_path):
+    clicks = frame(spark, MESSAGES, messages(("u", "t\ta", 0), ("u", "t,", 0)))
+    values = ["u\t1\t0", "u,¥2,0", "u, 4.5,0.5 ", "u,8,", "u,16,10%", "u,3 2,0", None]
+    orders = frame(spark, MESSAGES, messages(*[("u", value, 0) for value in values]))
+    topics = [FolderTopic(spark, f"{tmp_path}/{name}") for name in ("clicks", "orders")]
+    for _ in range(2):
+        resend_repaired(dead_letters(decoded(labelled(clicks, orders))), *topics, "monday")
+    resent = Tally(labelled(*[topic.read() for topic in topics]))
+    assert rows_of(resent.deltas(frame(spark, USERS, []))) == [("buy+0", 7), ("click+a", 1)]
+    assert resent.dead_letters().isEmpty()
+
+
 class TestDatabase:
     """Against a Derby database inside the test's own JVM."""
 
@@ -115,13 +138,19 @@ class TestDatabase:
 
     def test_rows_staged_twice_by_a_retried_task_count_once(self, spark, store, monkeypatch):
         append = Database.append
-        monkeypatch.setattr(Database, "append", lambda db, rows, to: append(db, rows.union(rows), to))
+        monkeypatch.setattr(Database, "append", lambda db, new, to: append(db, new.union(new), to))
         for number in range(3):
             store.add(deltas(spark, {"buy+2": "9" * 16}), Batch("w", number))
         assert rows_of(store.read().where("result_key = 'buy+2'")) == [
             ("buy+2", "29999999999999997.00")
         ]
 
+    def test_a_number_too_long_for_money_that_others_stored_counts_as_zero(self, spark, store):
+        with store.database.transaction() as execute:
+            execute("INSERT INTO streaming_result VALUES ('buy+2', ?)", "1" * 17)
+        store.add(deltas(spark, {"buy+2": 5}), Batch("w"))
+        assert ("buy+2", "5.00") in rows_of(store.read())
+
     def test_an_error_fails_the_job_and_undoes_the_whole_batch(self, spark, tmp_path, store):
         topic = FolderTopic(spark, f"{tmp_path}/topic")
         topic.publish(frame(spark, MESSAGES, messages(order("", 1), order("u", 2))), Batch("w"))
