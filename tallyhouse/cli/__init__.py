@@ -9,14 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 import tallyhouse
-from tallyhouse.cli import batch, streams
+from tallyhouse.cli import batch, streams, tables
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description=tallyhouse.__doc__)
+    """The parser of all commands; each sets ``run`` to the function that carries it out."""
+    parser = argparse.ArgumentParser(
+        prog="tallyhouse",
+        description=tallyhouse.__doc__,
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web pages")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    batch.register(commands)
-    streams.register(commands)
+    for module in (batch, streams, tables):
+        module.register(commands)
     return parser
 
 
@@ -25,4 +32,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(tallyhouse.__name__).setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName(f"tallyhouse {args.command}").getOrCreate(), args)
+    builder = SparkSession.builder.appName(f"tallyhouse {args.command}")
+    args.run(builder.config("spark.ui.enabled", args.spark_ui).getOrCreate(), args)

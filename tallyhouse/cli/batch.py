@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import inspect
-import json
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.catalog import table_jobs
 from tallyhouse.cli import options
 from tallyhouse.functions.keys import ROW_NUMBER_DIGITS
 from tallyhouse.plans.export.cell_files import export_files
+from tallyhouse.plans.export.pairs import KeyedPairs
 from tallyhouse.plans.export.puts import COPIES, PUT_ROWS, put_user_orders
 from tallyhouse.plans.ingest.publishing import click_messages, order_messages, publish_files
 from tallyhouse.plans.ingest.typed_tables import load_order_files, load_user_files, order_table
@@ -23,7 +21,7 @@ from tallyhouse.plans.totals.catch_up import merge_backlog
 from tallyhouse.plans.totals.repairs import resend_repaired
 from tallyhouse.plans.totals.stored import decode_totals
 from tallyhouse.sinks.folders import read_folders, refuse_existing, write_new
-from tallyhouse.sinks.keyed import KeyedTable
+from tallyhouse.sinks.keyed import KeyedTable, hbase_target
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.results import ResultTable
 from tallyhouse.sources.messages import DEAD_LETTERS, labelled
@@ -37,13 +35,13 @@ def export(spark: SparkSession, args: Namespace) -> None:
     quarantine = Quarantine(spark, args.quarantine)
     users, orders = read_lines(spark, args.users), read_lines(spark, args.orders)
     done = export_files(users, orders, args.output, quarantine, args.digits)
-    _report(rows=done.count, outgrew_padding=done.outgrew_padding, rejected=quarantine.counts)
+    _report_keyed(done, quarantine)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load an export into the wide-column table, all at once and only once."""
     written_at = _cell_table(spark, args).load_files(args.export)
-    _report(loaded=written_at is not None)
+    options.report(loaded=written_at is not None)
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
@@ -51,21 +49,25 @@ def append(spark: SparkSession, args: Namespace) -> None:
     quarantine = Quarantine(spark, args.quarantine)
     table = _cell_table(spark, args)
     new = table.append_missing(*_users_and_orders(spark, args), quarantine, args.digits)
-    _report(rows=new.count, outgrew_padding=new.outgrew_padding, rejected=quarantine.counts)
+    _report_keyed(new, quarantine)
 
 
 def put(spark: SparkSession, args: Namespace) -> None:
     """Put joined Parquet users and orders into a keyed table, each in numbered copies."""
-    quarantine, target = Quarantine(spark, args.quarantine), KeyedTable(spark, args.table, PUT_ROWS)
+    quarantine = Quarantine(spark, args.quarantine)
+    if args.hbase:
+        target = hbase_target(args.hbase, args.table)
+    else:
+        target = KeyedTable(spark, args.table, PUT_ROWS)
     put_user_orders(*_users_and_orders(spark, args), target, quarantine, args.copies)
-    _report(rows=target.read().count(), rejected=quarantine.counts)
+    options.report(rejected=quarantine.counts)
 
 
 def apply_user_updates(spark: SparkSession, args: Namespace) -> None:
     """Write the wide-column table's cells anew, with users changed and deleted ones erased."""
     updates = spark.read.schema(USER_UPDATES).parquet(args.updates)
     cells = write_with_user_changes(CellTable(spark, args.table).read(), updates, args.output)
-    _report(cells=cells.count())
+    options.report(cells=cells.count())
 
 
 def scan(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +80,7 @@ def ingest_users(spark: SparkSession, args: Namespace) -> None:
     """Turn user text files into a new typed table."""
     quarantine = Quarantine(spark, args.quarantine)
     users = load_user_files(read_lines(spark, args.files), args.table, quarantine)
-    _report(rows=users.count(), rejected=quarantine.counts)
+    options.report(rows=users.count(), rejected=quarantine.counts)
 
 
 def ingest_orders(spark: SparkSession, args: Namespace) -> None:
@@ -86,7 +88,7 @@ def ingest_orders(spark: SparkSession, args: Namespace) -> None:
     quarantine = Quarantine(spark, args.quarantine)
     table = order_table(spark, args.table)
     orders = load_order_files(read_lines(spark, args.files), table, quarantine)
-    _report(rows=orders.count(), rejected=quarantine.counts)
+    options.report(rows=orders.count(), rejected=quarantine.counts)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -97,14 +99,14 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     if args.echo:
         for messages in (click_messages(clicks), order_messages(orders)):
             messages.select("msg_key", "msg_value").show(args.echo, truncate=False)
-    _report(rejected=quarantine.counts)
+    options.report(rejected=quarantine.counts)
 
 
 def resend(spark: SparkSession, args: Namespace) -> None:
     """Repair the dead letters whose damage has only one reading, and publish them again."""
     letters = read_folders(spark, [args.dead_letters], StructType.fromDDL(DEAD_LETTERS))
     judged = resend_repaired(letters, *options.topics(spark, args), args.delivery)
-    _report(letters=judged.count(), resent=judged.dropna(subset="repaired_value").count())
+    options.report(letters=judged.count(), resent=judged.dropna(subset="repaired_value").count())
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -114,7 +116,8 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
     messages = labelled(*[topic.read() for topic in options.topics(spark, args)])
     users = options.user_reader(spark, args)()
     changes = merge_backlog(messages, users, ResultTable(spark, args.results), quarantine)
-    _report(changed_keys=write_new(changes, args.report).count(), rejected=quarantine.counts)
+    written = write_new(changes, args.report)
+    options.report(changed_keys=written.count(), rejected=quarantine.counts)
 
 
 def show_totals(spark: SparkSession, args: Namespace) -> None:
@@ -123,80 +126,59 @@ def show_totals(spark: SparkSession, args: Namespace) -> None:
     totals.orderBy("result_key").show(args.rows, truncate=False)
 
 
-def run(spark: SparkSession, args: Namespace) -> None:
-    """Run any job by name on a folder of tables, and write or show its result."""
-    job = table_jobs()[args.job]
-    parameters = inspect.signature(job).parameters
-    settings = {name: _like(parameters[name].default, text) for name, text in args.set}
-    if args.output:
-        refuse_existing(spark, args.output)
-        _report(rows=write_new(job(spark, args.data, **settings), args.output).count())
-    else:
-        job(spark, args.data, **settings).show(args.rows)
-
-
 def register(commands) -> None:
+    """Add this module's commands to the parser's subcommands."""
     parser = options.add_command(commands, "export", export)
-    _add_locations(parser, "users", "orders", "output", "quarantine")
+    options.add_locations(parser, "users", "orders", "output", "quarantine")
     _add_digits(parser)
 
     parser = options.add_command(commands, "load", load)
-    _add_locations(parser, "export", "table")
+    options.add_locations(parser, "export", "table")
     _add_earlier_cells(parser)
 
     parser = options.add_command(commands, "append", append)
-    _add_locations(parser, "users", "orders", "table", "quarantine")
+    options.add_locations(parser, "users", "orders", "table", "quarantine")
     _add_earlier_cells(parser)
     _add_digits(parser)
 
     parser = options.add_command(commands, "put", put)
-    _add_locations(parser, "users", "orders", "table", "quarantine")
+    options.add_locations(parser, "users", "orders", "table", "quarantine")
     parser.add_argument("--copies", type=int, default=COPIES, help="default: %(default)s")
+    parser.add_argument("--hbase", metavar="HOST", help="a gateway on which --table names a table")
 
     parser = options.add_command(commands, "apply-user-updates", apply_user_updates)
-    _add_locations(parser, "table", "updates", "output")
+    options.add_locations(parser, "table", "updates", "output")
 
     parser = options.add_command(commands, "scan", scan)
-    _add_locations(parser, "table")
+    options.add_locations(parser, "table")
     parser.add_argument("--start", help="first row key")
     parser.add_argument("--stop", help="row key before which to stop")
-    _add_row_limit(parser)
+    options.add_row_limit(parser)
 
     for name, command in (("ingest-users", ingest_users), ("ingest-orders", ingest_orders)):
-        _add_locations(options.add_command(commands, name, command), "files", "table", "quarantine")
+        parser = options.add_command(commands, name, command)
+        options.add_locations(parser, "files", "table", "quarantine")
 
     parser = options.add_command(commands, "publish", publish)
-    _add_locations(parser, "clicks", "orders", "quarantine")
+    options.add_locations(parser, "clicks", "orders", "quarantine")
     options.add_topic_options(parser)
     parser.add_argument("--delivery", help="a name under which a failed run can be repeated")
     parser.add_argument("--echo", type=int, metavar="N", help="also print N messages per topic")
 
     parser = options.add_command(commands, "resend", resend)
-    _add_locations(parser, "dead-letters")
+    options.add_locations(parser, "dead-letters")
     options.add_topic_options(parser)
     parser.add_argument("--delivery", required=True, help="a name for this set of letters")
 
     parser = options.add_command(commands, "catch-up", catch_up)
-    _add_locations(parser, "results", "report", "quarantine")
+    options.add_locations(parser, "results", "report", "quarantine")
     options.add_topic_options(parser)
     options.add_user_options(parser)
 
     parser = options.add_command(commands, "show-totals", show_totals)
     options.add_store_options(parser)
     parser.add_argument("--key", help="for example click+p1 or buy+30")
-    _add_row_limit(parser)
-
-    parser = options.add_command(commands, "run", run)
-    parser.add_argument("job", choices=sorted(table_jobs()), metavar="JOB", help="%(choices)s")
-    _add_locations(parser, "data")
-    parser.add_argument("--output", metavar="FOLDER", help="write the result here as Parquet")
-    options.add_settings(parser, "--set", "a parameter of the job")
-    _add_row_limit(parser)
-
-
-def _add_locations(parser, *names: str) -> None:
-    for name in names:
-        parser.add_argument(f"--{name}", required=True, metavar="FOLDER")
+    options.add_row_limit(parser)
 
 
 def _add_digits(parser) -> None:
@@ -207,8 +189,9 @@ def _add_earlier_cells(parser) -> None:
     parser.add_argument("--earlier", metavar="FOLDER", help="Parquet cells to start a new table")
 
 
-def _add_row_limit(parser) -> None:
-    parser.add_argument("--rows", type=int, default=50, help="how many rows to show")
+def _report_keyed(pairs: KeyedPairs, quarantine: Quarantine) -> None:
+    outgrew = pairs.outgrew_padding
+    options.report(rows=pairs.count, outgrew_padding=outgrew, rejected=quarantine.counts)
 
 
 def _cell_table(spark: SparkSession, args: Namespace) -> CellTable:
@@ -219,11 +202,3 @@ def _cell_table(spark: SparkSession, args: Namespace) -> CellTable:
 def _users_and_orders(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     users = spark.read.schema(USERS).parquet(args.users)
     return users, spark.read.schema(ORDERS).parquet(args.orders)
-
-
-def _like(default: object, text: str) -> object:
-    return type(default)(text) if isinstance(default, int | float) else text
-
-
-def _report(**figures: object) -> None:
-    print(json.dumps(figures))

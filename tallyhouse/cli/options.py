@@ -27,6 +27,22 @@ def add_command(commands, name: str, run: Command) -> ArgumentParser:
     return parser
 
 
+def report(**figures: object) -> None:
+    """Print what a command did as one line of JSON, for whatever scheduled it."""
+    print(json.dumps(figures))
+
+
+def add_locations(parser: ArgumentParser, *names: str) -> None:
+    """Required options that each name a folder."""
+    for name in names:
+        parser.add_argument(f"--{name}", required=True, metavar="FOLDER")
+
+
+def add_row_limit(parser: ArgumentParser) -> None:
+    """The option of commands that print rows."""
+    parser.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
+
 def add_settings(parser: ArgumentParser, flag: str, meaning: str) -> None:
     """An option ``NAME=VALUE`` that may be repeated."""
 
@@ -40,6 +56,7 @@ def add_settings(parser: ArgumentParser, flag: str, meaning: str) -> None:
 
 
 def add_topic_options(parser: ArgumentParser) -> None:
+    """The options that ``topics`` reads."""
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--brokers", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="folder with one subfolder per topic")
@@ -58,6 +75,7 @@ def topics(spark: SparkSession, args: Namespace, start: str = END) -> list[Topic
 
 
 def add_user_options(parser: ArgumentParser) -> None:
+    """The options that ``user_reader`` reads."""
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--users", help="Parquet user table")
     source.add_argument("--live-users", help="folder of a running user-upsert job")
@@ -69,6 +87,7 @@ def add_user_options(parser: ArgumentParser) -> None:
 
 
 def user_reader(spark: SparkSession, args: Namespace) -> TableReader:
+    """Reads the users as they stand, from a table, a running upsert job or the database."""
     if args.users:
         return lambda: spark.read.schema(USERS).parquet(args.users)
     if args.live_users:
@@ -77,11 +96,13 @@ def user_reader(spark: SparkSession, args: Namespace) -> TableReader:
 
 
 def add_store_options(parser: ArgumentParser) -> None:
+    """The options that ``result_store`` and ``user_reader`` read."""
     parser.add_argument("--results", help="folder of the result table; default: in --database")
     add_user_options(parser)
 
 
 def result_store(spark: SparkSession, args: Namespace) -> ResultStore:
+    """The result table in a folder, or else in the database."""
     if args.results:
         return ResultTable(spark, args.results)
     store = DatabaseResultTable(_database(spark, args, "--results"))

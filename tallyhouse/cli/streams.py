@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cli import options
 from tallyhouse.locations import Location
+from tallyhouse.sinks.folders import refuse_existing, write_new
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.results import ResultTable
 from tallyhouse.sources.messages import labelled
@@ -81,11 +82,11 @@ def files_to_totals(spark: SparkSession, args: Namespace) -> None:
     store, users = options.result_store(spark, args), options.user_reader(spark, args)
     chain = FilesToTotals(spark, args.folder, store, users)
     lines = labelled(stream_lines(spark, args.clicks), stream_lines(spark, args.orders))
-    if args.once:
-        chain.catch_up(lines)
-        return
-    with _stop_request(spark, args.folder) as should_stop:
-        run_until(chain.start(lines, args.interval), should_stop)
+    with _serving(chain.consumer, args) as should_stop:
+        if args.once:
+            chain.catch_up(lines)
+        else:
+            run_until(chain.start(lines, args.interval), should_stop)
 
 
 def ingest_clicks(spark: SparkSession, args: Namespace) -> None:
@@ -135,27 +136,27 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 
 def register(commands) -> None:
+    """Add this module's commands to the parser's subcommands."""
     parser = _add_consumer(commands, "totals", totals)
     options.add_store_options(parser)
     parser.add_argument("--opening-totals", help="Parquet totals with which a new table starts")
     parser.add_argument("--only", choices=["clicks", "orders"], help="run one stream alone")
 
     parser = _add_stream(commands, "files-to-totals", files_to_totals)
-    parser.add_argument("--clicks", required=True, metavar="FOLDER")
-    parser.add_argument("--orders", required=True, metavar="FOLDER")
+    options.add_locations(parser, "clicks", "orders")
     options.add_store_options(parser)
 
     parser = _add_stream(commands, "ingest-clicks", ingest_clicks)
-    parser.add_argument("--files", required=True, metavar="FOLDER")
+    options.add_locations(parser, "files")
 
     parser = _add_stream(commands, "user-upsert", user_upsert)
-    parser.add_argument("--updates", required=True, metavar="FOLDER")
+    options.add_locations(parser, "updates")
     parser.add_argument("--users", help="Parquet users with which a new table starts")
 
     _add_consumer(commands, "count-clicks", count_clicks)
 
     parser = _add_consumer(commands, "changing-ages", changing_ages)
-    parser.add_argument("--updates", required=True, metavar="FOLDER")
+    options.add_locations(parser, "updates")
     options.add_user_options(parser)
 
     parser = _add_consumer(commands, "follow", follow)
@@ -168,6 +169,7 @@ def _add_stream(commands, name: str, command: options.Command):
     parser.add_argument("--folder", required=True, help="for the job's checkpoint and tables")
     parser.add_argument("--interval", default=BATCH_INTERVAL, help="default: %(default)s")
     parser.add_argument("--once", action="store_true", help="work off what has arrived, then end")
+    parser.add_argument("--output", metavar="FOLDER", help="at the end, copy the result here")
     return parser
 
 
@@ -183,10 +185,21 @@ def _add_consumer(commands, name: str, command: options.Command):
 
 
 def _serve(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
-    with _stop_request(job.spark, args.folder) as should_stop:
+    with _serving(job, args) as should_stop:
         run_until([job.start(stream, None if args.once else args.interval)], should_stop)
 
 
+@contextmanager
+def _serving(job: StreamJob, args: Namespace) -> Iterator[Callable[[], bool]]:
+    """Yield a test for a stop request, and afterwards copy the job's result if that is asked."""
+    if args.output:
+        refuse_existing(job.spark, args.output)
+    with _stop_request(job.spark, args.folder) as should_stop:
+        yield should_stop
+    if args.output:
+        options.report(rows=write_new(job.result(), args.output).count())
+
+
 @contextmanager
 def _stop_request(spark: SparkSession, folder: str) -> Iterator[Callable[[], bool]]:
     """Yield a test for a stop request. A ``STOP`` file left from an earlier run is not one."""

@@ -33,10 +33,16 @@ def matches(text: Column | str, form: str) -> Column:
 
 def split_fields(text: Column | str) -> Column:
     """The fields between commas, unquoted and untrimmed, without trailing empty ones."""
-    kept = F.rtrim(text, F.lit(","))
+    kept = _without_trailing_commas(text)
     return F.when(kept == "", F.array().cast("array<string>")).otherwise(F.split(kept, ","))
 
 
+def has_fields(text: Column | str, count: int) -> Column:
+    """Whether ``split_fields`` would give at least that many, at a fraction of its cost."""
+    kept = _without_trailing_commas(text)
+    return F.octet_length(F.substring_index(kept, ",", count - 1)) < F.octet_length(kept)
+
+
 def money(text: Column | str) -> Column:
     """An amount of up to sixteen digits and two decimals."""
     return _read(text, MONEY_FORM, MONEY)
@@ -67,5 +73,11 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
 
 
+def _without_trailing_commas(text: Column | str) -> Column:
+    # Trimming walks through every character, and few lines need it.
+    text = as_column(text)
+    return F.when(text.endswith(","), F.rtrim(text, F.lit(","))).otherwise(text)
+
+
 def _read(text: Column | str, form: str, data_type: str) -> Column:
     return F.when(matches(text, form), as_column(text).try_cast(data_type))

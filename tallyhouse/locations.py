@@ -65,13 +65,18 @@ class Location:
         """Rename to ``target`` in one step; false, with nothing changed, if that name is taken.
 
         ``FileSystem.rename`` would overwrite a local file or move into an existing folder, so this
-        goes through ``FileContext``, as Spark does for its own streaming logs.
+        goes through ``FileContext`` where the file system has one, as Spark does for its own logs.
         """
+        context = self._file_context()
+        if context is None:
+            if target.exists():
+                return False
+            if not self._fs.rename(self._hadoop_path, target._hadoop_path):
+                raise OSError(f"cannot rename {self.path} to {target.path}")
+            return True
         gateway = self.spark.sparkContext._gateway
         rename = getattr(gateway.jvm, "org.apache.hadoop.fs.Options$Rename")
         no_overwrite = gateway.new_array(rename, 0)
-        contexts = getattr(gateway.jvm, "org.apache.hadoop.fs.FileContext")
-        context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
         try:
             context.rename(self._hadoop_path, target._hadoop_path, no_overwrite)
         except Py4JJavaError:
@@ -87,3 +92,10 @@ class Location:
     def remove_on_exit(self) -> None:
         """Remove when the application ends. Only for locations that the caller just created."""
         self._fs.deleteOnExit(self._hadoop_path)
+
+    def _file_context(self):
+        uri, settings = self._fs.getUri(), self._fs.getConf()
+        if settings.get(f"fs.AbstractFileSystem.{uri.getScheme()}.impl") is None:
+            return None
+        contexts = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileContext")
+        return contexts.getFileContext(uri, settings)

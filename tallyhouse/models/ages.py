@@ -6,7 +6,6 @@ well each explains the buyer's purchases.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -15,11 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models import tastes
+from tallyhouse.models.saved import report_quality
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sources.tables import read_tables
 
-log = logging.getLogger(__name__)
-
 PLAUSIBLE_AGES = (1, 120)
 # Buyers whose uid ends in one of these characters are held out to measure the error.
 TEST_ENDINGS = ("3", "8")
@@ -83,16 +81,15 @@ def age_errors(estimates: DataFrame, constant_guess: float) -> dict[str, float |
     return tested.first().asDict()
 
 
-def buyer_age_estimates(
-    spark: SparkSession, data_dir: str, model_path: str | None = None
-) -> DataFrame:
+def buyer_age_estimates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every buyer's age as estimated from their orders, beside the known one if there is any."""
     orders, users = read_tables(spark, data_dir, "t_order", "t_user")
     bought = tastes.purchases(orders)
     ranks, _ = tastes.rank_categories(bought)
     buyers = materialize(with_cohort(tastes.baskets(bought, ranks), users))
     model = fit_ages(buyers, tastes.modelled_categories(ranks))
-    model.save(spark, model_path or f"{new_folder(spark, 'ages')}/model.json")
+    folder = folder or new_folder(spark, "ages")
+    model.save(spark, folder)
     estimates = materialize(buyers.select("uid", "known_age", "cohort", model.estimated_age()))
-    log.info("age estimates: %s", age_errors(estimates, model.median_age()))
+    report_quality(spark, folder, age_errors(estimates, model.median_age()))
     return estimates

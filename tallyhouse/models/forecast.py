@@ -1,26 +1,28 @@
-"""Each category's daily net spend, forecast as its usual level times the shop's weekday pattern.
+"""Each category's daily net spend, forecast as its usual share of the shop's.
 
-Both come from medians over the last weeks, so a sale or one huge order does not move them. Sharing
-the pattern among all categories keeps small ones from learning noise.
+The shop's spend follows a weekday pattern and grows at a steady rate. Pattern, growth and shares
+are medians over the last weeks, so a sale or one huge order does not move them. Sharing pattern and
+growth among all categories keeps small ones from learning noise.
 """
 
 from __future__ import annotations
 
-import logging
 from datetime import date
+from itertools import combinations
 from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import TOTAL, total
-from tallyhouse.scratch import materialize
+from tallyhouse.models.saved import report_quality
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import dated, priced
 
-log = logging.getLogger(__name__)
-
 _WEEK = 7
+# A faster change per day than this is taken for a passing one, and is continued only up to here.
+_MAX_DAILY_GROWTH = 0.01
 
 
 def forecast_spend(
@@ -35,13 +37,15 @@ def forecast_spend(
     shop = series.select(F.explode("spend").alias("day", "amount")).where(F.col("day") < 0)
     shop_days = dict(shop.groupBy("day").agg(F.sum("amount").cast("double")).collect())
     history = range(max(oldest, min(shop_days, default=-1)), 0)
-    pattern = F.lit(_weekday_pattern(shop_days, history))
+    shop_spend = {day: shop_days.get(day, 0.0) for day in history}
+    growth = _daily_growth(shop_spend)
+    pattern = F.lit(_weekday_pattern({day: shop_spend[day] / growth**day for day in history}))
 
     def spend(day: Column) -> Column:
         return F.zeroifnull(F.col("spend")[day]).cast(TOTAL)
 
     def factor(day: Column) -> Column:
-        return pattern[F.pmod(day, F.lit(_WEEK))]
+        return pattern[F.pmod(day, F.lit(_WEEK))] * F.pow(growth, day)
 
     levels = F.sort_array(F.transform(F.lit(list(history)), lambda day: spend(day) / factor(day)))
     level = (levels[(len(history) - 1) // 2] + levels[len(history) // 2]) / 2
@@ -66,11 +70,11 @@ def forecast_errors(forecast: DataFrame) -> dict[str, float | None]:
 
 
 def daily_spend_forecast(
-    spark: SparkSession, data_dir: str, cutoff: str = "2024-06-17"
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-06-17", folder: str | None = None
 ) -> DataFrame:
     """Each category's forecast daily spend for two weeks from the cut-off, and what happened."""
     forecast = forecast_spend(read_table(spark, data_dir, "t_order"), date.fromisoformat(cutoff))
-    log.info("spend forecast from %s: %s", cutoff, forecast_errors(forecast))
+    report_quality(spark, folder or new_folder(spark, "forecast"), forecast_errors(forecast))
     return forecast.drop("baseline_amount")
 
 
@@ -86,10 +90,20 @@ def _daily_series(orders: DataFrame, cutoff: date, oldest: int, days: int) -> Da
     return categories.where(F.col("first_day") < 0).drop("first_day")
 
 
-def _weekday_pattern(shop_days: dict[int, float], history: range) -> list[float]:
-    """The shop's typical spend on each weekday from the cut-off's; flat unless all are positive."""
+def _daily_growth(spend: dict[int, float]) -> float:
+    """The typical factor from one day to the next, judged between days of the same weekday."""
+    factors = [
+        (spend[later] / spend[earlier]) ** (1 / (later - earlier))
+        for earlier, later in combinations([day for day in spend if spend[day] > 0], 2)
+        if (later - earlier) % _WEEK == 0
+    ]
+    return min(max(median(factors or [1.0]), 1 - _MAX_DAILY_GROWTH), 1 + _MAX_DAILY_GROWTH)
+
+
+def _weekday_pattern(spend: dict[int, float]) -> list[float]:
+    """The typical spend on each weekday from the cut-off's; flat unless all are positive."""
     typical = [
-        median([shop_days.get(day, 0.0) for day in history if day % _WEEK == weekday] or [0.0])
+        median([amount for day, amount in spend.items() if day % _WEEK == weekday] or [0.0])
         for weekday in range(_WEEK)
     ]
     return typical if min(typical) > 0 else [1.0] * _WEEK

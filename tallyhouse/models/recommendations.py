@@ -7,7 +7,6 @@ it, weighted by how likely the buyer belongs to each. No buyer is ever compared
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models import tastes
+from tallyhouse.models.saved import report_quality
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.scratch import materialize, new_folder
@@ -23,8 +23,6 @@ from tallyhouse.sinks.folders import write_new
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import dated
 
-log = logging.getLogger(__name__)
-
 
 class Recommender:
     """Recommends from one history of orders."""
@@ -93,25 +91,21 @@ class Recommender:
         return nearest.select("uid", index, "rank").where(F.col("index") < self.places)
 
 
-def count_hits(recommendations: DataFrame, later_orders: DataFrame) -> int:
+def count_hits(recommendations: DataFrame, bought_later: DataFrame) -> int:
     """How many of the recommended categories their buyer went on to order from."""
-    ordered = later_orders.select("uid", "cate_id").distinct()
-    return recommendations.join(ordered, ["uid", "cate_id"]).count()
+    return recommendations.join(bought_later, ["uid", "cate_id"], "left_semi").count()
 
 
 def category_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: str = "2024-06-01"
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-06-01", folder: str | None = None
 ) -> DataFrame:
     """Five untried categories for each buyer, learned from the orders before the cut-off."""
     orders = dated(read_table(spark, data_dir, "t_order"))
     is_history = F.col("buy_date") < date.fromisoformat(cutoff)
     recommender = Recommender(orders.where(is_history))
-    output = f"{new_folder(spark, 'recommendations')}/table"
-    written = write_new(recommender.by_taste(recommender.fit()), output)
-    log.info(
-        "recommendations from %s on: %d hits, against %d for the most bought categories",
-        cutoff,
-        count_hits(written, orders.where(~is_history)),
-        count_hits(recommender.by_popularity(), orders.where(~is_history)),
-    )
+    folder = folder or new_folder(spark, "recommendations")
+    written = write_new(recommender.by_taste(recommender.fit()), f"{folder}/table")
+    later = materialize(orders.where(~is_history).select("uid", "cate_id").distinct())
+    lists = {"hits": written, "baseline_hits": recommender.by_popularity()}
+    report_quality(spark, folder, {name: count_hits(rows, later) for name, rows in lists.items()})
     return written

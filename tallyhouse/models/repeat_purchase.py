@@ -6,7 +6,6 @@ began. It is then applied to what is known at the cut-off, so no later order inf
 
 from __future__ import annotations
 
-import logging
 import math
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -17,13 +16,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.models.saved import SavedModel
+from tallyhouse.models.saved import SavedModel, report_quality
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.sources.warehouse import dated, with_age
 
-log = logging.getLogger(__name__)
-
 HORIZON_DAYS = 30
 
 _RECENT_SPANS = (7, 30, 60)
@@ -60,7 +57,7 @@ def buyer_histories(orders: DataFrame, users: DataFrame, cutoff: date) -> DataFr
         *[F.count_if(ago.between(1, span)).alias(f"active_in_{span}") for span in _RECENT_SPANS],
         F.bool_or(ago.between(1 - HORIZON_DAYS, 0)).alias("bought_again"),
     )
-    return with_age(buyers.where(F.col("active_days") > 0), users, one_row_per_uid=True)
+    return with_age(buyers.where(F.col("active_days") > 0), users, summed=True)
 
 
 def fit_repeat_purchase(orders: DataFrame, users: DataFrame, cutoff: date) -> RepeatPurchaseModel:
@@ -89,16 +86,17 @@ def score_quality(scored: DataFrame) -> dict[str, float | None]:
 
 
 def repeat_purchase_scores(
-    spark: SparkSession, data_dir: str, cutoff: str = "2024-06-01", model_path: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-06-01", folder: str | None = None
 ) -> DataFrame:
     """Each buyer's learned probability of buying again in the 30 days from the cut-off."""
     orders, users = read_tables(spark, data_dir, "t_order", "t_user")
     day = date.fromisoformat(cutoff)
     model = fit_repeat_purchase(orders, users, day)
-    model.save(spark, model_path or f"{new_folder(spark, 'repeat-purchase')}/model.json")
+    folder = folder or new_folder(spark, "repeat-purchase")
+    model.save(spark, folder)
     scored = model.score(buyer_histories(orders, users, day))
     scored = materialize(scored.select("uid", "prior_orders", "bought_again", "score"))
-    log.info("repeat purchase scores after %s: %s", cutoff, score_quality(scored))
+    report_quality(spark, folder, score_quality(scored))
     return scored
 
 

@@ -1,8 +1,10 @@
-"""Models as small JSON documents of learned numbers, which any later job can load and apply."""
+"""What a training run leaves in its folder: the learned numbers, and how good they proved to be."""
 
 from __future__ import annotations
 
 import json
+import logging
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -10,15 +12,23 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.locations import Location
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SavedModel:
     """Base of the models; their fields are numbers, text and lists of these."""
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a file that must not exist yet."""
-        Location(spark, path).write_text(json.dumps(asdict(self)))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write ``model.json``, which must not exist yet, for any later job to load and apply."""
+        Location(spark, f"{folder}/model.json").write_text(json.dumps(asdict(self)))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**json.loads(Location(spark, path).read_text()))
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(**json.loads(Location(spark, f"{folder}/model.json").read_text()))
+
+
+def report_quality(spark: SparkSession, folder: str, figures: Mapping[str, float | None]) -> None:
+    """Log the figures and write them to ``quality.json``."""
+    log.info("quality of the model in %s: %s", folder, figures)
+    Location(spark, f"{folder}/quality.json").write_text(json.dumps(figures))

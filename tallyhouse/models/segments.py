@@ -81,11 +81,11 @@ def fit_segments(buyers: DataFrame, segments: int = 5, seed: int = 0) -> Segment
     return replace(scaling, centres=by_spend)
 
 
-def buyer_segments(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def buyer_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every buyer in one of five learned segments; the model is saved for assigning new buyers."""
     buyers = buyer_measures(read_table(spark, data_dir, "t_order"))
     model = fit_segments(buyers)
-    model.save(spark, model_path or f"{new_folder(spark, 'segments')}/model.json")
+    model.save(spark, folder or new_folder(spark, "segments"))
     return model.assign(buyers)
 
 

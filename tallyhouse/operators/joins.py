@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import hot_groups
@@ -43,24 +43,48 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched table rows: {how}")
-    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    hot = hot_groups(rows, F.xxhash64(*keys))
-    if not hot:
-        return rows.join(table, keys, how)
-
-    hot_keys = pa.table({"_hash": pa.array(hot, pa.int64()), "_slices": list(hot.values())})
-    slices = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
-
-    def with_slice_count(side: DataFrame) -> DataFrame:
-        counted = side.withColumn("_hash", F.xxhash64(*keys)).join(slices, "_hash", "left")
-        return counted.drop("_hash").fillna(1, ["_slices"])
-
-    # A retried task must send each row to the same slice again, which rules out a random salt.
-    # Content spreads different rows; the input partition spreads copies of one row.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_slices")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    sliced = with_slice_count(rows).withColumn("_salt", salt).drop("_slices")
-    repeated = with_slice_count(table).withColumn("_salt", every_salt).drop("_slices")
-    return sliced.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(table), list(keys), how)
+    salt = _Salt("_salt", rows, keys)
+    joined = salt.cut(rows).join(salt.repeat(table), [*keys, *salt.columns], how)
+    return joined.drop(salt.name)
+
+
+def many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two sides that may both have hot keys; ``right`` is the smaller one.
+
+    A key that is hot on both is cut into a grid, in which each two rows meet exactly once.
+    """
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys))
+    of_left, of_right = _Salt("_left_salt", left, keys), _Salt("_right_salt", right, keys)
+    left, right = of_right.repeat(of_left.cut(left)), of_left.repeat(of_right.cut(right))
+    joined = left.join(right, [*keys, *of_left.columns, *of_right.columns])
+    return joined.drop(of_left.name, of_right.name)
+
+
+class _Salt:
+    """An extra join column that slices one side's hot keys. Without hot keys there is none."""
+
+    def __init__(self, name: str, side: DataFrame, keys: Sequence[str]):
+        self.name = name
+        self._hash = F.xxhash64(*keys)
+        self._slices = hot_groups(side, self._hash)
+        self.columns = [name] if self._slices else []
+
+    def cut(self, side: DataFrame) -> DataFrame:
+        # A retried task must send each row to the same slice again, which rules out a random salt.
+        # Content spreads different rows; the input partition spreads copies of one row.
+        origin = F.xxhash64(*side.columns, F.spark_partition_id())
+        return self._add(side, F.pmod(origin, "_slices"))
+
+    def repeat(self, other_side: DataFrame) -> DataFrame:
+        return self._add(other_side, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+
+    def _add(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if not self._slices:
+            return rows
+        hot = pa.table({"_hash": list(self._slices), "_slices": list(self._slices.values())})
+        slices = F.broadcast(rows.sparkSession.createDataFrame(hot))
+        counted = rows.withColumn("_hash", self._hash).join(slices, "_hash", "left")
+        return counted.fillna(1, ["_slices"]).withColumn(self.name, salt).drop("_hash", "_slices")

@@ -39,6 +39,22 @@ def number_rows(
     return numbered, starts[-1] - start
 
 
+def rank_summary(rows: DataFrame, key: str, weight: str, accuracy: int = 2048) -> DataFrame:
+    """Far fewer keys, weighted so that no rank is off by more than ``2 / accuracy`` of the total.
+
+    Each task sorts its own rows and lets one stand for a stride of neighbours, so only the summary
+    is shuffled. The stride doubles as the task sees more rows, which needs no count beforehand. A
+    row that weighs more than 1 stands for itself.
+    """
+    is_light = F.col(weight) == 1
+    in_order = rows.select(key, weight).sortWithinPartitions(is_light, key)
+    seen = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+    doublings = F.floor(F.log2(F.greatest(F.col("_seen") / accuracy, F.lit(1))))
+    stride = F.when(is_light, F.pow(F.lit(2), doublings).cast("bigint")).otherwise(1)
+    standing = in_order.withColumn("_seen", seen).where(F.col("_seen") % stride == 0)
+    return standing.groupBy(key).agg(F.sum(F.col(weight) * stride).alias(weight))
+
+
 def weighted_split_points(weights: DataFrame, key: str, weight: str, pieces: int) -> DataFrame:
     """``split_no`` and the ``key`` at which the running weight reaches that many pieces.
 

@@ -7,9 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_FRACTION = 0.02
 # A group of fewer rows delays no task by much, whatever its share.
 MIN_HOT_ROWS = 50_000
+# Enough to see even the smallest hot group about a hundred times.
+SAMPLE_FRACTION = 0.002
 
 _SLICES_PER_PARTITION = 4
 

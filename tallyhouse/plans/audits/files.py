@@ -9,8 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import money, split_fields
-from tallyhouse.operators.parsing import with_parsed
+from tallyhouse.functions.text import has_fields, money
 from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.folders import write_new
 from tallyhouse.sources.feeds import CLICK_FEED, ORDER_FEED, USER_FEED, Feed
@@ -66,14 +65,13 @@ def _landed_lines(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
 def _account(feed: Feed, lines: DataFrame) -> DataFrame:
     is_data = ~feed.is_skipped()
     is_header = F.col("line_text").isin(feed.header, BYTE_ORDER_MARK + feed.header)
-    spare = F.col("spare_fields")
-    measured = with_parsed(lines, spare_fields=F.size(split_fields("line_text")) - len(feed.fields))
-    return measured.groupBy(F.lit(feed.name).alias("feed"), "file_name").agg(
+    is_whole = has_fields("line_text", len(feed.fields))
+    return lines.groupBy(F.lit(feed.name).alias("feed"), "file_name").agg(
         F.count("*").alias("line_count"),
         F.count_if(~is_data).alias("skipped"),
-        F.count_if(is_data & (spare >= 0)).alias("accepted"),
-        F.count_if(is_data & (spare < 0)).alias("rejected"),
-        F.count_if(is_data & (spare > 0)).alias("overlong"),
+        F.count_if(is_data & is_whole).alias("accepted"),
+        F.count_if(is_data & ~is_whole).alias("rejected"),
+        F.count_if(is_data & has_fields("line_text", len(feed.fields) + 1)).alias("overlong"),
         F.bool_or(is_header & (F.col("line_no") == 1)).alias("has_header"),
         F.count_if(is_header & is_data).alias("stray_headers"),
     )

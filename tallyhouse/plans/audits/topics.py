@@ -11,6 +11,7 @@ from tallyhouse.functions.text import real_time
 from tallyhouse.functions.times import DAY, HOUR, MINUTE, span
 from tallyhouse.operators.parsing import with_parsed
 from tallyhouse.operators.sequences import number_cut, with_previous
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.messages import clicked_page, labelled
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -60,13 +61,14 @@ def heavy_keys(messages: DataFrame, share: float) -> DataFrame:
     """The keys that have at least the given share of all keyed messages, with exact counts.
 
     A frequent-items sketch of fixed size names every key that could qualify, so only those few
-    are counted and the rest are never shuffled.
+    are counted apart and the rest are never shuffled.
     """
     keys = messages.select(F.col("msg_key").alias("uid")).where(F.col("uid").isNotNull())
     candidates = keys.freqItems(["uid"], share).first()[0]
-    counts = keys.where(F.col("uid").isin(candidates)).groupBy("uid").count()
-    heavy = counts.where(F.col("count") >= math.ceil(share * keys.count()))
-    return heavy.withColumnRenamed("count", "messages")
+    candidate = F.when(F.col("uid").isin(candidates), F.col("uid")).alias("uid")
+    counts = materialize(keys.groupBy(candidate).agg(F.count("*").alias("messages")))
+    keyed = counts.agg(F.sum("messages")).first()[0] or 0
+    return counts.dropna().where(F.col("messages") >= math.ceil(share * keyed))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

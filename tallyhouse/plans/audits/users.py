@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.totals.backfill import buyer_spend
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.feeds import USER_FEED
 from tallyhouse.sources.tables import USER_DETAILS, read_tables
+from tallyhouse.sources.warehouse import UNKNOWN_AGE, user_ages
 
 
 def join_findings(users: DataFrame, orders: DataFrame) -> DataFrame:
@@ -57,6 +61,26 @@ def source_differences(user_lines: DataFrame, users: DataFrame) -> DataFrame:
     return uids.where(F.col("file_only") + F.col("table_only") > 0)
 
 
+def likely_aliases(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each unknown buyer's spend, and the user whose uid differs only in how it is written.
+
+    Surrounding spaces, case and leading zeros are ignored. ``candidates`` counts the users that
+    then fit, and one is named only if no other does.
+    """
+    spelling = F.regexp_replace(F.lower(F.trim("uid")), "^0+(?=[0-9])", "").alias("spelling")
+    is_only = F.count("*") == 1
+    spellings = user_ages(users).groupBy(spelling)
+    known = spellings.agg(
+        F.count("*").alias("candidates"),
+        F.when(is_only, F.min("uid")).alias("likely_uid"),
+        F.when(is_only, F.coalesce(F.min("age"), F.lit(UNKNOWN_AGE))).alias("likely_age"),
+    )
+    buyers = buyer_spend(orders.where(F.col("uid").isNotNull()), users)
+    unknown = buyers.where(~F.col("is_known")).select("uid", "order_count", "amount", spelling)
+    matched = lookup(materialize(unknown), known, ["spelling"])
+    return matched.drop("spelling").fillna({"candidates": 0})
+
+
 def join_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose rows the join drops or multiplies, and how ambiguous their age is."""
     return join_findings(*read_tables(spark, data_dir, "t_user", "t_order"))
@@ -65,3 +89,8 @@ def join_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_source_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the user files, which the export reads, differ from the table that the totals read."""
     return source_differences(*read_tables(spark, data_dir, "user_lines", "t_user"))
+
+
+def unknown_buyer_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers who count under age 0 for want of a user, and the users that they probably are."""
+    return likely_aliases(*read_tables(spark, data_dir, "t_user", "t_order"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import key_prefix
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.numbering import weighted_split_points
+from tallyhouse.operators.numbering import rank_summary, weighted_split_points
 from tallyhouse.plans.export.pairs import keyable
 from tallyhouse.sources.tables import read_tables
 
@@ -33,11 +33,11 @@ def colliding_prefixes(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def rowkey_split_points(users: DataFrame, orders: DataFrame, ranges: int) -> DataFrame:
-    """The ``ranges - 1`` prefixes that cut the export as evenly as whole prefixes allow."""
+    """The ``ranges - 1`` prefixes that cut the export evenly, to within 0.2% of its rows."""
     placed = keyable(orders).select("uid", "buy_time")
     matched = lookup(placed, users.groupBy("uid").count(), ["uid"], "inner")
-    prefixes = matched.groupBy(key_prefix().alias("split_key")).agg(F.sum("count").alias("pairs"))
-    return weighted_split_points(prefixes, "split_key", "pairs", ranges)
+    summary = rank_summary(matched.withColumn("split_key", key_prefix()), "split_key", "count")
+    return weighted_split_points(summary, "split_key", "count", ranges)
 
 
 def put_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

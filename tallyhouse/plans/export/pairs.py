@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import ROW_NUMBER_DIGITS, numbered_rowkey
 from tallyhouse.operators.cells import ROW_COLUMNS
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import many_to_many
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.folders import write_new
@@ -36,7 +36,7 @@ def pair_up(users: DataFrame, orders: DataFrame) -> DataFrame:
     """The inner join on uid: repeated users multiply, and rows without a partner drop."""
     buyers = users.select("uid", *USER_DETAILS)
     purchases = orders.select("uid", "buy_time", *ORDER_DETAILS).where(F.col("uid").isNotNull())
-    return lookup(purchases, buyers, ["uid"], "inner").select(*ROW_COLUMNS)
+    return many_to_many(purchases, buyers, ["uid"]).select(*ROW_COLUMNS)
 
 
 def keyable(orders: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ TYPED_ORDERS = (
 
 
 def typed_users(lines: DataFrame) -> DataFrame:
+    """One typed row per accepted user line; repeated lines and uids stay."""
     return USER_FEED.records(lines).select(
         "file_name",
         "line_no",
@@ -37,6 +38,7 @@ def typed_users(lines: DataFrame) -> DataFrame:
 
 
 def typed_orders(lines: DataFrame) -> DataFrame:
+    """One typed row per accepted order line, with its ``amount``: price minus discount."""
     orders = ORDER_FEED.records(lines).select(
         "file_name",
         "line_no",

@@ -25,7 +25,7 @@ def buyer_totals(orders: DataFrame) -> DataFrame:
 
 def buyer_spend(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Each buyer's totals with the age under which they are reported."""
-    buyers = with_age(buyer_totals(orders), users, one_row_per_uid=True)
+    buyers = with_age(buyer_totals(orders), users, summed=True)
     return buyers.select("uid", "age", "is_known", "order_count", "amount")
 
 

@@ -30,10 +30,10 @@ def page_days(clicks: DataFrame) -> DataFrame:
 
 def page_ages(clicks: DataFrame, users: DataFrame) -> DataFrame:
     """Each page's clicks by visitor age; an ``affinity`` above 1 means that the age favours it."""
-    aged = with_age(clicks.select("uid", "pid"), users)
+    visitors = with_age(clicks.groupBy("uid", "pid").count(), users, summed=True)
     cells = materialize(
-        aged.groupBy("pid", "age").agg(
-            F.count("*").alias("clicks"), F.count_distinct("uid").alias("visitors")
+        visitors.groupBy("pid", "age").agg(
+            F.sum("count").alias("clicks"), F.count("*").alias("visitors")
         )
     )
     all_clicks = cells.agg(F.sum("clicks")).first()[0] or 1

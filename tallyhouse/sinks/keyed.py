@@ -7,7 +7,7 @@ the qualifiers. Putting the same rows again leaves a target as it was, so tasks
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, closing, contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
@@ -61,3 +61,27 @@ class ClientTarget:
                     client.put(rowkey.encode(), dict(zip(names, encoded)))
 
         rows.select("rowkey", *values).foreachPartition(put_partition)
+
+
+def hbase_target(host: str, table: str, cells_per_request: int = 10_000) -> ClientTarget:
+    """An HBase table behind a Thrift gateway. The executors need the ``happybase`` package."""
+
+    class BatchedPuts:
+        def __init__(self, batch):
+            self.batch = batch
+
+        def put(self, rowkey: bytes, cells: Mapping[bytes, bytes | None]) -> None:
+            present = {name: value for name, value in cells.items() if value is not None}
+            self.batch.put(rowkey, present)
+            if absent := sorted(cells.keys() - present):
+                self.batch.delete(rowkey, absent)
+
+    @contextmanager
+    def connect() -> Iterator[StoreClient]:
+        import happybase
+
+        with closing(happybase.Connection(host)) as connection:
+            with connection.table(table).batch(batch_size=cells_per_request) as batch:
+                yield BatchedPuts(batch)
+
+    return ClientTarget(connect)

@@ -152,16 +152,21 @@ class SnapshotTable:
         compacted = cut_up if self.part_by is not None else []
         return self.update(rows.select(self.schema.names).unionByName, *batches, parts=compacted)
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write rows out of the readers' sight, for a later update to take in without a copy."""
+    def stage(self, rows: DataFrame, gather: bool = False) -> Staged:
+        """Write rows out of the readers' sight, for a later update to take in without a copy.
+
+        To ``gather`` costs a shuffle, which makes one file of a small part and spreads a large one
+        over many tasks. Rows straight from their source span few parts per task and do without.
+        """
         write_id = uuid.uuid4().hex
         folder = self.root / f"data/{write_id}"
         rows = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema])
         if self.part_by is None:
             rows.write.parquet(folder.path)
             return Staged(write_id, {_WHOLE: write_id})
-        # Rebalancing gathers small parts into one file each and spreads large ones over many tasks.
-        parted = rows.withColumn(_PART, _part_name(self.part_by)).hint("rebalance", _PART)
+        parted = rows.withColumn(_PART, _part_name(self.part_by))
+        if gather:
+            parted = parted.hint("rebalance", _PART)
         parted.write.partitionBy(_PART).parquet(folder.path)
         names = [name for name in folder.names() if name.startswith(f"{_PART}=")]
         return Staged(
@@ -185,7 +190,7 @@ class SnapshotTable:
         batches: Collection[Batch] = (),
         staged: Collection[Staged] = (),
     ) -> bool:
-        written = self.stage(rows)
+        written = self.stage(rows, gather=bool(replaced))
         snapshot = base.following(replaced, [written, *staged], batches)
         draft = self.root / f"snapshots/_draft-{written.write_id}"
         draft.write_text(json.dumps(asdict(snapshot)))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import split_fields
+from tallyhouse.functions.text import has_fields, split_fields
 from tallyhouse.operators.parsing import with_parsed
 
 REJECTED_LINES = (
@@ -57,7 +57,10 @@ class Feed:
 
     def rejected(self, lines: DataFrame, further_fault: Column | None = None) -> DataFrame:
         """The lines that are too short, or have the further fault, with the reason."""
-        fault = self.fault() if further_fault is None else self.fault().otherwise(further_fault)
+        if further_fault is None:
+            fault, lines = self.fault(), lines.where(~has_fields("line_text", len(self.fields)))
+        else:
+            fault = self.fault().otherwise(further_fault)
         judged = self.split(lines).select(
             F.lit(self.name).alias("feed"),
             "file_name",

@@ -58,7 +58,9 @@ def _cut_into_files(table: DataFrame, batches: int) -> tuple[str, int]:
     files_per_batch = max(1, min(cores, rows // (batches * _MIN_ROWS_PER_TASK)))
     rows_per_file = math.ceil(rows / (batches * files_per_batch))
     folder = Location(spark, new_folder(spark, "replay"))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+    # The copy is read once, which does not repay building dictionaries.
+    writer = table.write.option("parquet.enable.dictionary", False)
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
     folder.remove_on_exit()
     # Names follow the stored order, but a file stream goes by modification time.
     names = [name for name in folder.names() if name.endswith(".parquet")]

@@ -39,13 +39,15 @@ ORDER_DETAILS = ("price", "qty", "cate_id", "discount")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a folder of tables keeps one of them, as a file or as a folder of files."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``, kept as the file or folder ``name.parquet`` in ``data_dir``."""
+    """One of the shop's tables."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several of the shop's tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -14,6 +14,9 @@ from tallyhouse.sources.replay import file_stream_reader
 
 _SPLIT = ["file_path", "split_start"]
 
+# At three numbers per split, this covers 250 TB of large files without shuffling a line.
+_MAX_BROADCAST_SPLITS = 2_000_000
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of every line of the files in a folder."""
@@ -32,12 +35,21 @@ def number_lines(lines: DataFrame) -> DataFrame:
         return lines
     if "serial" not in lines.columns:
         lines = _with_serial(lines)
-    splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+    # The upper bits of a serial name the task that gave it.
+    split_key = {"task": F.shiftright("serial", 33), "split": F.xxhash64(*_SPLIT)}
+    lines = lines.withColumns(split_key)
+    splits = lines.groupBy(*_SPLIT, *split_key).agg(
+        F.count("*").alias("size"), F.min("serial").alias("first")
+    )
     in_file = Window.partitionBy("file_path").orderBy("split_start")
     lines_before = F.sum("size").over(in_file) - F.col("size")
-    shifts = splits.select(*_SPLIT, (lines_before + 1 - F.col("first")).alias("shift"))
-    numbered = lines.join(shifts, _SPLIT).withColumn("line_no", F.col("serial") + F.col("shift"))
-    return numbered.drop(*_SPLIT, "serial", "shift")
+    shift = (lines_before + 1 - F.col("first")).alias("shift")
+    shifts = materialize(splits.select(*split_key, shift))
+    if shifts.count() <= _MAX_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    numbered = lines.join(shifts, list(split_key))
+    numbered = numbered.withColumn("line_no", F.col("serial") + F.col("shift"))
+    return numbered.drop(*_SPLIT, *split_key, "serial", "shift")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

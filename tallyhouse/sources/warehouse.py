@@ -47,13 +47,13 @@ def user_ages(users: DataFrame) -> DataFrame:
     return known.groupBy("uid").agg(F.min("age").alias("age"), F.lit(True).alias("is_known"))
 
 
-def with_age(rows: DataFrame, users: DataFrame, one_row_per_uid: bool = False) -> DataFrame:
+def with_age(rows: DataFrame, users: DataFrame, summed: bool = False) -> DataFrame:
     """Add the ``age`` under which each row's uid is reported, and whether that user ``is_known``.
 
-    Rows that are already grouped by uid have no hot key to look for; say so to save that pass.
+    Rows that are already ``summed`` to a few per uid have no hot key, which saves looking for one.
     """
     ages = user_ages(narrowed(users.select("uid", "age"), rows, ["uid"]))
-    joined = rows.join(ages, "uid", "left") if one_row_per_uid else lookup(rows, ages, ["uid"])
+    joined = rows.join(ages, "uid", "left") if summed else lookup(rows, ages, ["uid"])
     return joined.withColumns(
         {
             "age": F.coalesce("age", F.lit(UNKNOWN_AGE)),

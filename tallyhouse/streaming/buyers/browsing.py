@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import DAY, MINUTE, span
-from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.joins import lookup, narrowed
 from tallyhouse.operators.look_back import tick, with_recent_clicks
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import Batch
@@ -49,9 +49,10 @@ class ClicksBeforeOrder(BatchwiseJob):
         in_reach = self.clicks.read(days_around(new_orders, "at", before=self.reach))
         for_new = narrowed(in_reach, new_orders, ["uid"])
 
-        days = sorted(days_around(new_clicks, "at", after=self.reach) & {*self.orders.parts()})
-        last_day_reached = F.to_date(F.col("at") + span(self.reach))
-        for_stored = new_clicks.where(F.to_date("at").isin(days) | last_day_reached.isin(days))
+        days = days_around(new_clicks, "at", after=self.reach)
+        with_orders = sorted(days.intersection(self.orders.parts()))
+        first_day, last_day = F.to_date("at"), F.to_date(F.col("at") + span(self.reach))
+        for_stored = new_clicks.where(first_day.isin(with_orders) | last_day.isin(with_orders))
 
         def match(stored_orders: DataFrame) -> DataFrame:
             return self._matched(_sides(new_orders, stored_orders), _sides(for_new, for_stored))
@@ -67,7 +68,7 @@ class ClicksBeforeOrder(BatchwiseJob):
         moments = orders.select(*keys, "tick").dropna().distinct()
         clicks = clicks.select(*keys, F.col("at").alias("click_time"), F.lit(None).alias("pid"))
         found = with_recent_clicks(moments, clicks, keys, self.reach, slot=12 * self.reach)
-        return orders.join(found, [*keys, "tick"], "left").withColumns(
+        return lookup(orders, found, [*keys, "tick"]).withColumns(
             {
                 "clicks": F.zeroifnull("clicks") + F.zeroifnull("recent_clicks"),
                 "last_click": F.greatest("earlier_click", "last_click"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.scratch import short_lived_steps
 from tallyhouse.sinks.folders import Batch
 
+log = logging.getLogger(__name__)
+
 BATCH_INTERVAL = "10 seconds"
 
 # Called once per batch: a DataFrame made earlier would keep its old list of files.
@@ -71,8 +74,10 @@ class BatchwiseJob(StreamJob):
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, and so changes exactly when numbering starts anew.
         writer = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        began = time.monotonic()
         with short_lived_steps():
             self.apply(rows, Batch(writer, number))
+        log.info("batch %d of %s took %.1f s", number, self.folder, time.monotonic() - began)
 
 
 def run_until(queries: Sequence[StreamingQuery], should_stop: Callable[[], bool]) -> None:

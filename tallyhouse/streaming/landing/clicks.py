@@ -32,8 +32,7 @@ class ClickIngest(BatchwiseJob):
             lines = number_lines(rows)
             self.rejected.append(CLICK_FEED.rejected(lines), batch)
             clicks = CLICK_FEED.records(lines).withColumn("click_time", real_time("click_time"))
-            by_day = clicks.withColumn("click_date", F.to_date("click_time"))
-            self.clicks.append(by_day.hint("rebalance", "click_date"), batch)
+            self.clicks.append(clicks.withColumn("click_date", F.to_date("click_time")), batch)
 
     def result(self) -> DataFrame:
         return self.clicks.read().drop("click_date")

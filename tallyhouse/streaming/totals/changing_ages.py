@@ -61,7 +61,7 @@ class SpendByChangingAge(BatchwiseJob):
             sums = materialize(
                 buyers.agg(F.count("*").alias("order_count"), total("amount").alias("amount"))
             )
-        aged = with_age(sums, self.users(), one_row_per_uid=True)
+        aged = with_age(sums, self.users(), summed=True)
         self.totals.add(aged.withColumn("age", F.coalesce("updated_age", "age")), batch)
 
     def result(self) -> DataFrame:

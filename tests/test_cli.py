@@ -9,8 +9,14 @@ import uuid
 import pytest
 
 from tallyhouse.cli import main, streams
+from tallyhouse.plans.export.cell_files import read_cell_files, user_order_export
+from tallyhouse.plans.export.puts import PUT_ROWS
+from tallyhouse.plans.ingest.publishing import publish_click_order_files
+from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.results import ResultTable
-from tests.checking import rows_of
+from tallyhouse.sources.messages import labelled
+from tallyhouse.sources.topics import FolderTopic
+from tests.checking import assert_same_rows, expected_of, rows_of, select
 from tests.shops import at, write_files, write_tables
 
 FILES = "--clicks @/clicks --orders @/orders"
@@ -64,14 +70,15 @@ def test_export_load_and_scan(command):
     assert command("scan --table @/store --start u-").count("u-2024-06-01-000000000") == 10
 
 
-def test_append_put_and_user_updates(command):
+def test_append_put_and_user_updates(spark, tmp_path, command):
     source = f"{USERS} --orders @/tables/t_order.parquet --quarantine @/q"
     append = f"append {source} --table @/store --earlier @/tables/stored_cells.parquet"
     assert [json.loads(command(append))["rows"] for _ in range(2)] == [1, 0]
     assert command("scan --table @/store").count("u-2024-06-01-000000007") == 10
     updated = command(f"apply-user-updates --table @/store {UPDATES} --output @/updated")
     assert json.loads(updated) == {"cells": 13}
-    assert json.loads(command(f"put {source} --table @/puts"))["rows"] == 1000
+    command(f"put {source} --table @/puts")
+    assert KeyedTable(spark, f"{tmp_path}/puts", PUT_ROWS).read().count() == 1000
 
 
 def test_dead_letters_are_repaired_and_counted(spark, tmp_path, command, published, results):
@@ -141,15 +148,50 @@ def test_followers_read_the_topics_they_need(spark, tmp_path, command, published
     for name in ("sessions", "enrichment", "archive"):
         command(f"follow {name} --folder @/{name} {published} --once")
     command("count-clicks --folder @/counts --topic-folder @/t --start earliest --once")
-    command(f"changing-ages --folder @/ages {UPDATES} {published} --once")
+    command(f"changing-ages --folder @/ages {UPDATES} {published} --once --output @/out")
     assert streams.ClickSessions(spark, f"{tmp_path}/sessions").result().count() == 2
     assert spark.read.parquet(f"{tmp_path}/enrichment/orders").count() == 2
     assert spark.read.parquet(f"{tmp_path}/archive/messages").count() == 4
     assert rows_of(streams.ClicksFromPosition(spark, f"{tmp_path}/counts").result()) == [("p1", 2)]
-    ages = streams.SpendByChangingAge(spark, f"{tmp_path}/ages", None, None).result()
+    ages = spark.read.parquet(f"{tmp_path}/out")
     assert rows_of(ages) == [(30, 1, 10), (41, 1, 3)]
 
 
 def test_any_job_runs_by_name_with_its_parameters(command):
     report = command("run user_order_put_load --data @/tables --output @/out --set copies=12")
     assert json.loads(report) == {"rows": 12}
+    with pytest.raises(SystemExit, match="copies"):
+        command("run user_order_put_load --data @/tables --set kopies=12")
+
+
+@pytest.mark.parametrize(
+    ("job", "kind"),
+    [
+        ("buyer_segments", "segments"),
+        ("buyer_age_estimates", "ages"),
+        ("repeat_purchase_scores", "repeat-purchase"),
+    ],
+)
+def test_a_saved_model_scores_buyers(command, job, kind):
+    command(f"run {job} --data @/tables --set folder=@/model")
+    report = command(f"score {kind} --model @/model --data @/tables --output @/out")
+    assert json.loads(report) == {"rows": 1}
+
+
+def test_text_files_give_the_same_results_as_their_line_tables(
+    spark, tmp_path, command, settings, sample_tables
+):
+    for table in ("user_lines", "order_lines", "click_lines"):
+        query = f"SELECT file_name, list(line_text ORDER BY line_no) FROM {table} GROUP BY 1"
+        write_files(tmp_path / table, **dict(select(sample_tables, query)))
+    settings("spark.sql.files.maxPartitionBytes", "20k")
+    orders = "--orders @/order_lines --quarantine @/q"
+
+    command(f"export --users @/user_lines {orders} --output @/cells")
+    cells = read_cell_files(spark, f"{tmp_path}/cells")
+    assert_same_rows(cells, expected_of(user_order_export, sample_tables))
+
+    command(f"publish --clicks @/click_lines {orders} --topic-folder @/t")
+    topics = [FolderTopic(spark, f"{tmp_path}/t/{name}").read() for name in ("t_click", "t_order")]
+    sent = labelled(*topics).select("topic", "msg_key", "msg_value")
+    assert_same_rows(sent, expected_of(publish_click_order_files, sample_tables))

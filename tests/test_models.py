@@ -1,7 +1,9 @@
 """Accuracy on held-out data, freedom from leaks, saved models and degenerate inputs."""
 
+import json
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -23,8 +25,12 @@ from tests.shops import frame, write_tables
 
 
 @pytest.fixture
-def model_path(tmp_path):
-    return f"{tmp_path}/model.json"
+def folder(tmp_path):
+    return f"{tmp_path}/model"
+
+
+def reported(folder: str) -> dict:
+    return json.loads(Path(folder, "quality.json").read_text())
 
 
 def altered(tables: str, folder, orders="FROM t_order", users="FROM t_user") -> str:
@@ -33,9 +39,9 @@ def altered(tables: str, folder, orders="FROM t_order", users="FROM t_user") ->
 
 class TestSegments:
     def test_segments_are_tight_and_the_saved_model_gives_them_again(
-        self, spark, large_tables, model_path
+        self, spark, large_tables, folder
     ):
-        found = buyer_segments(spark, large_tables, model_path)
+        found = buyer_segments(spark, large_tables, folder)
         buyers = found.toPandas()
         points = np.log1p(buyers[list(MEASURES)].astype(float).clip(lower=0))
         points = (points - points.mean()) / points.std(ddof=0)
@@ -44,7 +50,7 @@ class TestSegments:
         assert set(buyers.segment) == {0, 1, 2, 3, 4}
         assert (distances.argmin(axis=1) == buyers.segment).mean() >= 0.95
         assert distances[buyers.index, buyers.segment].sum() <= 0.35 * (points**2).sum().sum()
-        again = SegmentModel.load(spark, model_path).assign(found.drop("segment"))
+        again = SegmentModel.load(spark, folder).assign(found.drop("segment"))
         assert rows_of(again) == rows_of(found)
 
     def test_measures_are_exact_on_odd_rows(self, spark, odd_tables):
@@ -57,16 +63,18 @@ class TestSegments:
 
 
 class TestRepeatPurchase:
-    def test_scores_rank_and_are_calibrated(self, spark, large_tables, model_path):
-        found = repeat_purchase_scores(spark, large_tables, model_path=model_path)
+    def test_scores_rank_and_are_calibrated(self, spark, large_tables, folder):
+        found = repeat_purchase_scores(spark, large_tables, folder=folder)
         scored = found.toPandas()
         returned = scored.bought_again.sum()
         wins = scored.score.rank()[scored.bought_again].sum() - returned * (returned + 1) / 2
-        assert wins / (returned * (len(scored) - returned)) >= 0.75
+        area = wins / (returned * (len(scored) - returned))
+        assert area >= 0.75
+        assert reported(folder)["area_under_roc"] == pytest.approx(area, abs=0.005)
         assert abs(scored.score.mean() - scored.bought_again.mean()) <= 0.1
 
         tables = read_tables(spark, large_tables, "t_order", "t_user")
-        model = RepeatPurchaseModel.load(spark, model_path)
+        model = RepeatPurchaseModel.load(spark, folder)
         again = model.score(buyer_histories(*tables, date(2024, 6, 1)))
         assert rows_of(again.select(found.columns)) == rows_of(found)
 
@@ -85,15 +93,16 @@ class TestRepeatPurchase:
 
 
 class TestAges:
-    def test_estimates_beat_the_median_on_held_out_buyers(self, spark, large_tables, model_path):
-        found = buyer_age_estimates(spark, large_tables, model_path)
+    def test_estimates_beat_the_median_on_held_out_buyers(self, spark, large_tables, folder):
+        found = buyer_age_estimates(spark, large_tables, folder)
         buyers = found.toPandas()
         test = buyers[buyers.cohort == "test"]
         median = buyers[buyers.cohort == "train"].known_age.median()
         error = (test.estimated_age - test.known_age).abs().mean()
         assert error <= 0.9 * (median - test.known_age).abs().mean()
+        assert reported(folder)["error"] == pytest.approx(error)
         orders = read_table(spark, large_tables, "t_order")
-        again = AgeModel.load(spark, model_path).estimate(orders)
+        again = AgeModel.load(spark, folder).estimate(orders)
         assert rows_of(again) == rows_of(found.select("uid", "estimated_age"))
 
     def test_every_buyer_has_a_cohort_and_test_ages_do_not_leak(self, spark, odd_tables, tmp_path):
@@ -112,7 +121,7 @@ class TestAges:
 
 class TestRecommendations:
     @staticmethod
-    def checked(spark, tables):
+    def checked(spark, tables, folder=None):
         """Each buyer's recommendations, their untried categories by popularity, and later buys."""
         bought = select(
             tables,
@@ -124,16 +133,17 @@ class TestRecommendations:
         popular = sorted(buyers, key=lambda category: (-buyers[category], category))
         untried = {uid: [c for c in popular if (uid, c) not in history] for uid in dict(history)}
         found = defaultdict(list)
-        for uid, place, category in rows_of(category_recommendations(spark, tables)):
+        for uid, place, category in rows_of(category_recommendations(spark, tables, folder=folder)):
             found[uid].append(category)
             assert place == len(set(found[uid])) and category in untried[uid]
         assert all(len(found[uid]) == min(5, len(untried[uid])) for uid in untried)
         return found, untried, {row[:2] for row in bought if not row[2]}
 
-    def test_hits_beat_the_most_bought_categories(self, spark, large_tables):
-        *lists, later = self.checked(spark, large_tables)
+    def test_hits_beat_the_most_bought_categories(self, spark, large_tables, folder):
+        *lists, later = self.checked(spark, large_tables, folder)
         hits, baseline = [sum((uid, c) in later for uid in of for c in of[uid][:5]) for of in lists]
         assert hits >= 1.05 * baseline
+        assert reported(folder) == {"hits": hits, "baseline_hits": baseline}
 
     def test_later_orders_change_nothing(self, spark, odd_tables, tmp_path):
         blind = altered(odd_tables, tmp_path, "FROM t_order WHERE buy_time < '2024-06-01'")
@@ -172,15 +182,24 @@ class TestForecast:
     def test_odd_rows_get_a_finite_forecast(self, spark, odd_tables):
         self.checked(spark, odd_tables)
 
-    def test_a_weekly_pattern_continues_despite_a_sale_and_later_orders(self, spark):
+    @staticmethod
+    def forecast_from(spark, prices: dict):
         cutoff = date(2024, 6, 17)
-        prices = {day: 900 if day == -3 or day >= 0 else 10 + day % 7 for day in range(-28, 14)}
         orders = [
-            ("u", str(cutoff + timedelta(day)), str(price), "1", "c", "0")
+            ("u", str(cutoff + timedelta(day)), f"{price:.2f}", "1", "c", "0")
             for day, price in prices.items()
         ]
-        forecast = [row[3] for row in rows_of(forecast_spend(frame(spark, ORDERS, orders), cutoff))]
-        assert forecast == pytest.approx([10 + day % 7 for day in range(14)])
+        return [row[3] for row in rows_of(forecast_spend(frame(spark, ORDERS, orders), cutoff))]
+
+    def test_a_weekly_pattern_continues_despite_a_sale_and_later_orders(self, spark):
+        prices = {day: 900 if day == -3 or day >= 0 else 10 + day % 7 for day in range(-28, 14)}
+        usual = [10 + day % 7 for day in range(14)]
+        assert self.forecast_from(spark, prices) == pytest.approx(usual)
+
+    def test_steady_growth_continues(self, spark):
+        prices = [10**6 * (10 + day % 7) * 1.002**day for day in range(-28, 14)]
+        history = dict(enumerate(prices[:28], start=-28))
+        assert self.forecast_from(spark, history) == pytest.approx(prices[28:])
 
 
 @pytest.mark.parametrize("category", ["c", None])

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import chain, combinations
+from itertools import accumulate, chain, combinations
 
 import numpy as np
 import pytest
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import quotient
 from tallyhouse.operators import sequences, skew
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.operators.joins import fits_broadcast, lookup, narrowed
+from tallyhouse.operators.joins import fits_broadcast, lookup, many_to_many, narrowed
 from tallyhouse.operators.look_back import tick, with_recent_clicks
 from tallyhouse.operators.markov import propagate, settle
-from tallyhouse.operators.numbering import number_rows, weighted_split_points
+from tallyhouse.operators.numbering import number_rows, rank_summary, weighted_split_points
 from tallyhouse.operators.runs import merge_runs, short_runs
 from tallyhouse.operators.sequences import time_cuts, with_previous, with_running
 from tallyhouse.operators.skew import hot_groups
@@ -75,6 +75,17 @@ class TestLookup:
             lookup(spark.range(1), spark.range(1), ["id"], "full")
 
 
+class TestManyToMany:
+    def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(self, spark):
+        left = spark.range(300, numPartitions=3).selectExpr("least(id % 30, 20) AS key", "id AS a")
+        right = spark.range(90, numPartitions=3).selectExpr("least(id % 31, 20) AS key", "id AS b")
+        assert rows_of(many_to_many(left, right, ["key"])) == rows_of(left.join(right, "key"))
+
+    def test_spreads_a_hot_key_of_the_smaller_side(self, spark):
+        joined = many_to_many(spark.range(1000).toDF("key"), skewed(spark, 7), ["key"])
+        assert largest_share(materialize(joined)) < 0.25
+
+
 class TestNumbering:
     def test_numbers_follow_the_order_without_gaps_and_copies_are_divided(self, spark):
         rows = skewed(spark, None)
@@ -94,6 +105,17 @@ class TestNumbering:
         rows = frame(spark, "key string, weight bigint", weights)
         assert rows_of(weighted_split_points(rows, "key", "weight", pieces)) == expected
 
+    def test_a_rank_summary_is_small_and_keeps_every_rank_within_its_bound(self, spark):
+        key, weight = "if(id % 3 = 0, 7, hash(id)) AS key", "if(id % 997 = 0, 40, 1) AS weight"
+        rows = spark.range(60_000, numPartitions=4).selectExpr(key, weight)
+        summary = rows_of(rank_summary(rows, "key", "weight", accuracy=64))
+        surplus, total = Counter(dict(summary)), 0
+        for key, weight in rows.collect():
+            surplus[key] -= weight
+            total += weight
+        errors = accumulate(surplus[key] for key in sorted(surplus))
+        assert len(summary) < 2500 and max(map(abs, errors)) <= total * 2 / 64
+
 
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 class TestSequences:

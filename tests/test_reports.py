@@ -1,11 +1,12 @@
 """Worked examples for reports whose rules turn on boundaries. Damaged messages are made up."""
 
 from tallyhouse.plans.audits.topics import click_delays
+from tallyhouse.plans.audits.users import likely_aliases
 from tallyhouse.plans.ingest.user_history import user_versions
 from tallyhouse.plans.totals.ledger import daily_ledger
 from tallyhouse.plans.traffic.conversion import entry_pages, visit_outcomes
 from tallyhouse.sources.messages import placed_orders, visitor_clicks
-from tallyhouse.sources.tables import MESSAGES, RESULTS, USER_UPDATES, USERS
+from tallyhouse.sources.tables import MESSAGES, ORDERS, RESULTS, USER_UPDATES, USERS
 from tests.checking import rows_of
 from tests.shops import at, click, frame, messages, order
 
@@ -56,3 +57,14 @@ def test_a_click_is_late_only_beyond_the_delay(spark):
     timed = [("u", f"{at(100)},a", 100 + delay) for delay in (-0.001, 0, 10, 10.001, 3601)]
     delays = click_delays(topic(spark, *timed, ("u", "never,a", 0), ("u", "cut off", 0)))
     assert rows_of(delays) == [(at(0).date(), 6, 1, 1, 2, 1, 1, 1, 0)]
+
+
+def test_an_alias_is_named_only_if_no_other_user_fits(spark):
+    users = [(uid, 30, None, None, None) for uid in ("7", "7", "ab", "AB", "0")]
+    orders = [(uid, "t", "5", "1", "c", "1") for uid in (" 007", "Ab", "00", "70", "7", None)]
+    assert rows_of(likely_aliases(frame(spark, USERS, users), frame(spark, ORDERS, orders))) == [
+        (" 007", 1, 4, 1, "7", 30),
+        ("00", 1, 4, 1, "0", 30),
+        ("70", 1, 4, 0, None, None),
+        ("Ab", 1, 4, 2, None, None),
+    ]

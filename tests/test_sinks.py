@@ -1,6 +1,8 @@
 """Outputs appear whole or not at all, take a batch once, and remove only what they wrote."""
 
+import sys
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +12,7 @@ from tallyhouse.locations import Location
 from tallyhouse.scratch import materialize, shared_folder, short_lived_steps
 from tallyhouse.sinks import snapshots
 from tallyhouse.sinks.folders import AppendTable, Batch, write_new
+from tallyhouse.sinks.keyed import hbase_target
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tests.checking import rows_of
@@ -37,6 +40,16 @@ class TestFolders:
             write_new(failing(spark), f"{tmp_path}/out")
         assert not (tmp_path / "out").exists()
 
+    @pytest.mark.parametrize("has_context", [True, False])
+    def test_a_move_never_replaces_its_target(self, spark, tmp_path, monkeypatch, has_context):
+        if not has_context:
+            monkeypatch.setattr(Location, "_file_context", lambda _: None)
+        folder = Location(spark, tmp_path)
+        for name in "ab":
+            (folder / name).write_text(name)
+        assert [(folder / name).move_unless_taken(folder / "c") for name in "ab"] == [True, False]
+        assert (folder.names(), (folder / "c").read_text()) == (["b", "c"], "a")
+
     def test_a_repeated_batch_is_appended_once(self, spark, tmp_path):
         table = AppendTable(spark, f"{tmp_path}/a table", "id bigint")
         assert ids(table.read()) == []
@@ -50,6 +63,21 @@ class TestFolders:
         assert (quarantine.counts, ids(quarantine.read("rows"))) == ({"rows": 3}, [0, 0, 1])
 
 
+def test_hbase_puts_remove_null_cells_and_are_flushed_before_closing(monkeypatch):
+    # The client package and the host name are made up for this test.
+    happybase = mock.MagicMock()
+    monkeypatch.setitem(sys.modules, "happybase", happybase)
+    with hbase_target("gateway", "user_order").connect() as client:
+        client.put(b"k", {b"cf1:age": b"", b"cf1:sex": None})
+    calls = [(name.rpartition(".")[2], values) for name, values, _ in happybase.mock_calls]
+    assert calls[-4:] == [
+        ("put", (b"k", {b"cf1:age": b""})),
+        ("delete", (b"k", [b"cf1:sex"])),
+        ("__exit__", (None, None, None)),
+        ("close", ()),
+    ]
+
+
 class TestScratch:
     def test_steps_are_written_to_the_shared_folder(self, spark):
         folder = shared_folder(spark).removeprefix("file:")
