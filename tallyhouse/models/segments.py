@@ -76,7 +76,9 @@ def fit_segments(buyers: DataFrame, segments: int = 5, seed: int = 0) -> Segment
     if count == 0:
         return scaling
     points = buyers.select(array_to_vector(F.array(scaling.features())).alias("features"))
-    centres = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points).clusterCenters()
+    # The block solver, which Spark would choose, fails on fewer different points than segments.
+    kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
+    centres = kmeans.fit(points).clusterCenters()
     by_spend = sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
     return replace(scaling, centres=by_spend)
 

@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, narrowed
+from tallyhouse.operators.numbering import sorted_evenly
 from tallyhouse.operators.ranking import last_per_group
 
 # The column family of user orders, and the qualifier under which each column is stored in it.
@@ -56,7 +57,7 @@ def to_sorted_cells(rows: DataFrame) -> DataFrame:
 
     Sorting the rows before spreading them shuffles each key once instead of ten times.
     """
-    return to_cells(rows.select("rowkey", *ROW_COLUMNS).orderBy("rowkey"))
+    return to_cells(sorted_evenly(rows.select("rowkey", *ROW_COLUMNS), ["rowkey"]))
 
 
 def to_rows(cells: DataFrame, columns: Iterable[str] = ROW_COLUMNS) -> DataFrame:
@@ -84,6 +85,7 @@ def without_replaced(cells: DataFrame, new_cells: DataFrame) -> DataFrame:
     bit = F.coalesce(
         *[F.when(is_cell_of([name]), 1 << place) for place, name in enumerate(ROW_COLUMNS)]
     )
+    new_cells = narrowed(new_cells.select(*CELL_KEY), cells, ["rowkey"])
     replaced = new_cells.groupBy("rowkey").agg(F.bit_or(bit).alias("replaced"))
     is_replaced = F.zeroifnull(F.col("replaced").bitwiseAND(bit)) != 0
     return lookup(cells, replaced, ["rowkey"]).where(~is_replaced).drop("replaced")

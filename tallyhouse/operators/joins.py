@@ -13,16 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.operators.skew import hot_groups
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
-
-
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A table that has at least every row whose key occurs in ``rows``.
 

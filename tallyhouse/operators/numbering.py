@@ -1,4 +1,4 @@
-"""Positions in a global sort order, without a window over the whole table.
+"""Global sorts and positions in them, without a window over the whole table.
 
 The rows are sorted into ranges and written once. What precedes each range then follows from one
 number per range, and only those numbers leave the executors.
@@ -14,17 +14,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import task_count
 from tallyhouse.scratch import materialize
 
 
+def sorted_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``rows.orderBy(order)`` in ranges of about equally many rows, whatever they hold.
+
+    A plain sort puts all equal rows in one range; here the partition they came from divides them.
+    And adaptive execution merges ranges by compressed size, which gives the near-identical rows of
+    a hot key back to one task; a stated number of ranges is left alone.
+    """
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = with_origin.repartitionByRange(task_count(rows), *order, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*order)
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, start: int = 0
 ) -> tuple[DataFrame, int]:
     """Number the rows from ``start`` without gaps in ascending order; also return their count."""
-    # Equal rows would all land in one range; where they came from lets the sort divide them.
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
     ranged = materialize(
-        ordered.select(
+        sorted_evenly(rows, order).select(
             *rows.columns,
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_serial"),

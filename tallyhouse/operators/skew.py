@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import shuffle_partitions
+
 # A group of fewer rows delays no task by much, whatever its share.
 MIN_HOT_ROWS = 50_000
 # Enough to see even the smallest hot group about a hundred times.
@@ -22,8 +24,7 @@ def hot_groups(rows: DataFrame, *hashes: Column) -> dict[int, int]:
     partition, so a grouping has at most four hot groups per partition however large the data is.
     The counts come from a sample, which only steers where rows go and never what a job returns.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = _SLICES_PER_PARTITION * partitions
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     all_rows = F.lit(None)
     sample = rows.sample(SAMPLE_FRACTION, seed=0)
     counts = sample.select(F.explode(F.array(all_rows, *hashes)).alias("group")).groupBy("group")

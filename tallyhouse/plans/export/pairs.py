@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.keys import ROW_NUMBER_DIGITS, numbered_rowkey
 from tallyhouse.operators.cells import ROW_COLUMNS
 from tallyhouse.operators.joins import many_to_many
-from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.numbering import number_rows, sorted_evenly
 from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.folders import write_new
 from tallyhouse.sinks.quarantine import Quarantine
@@ -65,10 +65,7 @@ def write_joined(users: DataFrame, orders: DataFrame, output: str) -> DataFrame:
     """Offer the inputs to SQL as ``t_user`` and ``t_order``, and write their join in text order."""
     users.createOrReplaceTempView("t_user")
     orders.createOrReplaceTempView("t_order")
-    pairs = pair_up(users, orders)
-    # The third sort key only lets the sort divide the rows of one very busy user and day.
-    spread = pairs.withColumn("origin", F.spark_partition_id()).orderBy("uid", "buy_time", "origin")
-    return write_new(spread.drop("origin"), output)
+    return write_new(sorted_evenly(pair_up(users, orders), ["uid", "buy_time"]), output)
 
 
 def user_order_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tallyhouse.functions.keys import key_prefix
 from tallyhouse.functions.text import matches
 from tallyhouse.operators.cells import FAMILY, QUALIFIERS
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.plans.export.pairs import PAIR_ORDER, keyable
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.keyed import KeyedTable, KeyedTarget
@@ -88,7 +89,7 @@ def _numbered_copies(prefixes: DataFrame, copies: int) -> DataFrame:
     prefixes = materialize(prefixes)
     entangled = materialize(_entangled(prefixes.select("rowkey"), spare_digits))
     # Tasks are sized by what they read, and these will write ``copies`` times as much.
-    tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(prefixes.sparkSession)
     alone = prefixes.join(entangled, "rowkey", "left_anti").repartition(tasks, "rowkey")
     meeting = prefixes.join(entangled, "rowkey", "left_semi").repartition(tasks, "rowkey")
     return copied(alone).unionByName(_survivors(copied(meeting)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cells import to_rows
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.numbering import sorted_evenly
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import write_new
 from tallyhouse.sources.tables import read_table
@@ -22,7 +23,7 @@ INDEX_ORDER = ("cate_id", "buy_time", "rowkey")
 def write_category_index(cells: DataFrame, output: str) -> DataFrame:
     """Write one sorted entry per row that now has a category and a time, and return them."""
     entries = to_rows(cells, ["cate_id", "buy_time"]).dropna().select(*INDEX_ORDER)
-    return write_new(entries.orderBy(*INDEX_ORDER), output)
+    return write_new(sorted_evenly(entries, INDEX_ORDER), output)
 
 
 def category_rows(

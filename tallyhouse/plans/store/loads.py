@@ -19,6 +19,7 @@ from tallyhouse.operators.cells import (
     without_replaced,
 )
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.numbering import sorted_evenly
 from tallyhouse.plans.export.cell_files import read_cell_files
 from tallyhouse.plans.export.pairs import KeyedPairs, keyable, pair_up, with_rowkeys
 from tallyhouse.scratch import new_folder
@@ -28,6 +29,11 @@ from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.tables import CELLS, read_tables
 
 
+class _SortedCells(SnapshotTable):
+    def compacted(self, rows: DataFrame) -> DataFrame:
+        return sorted_evenly(rows, [*CELL_KEY, "written_at"])
+
+
 class CellTable:
     """The wide-column table as Parquet snapshots in which every file is in key order.
 
@@ -36,7 +42,7 @@ class CellTable:
 
     def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
         self.spark = spark
-        self._snapshots = SnapshotTable(spark, path, CELLS)
+        self._snapshots = _SortedCells(spark, path, CELLS)
         self._earlier = earlier
 
     def read(self) -> DataFrame:
@@ -58,7 +64,7 @@ class CellTable:
         def survivors(stored: DataFrame) -> DataFrame:
             stored = self._earlier if self._is_unwritten() else stored
             kept = without_replaced(stored, self._snapshots.read_staged(staged))
-            return current_cells(kept).orderBy(*CELL_KEY)
+            return sorted_evenly(current_cells(kept), CELL_KEY)
 
         return version if self._snapshots.update(survivors, batch, staged=[staged]) else None
 
@@ -77,7 +83,7 @@ class CellTable:
         """Append the pairs of each user and day that has no stored row, and return them.
 
         Numbering continues after the largest stored number, so no stored key is used again.
-        Stored files are not rewritten. Run one append at a time.
+        Stored cells stay as they are, with all their versions. Run one append at a time.
         """
         stored = self.read()
         last_number = stored.agg(F.max(rowkey_number("rowkey"))).first()[0]
@@ -87,7 +93,7 @@ class CellTable:
         new = with_rowkeys(pair_up(users, missing), start, digits)
 
         if self._is_unwritten():
-            self._snapshots.create(stored.orderBy(*CELL_KEY, "written_at"))
+            self._snapshots.create(self._snapshots.compacted(stored))
         if new.count:
             cells = to_sorted_cells(new.rows)
             self._snapshots.append(cells.withColumn("written_at", _literal(_now())))

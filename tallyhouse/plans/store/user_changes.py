@@ -14,6 +14,7 @@ from tallyhouse.operators.cells import (
     to_rows,
 )
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.numbering import sorted_evenly
 from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import refuse_existing, write_new
@@ -45,7 +46,7 @@ def write_with_user_changes(cells: DataFrame, updates: DataFrame, output: str) -
     old table is left to its owner.
     """
     refuse_existing(cells.sparkSession, output)
-    return write_new(with_user_changes(cells, updates).orderBy(*CELL_KEY), output)
+    return write_new(sorted_evenly(with_user_changes(cells, updates), CELL_KEY), output)
 
 
 def store_apply_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -62,7 +63,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the batch's rows, unless that batch has been added before."""
-        folder = f"{self.path}/batch={batch.writer}-{batch.number:010d}"
+        folder = f"{self.path}/batch={quote(batch.writer, safe='')}-{batch.number:010d}"
         write_once(rows.select(self.schema.names), folder, self.partition_by)
 
     def read(self) -> DataFrame:

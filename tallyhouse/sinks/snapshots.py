@@ -147,10 +147,17 @@ class SnapshotTable:
 
     def append(self, rows: DataFrame, *batches: Batch) -> bool:
         """Add rows once per batch, and compact the parts that many small appends have cut up."""
-        parts = self._latest().parts
+        rows, parts = rows.select(self.schema.names), self._latest().parts
         cut_up = [part for part in parts if len(parts[part]) >= _MAX_FOLDERS_PER_PART]
-        compacted = cut_up if self.part_by is not None else []
-        return self.update(rows.select(self.schema.names).unionByName, *batches, parts=compacted)
+
+        def with_rows(stored: DataFrame) -> DataFrame:
+            return self.compacted(stored.unionByName(rows)) if cut_up else rows
+
+        return self.update(with_rows, *batches, parts=cut_up)
+
+    def compacted(self, rows: DataFrame) -> DataFrame:
+        """The form in which the rows of many appends are written anew."""
+        return rows
 
     def stage(self, rows: DataFrame, gather: bool = False) -> Staged:
         """Write rows out of the readers' sight, for a later update to take in without a copy.

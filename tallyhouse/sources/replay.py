@@ -46,7 +46,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     path = table_path(data_dir, name)
     files, size = Location(spark, path).content()
     if files > batches:
-        batch_bytes = min(math.ceil(size / batches), MAX_BATCH_BYTES)
+        # One file of slack, since a batch ends before the file that would exceed its size.
+        batch_bytes = min(size // batches + size // files, MAX_BATCH_BYTES)
         return stream_folder(spark, path, SCHEMAS[name], batch_bytes=batch_bytes)
     folder, files = _cut_into_files(read_table(spark, data_dir, name), batches)
     return stream_folder(spark, folder, SCHEMAS[name], files_per_batch=math.ceil(files / batches))

@@ -19,7 +19,7 @@ from tallyhouse.sources.messages import POSITION, placed_orders
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.job import BatchwiseJob, TableReader
-from tallyhouse.streaming.state import SumTable
+from tallyhouse.streaming.state import SumLog
 
 _LEDGER = (
     "uid string, arrived_at timestamp_ntz, partition_id bigint, msg_offset bigint, "
@@ -45,8 +45,8 @@ class LimitAlerts(BatchwiseJob):
         super().__init__(spark, folder)
         self.users = users
         self.ledger = SnapshotTable(spark, f"{folder}/ledger", _LEDGER, F.to_date("arrived_at"))
-        self.balances = SumTable(spark, f"{folder}/balances", _BALANCES, ["uid"])
-        self.alerts = SnapshotTable(spark, f"{folder}/alerts", _ALERTS)
+        self.balances = SumLog(spark, f"{folder}/balances", _BALANCES, ["uid"])
+        self.alerts = SnapshotTable(spark, f"{folder}/alerts", _ALERTS, F.to_date("alerted_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         orders = placed_orders(stream.where(F.col("msg_key").isNotNull()))
@@ -61,13 +61,15 @@ class LimitAlerts(BatchwiseJob):
             self.balances.add(rows.withColumn("order_count", F.lit(1)), batch)
         days = [day for day in self.ledger.parts() if day >= since.split()[0]]
         recent = self.ledger.read(days).where(F.col("arrived_at") >= moment(since))
+        stands = F.col("alerted_at") < moment(since)
 
-        def renew(alerts: DataFrame) -> DataFrame:
-            standing = alerts.where(F.col("alerted_at") < moment(since))
-            at_risk = materialize(self._at_risk(recent).join(standing, "uid", "left_anti"))
-            return standing.unionByName(_first_overruns(lookup(recent, at_risk, ["uid"], "inner")))
+        def renew(alerts_of_those_days: DataFrame) -> DataFrame:
+            alerted = narrowed(self.alerts.read().where(stands), recent, ["uid"])
+            at_risk = materialize(self._at_risk(recent).join(alerted, "uid", "left_anti"))
+            raised = _first_overruns(lookup(recent, at_risk, ["uid"], "inner"))
+            return alerts_of_those_days.where(stands).unionByName(raised)
 
-        self.alerts.update(renew, batch)
+        self.alerts.update(renew, batch, parts=days)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -81,7 +83,7 @@ class LimitAlerts(BatchwiseJob):
             total("amount").alias("recent_amount"),
             total(F.when(F.col("amount") < 0, -F.col("amount"))).alias("refunded"),
         )
-        known = spent.join(limits, "uid").join(self.balances.read(), "uid")
+        known = spent.join(limits, "uid").join(self.balances.sums_for(recent), "uid")
         return known.where(F.col("amount") + F.col("refunded") > F.col("user_limit")).select(
             "uid",
             "user_limit",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from abc import ABC, abstractmethod
@@ -10,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.locations import Location
 from tallyhouse.scratch import short_lived_steps
 from tallyhouse.sinks.folders import Batch
 
@@ -32,6 +34,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that belongs in the streaming plan."""
@@ -49,7 +52,7 @@ class StreamJob(ABC):
         """Run a batch every ``interval``; without one, work off what has arrived and then end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.sink(self.prepare(stream).writeStream).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off everything that has arrived and return the result; a failure is raised."""
@@ -73,7 +76,7 @@ class BatchwiseJob(StreamJob):
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, and so changes exactly when numbering starts anew.
-        writer = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        writer = json.loads(Location(self.spark, f"{self.checkpoint}/metadata").read_text())["id"]
         began = time.monotonic()
         with short_lived_steps():
             self.apply(rows, Batch(writer, number))

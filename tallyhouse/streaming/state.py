@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import HOUR, span
+from tallyhouse.operators.joins import narrowed
 from tallyhouse.operators.runs import merge_runs, short_runs
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.folders import Batch
@@ -47,13 +48,26 @@ class SumTable(SnapshotTable):
         """Add the rows once per batch. A table with parts first finds theirs, and returns them."""
         parts = None if self.part_by is None else self.parts_of(rows)
         rows = rows.select(self.schema.names)
+        self.update(lambda stored: self.compacted(stored.unionByName(rows)), batch, parts=parts)
+        return parts
+
+    def compacted(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*sums)
 
-        def summed(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(rows).groupBy(*self.keys).agg(*sums)
 
-        self.update(summed, batch, parts=parts)
-        return parts
+class SumLog(SumTable):
+    """Sums for so many keys that a batch should not rewrite them all.
+
+    A batch appends its own sums. They are added up when asked for, and now and then for good.
+    """
+
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        self.append(self.compacted(rows), batch)
+
+    def sums_for(self, rows: DataFrame) -> DataFrame:
+        """One row per key, for at least the keys that occur in the given rows."""
+        return self.compacted(narrowed(self.read(), rows, self.keys))
 
 
 class RunTable(SnapshotTable):

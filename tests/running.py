@@ -10,7 +10,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import skew
+from tallyhouse.operators import sizing, skew
 
 _JOBS_AT_ONCE = 6
 
@@ -32,6 +32,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
         mock.patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=2),
+        mock.patch.object(sizing, "_MIN_SOURCE_BYTES_PER_TASK", 1),
     ):
         yield
 

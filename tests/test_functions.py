@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +70,15 @@ def test_readers_accept_exactly_their_form(spark, reader):
     assert evaluate(spark, reader, READINGS[reader]) == READINGS[reader]
 
 
+def test_fields_are_split_and_counted_alike_for_every_short_line(spark):
+    lines = ["".join(signs) for length in range(7) for signs in product(", 首", repeat=length)]
+    fields = {line: line.rstrip(",").split(",") if line.strip(",") else [] for line in lines}
+    assert evaluate(spark, text.split_fields, fields) == fields
+    for count in (1, 2, 5):
+        enough = {line: len(fields[line]) >= count for line in lines}
+        assert evaluate(spark, partial(text.has_fields, count=count), enough) == enough
+
+
 def test_row_numbers_are_padded_but_never_cut(spark):
     cases = {0: "u-t-000000000", 12_345_678_901: "u-t-12345678901"}
     assert evaluate(spark, keys.numbered_rowkey, cases, "bigint") == cases

@@ -61,6 +61,12 @@ class TestSegments:
         )
         assert rows_of(buyer_segments(spark, odd_tables).drop("segment")) == sorted(expected)
 
+    @pytest.mark.parametrize("count", [1, 3])
+    def test_fewer_buyers_than_segments_get_one_each(self, spark, tmp_path, count):
+        orders = [(f"u{n}", "2024-04-01", f"{10**n}", "1", "c", "0") for n in range(count)]
+        found = buyer_segments(spark, write_tables(tmp_path, t_order=orders))
+        assert [row[-1] for row in rows_of(found)] == list(range(count))
+
 
 class TestRepeatPurchase:
     def test_scores_rank_and_are_calibrated(self, spark, large_tables, folder):

@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import quotient
 from tallyhouse.operators import sequences, skew
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.operators.joins import fits_broadcast, lookup, many_to_many, narrowed
+from tallyhouse.operators.joins import lookup, many_to_many, narrowed
 from tallyhouse.operators.look_back import tick, with_recent_clicks
 from tallyhouse.operators.markov import propagate, settle
-from tallyhouse.operators.numbering import number_rows, rank_summary, weighted_split_points
+from tallyhouse.operators.numbering import (
+    number_rows,
+    rank_summary,
+    sorted_evenly,
+    weighted_split_points,
+)
 from tallyhouse.operators.runs import merge_runs, short_runs
 from tallyhouse.operators.sequences import time_cuts, with_previous, with_running
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.operators.skew import hot_groups
 from tallyhouse.scratch import materialize
 from tests.checking import rows_of
@@ -87,6 +93,10 @@ class TestManyToMany:
 
 
 class TestNumbering:
+    def test_the_ranges_of_a_hot_key_are_not_merged_again(self, spark, settings):
+        settings("spark.sql.adaptive.coalescePartitions.enabled", True)
+        assert largest_share(materialize(sorted_evenly(skewed(spark, 7), ["key"]))) < 0.25
+
     def test_numbers_follow_the_order_without_gaps_and_copies_are_divided(self, spark):
         rows = skewed(spark, None)
         numbered, count = number_rows(rows, ["key"], "number", start=5)

@@ -15,6 +15,7 @@ from tallyhouse.sinks.folders import AppendTable, Batch, write_new
 from tallyhouse.sinks.keyed import hbase_target
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.snapshots import SnapshotTable
+from tallyhouse.streaming.state import SumLog
 from tests.checking import rows_of
 
 
@@ -53,7 +54,7 @@ class TestFolders:
     def test_a_repeated_batch_is_appended_once(self, spark, tmp_path):
         table = AppendTable(spark, f"{tmp_path}/a table", "id bigint")
         assert ids(table.read()) == []
-        for batch in (Batch("a", 0), Batch("a", 0), Batch("a", 1), Batch("b", 0)):
+        for batch in (Batch("a", 0), Batch("a", 0), Batch("a", 1), Batch("6/1 9:00", 0)):
             table.append(spark.range(1), batch)
         assert ids(table.read()) == [0, 0, 0]
 
@@ -147,6 +148,14 @@ class TestSnapshotTable:
         assert ids(table.read()) == [0, 1, 2, 3, 4]
         assert len(table.read().inputFiles()) <= 2
 
+    def test_logged_sums_are_the_same_before_and_after_compaction(self, spark, tmp_path):
+        table = SumLog(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+        with mock.patch.object(snapshots, "_MAX_FOLDERS_PER_PART", 2):
+            for number, stored_rows in enumerate([1, 2, 1, 2], start=1):
+                table.add(spark.range(1).withColumn("n", F.lit(1)), Batch("w", number))
+                assert rows_of(table.sums_for(spark.range(1))) == [(0, number)]
+                assert table.read().count() == stored_rows
+
     def test_only_own_superseded_data_is_removed(self, spark, open_table):
         open_table().create(spark.range(1))
         inherited = open_table().read()
