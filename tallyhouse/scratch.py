@@ -62,6 +62,18 @@ def short_lived_steps() -> Iterator[None]:
             step.remove()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files as the step ends, not at some later collection."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep rows that the block reads several times; a lost executor's share is computed again."""
