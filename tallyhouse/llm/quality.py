@@ -22,8 +22,8 @@ from tallyhouse.llm.ragged import Ragged, SpanHasher, byte_classes, find_runs, s
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW_WORDS = 5
-# Per n-gram, such a text is 0.6 times as likely among trusted texts as in the raw corpus.
-MIN_SCORE = -0.5
+# Per n-gram, such a text is half as likely among trusted texts as in the raw corpus.
+MIN_SCORE = -0.7
 
 _WORDS = byte_classes(rb"[^\x20\x09-\x0D]")
 _LINES = byte_classes(rb"[^\n]")
@@ -38,17 +38,17 @@ _VERDICT = (
 
 
 def fit_log_ratios(
-    trusted: DataFrame, raw: DataFrame, buckets: int = 10_000, smoothing: float = 1.0
+    trusted: DataFrame, raw: DataFrame, buckets: int = 2**18, smoothing: float = 2.0
 ) -> np.ndarray:
     """Per bucket, the logarithm of its share in ``trusted`` over its share in ``raw``.
 
-    All rows of both are counted. The trusted counts are drawn towards the raw shares by
-    ``smoothing`` n-grams per bucket, so without trusted texts every ratio is 0.
+    All rows of both are counted. The raw counts are scaled to the trusted total before each bucket
+    gains ``smoothing``, so that both multinomials hold equally much of the uniform one. An n-gram
+    too rare to expect among the trusted texts then says nothing, and without any every ratio is 0.
     """
     trusted_counts, raw_counts = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
-    raw_shares = (raw_counts + 1) / (raw_counts.sum() + buckets)
-    smoothed = trusted_counts + smoothing * buckets * raw_shares
-    return np.log(smoothed / smoothed.sum() / raw_shares)
+    expected = raw_counts * (trusted_counts.sum() / max(raw_counts.sum(), 1))
+    return np.log((trusted_counts + smoothing) / (expected + smoothing))
 
 
 def judge_quality(

@@ -57,8 +57,9 @@ class Ragged:
         return totals
 
     def take(self, rows: np.ndarray) -> Ragged:
-        lengths = self.lengths[rows]
-        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+        starts = self.offsets[rows]
+        lengths = self.offsets[rows + 1] - starts
+        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
     def window_starts(self, width: int) -> Ragged:
         """Per row, each place in ``values`` from which ``width`` values lie within the row."""

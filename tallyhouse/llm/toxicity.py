@@ -12,7 +12,7 @@ that the toxic texts hold far more often than the corpus does.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,13 +23,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import doc_key, whole_text
 from tallyhouse.llm.ragged import Ragged, SpanHasher, byte_classes, changes, find_runs
+from tallyhouse.llm.trees import sigmoid
 from tallyhouse.scratch import materialize
 
+# From margins to the loss if the texts are clean, and its slope.
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 _FEATURE_BITS = 22
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _LETTERS = byte_classes(rb"[0-9a-z\x80-\xff]")
-# Twice the log-likelihood ratio. Chance gives a feature that much about once in 4,000 times.
-_MIN_EVIDENCE = 12.0
+# Twice the log-likelihood ratio. Chance gives a feature such a surplus about once in 400 times.
+_MIN_EVIDENCE = 8.0
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _sigmoid(_design(_encode(texts, self.cues), len(self.cues)).times(self.weights))
+        return sigmoid(_design(_encode(texts, self.cues), len(self.cues)).times(self.weights))
 
 
 def fit_toxicity(
@@ -102,33 +106,42 @@ def minimize_pu_risk(
     positives: SparseRows,
     mixture: SparseRows,
     prior: float,
-    steps: int = 400,
-    rate: float = 0.2,
+    steps: int = 300,
+    rate: float = 0.3,
     penalty: float = 0.02,
 ) -> np.ndarray:
-    """Logistic weights that minimise the non-negative risk, by full-batch Adam.
+    """The weights of ``ToxicityModel`` that minimise the non-negative risk, by full-batch Adam.
 
-    All weights but the last, the intercept, bear an L2 ``penalty`` that fades with more positives.
+    The convex logistic loss finds the region; the bounded sigmoid loss, which the toxic texts
+    hidden in the mixture cannot dominate, then settles it. No cue may speak against toxicity, and
+    all weights but the intercept bear an L2 ``penalty`` that fades with more positives.
     """
     weights, momentum, scale = np.zeros((3, positives.shape[1]))
     shrinkage = np.append(np.full(len(weights) - 1, penalty * prior / positives.shape[0]), 0)
     for step in range(1, steps + 1):
-        on_positives, on_mixture = positives.times(weights), mixture.times(weights)
-        clean_risk = _softplus(on_mixture).mean() - prior * _softplus(on_positives).mean()
-        gradient = mixture.weighted_mean(_sigmoid(on_mixture))
-        gradient -= prior * positives.weighted_mean(_sigmoid(on_positives))
-        if clean_risk < 0:
-            gradient = -gradient
-        else:
-            gradient -= prior * positives.weighted_mean(_sigmoid(-on_positives))
-        gradient += shrinkage * weights
+        loss = _logistic_loss if 3 * step < steps else _sigmoid_loss
+        gradient = pu_gradient(positives, mixture, prior, weights, loss) + shrinkage * weights
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-9)
         weights -= rate * (1 - step / steps) * direction
+        weights[:-2] = np.maximum(weights[:-2], 0)
     return weights
 
 
+def pu_gradient(
+    positives: SparseRows, mixture: SparseRows, prior: float, weights: np.ndarray, loss: Loss
+) -> np.ndarray:
+    """The gradient of the whole risk or, while the risk on clean texts is negative, the way back."""
+    margins = positives.times(weights)
+    mixture_loss, mixture_slope = loss(mixture.times(weights))
+    positive_loss, positive_slope = loss(margins)
+    clean = mixture.weighted_mean(mixture_slope) - prior * positives.weighted_mean(positive_slope)
+    if mixture_loss.mean() - prior * positive_loss.mean() < 0:
+        return -clean
+    return clean - prior * positives.weighted_mean(loss(-margins)[1])
+
+
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Slice by slice: each text's number of words, and the text and hash of each feature."""
     for part in Ragged.of_texts(pc.utf8_lower(texts)).slices():
@@ -195,11 +208,11 @@ def _design(encoded: pa.Array, n_cues: int) -> SparseRows:
     heads, each = lists.offsets[:-1], np.arange(len(lists))
     rows, columns = np.delete(lists.owners, heads), np.delete(lists.values, heads)
     first = np.flatnonzero(changes(rows, columns))
-    counts = np.diff(first, append=len(rows))
+    counts, lengths = np.diff(first, append=len(rows)), lists.values[heads]
     return SparseRows(
         np.concatenate([rows[first], each, each]),
         np.concatenate([columns[first], np.repeat([n_cues, n_cues + 1], len(each))]),
-        np.concatenate([np.log2(1 + counts), np.log1p(lists.values[heads] / 100), each * 0 + 1]),
+        np.concatenate([np.log2(1 + counts), np.log1p(lengths / 100), np.ones(len(each))]),
         (len(each), n_cues + 2),
     )
 
@@ -214,9 +227,10 @@ def _examples(docs: DataFrame, cues: np.ndarray, limit: int) -> SparseRows:
     return _design(sample["encoded"].combine_chunks(), len(cues))
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-_softplus(-margins))
+def _logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.logaddexp(0, margins), sigmoid(margins)
 
 
-def _softplus(margins: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0, margins)
+def _sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    loss = sigmoid(margins)
+    return loss, loss * (1 - loss)
