@@ -35,7 +35,7 @@ def anchored_pieces(texts: Ragged, window: int, gram: int) -> Iterator[Pieces]:
     the window's bytes alone, so equal windows have the same, and so do most neighbouring ones.
     """
     first_row = 0
-    for part in texts.slices():
+    for part in texts.slices(SLICE_BYTES):
         for begin in range(0, len(part.values) - window + 1, SLICE_BYTES):
             data = part.values[begin : begin + SLICE_BYTES + window - 1]
             found = _pieces(Ragged(data, np.clip(part.offsets - begin, 0, len(data))), window, gram)

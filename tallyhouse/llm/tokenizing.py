@@ -52,7 +52,8 @@ def distinct_chunks(texts: Ragged, tokenizer: Tokenizer) -> tuple[pa.Array, Ragg
     """
     probe = Ragged.of_texts(pa.array([_PROBE]))
     in_chunks = _encode_each(_strings(_cut(probe, _MAYBE_SPACE)[0]), tokenizer)
-    is_cuttable = np.array_equal(in_chunks.values, _encode_each([_PROBE], tokenizer).values)
+    in_one = _encode_each([_PROBE], tokenizer)
+    is_cuttable = texts.values.size and np.array_equal(in_chunks.values, in_one.values)
     unsafe = _MAYBE_SPACE.copy()
     unsafe[[special.encode()[0] for special in special_strings(tokenizer)]] = True
     parts = [_cut(part, unsafe) if is_cuttable else _whole(part) for part in texts.slices()]
@@ -80,10 +81,11 @@ def encode_texts(texts: Ragged, tokenizer: Tokenizer, end_id: int) -> Ragged:
 
 
 def _cut(texts: Ragged, unsafe: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Cut before the last blank ahead of a word, and between a letter and punctuation."""
+    """Cut before the last blank ahead of a word of its text, and before a word's punctuation."""
     data = texts.values
     opens = np.zeros(len(data) + 1, bool)
     opens[:-2] = _BLANK.take(data[:-1]) & ~unsafe.take(data[1:])
+    opens[texts.offsets - 1] = False
     opens[1:-1] |= _LETTER.take(data[:-1]) & _PUNCTUATION.take(data[1:])
     opens[texts.offsets] = True
     edges = np.flatnonzero(opens)
