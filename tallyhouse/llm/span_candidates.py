@@ -44,6 +44,7 @@ GENERATORS = (
     Generator("ip", False, r"\[\.\]", r"(?<![0-9])[0-9]{1,3}+(?:(?:\[\.\]|\.)[0-9]{1,3}+){3}"),
     Generator("ip", False, ":", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+"),
     Generator("card", False, "[0-9]", r"[0-9](?:[ ._-]{0,3}+[0-9]){12,}+"),
+    Generator("card", False, "[0-9]", r"(?<![0-9])(?:[0-9]{4}[ .-]?){3}[0-9]{4}(?![0-9])"),
     Generator("phone", False, "[0-9]", r"(?<![\w+])\+?\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+"),
 )
 
