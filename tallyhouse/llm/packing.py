@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.ragged import Ragged, cut_at, offsets_of
-from tallyhouse.llm.tokenizing import encode_texts, load_tokenizer
+from tallyhouse.llm.tokenizing import BatchEncoder
 from tallyhouse.operators.skew import hot_groups
 
 TIERS = (1024, 2048, 4096)
@@ -69,13 +69,13 @@ def pack_documents(
     """
     if not tiers or min(tiers) < 1 or step_tokens < max(tiers):
         raise ValueError("tiers must be positive, and a step must hold the longest of them")
+    encoder = BatchEncoder(tokenizer_json)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
 
     def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        tokenizer = load_tokenizer(tokenizer_json)
-        tokens = encode_texts(Ragged.of_texts(shard["text"].combine_chunks()), tokenizer, end_id)
+        tokens = encoder.encode(Ragged.of_texts(shard["text"].combine_chunks()), end_id)
         steps = balance_steps(fill_windows(tokens.lengths.tolist(), tiers), step_tokens)
         return _piece_table(shard["doc_id"], tokens, steps, first_id=key[0].as_py() << 32)
 

@@ -61,6 +61,10 @@ class Ragged:
         lengths = self.offsets[rows + 1] - starts
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
+    def joined(self, first_rows: np.ndarray) -> Ragged:
+        """Longer rows, each from one of these rows up to the next."""
+        return Ragged(self.values, self.offsets[first_rows])
+
     def window_starts(self, width: int) -> Ragged:
         """Per row, each place in ``values`` from which ``width`` values lie within the row."""
         counts = np.maximum(self.lengths - width + 1, 0)

@@ -1,140 +1,31 @@
-"""Token counts under a byte-level BPE vocabulary, by merging all pre-tokens of a batch in step.
-
-The pre-tokens lie in one ragged array of symbols. In each round, every one of them merges all
-occurrences of its own lowest-ranked pair; one without a known pair leaves with its count. The
-``tokenizers`` library only splits the text into pre-tokens, so its idea of a letter applies.
-"""
+"""Token counts by rank-synchronous merging: the symbols that survive ``bpe`` are counted."""
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyhouse.llm.corpus import whole_text
-from tallyhouse.llm.ragged import Ragged, changes, offsets_of
-from tallyhouse.llm.tokenizing import distinct_chunks, load_tokenizer, special_strings
+from tallyhouse.llm.ragged import Ragged
+from tallyhouse.llm.tokenizing import BatchEncoder
 
 _BATCH_BYTES = 2**24
-_CHUNKS_PER_MERGE = 2**15
-
-
-@dataclass(frozen=True)
-class Merges:
-    """A vocabulary's merge rules as arrays. Symbols are token ids; ``stop`` is one beyond them."""
-
-    symbol_of_char: np.ndarray
-    pairs: np.ndarray
-    pair_ranks: np.ndarray
-    merged_by_rank: np.ndarray
-    stop: int
-
-    @staticmethod
-    def of(tokenizer_json: str) -> Merges:
-        spec = json.loads(tokenizer_json)
-        model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-        extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-        is_plain = not spec["normalizer"] and not any(map(model.get, extras))
-        if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or not is_plain:
-            raise ValueError("token counts need a plain byte-level BPE tokenizer")
-        ids = model["vocab"]
-        rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
-        stop = max(ids.values()) + 1
-        chars = {ord(token): number for token, number in ids.items() if len(token) == 1}
-        symbol_of_char = np.full(max(chars) + 1, stop)
-        symbol_of_char[list(chars)] = list(chars.values())
-        # The last entry lies beyond every pair, and has the rank that means "no rule".
-        pairs = np.array([ids[left] << 32 | ids[right] for left, right in rules] + [2**63 - 1])
-        merged = np.array([ids[left + right] for left, right in rules], np.int64)
-        return Merges(symbol_of_char, np.sort(pairs), np.argsort(pairs), merged, stop)
-
-    @property
-    def no_rank(self) -> int:
-        return len(self.merged_by_rank)
-
-    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        wanted = left << 32 | right
-        found = np.searchsorted(self.pairs, wanted)
-        return np.where(self.pairs[found] == wanted, self.pair_ranks[found], self.no_rank)
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens`` for every row, without a shuffle.
 
     Nothing is added, padded or cut off. A special string inside a text is one token, as it is for
-    the library by default. A null or empty text has no bytes and no tokens.
+    the ``tokenizers`` library by default. A null or empty text has no bytes and no tokens.
     """
-    merges = Merges.of(tokenizer_json)
+    encoder = BatchEncoder(tokenizer_json)
 
     @F.arrow_udf("bigint")
-    def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(tokenizer_json)
-        for texts in batches:
-            parts = Ragged.of_texts(texts).slices(_BATCH_BYTES)
-            yield pa.array(np.concatenate([_text_counts(p, tokenizer, merges) for p in parts]))
+    def counts(texts: pa.Array) -> pa.Array:
+        parts = Ragged.of_texts(texts).slices(_BATCH_BYTES)
+        return pa.array(np.concatenate([encoder.count(part) for part in parts]))
 
     n_bytes = F.octet_length(whole_text()).cast("bigint")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), counts(whole_text()).alias("n_tokens"))
-
-
-def surviving_symbols(pretokens: Ragged, merges: Merges) -> np.ndarray:
-    """How many symbols are left of each row when no merge rule applies any more."""
-    counts = pretokens.lengths
-    rows = np.arange(len(pretokens))
-    # A stop symbol closes each row, so that no pair reaches into the next one.
-    symbols = np.insert(pretokens.values, pretokens.offsets[1:], merges.stop)
-    ranks = merges.ranks(symbols, np.roll(symbols, -1))
-    while len(rows):
-        sizes = counts[rows] + 1
-        starts = offsets_of(sizes)[:-1]
-        lowest = np.minimum.reduceat(ranks, starts)
-        is_active = lowest < merges.no_rank
-        stays = np.repeat(is_active, sizes)
-        at = _without_overlaps(np.flatnonzero(stays & (ranks == np.repeat(lowest, sizes))))
-        symbols[at] = merges.merged_by_rank[ranks[at]]
-        stays[at + 1] = False
-        counts[rows] -= np.diff(np.searchsorted(at, starts), append=len(at))
-
-        ranks[at] = -1
-        symbols, ranks, rows = symbols[stays], ranks[stays], rows[is_active]
-        new = np.flatnonzero(ranks < 0)
-        ranks[new] = merges.ranks(symbols[new], symbols[new + 1])
-        ranks[new - 1] = merges.ranks(symbols[new - 1], symbols[new])
-    return counts
-
-
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Of neighbouring places, as the pair ``aa`` has in ``aaaa``, every other one from the left."""
-    opens_run = changes(places - np.arange(len(places)))
-    return places[(places - np.maximum.accumulate(places * opens_run)) % 2 == 0]
-
-
-def _text_counts(texts: Ragged, tokenizer: Tokenizer, merges: Merges) -> np.ndarray:
-    chunks, indexes = distinct_chunks(texts, tokenizer)
-    counts = np.zeros(len(chunks), np.int64)
-    for first in range(0, len(chunks), _CHUNKS_PER_MERGE):
-        group = chunks.slice(first, _CHUNKS_PER_MERGE).cast(pa.large_string()).to_pylist()
-        counts[first : first + len(group)] = _chunk_counts(group, tokenizer, merges)
-    return indexes.sums(counts[indexes.values])
-
-
-def _chunk_counts(chunks: list[str], tokenizer: Tokenizer, merges: Merges) -> np.ndarray:
-    specials = sorted(special_strings(tokenizer), key=len, reverse=True)
-    around_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
-    split = tokenizer.pre_tokenizer.pre_tokenize_str
-    pretokens, ends, n_specials = [], [0], []
-    for chunk in chunks:
-        stretches = around_specials(chunk)
-        pretokens += [pretoken for stretch in stretches for pretoken, _ in split(stretch)]
-        ends.append(len(pretokens))
-        n_specials.append(len(stretches) - 1)
-    chars = np.frombuffer("".join(pretokens).encode("utf-32-le"), "<u4")
-    symbols = Ragged(merges.symbol_of_char[chars], offsets_of([len(p) for p in pretokens]))
-    return np.diff(offsets_of(surviving_symbols(symbols, merges))[ends]) + n_specials

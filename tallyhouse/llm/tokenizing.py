@@ -1,29 +1,36 @@
-"""Tokenizing many texts at once by handling each distinct word only once.
+"""Tokenizing many texts at once, with the ids that the ``tokenizers`` library gives.
 
 A tokenizer that never joins across a space, or a word with the punctuation after it, gives a text
-the tokens of its *chunks* one after another. Some megabytes of prose repeat most of their chunks.
+the tokens of its *chunks* one after another. Megabytes of prose repeat most of their chunks, so
+each different one is handled once.
+
+The library decides what a pre-token is. Most chunks are a plain word, which is spelled from what
+the library makes of each letter; the others it splits itself. ``bpe`` merges them all.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tallyhouse.llm.bpe import Merges
 from tallyhouse.llm.ragged import Ragged, byte_classes, cut_at, offsets_of
 
 _BLANK = byte_classes(rb"[ \n]").astype(bool)
 _LETTER = byte_classes(rb"[A-Za-z]").astype(bool)
-_PUNCTUATION = byte_classes(rb"[.,;:!?]").astype(bool)
+_PUNCTUATION = byte_classes(rb"[!-&(-/:;?]").astype(bool)
 # The bytes with which white space begins in UTF-8.
 _MAYBE_SPACE = byte_classes(rb"[\x00-\x20\xC2\xE1-\xE3]").astype(bool)
+# Latin, Greek and Cyrillic letters lie below this, and none of them combines with a neighbour.
+_ALPHABETS_END = 0x500
 
-_PROBE = "It's 12  o'clock, Mr. Smith!\nAnd (so) on.\n\n  Déjà vu?"
-_CHUNKS_PER_CALL = 256
+_PROBE = "It's 12  o'clock, Mr. McGee!\nAnd (so) on: Déjà vu? Straße İki ΟΔΟΣ.\n\n  Мир \n"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -31,89 +38,115 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-def load_tokenizer(tokenizer_json: str) -> Tokenizer:
-    """A tokenizer for whole texts that stays on its task's one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def special_strings(tokenizer: Tokenizer) -> dict[str, int]:
-    """The strings that become one token wherever a text holds them, with their ids."""
-    return {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+class BatchEncoder:
+    """Encodes whole texts with a byte-level BPE tokenizer, adding no special tokens.
 
-
-def distinct_chunks(texts: Ragged, tokenizer: Tokenizer) -> tuple[pa.Array, Ragged]:
-    """The different chunks, and each text as indexes into them.
-
-    Texts are left whole for a tokenizer that encodes a probe text differently in chunks.
+    A special string inside a text is one token, as it is for the library by default. A tokenizer of
+    another kind is refused, and so is one whose ids for a probe text would not be the library's.
     """
-    probe = Ragged.of_texts(pa.array([_PROBE]))
-    in_chunks = _encode_each(_strings(_cut(probe, _MAYBE_SPACE)[0]), tokenizer)
-    in_one = _encode_each([_PROBE], tokenizer)
-    is_cuttable = texts.values.size and np.array_equal(in_chunks.values, in_one.values)
-    unsafe = _MAYBE_SPACE.copy()
-    unsafe[[special.encode()[0] for special in special_strings(tokenizer)]] = True
-    parts = [_cut(part, unsafe) if is_cuttable else _whole(part) for part in texts.slices()]
-    coded = pa.chunked_array([chunks for chunks, _ in parts]).dictionary_encode().combine_chunks()
-    counts = np.concatenate([counts for _, counts in parts])
-    return coded.dictionary, Ragged(coded.indices.to_numpy(), offsets_of(counts))
-
-
-def chunk_groups(chunks: pa.Array) -> Iterator[list[str]]:
-    """The chunks as Python strings, a few at a time."""
-    for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-        yield _strings(chunks.slice(first, _CHUNKS_PER_CALL))
-
-
-def encode_texts(texts: Ragged, tokenizer: Tokenizer, end_id: int) -> Ragged:
-    """Each text's token ids as the library gives them without special tokens, then ``end_id``."""
-    chunks, indexes = distinct_chunks(texts, tokenizer)
-    ids = _stacked([_encode_together(group, tokenizer) for group in chunk_groups(chunks)])
-    encoded, sizes = [], ids.lengths
-    for part in indexes.slices():
-        ends = offsets_of(part.sums(sizes[part.values]))
-        values = np.insert(ids.take(part.values).values, ends[1:], end_id)
-        encoded.append(Ragged(values, ends + np.arange(len(ends))))
-    return _stacked(encoded)
-
-
-def _cut(texts: Ragged, unsafe: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Cut before the last blank ahead of a word of its text, and before a word's punctuation."""
-    data = texts.values
-    opens = np.zeros(len(data) + 1, bool)
-    opens[:-2] = _BLANK.take(data[:-1]) & ~unsafe.take(data[1:])
-    opens[texts.offsets - 1] = False
-    opens[1:-1] |= _LETTER.take(data[:-1]) & _PUNCTUATION.take(data[1:])
-    opens[texts.offsets] = True
-    edges = np.flatnonzero(opens)
-    return cut_at(data, edges), np.diff(np.searchsorted(edges, texts.offsets))
-
-
-def _whole(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
-    return cut_at(texts.values, texts.offsets), np.ones(len(texts), np.int64)
-
-
-def _strings(chunks: pa.Array) -> list[str]:
-    return chunks.cast(pa.large_string()).to_pylist()
-
-
-def _encode_together(chunks: list[str], tokenizer: Tokenizer) -> Ragged:
-    """One call on the chunks joined by a special string costs far less than a call for each."""
-    for separator, separator_id in special_strings(tokenizer).items():
-        ids = _encode_each([separator.join(chunks) + separator], tokenizer).values
-        ends = np.flatnonzero(ids == separator_id)
-        if len(ends) == len(chunks):
-            return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-    return _encode_each(chunks, tokenizer)
-
-
-def _encode_each(chunks: list[str], tokenizer: Tokenizer) -> Ragged:
-    encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-    rows = [np.array(encoding.ids, np.uint32) for encoding in encodings]
-    return Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows]))
+
+    def __init__(self, tokenizer_json: str):
+        self._merges = Merges.of(tokenizer_json)
+        if self._merges is None:
+            raise ValueError("only byte-level BPE tokenizers are supported")
+        library = Tokenizer.from_str(tokenizer_json)
+        library.no_truncation()
+        library.no_padding()
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        self._specials = {t.content: n for n, t in library.get_added_tokens_decoder().items()}
+        longest_first = sorted(self._specials, key=len, reverse=True)
+        self._any_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._opens_word, self._ends_word = ~_MAYBE_SPACE, _PUNCTUATION.copy()
+        self._opens_word[[special.encode()[0] for special in self._specials]] = False
+        self._ends_word[list("".join(self._specials).encode())] = False
+        self._is_plain, self._spellings = self._alphabet()
+
+        probe = "  ".join([_PROBE, *self._specials, _PROBE])
+        own = self.encode(Ragged.of_texts(pa.array([probe])), end_id=0).values[:-1]
+        if own.tolist() != library.encode(probe, add_special_tokens=False).ids:
+            raise ValueError("this byte-level BPE tokenizer does not encode word by word")
+
+    def count(self, texts: Ragged) -> np.ndarray:
+        """The number of tokens of each text."""
+        ids, indexes = self._by_chunk(texts)
+        return indexes.sums(ids.lengths[indexes.values])
+
+    def encode(self, texts: Ragged, end_id: int) -> Ragged:
+        """The token ids of each text, followed by ``end_id``."""
+        ids, indexes = self._by_chunk(texts)
+        encoded = []
+        for part in indexes.slices():
+            tokens = ids.take(part.values).joined(part.offsets)
+            values = np.insert(tokens.values, tokens.offsets[1:], end_id)
+            encoded.append(Ragged(values, tokens.offsets + np.arange(len(tokens) + 1)))
+        return _stacked(encoded)
+
+    def _by_chunk(self, texts: Ragged) -> tuple[Ragged, Ragged]:
+        """The ids of each different chunk, and each text as indexes into those."""
+        if not texts.values.size:
+            return _stacked([]), texts
+        cut, counts = zip(*map(self._cut, texts.slices()))
+        coded = pa.chunked_array(cut).dictionary_encode().combine_chunks()
+        ids = _stacked([self._ids(part) for part in Ragged.of_texts(coded.dictionary).slices()])
+        return ids, Ragged(coded.indices.to_numpy(), offsets_of(np.concatenate(counts)))
+
+    def _cut(self, texts: Ragged) -> tuple[pa.Array, np.ndarray]:
+        """Cut before the last blank ahead of a word of its text, and before punctuation."""
+        data = texts.values
+        opens = np.zeros(len(data) + 1, bool)
+        opens[:-2] = _BLANK.take(data[:-1]) & self._opens_word.take(data[1:])
+        opens[texts.offsets - 1] = False
+        opens[1:-1] |= _LETTER.take(data[:-1]) & self._ends_word.take(data[1:])
+        opens[texts.offsets] = True
+        edges = np.flatnonzero(opens)
+        return cut_at(data, edges), np.diff(np.searchsorted(edges, texts.offsets))
+
+    def _ids(self, chunks: Ragged) -> Ragged:
+        chars = np.minimum(_code_points([chunks.values.tobytes().decode()]).values, _ALPHABETS_END)
+        chars = Ragged(chars, offsets_of(chunks.sums(chunks.values & 0xC0 != 0x80)))
+        irregular = chars.sums(~self._is_plain[chars.values])
+        is_word = irregular == (chars.values[chars.offsets[:-1]] == ord(" "))
+        is_word &= irregular < chars.lengths
+        words = chars.take(np.flatnonzero(is_word))
+        of_words = self._merges.apply(self._spellings.take(words.values).joined(words.offsets))
+        others = cut_at(chunks.values, chunks.offsets).filter(~is_word).cast(pa.large_string())
+        in_place = np.argsort(np.argsort(~is_word, kind="stable"), kind="stable")
+        return _stacked([of_words, self._ids_after_splitting(others.to_pylist())]).take(in_place)
+
+    def _ids_after_splitting(self, chunks: list[str]) -> Ragged:
+        pretokens, ends, specials = [], [0], {}
+        for chunk in chunks:
+            for stretch in self._any_special.split(chunk):
+                if stretch in self._specials:
+                    # Any one character holds the place of the one token.
+                    specials[len(pretokens)] = self._specials[stretch]
+                    pretokens.append("a")
+                else:
+                    pretokens += self._pretokens(stretch)
+            ends.append(len(pretokens))
+        ids = self._merges.apply(_code_points(pretokens))
+        ids.values[ids.offsets[list(specials)]] = list(specials.values())
+        return ids.joined(ends)
+
+    def _pretokens(self, text: str) -> list[str]:
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [pretoken for pretoken, _ in self._splitter.pre_tokenize_str(normal)]
+
+    def _alphabet(self) -> tuple[np.ndarray, Ragged]:
+        """By code point: whether it is a letter that stays within a word's pre-token, and how it is
+        spelled there. The space has the spelling that it gets ahead of a word."""
+        spellings = [""] * (_ALPHABETS_END + 1)
+        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+            word, *more = self._pretokens(f"a{letter}a")
+            spellings[ord(letter)] = "" if more else word[1:-1]
+        is_plain = np.array(list(map(bool, spellings)))
+        spellings[ord(" ")] = self._pretokens(" a")[-1][:-1]
+        return is_plain, _code_points(spellings)
+
+
+def _code_points(texts: Sequence[str]) -> Ragged:
+    values = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    return Ragged(values, offsets_of([len(text) for text in texts]))
 
 
 def _stacked(parts: list[Ragged]) -> Ragged:

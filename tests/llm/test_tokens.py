@@ -1,5 +1,6 @@
 """Token counts and packed sequences against the tokenizer library."""
 
+import json
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -9,23 +10,29 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tallyhouse.llm.packing import assemble_sequences, balance_steps, fill_windows, pack_documents
-from tallyhouse.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, document_token_counts, packed_pieces
+from tallyhouse.llm.queries import (
+    COUNTING_TOKENIZER,
+    PACKING_TOKENIZER,
+    document_token_counts,
+    packed_pieces,
+)
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.token_counts import count_tokens
-from tallyhouse.llm.tokenizing import encode_texts, load_tokenizer, read_tokenizer
+from tallyhouse.llm.tokenizing import BatchEncoder, read_tokenizer
 from tests.checking import rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_rows, documents, odd_corpus, sample_rows
 
 FRAGMENTS = [
-    *"aaZ .,:!?'\n\t\r09\x1c\x85  　́éΣ首\U0001f600<|>",
+    *"aaZ .,:!?'\n\t\r09\x1c\x85\u00a0\u2003\u3000\u0301éΣ首\U0001f600<|>",
     *["  ", "'s", "'ll", " the", "ing", "<|endoftext|>", "<|startoftext|>", "...", "\n\n"],
 ]
 
 
 def library_ids(name: str, texts) -> list[list[int]]:
-    tokenizer = load_tokenizer(read_tokenizer(name))
+    tokenizer = Tokenizer.from_str(read_tokenizer(name))
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
@@ -53,15 +60,22 @@ class TestCounts:
         counted = count_tokens(documents(spark, rows), read_tokenizer(COUNTING_TOKENIZER))
         assert_rows(counted, [(doc_id, 0, 0) for doc_id, _ in rows])
 
-    def test_another_kind_of_tokenizer_is_refused(self, spark):
+    @pytest.mark.parametrize(
+        ("part", "change"), [
+            ("model", {"dropout": 0.1}), ("pre_tokenizer", {"add_prefix_space": True})
+        ]
+    )
+    def test_another_kind_of_tokenizer_is_refused(self, spark, part, change):
+        spec = json.loads(read_tokenizer(COUNTING_TOKENIZER))
+        spec[part] |= change
         with pytest.raises(ValueError, match="byte-level"):
-            count_tokens(documents(spark, []), read_tokenizer(PACKING_TOKENIZER))
+            count_tokens(documents(spark, []), json.dumps(spec))
 
 
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
 def test_encoding_by_chunks_gives_the_ids_of_whole_texts(name):
-    texts = ODD_TEXTS + jumbles(20_000)
-    encoded = encode_texts(Ragged.of_texts(pa.array(texts)), load_tokenizer(read_tokenizer(name)), 2)
+    texts = ODD_TEXTS + jumbles(20_000) + [f"{c}a x{c} {c}{c}" for c in map(chr, range(0x3100))]
+    encoded = BatchEncoder(read_tokenizer(name)).encode(Ragged.of_texts(pa.array(texts)), 2)
     assert encoded.to_lists().to_pylist() == [[*ids, 2] for ids in library_ids(name, texts)]
 
 
@@ -108,14 +122,20 @@ class TestPacking:
     def test_odd_rows_in_many_shards_come_back_from_their_sequences(self, spark):
         rows = odd_corpus()
         options = {"tiers": (16, 64), "step_tokens": 256, "shard_bytes": 50_000}
-        packed = pack_documents(documents(spark, rows), read_tokenizer(PACKING_TOKENIZER), 2, **options)
+        packed = pack_documents(
+            documents(spark, rows), read_tokenizer(PACKING_TOKENIZER), 2, **options
+        )
         sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
         found = Counter()
         for piece in packed.collect():
             ids = np.frombuffer(sequences[piece.sequence_id].token_bytes, "<u4")[piece.offset :]
-            found.update((piece.doc_id, *entry) for entry in enumerate(ids[: piece.length], piece.start))
+            found.update(
+                (piece.doc_id, *entry) for entry in enumerate(ids[: piece.length], piece.start)
+            )
         encoded = zip(rows, library_ids(PACKING_TOKENIZER, [text for _, text in rows]))
-        assert found == Counter((row[0], *entry) for row, ids in encoded for entry in enumerate([*ids, 2]))
+        assert found == Counter(
+            (row[0], *entry) for row, ids in encoded for entry in enumerate([*ids, 2])
+        )
         steps = defaultdict(list)
         for sequence in sequences.values():
             steps[sequence.step_id].append(sequence.tier)
@@ -130,4 +150,6 @@ class TestPacking:
         assert one == other
 
     def test_no_documents_give_no_pieces(self, spark):
-        assert pack_documents(documents(spark, []), read_tokenizer(PACKING_TOKENIZER), 2).collect() == []
+        assert pack_documents(
+            documents(spark, []), read_tokenizer(PACKING_TOKENIZER), 2
+        ).collect() == []
