@@ -6,16 +6,17 @@ well each explains the buyer's purchases.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from bisect import bisect_left
+from dataclasses import dataclass
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models import tastes
-from tallyhouse.models.saved import report_quality
+from tallyhouse.models.saved import SavedModel, report_quality
 from tallyhouse.scratch import materialize, new_folder
+from tallyhouse.sinks.folders import write_new
 from tallyhouse.sources.tables import read_tables
 
 PLAUSIBLE_AGES = (1, 120)
@@ -26,28 +27,43 @@ _AGE_WITHOUT_EXAMPLES = 35
 
 
 @dataclass(frozen=True)
+class _SavedGroups(SavedModel):
+    ages: list[int]
+    sizes: list[int]
+
+
 class AgeModel(tastes.TasteModel):
-    """A taste model with the age of each group, ascending."""
+    """A taste model whose groups are ages."""
 
-    ages: list[int]
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> AgeModel:
+        groups = _SavedGroups.load(spark, folder)
+        return cls(groups.ages, groups.sizes, spark.read.parquet(f"{folder}/tastes"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a folder that holds none yet, for any later job to load."""
+        write_new(self.table, f"{folder}/tastes")
+        _SavedGroups(self.groups, self.sizes).save(spark, folder)
 
     def median_age(self) -> int:
         """The best single guess for everyone."""
-        return self.ages[np.searchsorted(np.cumsum(self.group_sizes), sum(self.group_sizes) / 2)]
+        return self.groups[bisect_left(list(accumulate(self.sizes)), sum(self.sizes) / 2)]
 
-    def estimated_age(self) -> Column:
-        """The estimate for each ``basket``."""
-        ages = np.array(self.ages, dtype=float)
+    def estimate(self, orders: DataFrame) -> DataFrame:
+        """``uid`` and ``estimated_age`` for the buyers of any orders."""
+        return self.estimate_from(tastes.purchases(orders))
 
-        def median(memberships: np.ndarray, _: np.ndarray) -> pa.Array:
-            return pa.array(ages[(memberships.cumsum(axis=1) >= 0.5).argmax(axis=1)])
+    def estimate_from(self, bought: DataFrame) -> DataFrame:
+        """The same from their ``tastes.purchases``."""
 
-        return self.infer(median, "double").alias("estimated_age")
+        def step(so_far: Column, chance: Column) -> Column:
+            reached = so_far.reached + chance
+            younger = so_far.younger + (reached < 0.5).cast("int")
+            return F.struct(reached.alias("reached"), younger.alias("younger"))
 
-    def estimate(self, orders: DataFrame) -> DataFrame:
-        """``uid`` and ``estimated_age`` for the buyers of any orders."""
-        baskets = tastes.baskets(tastes.purchases(orders), self.category_ranks(orders))
-        return baskets.select("uid", self.estimated_age())
+        median = F.aggregate("chances", F.expr("struct(0D AS reached, 0 AS younger)"), step).younger
+        age = F.lit(self.groups)[median].cast("double").alias("estimated_age")
+        return self.memberships(bought).select("uid", age)
 
 
 def with_cohort(buyers: DataFrame, users: DataFrame) -> DataFrame:
@@ -62,13 +78,13 @@ def with_cohort(buyers: DataFrame, users: DataFrame) -> DataFrame:
     return buyers.join(known, "uid", "left").withColumn("cohort", cohort)
 
 
-def fit_ages(buyers: DataFrame, categories: list[str]) -> AgeModel:
-    """Learn from the baskets and ages of the train cohort."""
+def fit_ages(bought: DataFrame, buyers: DataFrame) -> AgeModel:
+    """Learn from the purchases and ages of the train cohort."""
     examples = buyers.where(F.col("cohort") == "train").withColumnRenamed("known_age", "group")
-    model, ages = tastes.fit_tastes(examples, categories)
-    if not ages:
-        return AgeModel([], [1], [[]], [_AGE_WITHOUT_EXAMPLES])
-    return AgeModel(**asdict(model), ages=ages)
+    if model := tastes.fit_tastes(bought, examples):
+        return AgeModel(model.groups, model.sizes, model.table)
+    no_tastes = bought.limit(0).selectExpr("cate_id", "array(1D) AS tastes")
+    return AgeModel([_AGE_WITHOUT_EXAMPLES], [1], no_tastes)
 
 
 def age_errors(estimates: DataFrame, constant_guess: float) -> dict[str, float | None]:
@@ -85,11 +101,10 @@ def buyer_age_estimates(spark: SparkSession, data_dir: str, folder: str | None =
     """Every buyer's age as estimated from their orders, beside the known one if there is any."""
     orders, users = read_tables(spark, data_dir, "t_order", "t_user")
     bought = tastes.purchases(orders)
-    ranks, _ = tastes.rank_categories(bought)
-    buyers = materialize(with_cohort(tastes.baskets(bought, ranks), users))
-    model = fit_ages(buyers, tastes.modelled_categories(ranks))
+    buyers = materialize(with_cohort(bought.select("uid").distinct(), users))
+    model = fit_ages(bought, buyers)
     folder = folder or new_folder(spark, "ages")
     model.save(spark, folder)
-    estimates = materialize(buyers.select("uid", "known_age", "cohort", model.estimated_age()))
+    estimates = materialize(buyers.join(model.estimate_from(bought), "uid"))
     report_quality(spark, folder, age_errors(estimates, model.median_age()))
     return estimates

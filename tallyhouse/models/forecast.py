@@ -1,61 +1,68 @@
 """Each category's daily net spend, forecast as its usual share of the shop's.
 
-The shop's spend follows a weekday pattern and grows at a steady rate. Pattern, growth and shares
-are medians over the last weeks, so a sale or one huge order does not move them. Sharing pattern and
-growth among all categories keeps small ones from learning noise.
+The shop's spend follows a weekday pattern and grows at a steady rate. Both are medians, so a sale
+or one huge order does not move them, and sharing them keeps small categories from learning noise.
+Every day before the cut-off counts, a recent one more than an old one.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
-from itertools import combinations
-from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import TOTAL, total
 from tallyhouse.models.saved import report_quality
+from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import dated, priced
 
 _WEEK = 7
-# A faster change per day than this is taken for a passing one, and is continued only up to here.
-_MAX_DAILY_GROWTH = 0.01
+# Growth is judged between equal weekdays that lie this many weeks apart.
+_COMPARED_WEEKS = (1, 2, 4, 8, 16)
 
 
 def forecast_spend(
-    orders: DataFrame, cutoff: date, days: int = 14, history_weeks: int = 6
+    orders: DataFrame, cutoff: date, days: int = 14, half_life_days: float = 28
 ) -> DataFrame:
     """Actual and forecast spend for the days from the cut-off, per category known before it.
 
     ``baseline_amount`` is the spend on the same weekday of the last week before the cut-off.
     """
-    oldest = -history_weeks * _WEEK
-    series = materialize(_daily_series(orders, cutoff, oldest, days))
-    shop = series.select(F.explode("spend").alias("day", "amount")).where(F.col("day") < 0)
-    shop_days = dict(shop.groupBy("day").agg(F.sum("amount").cast("double")).collect())
-    history = range(max(oldest, min(shop_days, default=-1)), 0)
-    shop_spend = {day: shop_days.get(day, 0.0) for day in history}
-    growth = _daily_growth(shop_spend)
-    pattern = F.lit(_weekday_pattern({day: shop_spend[day] / growth**day for day in history}))
-
-    def spend(day: Column) -> Column:
-        return F.zeroifnull(F.col("spend")[day]).cast(TOTAL)
-
-    def factor(day: Column) -> Column:
-        return pattern[F.pmod(day, F.lit(_WEEK))] * F.pow(growth, day)
-
-    levels = F.sort_array(F.transform(F.lit(list(history)), lambda day: spend(day) / factor(day)))
-    level = (levels[(len(history) - 1) // 2] + levels[len(history) // 2]) / 2
     day = F.col("day")
-    ahead = series.withColumn("level", level).withColumn("day", F.explode(F.lit(list(range(days)))))
-    return ahead.select(
+    usable = priced(dated(orders.where(F.col("cate_id").isNotNull())))
+    by_day = usable.withColumn("day", F.datediff("buy_date", F.lit(cutoff))).where(day < days)
+    series = materialize(by_day.groupBy("cate_id", "day").agg(total("amount").alias("amount")))
+    fading = 0.5 ** (1 / half_life_days)
+    amount = F.col("amount").cast("double")
+    sums = [F.sum(amount).alias("net"), F.sum(F.abs(amount)).alias("gross")]
+    weight = F.pow(fading, -day).alias("weight")
+    shop = materialize(series.where(day < 0).groupBy("day").agg(*sums, weight))
+    growth = _daily_growth(shop)
+    levels = _weekday_levels(shop, growth, fading)
+    shop_ahead = [levels[n % _WEEK] * math.exp(growth * n) for n in range(days)]
+
+    # Each day gives a share between -1 and 1, however large one of its orders is.
+    share = F.sum(F.col("weight") * F.try_divide(amount, "gross"))
+    reported = F.when(day >= -_WEEK, F.struct("day", "amount"))
+    categories = lookup(series, shop, ["day"]).groupBy("cate_id").agg(
+        (F.zeroifnull(share) / (shop.agg(F.sum("weight")).first()[0] or 1)).alias("share"),
+        F.map_from_entries(F.collect_list(reported)).alias("spend"),
+        F.min("day").alias("first_day"),
+    )
+
+    def spend(on_day: Column) -> Column:
+        return F.zeroifnull(F.col("spend")[on_day]).cast(TOTAL)
+
+    each_day = F.posexplode(F.lit(shop_ahead)).alias("day", "shop_amount")
+    return categories.where(F.col("first_day") < 0).select("*", each_day).select(
         "cate_id",
         F.date_add(F.lit(cutoff), day).alias("buy_date"),
         spend(day).alias("actual_amount"),
-        (F.col("level") * factor(day)).alias("forecast_amount"),
+        (F.col("share") * F.col("shop_amount")).alias("forecast_amount"),
         spend(day % _WEEK - _WEEK).alias("baseline_amount"),
     )
 
@@ -78,32 +85,28 @@ def daily_spend_forecast(
     return forecast.drop("baseline_amount")
 
 
-def _daily_series(orders: DataFrame, cutoff: date, oldest: int, days: int) -> DataFrame:
-    """Per category, a map ``spend`` by day from the cut-off; days before ``oldest`` share one."""
-    day = F.greatest(F.datediff("buy_date", F.lit(cutoff)), F.lit(oldest - 1))
-    usable = priced(dated(orders.where(F.col("cate_id").isNotNull()))).where(day < days)
-    sums = usable.groupBy("cate_id", day.alias("day")).agg(total("amount").alias("amount"))
-    categories = sums.groupBy("cate_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("day", "amount"))).alias("spend"),
-        F.min("day").alias("first_day"),
-    )
-    return categories.where(F.col("first_day") < 0).drop("first_day")
-
-
-def _daily_growth(spend: dict[int, float]) -> float:
-    """The typical factor from one day to the next, judged between days of the same weekday."""
-    factors = [
-        (spend[later] / spend[earlier]) ** (1 / (later - earlier))
-        for earlier, later in combinations([day for day in spend if spend[day] > 0], 2)
-        if (later - earlier) % _WEEK == 0
-    ]
-    return min(max(median(factors or [1.0]), 1 - _MAX_DAILY_GROWTH), 1 + _MAX_DAILY_GROWTH)
-
-
-def _weekday_pattern(spend: dict[int, float]) -> list[float]:
-    """The typical spend on each weekday from the cut-off's; flat unless all are positive."""
-    typical = [
-        median([amount for day, amount in spend.items() if day % _WEEK == weekday] or [0.0])
-        for weekday in range(_WEEK)
-    ]
-    return typical if min(typical) > 0 else [1.0] * _WEEK
+def _daily_growth(shop: DataFrame) -> float:
+    """The typical rise of the spend's logarithm per day, damped as far as it may be noise."""
+    logs = shop.where(F.col("net") > 0).select("day", F.log("net").alias("log"))
+    lagged = logs.withColumn("lag", F.explode(F.lit([_WEEK * weeks for weeks in _COMPARED_WEEKS])))
+    earlier = lagged.select(F.col("day") + F.col("lag"), "lag", "log").toDF("day", "lag", "before")
+    slope = (F.col("log") - F.col("before")) / F.col("lag")
+    compared = logs.join(earlier, "day")
+    quartiles, pairs = compared.agg(F.percentile(slope, [0.25, 0.5, 0.75]), F.count("*")).first()
+    low, typical, high = quartiles or (0.0, 0.0, 0.0)
+    return typical and typical**3 / (typical**2 + (high - low) ** 2 / pairs)
+
+
+def _weekday_levels(shop: DataFrame, growth: float, fading: float) -> list[float]:
+    """Per weekday from the cut-off's, the spend to expect there: that of a typical day with sales,
+    times the share of such days."""
+    votes = F.greatest(F.ceil(F.col("weight") * 10**6), F.lit(1))
+    typical = F.exp(F.percentile(F.log("net") - growth * F.col("day"), 0.5, votes))
+    weekdays = shop.where(F.col("net") > 0).groupBy(F.pmod("day", F.lit(_WEEK)))
+    levels = [0.0] * _WEEK
+    summaries = weekdays.agg(typical, F.sum("weight"), F.min("day"))
+    for weekday, level, weight, first_day in summaries.collect():
+        if weight and math.isfinite(level):
+            all_days = sum(fading**-day for day in range(first_day, 0, _WEEK))
+            levels[weekday] = level * weight / all_days
+    return levels

@@ -1,22 +1,22 @@
 """Categories that a buyer has not tried yet, from what buyers of similar taste buy.
 
 Buyers start in groups by their favourite category and are moved a few times to the group that
-explains their purchases best. A buyer's chance of buying from a category is the groups' taste for
-it, weighted by how likely the buyer belongs to each. No buyer is ever compared with another.
+explains their purchases best. Each group ranks all categories by its taste, and a buyer gets the
+first ones of their group that they have not tried. No buyer is ever compared with another, or with
+more categories than they have tried plus the places to fill.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models import tastes
 from tallyhouse.models.saved import report_quality
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import write_new
@@ -30,65 +30,50 @@ class Recommender:
     def __init__(self, history: DataFrame, places: int = 5):
         self.places = places
         self.bought = tastes.purchases(history.where(F.col("cate_id").isNotNull()))
-        self.ranks, self.category_count = tastes.rank_categories(self.bought)
-        self.modelled = min(self.category_count, tastes.MODELLED_CATEGORIES)
-        self.baskets = materialize(tastes.baskets(self.bought, self.ranks))
-
-    def fit(self, groups: int = 32, iterations: int = 4) -> tastes.TasteModel:
-        """Find the taste groups by classification EM."""
-        categories = tastes.modelled_categories(self.ranks)
-        heaviest = F.array_max(
-            F.transform("basket", lambda entry: F.struct(entry.weight, entry.rank.alias("rank")))
-        )
-        by_favourite = self.baskets.withColumn("group", F.zeroifnull(heaviest.rank) % groups)
-        model, _ = tastes.fit_tastes(by_favourite, categories)
-        for _ in range(iterations if categories else 0):
-            likeliest = model.infer(lambda chances, _: pa.array(chances.argmax(axis=1)), "bigint")
-            model, _ = tastes.fit_tastes(self.baskets.withColumn("group", likeliest), categories)
+        rarities = self.bought.groupBy("cate_id").agg((-F.count("*")).alias("rarity"))
+        self.popular, self.category_count = number_rows(rarities, ["rarity", "cate_id"], "rank")
+
+    def fit(self, groups: int = 32, iterations: int = 3) -> tastes.TasteModel | None:
+        """Find the taste groups by classification EM; there are none without purchases."""
+        ranked = lookup(self.bought, self.popular, ["cate_id"], "inner").groupBy("uid")
+        favourite = F.max_by("rank", F.struct("weight", "rank"))
+        members = ranked.agg((favourite % groups).cast("int").alias("group"))
+        model = tastes.fit_tastes(self.bought, materialize(members))
+        for _ in range(iterations if model else 0):
+            model = tastes.fit_tastes(self.bought, self._members(model))
         return model
 
-    def by_taste(self, model: tastes.TasteModel) -> DataFrame:
+    def by_taste(self, model: tastes.TasteModel | None) -> DataFrame:
         """``uid``, ``place`` and ``cate_id`` of each buyer's likeliest untried categories."""
-        group_tastes, places = np.array(model.tastes), self.places
-
-        def likeliest_untried(memberships: np.ndarray, weights: np.ndarray) -> pa.Array:
-            chances = np.where(weights > 0, -1.0, memberships @ group_tastes)
-            best = np.argsort(-chances, axis=1, kind="stable")[:, :places]
-            return pa.array(best.tolist(), pa.list_(pa.int64()))
-
-        return self._recommend(model.infer(likeliest_untried, "array<bigint>"))
+        if model is None:
+            return self.by_popularity()
+        liked = model.table.select("cate_id", F.posexplode("tastes").alias("group", "taste"))
+        order = ["group", "rarity", "cate_id"]
+        rankings, _ = number_rows(liked.withColumn("rarity", -F.col("taste")), order, "rank")
+        first_rank = F.col("group").cast("bigint") * self.category_count
+        buyers = self._tried().join(self._members(model), "uid")
+        return self._first_untried(buyers.withColumn("first_rank", first_rank), rankings)
 
     def by_popularity(self) -> DataFrame:
         """The baseline: each buyer's untried categories that have the most buyers."""
-        return self._recommend(F.array().cast("array<bigint>"))
-
-    def _recommend(self, preferred: Column) -> DataFrame:
-        """Take the preferred ranks, then fill any free places from all categories by popularity."""
-        enough = F.least(F.size("basket") + self.places, F.lit(self.modelled))
-        in_order = F.concat(preferred, F.sequence(F.lit(0).cast("bigint"), enough - 1))
-        chosen = F.slice(F.array_except(in_order, "basket.rank"), 1, self.places)
-        picks = self.baskets.select("uid", F.posexplode(chosen).alias("index", "rank"))
-        if self.category_count > self.modelled:
-            picks = picks.unionByName(self._beyond_model())
-        named = lookup(picks, self.ranks, ["rank"], "inner")
-        return named.select("uid", (F.col("index") + 1).alias("place"), "cate_id")
-
-    def _beyond_model(self) -> DataFrame:
-        """The remaining places of buyers who have tried nearly all modelled categories.
-
-        Each of a buyer's next few untried ranks closely follows a tried one or the model's last.
-        """
-        filled = (self.modelled - F.size("basket")).alias("filled")
-        short = self.baskets.select("uid", filled).where(F.col("filled") < self.places)
-        theirs = lookup(self.bought, short, ["uid"], "inner")
-        tried = lookup(theirs, self.ranks, ["cate_id"], "inner").select("uid", "filled", "rank")
-        tried = materialize(tried.where(F.col("rank") >= self.modelled))
-        anchors = tried.unionByName(short.withColumn("rank", F.lit(self.modelled - 1)))
-        following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + self.places))
-        untried = anchors.withColumn("rank", following).subtract(tried)
-        nearest = top_per_group(untried, ["uid"], ["rank"], self.places)
-        index = (F.col("filled") + F.col("place") - 1).alias("index")
-        return nearest.select("uid", index, "rank").where(F.col("index") < self.places)
+        return self._first_untried(self._tried().withColumn("first_rank", F.lit(0)), self.popular)
+
+    def _tried(self) -> DataFrame:
+        return self.bought.groupBy("uid").agg(F.count("*").alias("tried"))
+
+    def _members(self, model: tastes.TasteModel) -> DataFrame:
+        """Each buyer with the place of their likeliest ``group`` in the model."""
+        likeliest = F.array_position("chances", F.array_max("chances")).cast("int") - 1
+        return materialize(model.memberships(self.bought).select("uid", likeliest.alias("group")))
+
+    def _first_untried(self, buyers: DataFrame, rankings: DataFrame) -> DataFrame:
+        """Go down each buyer's ranking, far enough even if all that they tried lies at its top."""
+        depth = F.least(F.col("tried") + self.places, F.lit(self.category_count))
+        ranks = F.explode(F.sequence("first_rank", F.col("first_rank") + depth - 1)).alias("rank")
+        offered = lookup(buyers.select("uid", ranks), rankings.select("rank", "cate_id"), ["rank"])
+        untried = offered.join(self.bought, ["uid", "cate_id"], "left_anti")
+        firsts = top_per_group(untried, ["uid"], ["rank"], self.places)
+        return firsts.select("uid", "place", "cate_id")
 
 
 def count_hits(recommendations: DataFrame, bought_later: DataFrame) -> int:

@@ -1,114 +1,86 @@
-"""Groups of buyers with a common taste, as a multinomial naive Bayes model over categories.
+"""Groups of buyers with a common taste, as a multinomial naive Bayes model over all categories.
 
-A group's taste is the share of its purchases that goes to each category. The model knows a bounded
-number of the most bought categories, so it stays small enough to send to every task, and no
-buyer's basket can outgrow it.
+A group's taste is the share of its purchases that goes to each category. Tastes are a table with a
+row per category, learned by one aggregate and applied by a join and a sum, so the number of
+categories is not limited. Only a few numbers per group leave the executors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.saved import SavedModel
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.numbering import number_rows
 from tallyhouse.scratch import materialize
 
-MODELLED_CATEGORIES = 2000
-
 # Each group's taste is drawn towards everyone's by this many purchases.
 _PRIOR_PURCHASES = 20
 
 
 @dataclass(frozen=True)
-class TasteModel(SavedModel):
-    """Each group's size, and its share of purchases per category, most bought category first."""
-
-    categories: list[str]
-    group_sizes: list[int]
-    tastes: list[list[float]]
-
-    def category_ranks(self, like: DataFrame) -> DataFrame:
-        """The model's categories as ``cate_id`` and ``rank``, for building baskets to score."""
-        ranks = pa.table(
-            {
-                "cate_id": pa.array(self.categories, pa.string()),
-                "rank": pa.array(range(len(self.categories)), pa.int64()),
-            }
-        )
-        return like.sparkSession.createDataFrame(ranks)
-
-    def infer(self, answer: Callable[[np.ndarray, np.ndarray], pa.Array], data_type: str) -> Column:
-        """A value per ``basket``: ``answer(memberships, weights)`` for a batch of baskets.
-
-        ``memberships`` holds each basket's probability of belonging to each group, and ``weights``
-        its purchases per modelled category.
-        """
-        known = len(self.categories)
-        log_tastes = np.log(self.tastes).reshape(len(self.group_sizes), known)
-        log_sizes = np.log(self.group_sizes)
+class TasteModel:
+    """The ``groups`` in ascending order with their ``sizes``, and a ``table`` that gives each
+    ``cate_id`` its ``tastes``: one share per group."""
 
-        def infer_batch(baskets: pa.Array) -> pa.Array:
-            entries = baskets.flatten()
-            owners = np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
-            ranks, amounts = entries.field("rank").to_numpy(), entries.field("weight").to_numpy()
-            modelled = ranks < known
-            weights = np.zeros((len(baskets), known))
-            weights[owners[modelled], ranks[modelled]] = amounts[modelled]
-            evidence = weights @ log_tastes.T + log_sizes
-            odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-            return answer(odds / odds.sum(axis=1, keepdims=True), weights)
+    groups: list[int]
+    sizes: list[int]
+    table: DataFrame
 
-        return F.arrow_udf(infer_batch, data_type)("basket")
+    def memberships(self, bought: DataFrame) -> DataFrame:
+        """Each ``uid`` with its ``chances`` of belonging to each group.
+
+        Categories that the model does not know say nothing.
+        """
+        logs = F.transform("tastes", lambda share: _summable(F.log(share))).alias("logs")
+        known = lookup(bought, self.table.select("cate_id", logs), ["cate_id"])
+        priors = enumerate(map(math.log, self.sizes))
+        sums = [f"{prior}D + nvl(sum(weight * logs[{place}]), 0)" for place, prior in priors]
+        evidence = known.groupBy("uid").agg(F.expr(f"array({', '.join(sums)})").alias("evidence"))
+        odds = _each_with("evidence", F.array_max("evidence"), lambda own, best: F.exp(own - best))
+        all_odds = F.aggregate("odds", F.lit(0.0), lambda total, own: total + own)
+        chances = _each_with("odds", all_odds, F.try_divide).alias("chances")
+        return evidence.withColumn("odds", odds).select("uid", chances)
 
 
 def purchases(orders: DataFrame) -> DataFrame:
     """A ``weight`` per uid and category. It grows ever slower, as habit says less than choice."""
     counted = orders.where(F.col("uid").isNotNull()).groupBy("uid", "cate_id").count()
-    return materialize(counted.select("uid", "cate_id", F.log1p("count").alias("weight")))
-
-
-def rank_categories(bought: DataFrame) -> tuple[DataFrame, int]:
-    """All categories with their ``rank`` from 0 by number of buyers, and how many there are."""
-    categories = bought.where(F.col("cate_id").isNotNull()).groupBy("cate_id")
-    rarities = categories.agg((-F.count("*")).alias("rarity"))
-    ranked, count = number_rows(rarities, ["rarity", "cate_id"], "rank")
-    return materialize(ranked.drop("rarity")), count
-
-
-def baskets(bought: DataFrame, ranks: DataFrame) -> DataFrame:
-    """One ``basket`` per uid: the rank and weight of each modelled category that it bought from."""
-    entry = F.when(F.col("rank") < MODELLED_CATEGORIES, F.struct("rank", "weight"))
-    buyers = lookup(bought, ranks, ["cate_id"]).groupBy("uid")
-    return buyers.agg(F.collect_list(entry).alias("basket"))
-
-
-def modelled_categories(ranks: DataFrame) -> list[str]:
-    """The most bought categories in rank order."""
-    rows = ranks.where(F.col("rank") < MODELLED_CATEGORIES).select("rank", "cate_id").collect()
-    return [name for _, name in sorted(rows)]
-
-
-def fit_tastes(grouped: DataFrame, categories: list[str]) -> tuple[TasteModel, list[int]]:
-    """Learn from baskets that each have a ``group``; also return the groups, in model order."""
-    # An entry of rank -1 counts the group's members in the same pass.
-    member = F.struct(F.lit(-1).cast("bigint").alias("rank"), F.lit(1.0).alias("weight"))
-    entries = grouped.select("group", F.inline(F.array_append("basket", member)))
-    sums = entries.groupBy("group", "rank").sum("weight").collect()
-
-    groups = sorted({group for group, _, _ in sums})
-    places = {group: place for place, group in enumerate(groups)}
-    table = np.zeros((len(groups), len(categories) + 1))
-    for group, rank, weight in sums:
-        table[places[group], rank + 1] = weight
-    sizes, weights = table[:, 0].astype(int), table[:, 1:]
-    everyone = weights.sum(axis=0) + 1
-    smoothed = weights + _PRIOR_PURCHASES * everyone / everyone.sum()
-    tastes = smoothed / smoothed.sum(axis=1, keepdims=True)
-    return TasteModel(categories, sizes.tolist(), tastes.tolist()), groups
+    weight = _summable(F.log1p("count")).alias("weight")
+    return materialize(counted.select("uid", "cate_id", weight))
+
+
+def fit_tastes(bought: DataFrame, members: DataFrame) -> TasteModel | None:
+    """Learn from the purchases of ``members`` (``uid``, ``group``), if there are any."""
+    categorised = bought.dropna(subset="cate_id")
+    theirs = lookup(categorised, members.select("uid", "group"), ["uid"], "inner")
+    # A row without category counts the group's members in the same pass.
+    heads = members.select("group", F.lit(1).alias("size"))
+    entries = theirs.unionByName(heads, allowMissingColumns=True).groupBy("group", "cate_id")
+    sums = materialize(entries.agg(F.sum("weight").alias("weight"), F.sum("size").alias("size")))
+    totals = sums.groupBy("group").agg(F.sum("size"), F.zeroifnull(F.sum("weight"))).collect()
+    if not totals:
+        return None
+    groups, sizes, weights = map(list, zip(*sorted(totals)))
+    categories = sums.dropna(subset="cate_id").groupBy("cate_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("group", "weight"))).alias("own"),
+        (_PRIOR_PURCHASES * F.sum("weight") / (sum(weights) or 1)).alias("prior"),
+    )
+    shares = [
+        f"(nvl(own[{g}], 0) + prior) / {w + _PRIOR_PURCHASES}D" for g, w in zip(groups, weights)
+    ]
+    table = categories.selectExpr("cate_id", f"array({', '.join(shares)}) AS tastes")
+    return TasteModel(groups, sizes, materialize(table))
+
+
+def _each_with(numbers: str, other: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each number with a value that is computed once per array, not once per number."""
+    return F.zip_with(numbers, F.array_repeat(other, F.size(numbers)), lambda a, b: combine(a, b))
+
+
+def _summable(number: Column) -> Column:
+    """Rounded to a binary fraction, so that sums do not depend on the order of their rows."""
+    return F.rint(number * 2**14) / 2**14

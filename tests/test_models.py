@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.models import tastes
 from tallyhouse.models.ages import AgeModel, buyer_age_estimates
 from tallyhouse.models.forecast import daily_spend_forecast, forecast_spend
 from tallyhouse.models.recommendations import category_recommendations
@@ -155,10 +154,25 @@ class TestRecommendations:
         blind = altered(odd_tables, tmp_path, "FROM t_order WHERE buy_time < '2024-06-01'")
         assert self.checked(spark, odd_tables)[0] == self.checked(spark, blind)[0]
 
-    def test_categories_beyond_the_model_fill_the_places(self, spark, odd_tables, monkeypatch):
-        monkeypatch.setattr(tastes, "MODELLED_CATEGORIES", 2)
-        found, untried, _ = self.checked(spark, odd_tables)
-        assert all(set(found[uid]) == set(untried[uid][:5]) for uid in untried)
+
+def test_the_rarest_of_many_categories_move_ages_and_recommendations(spark, tmp_path):
+    def bought(uids, categories):
+        return [(uid, "2024-04-01", "1", "1", name, "0") for uid in uids for name in categories]
+
+    crowd, young, old = (
+        [f"{n}{kind}" for n in range(size)] for kind, size in zip("cyo", (9, 6, 6))
+    )
+    orders = bought(
+        crowd, map(str, range(3000))
+    ) + bought(["new y"], ["y1"]) + bought(["new o"], ["z1"])
+    orders += bought(young, ["y1", "y2"]) + bought(old, ["z1", "z2"])
+    ages = {40: crowd, 20: young, 70: old}
+    users = [(uid, age, None, None, None) for age, uids in ages.items() for uid in uids]
+    tables = write_tables(tmp_path, t_order=orders, t_user=users)
+    estimates = buyer_age_estimates(spark, tables).where("cohort = 'unknown'")
+    assert rows_of(estimates.select("uid", "estimated_age")) == [("new o", 70), ("new y", 20)]
+    firsts = category_recommendations(spark, tables).where("uid LIKE 'new%' AND place = 1")
+    assert rows_of(firsts) == [("new o", 1, "z2"), ("new y", 1, "y2")]
 
 
 class TestForecast:
@@ -202,8 +216,16 @@ class TestForecast:
         usual = [10 + day % 7 for day in range(14)]
         assert self.forecast_from(spark, prices) == pytest.approx(usual)
 
-    def test_steady_growth_continues(self, spark):
-        prices = [10**6 * (10 + day % 7) * 1.002**day for day in range(-28, 14)]
+    def test_an_old_order_of_a_sparse_category_still_counts(self, spark):
+        cutoff = date(2024, 6, 17)
+        orders = [("u", str(cutoff - timedelta(n)), "9", "1", "daily", "0") for n in range(1, 99)]
+        orders.append(("u", str(cutoff - timedelta(weeks=10)), "9", "1", "sparse", "0"))
+        forecast = forecast_spend(frame(spark, ORDERS, orders), cutoff).collect()
+        assert all(0 < row.forecast_amount < 9 for row in forecast) and len(forecast) == 28
+
+    @pytest.mark.parametrize("rate", [1.002, 1.05, 0.97])
+    def test_steady_growth_continues(self, spark, rate):
+        prices = [10**6 * (10 + day % 7) * rate**day for day in range(-28, 14)]
         history = dict(enumerate(prices[:28], start=-28))
         assert self.forecast_from(spark, history) == pytest.approx(prices[28:])
 
