@@ -23,6 +23,10 @@ class Location:
         parent = self._fs.makeQualified(self._hadoop_path).getParent()
         return Location(self.spark, f"{parent.toString().rstrip('/')}/{name}")
 
+    def full_path(self) -> str:
+        """The path from its file system's root on, with the scheme."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 

@@ -17,6 +17,7 @@ from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.feeds import ORDER_FEED, USER_FEED
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.text_files import list_files, read_lines
 
 TYPED_ORDERS = (
     "file_name string, line_no bigint, uid string, buy_date date, price decimal(18,2), qty int, "
@@ -64,16 +65,19 @@ def load_user_files(lines: DataFrame, output: str, quarantine: Quarantine) -> Da
     return write_new(typed_users(lines), output)
 
 
-def load_order_files(lines: DataFrame, table: SnapshotTable, quarantine: Quarantine) -> DataFrame:
+def load_order_files(
+    lines: DataFrame, table: SnapshotTable, quarantine: Quarantine, listed: DataFrame | None = None
+) -> DataFrame:
     """Add the orders of the given files to the table and return the whole table.
 
-    A file that was loaded before loses its earlier rows, even if it now has none. Only the months
-    that held such rows are rewritten.
+    A file that was loaded before loses its earlier rows. That holds for a file without any line too
+    if its ``file_name`` is ``listed``. Only the months that held such rows are rewritten.
     """
     quarantine.keep("lines", ORDER_FEED.rejected(lines))
     orders = typed_orders(lines)
     if not table.create(orders):
-        files = materialize(lines.select("file_name").distinct())
+        names = lines.select("file_name")
+        files = materialize((names if listed is None else names.union(listed)).distinct())
         stale = lookup(table.read(), files, ["file_name"], "left_semi")
         table.update(
             lambda stored: lookup(stored, files, ["file_name"], "left_anti").unionByName(orders),
@@ -82,6 +86,14 @@ def load_order_files(lines: DataFrame, table: SnapshotTable, quarantine: Quarant
     return table.read()
 
 
+def load_order_folder(
+    folder: str, table: SnapshotTable, quarantine: Quarantine, root: str | None = None
+) -> DataFrame:
+    """``load_order_files`` for all text files under a folder, emptied ones included."""
+    listed = list_files(table.spark, folder, root)
+    return load_order_files(read_lines(table.spark, folder, root), table, quarantine, listed)
+
+
 def ingest_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user files as a typed table that keeps each row's origin."""
     folder = new_folder(spark, "users")

@@ -2,13 +2,18 @@
 
 No file is read by a single task. Each split of a file numbers its own lines, and the line counts
 of the earlier splits turn these numbers into positions in the file.
+
+Subfolders are read too. They often repeat a name such as ``part-00000``, so a ``file_name`` is the
+file's whole path, or its path under a stated ``root``, which stays the same if the tree is moved.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.locations import Location
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.replay import file_stream_reader
 
@@ -18,15 +23,32 @@ _SPLIT = ["file_path", "split_start"]
 _MAX_BROADCAST_SPLITS = 2_000_000
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of every line of the files in a folder."""
+def read_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of every line of the files under a folder."""
+    text = spark.read.text(folder, recursiveFileLookup=True)
     # Numbering reads the lines twice, and two scans cut files differently if executors come or go.
-    return number_lines(materialize(_with_serial(_with_origin(spark.read.text(folder)))))
+    return number_lines(materialize(_with_serial(_with_origin(text, folder, root))))
+
+
+def stream_lines(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, root: str | None = None
+) -> DataFrame:
+    """The lines of files as they land under a folder; ``number_lines`` completes each batch."""
+    text = file_stream_reader(spark, files_per_batch).text(folder, recursiveFileLookup=True)
+    return _with_origin(text, folder, root)
+
 
+def list_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The ``file_name`` of every file that ``read_lines`` reads, even of one without a line."""
+    paths = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+    return listed.select(_file_name(spark, folder, root))
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of files as they land in a folder; ``number_lines`` completes each batch."""
-    return _with_origin(file_stream_reader(spark, files_per_batch).text(folder))
+
+def plain_path(uri: str) -> Column:
+    """A path that Spark reports URI-encoded, where a plus sign stands for itself."""
+    one_slash = F.regexp_replace(uri, "^([^/]*:)///", "$1/")
+    return F.url_decode(F.replace(one_slash, F.lit("+"), F.lit("%2B")))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -52,15 +74,20 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.drop(*_SPLIT, *split_key, "serial", "shift")
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    # File names are reported URI-encoded, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(
+def _with_origin(text: DataFrame, folder: str, root: str | None) -> DataFrame:
+    lines = text.select(
         F.col("_metadata.file_path").alias("file_path"),
-        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
+    return lines.select(_file_name(text.sparkSession, folder, root), "*")
+
+
+def _file_name(spark: SparkSession, folder: str, root: str | None) -> Column:
+    prefix = "" if root is None else f"{Location(spark, root).full_path().rstrip('/')}/"
+    if not f"{Location(spark, folder).full_path()}/".startswith(prefix):
+        raise ValueError(f"{folder} does not lie under {root}")
+    return F.substr(plain_path("file_path"), F.lit(len(prefix) + 1)).alias("file_name")
 
 
 def _with_serial(lines: DataFrame) -> DataFrame:
