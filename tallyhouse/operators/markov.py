@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _STEPS_PER_PLAN = 10
 
 
@@ -27,15 +23,3 @@ def propagate(values: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
         if step % _STEPS_PER_PLAN == 0 or step == steps:
             values = materialize(values)
     return values
-
-
-def settle(values: DataFrame, edges: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
-    """Propagate until no value moves by more than the tolerance between two looks."""
-    for _ in range(0, max_steps, _STEPS_PER_PLAN):
-        before, values = values, propagate(values, edges, _STEPS_PER_PLAN)
-        both = values.unionByName(before.withColumn("value", -F.col("value")))
-        moved = both.groupBy("node").agg(F.abs(F.sum("value")).alias("distance"))
-        if moved.where(F.col("distance") > tolerance).isEmpty():
-            return values
-    log.warning("values still move by more than %g after %d steps", tolerance, max_steps)
-    return values

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import total
-from tallyhouse.functions.times import DAY, span
+from tallyhouse.functions.text import TOTAL, total
+from tallyhouse.functions.times import DAY, quotient, span
 from tallyhouse.operators.look_back import tick, with_recent_clicks
-from tallyhouse.operators.markov import settle
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.sequences import time_cuts, with_previous, with_running
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.messages import (
@@ -49,40 +51,38 @@ def path_steps(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     return steps.select(*events.columns, source.alias("source"))
 
 
-def removal_effects(events: DataFrame, tolerance: float = 1e-4, max_steps: int = 500) -> DataFrame:
+def removal_effects(events: DataFrame) -> DataFrame:
     """Share the spend that follows a path among all pages, by the orders that depend on each.
 
-    Moves between pages, to an order and out of the shop form an absorbing Markov chain, which gives
-    each page's ``order_probability``: that a visitor now on it goes on to order. Without the page,
-    the ``paths`` that reach it would end there. Its ``removal_effect`` is the share of orders lost
-    that way, and its ``attributed_amount`` is in proportion to it. One solution of the chain thus
-    serves all pages. Spend that follows no click stands in a row without page.
+    Without a page, the ``paths`` that hold it would end there. Its ``removal_effect`` is the share
+    of all ordering paths that would be lost so, and its ``order_probability`` the share of its own
+    paths that order. The ``attributed_amount`` is in proportion to the effect, in whole cents that
+    add up exactly. Spend that follows no click stands in a row without page.
     """
     steps = materialize(path_steps(events))
-    moves = materialize(
-        steps.groupBy("source", "pid").agg(
-            F.count("*").alias("moves"), total("amount").cast("double").alias("amount")
-        )
-    )
-    chances = _order_probabilities(moves, tolerance, max_steps).toDF("pid", "order_probability")
-    pages = materialize(_paths_per_page(steps).join(chances, "pid", "left").fillna(0.0))
-
-    ordering = moves.where(F.col("pid") == _ORDER)
-    after_path = ordering.where(F.col("source").isNotNull())
-    path_orders, path_spend = after_path.agg(F.sum("moves"), F.sum("amount")).first()
-    lost = F.col("paths") * F.col("order_probability")
-    share = lost / (pages.agg(F.sum(lost)).first()[0] or 1.0)
-    attributed = pages.withColumns(
-        {
-            "removal_effect": lost / (path_orders or 1),
-            "spend_share": share,
-            "attributed_amount": share * (path_spend or 0.0),
-        }
-    )
-    direct = ordering.where(F.col("source").isNull())
-    return attributed.unionByName(
-        direct.select(F.col("amount").alias("attributed_amount")), allowMissingColumns=True
+    starts = (F.sum, F.col("source").isNull().cast("bigint"))
+    arrivals = steps.where(~F.col("source").eqNullSafe(F.col("pid")))
+    numbered = with_running(arrivals, ["uid"], EVENT_ORDER, time_cuts(EVENT_ORDER), path=starts)
+    visits = materialize(numbered.select("uid", "path", "pid").distinct())
+    is_order = F.col("pid") == _ORDER
+    ordering = visits.where(is_order).select("uid", "path", F.lit(True).alias("orders"))
+    outcomes = visits.where(~is_order).join(ordering, ["uid", "path"], "left").groupBy("pid")
+    pages = materialize(outcomes.agg(F.count("*").alias("paths"), F.count("orders").alias("lost")))
+
+    orders = steps.where(is_order).groupBy(F.col("source").isNotNull().alias("follows_path"))
+    spend = materialize(orders.agg(F.count("*").alias("orders"), total("amount").alias("amount")))
+    _, path_orders, path_spend = spend.where("follows_path").first() or (True, 1, Decimal(0))
+    all_lost = pages.agg(F.sum("lost")).first()[0] or 1
+    attributed = _with_amounts(pages, path_spend, all_lost).select(
+        "pid",
+        "paths",
+        (F.col("lost") / F.col("paths")).alias("order_probability"),
+        (F.col("lost") / path_orders).alias("removal_effect"),
+        (F.col("lost") / all_lost).alias("spend_share"),
+        "attributed_amount",
     )
+    direct = spend.where(~F.col("follows_path")).select(F.col("amount").alias("attributed_amount"))
+    return attributed.unionByName(direct, allowMissingColumns=True)
 
 
 def spend_by_last_clicked_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,32 +97,16 @@ def page_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return removal_effects(shop_events(labelled(clicks, orders)))
 
 
-def _paths_per_page(steps: DataFrame) -> DataFrame:
-    """How many paths reach each page, however often each of them returns to it."""
-    arrivals = steps.where(~F.col("is_order") & ~F.col("source").eqNullSafe(F.col("pid")))
-    starts = (F.sum, F.col("source").isNull().cast("bigint"))
-    numbered = with_running(arrivals, ["uid"], EVENT_ORDER, time_cuts(EVENT_ORDER), path=starts)
-    return numbered.groupBy("pid").agg(F.count_distinct("uid", "path").alias("paths"))
-
-
-def _order_probabilities(moves: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
-    """Pass the certainty of an order backwards along the moves that leave their page."""
-    onward = moves.where(~F.col("source").eqNullSafe(F.col("pid")))
-    stays = onward.groupBy(F.col("pid").alias("source")).agg(F.sum("moves").alias("stays"))
-    backward = onward.join(stays, "source").select(
-        F.col("pid").alias("source"),
-        F.col("source").alias("target"),
-        (F.col("moves") / F.col("stays")).alias("weight"),
+def _with_amounts(pages: DataFrame, spend: Decimal, all_lost: int) -> DataFrame:
+    """Divide the spend by ``lost`` orders; the cents left over go to the largest remainders."""
+    per_order, rest = divmod(int(spend * 100), all_lost)
+    exact = F.col("lost").cast("decimal(19,0)") * rest
+    floored = pages.withColumns(
+        {"cents": quotient(exact, all_lost), "shortfall": -(exact % all_lost)}
     )
-    ordered = stays.where(F.col("source") == _ORDER).select("source", "source", F.lit(1.0))
-
-    is_start, is_order = F.col("source").isNull(), F.col("pid") == _ORDER
-    overall = moves.agg(
-        F.try_divide(
-            F.sum(F.when(is_order & ~is_start, F.col("moves"))),
-            F.sum(F.when(is_start & ~is_order, F.col("moves"))),
-        )
-    ).first()[0]
-    first_guess = F.when(F.col("source") == _ORDER, 1.0).otherwise(overall or 0.0)
-    guesses = stays.select(F.col("source").alias("node"), first_guess.alias("value"))
-    return settle(guesses, materialize(backward.union(ordered)), tolerance, max_steps)
+    left_over = rest - (floored.agg(F.sum("cents")).first()[0] or 0)
+    ranked, _ = number_rows(floored, ["shortfall", "pid"], "place")
+    whole = F.lit(Decimal(per_order)) * F.col("lost")
+    cents = whole + F.col("cents") + (F.col("place") < left_over).cast("int")
+    amount = cents.cast("decimal(28,0)") * Decimal("0.01")
+    return ranked.withColumn("attributed_amount", amount.cast(TOTAL))

@@ -1,8 +1,9 @@
 """Sketches within their error bounds, and graph scores against brute force."""
 
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import timedelta
+from decimal import Decimal
 from itertools import pairwise
 
 import numpy as np
@@ -102,7 +103,7 @@ def test_page_rank_equals_dense_iteration(spark, tables):
 
 class TestRemovalAttribution:
     def test_effects_are_the_orders_lost_with_each_page(self, spark, tmp_path):
-        # Half of the visits to b order, and half of them come from a. Nobody orders after c.
+        # The one path that orders needs both a and b. Nobody orders after c.
         tables = write_tables(
             tmp_path,
             click_topic=messages(
@@ -112,12 +113,24 @@ class TestRemovalAttribution:
         )
         assert rows_of(page_removal_attribution(spark, tables)) == [
             (None, None, None, None, None, 8),
-            ("a", 1, 0.5, 0.5, pytest.approx(1 / 3), pytest.approx(30)),
-            ("b", 2, 0.5, 1.0, pytest.approx(2 / 3), pytest.approx(60)),
+            ("a", 1, 1.0, 1.0, 0.5, 45),
+            ("b", 2, 0.5, 1.0, 0.5, 45),
             ("c", 1, 0, 0, 0, 0),
         ]
 
-    def test_the_chain_is_solved_and_all_spend_is_shared(self, spark, tables):
+    def test_a_page_counts_once_however_often_a_path_returns_to_it(self, spark, tmp_path):
+        bounces = [click(str(uid), "a", 0) for uid in range(9)]
+        loops = [click("u", "ab"[second % 2], second) for second in range(20)]
+        sent = {
+            "click_topic": messages(*bounces, *loops),
+            "order_topic": messages(order("u", "-0.05", 30)),
+        }
+        assert rows_of(page_removal_attribution(spark, write_tables(tmp_path, **sent))) == [
+            ("a", 10, 0.1, 1.0, 0.5, Decimal("-0.02")),
+            ("b", 1, 1.0, 1.0, 0.5, Decimal("-0.03")),
+        ]
+
+    def test_effects_equal_brute_force_and_all_spend_is_shared(self, spark, tables):
         events = select(
             tables,
             "SELECT uid, click_time, false, partition_id, msg_offset, pid FROM visitor_clicks "
@@ -132,20 +145,21 @@ class TestRemovalAttribution:
             paths[-1].append(event[-1])
             before = event
         reach = Counter(pid for path in paths for pid in set(path) - {None})
-        visits, onward = Counter(pid for path in paths for pid in path), defaultdict(float)
-        for source, target in (move for path in paths for move in pairwise(path)):
-            onward[source, target] += 1 / visits[source]
-        place = {pid: number for number, pid in enumerate([*reach, None])}
-        chain = np.eye(len(place))
-        for (source, target), chance in onward.items():
-            chain[place[source], place[target]] -= chance
-        chances = np.linalg.solve(chain, np.eye(len(place))[-1])
+        ordering = [path for path in paths if len(path) > 1 and path[-1] is None]
+        effects = {
+            pid: 1 - sum(pid not in path for path in ordering) / len(ordering) for pid in reach
+        }
 
         found = page_removal_attribution(spark, tables).collect()
         pages = [row for row in found if row.pid is not None]
         assert {row.pid: row.paths for row in pages} == reach
-        assert {row.pid: row.order_probability for row in pages} == pytest.approx(
-            dict(zip(reach, chances)), abs=1e-3
+        assert {row.pid: row.removal_effect for row in pages} == pytest.approx(effects)
+        shared = float(sum(row.attributed_amount for row in pages))
+        assert all(
+            float(row.attributed_amount) == pytest.approx(
+                shared * row.spend_share, rel=1e-9, abs=0.01
+            )
+            for row in pages
         )
-        [(spend,)] = select(tables, "SELECT CAST(sum(amount) AS DOUBLE) FROM placed_orders")
-        assert sum(row.attributed_amount for row in found) == pytest.approx(spend)
+        [(spend,)] = select(tables, "SELECT sum(amount) FROM placed_orders")
+        assert sum(row.attributed_amount for row in found) == spend
