@@ -11,7 +11,7 @@ WITH letters AS (
 )
 SELECT topic, partition_id, msg_offset, msg_key, msg_value, reason,
        CASE WHEN topic = 't_click' AND contains(rtrim(separated, ','), ',') THEN separated
-            WHEN topic = 't_order'
+            WHEN topic = 't_order' AND len(string_split(separated, ',')) = 3
                  AND regexp_full_match(new_price, '[+-]?[0-9]{1,16}([.][0-9]{1,2})?')
                  AND regexp_full_match(new_discount, '[+-]?[0-9]{1,16}([.][0-9]{1,2})?')
             THEN split_part(separated, ',', 1) || ',' || new_price || ',' || new_discount

@@ -1,7 +1,8 @@
 """Repairing dead letters and sending them again, so that the totals get what they missed.
 
 Only damage with a single reading is repaired: tabs in place of commas, and spaces or a currency
-sign around an amount. A missing page or price is never guessed, and is left for a person to decide.
+sign around an amount. A missing page or price is never guessed, and neither is an order with
+further fields, whose commas may belong to an amount. Those are left for a person to decide.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def with_repairs(letters: DataFrame) -> DataFrame:
     separated = F.when(value.contains(","), value).otherwise(F.translate(value, "\t", ","))
     fields = F.split(separated, ",")
     amounts = [F.btrim(F.get(fields, place), F.lit(AMOUNT_TRIMMINGS)) for place in (1, 2)]
-    order = F.concat_ws(",", F.get(fields, 0), *amounts)
+    order = F.when(F.size(fields) == 3, F.concat_ws(",", F.get(fields, 0), *amounts))
     attempts = letters.select(
         "topic",
         F.when(F.col("topic") == ORDER_TOPIC, order).otherwise(separated).alias("msg_value"),
