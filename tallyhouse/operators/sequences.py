@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -92,28 +93,30 @@ def _in_blocks(
     carried: Callable[[DataFrame, list[str]], DataFrame],
     windowed: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:
-    block = _block_columns(rows, keys, cuts)
+    blocked, block = _with_blocks(rows, keys, cuts)
     if not block:
         return rows.withColumns(windowed(Window.partitionBy(*keys).orderBy(*order)))
-    blocked = rows.withColumns(block)
-    openings = carried(blocked.where("_is_hot"), list(block)).withColumn("_is_own", F.lit(False))
+    openings = carried(blocked.where("_is_hot"), block).withColumn("_is_own", F.lit(False))
     own = blocked.withColumn("_is_own", F.lit(True))
     within = Window.partitionBy(*keys, *block).orderBy("_is_own", *order)
     swept = own.unionByName(openings, allowMissingColumns=True).withColumns(windowed(within))
     return swept.where("_is_own").drop("_is_own", *block)
 
 
-def _block_columns(
+def _with_blocks(
     rows: DataFrame, keys: Sequence[str], cuts: Sequence[Column]
-) -> dict[str, Column]:
-    """The columns that name a row's block. A cut applies only inside groups that are still hot."""
+) -> tuple[DataFrame, list[str]]:
+    """Add columns that name a row's block. A cut applies only in groups that are still hot."""
     groups = [F.xxhash64(*keys, *cuts[:depth]) for depth in range(len(cuts))]
     hot = list(hot_groups(rows, *groups))
     if not hot:
-        return {}
-    is_crowded = is_hot = groups[0].isin(hot)
-    block = {"_is_hot": is_hot}
-    for depth, (group, cut) in enumerate(zip(groups, cuts)):
-        is_crowded &= group.isin(hot)
+        return rows, []
+    table = rows.sparkSession.createDataFrame(pa.table({"group": hot}))
+    marks = [f"_hot_{depth}" for depth in range(len(cuts))]
+    is_crowded = F.col(marks[0]).isNotNull()
+    block = {"_is_hot": is_crowded}
+    for depth, (mark, group, cut) in enumerate(zip(marks, groups, cuts)):
+        rows = rows.join(F.broadcast(table.toDF(mark)), group == F.col(mark), "left")
+        is_crowded &= F.col(mark).isNotNull()
         block[f"_cut_{depth}"] = F.when(is_crowded, cut)
-    return block
+    return rows.withColumns(block).drop(*marks), list(block)
