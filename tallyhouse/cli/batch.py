@@ -13,18 +13,19 @@ from tallyhouse.plans.export.cell_files import export_files
 from tallyhouse.plans.export.pairs import KeyedPairs
 from tallyhouse.plans.export.puts import COPIES, PUT_ROWS, put_user_orders
 from tallyhouse.plans.ingest.publishing import click_messages, order_messages, publish_files
-from tallyhouse.plans.ingest.typed_tables import load_order_files, load_user_files, order_table
+from tallyhouse.plans.ingest.typed_tables import load_order_folder, load_user_files, order_table
 from tallyhouse.plans.store.loads import CellTable
 from tallyhouse.plans.store.reads import scan_range
 from tallyhouse.plans.store.user_changes import write_with_user_changes
-from tallyhouse.plans.totals.catch_up import merge_backlog
+from tallyhouse.plans.totals.catch_up import merge_topics
 from tallyhouse.plans.totals.repairs import resend_repaired
 from tallyhouse.plans.totals.stored import decode_totals
 from tallyhouse.sinks.folders import read_folders, refuse_existing, write_new
 from tallyhouse.sinks.keyed import KeyedTable, hbase_target
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.results import ResultTable
-from tallyhouse.sources.messages import DEAD_LETTERS, labelled
+from tallyhouse.sinks.snapshots import SnapshotTable
+from tallyhouse.sources.messages import DEAD_LETTERS
 from tallyhouse.sources.tables import CELLS, ORDERS, USER_UPDATES, USERS
 from tallyhouse.sources.text_files import read_lines
 
@@ -44,6 +45,13 @@ def load(spark: SparkSession, args: Namespace) -> None:
     options.report(loaded=written_at is not None)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the wide-column table without the versions that later loads have replaced."""
+    table = CellTable(spark, args.table)
+    table.compact()
+    options.report(cells=table.read().count())
+
+
 def append(spark: SparkSession, args: Namespace) -> None:
     """Add the users' days that the wide-column table lacks, from Parquet users and orders."""
     quarantine = Quarantine(spark, args.quarantine)
@@ -79,7 +87,7 @@ def scan(spark: SparkSession, args: Namespace) -> None:
 def ingest_users(spark: SparkSession, args: Namespace) -> None:
     """Turn user text files into a new typed table."""
     quarantine = Quarantine(spark, args.quarantine)
-    users = load_user_files(read_lines(spark, args.files), args.table, quarantine)
+    users = load_user_files(read_lines(spark, args.files, args.root), args.table, quarantine)
     options.report(rows=users.count(), rejected=quarantine.counts)
 
 
@@ -87,7 +95,7 @@ def ingest_orders(spark: SparkSession, args: Namespace) -> None:
     """Add order text files to the typed table, replacing the rows of files loaded before."""
     quarantine = Quarantine(spark, args.quarantine)
     table = order_table(spark, args.table)
-    orders = load_order_files(read_lines(spark, args.files), table, quarantine)
+    orders = load_order_folder(args.files, table, quarantine, args.root)
     options.report(rows=orders.count(), rejected=quarantine.counts)
 
 
@@ -113,9 +121,8 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Merge the messages that no earlier catch-up has seen into the result table."""
     refuse_existing(spark, args.report)
     quarantine = Quarantine(spark, args.quarantine)
-    messages = labelled(*[topic.read() for topic in options.topics(spark, args)])
-    users = options.user_reader(spark, args)()
-    changes = merge_backlog(messages, users, ResultTable(spark, args.results), quarantine)
+    users, table = options.user_reader(spark, args)(), ResultTable(spark, args.results)
+    changes = merge_topics(*options.topics(spark, args), users, table, quarantine)
     written = write_new(changes, args.report)
     options.report(changed_keys=written.count(), rejected=quarantine.counts)
 
@@ -126,6 +133,11 @@ def show_totals(spark: SparkSession, args: Namespace) -> None:
     totals.orderBy("result_key").show(args.rows, truncate=False)
 
 
+def unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the superseded data that earlier runs left under a table, for its owner to remove."""
+    options.report(folders=SnapshotTable(spark, args.table, "any_column string").unused_folders())
+
+
 def register(commands) -> None:
     """Add this module's commands to the parser's subcommands."""
     parser = options.add_command(commands, "export", export)
@@ -136,6 +148,9 @@ def register(commands) -> None:
     options.add_locations(parser, "export", "table")
     _add_earlier_cells(parser)
 
+    for name, command in (("compact", compact), ("unused-folders", unused_folders)):
+        options.add_locations(options.add_command(commands, name, command), "table")
+
     parser = options.add_command(commands, "append", append)
     options.add_locations(parser, "users", "orders", "table", "quarantine")
     _add_earlier_cells(parser)
@@ -158,6 +173,7 @@ def register(commands) -> None:
     for name, command in (("ingest-users", ingest_users), ("ingest-orders", ingest_orders)):
         parser = options.add_command(commands, name, command)
         options.add_locations(parser, "files", "table", "quarantine")
+        options.add_root(parser)
 
     parser = options.add_command(commands, "publish", publish)
     options.add_locations(parser, "clicks", "orders", "quarantine")

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tallyhouse.sinks.results import DatabaseResultTable, ResultStore, ResultTable
-from tallyhouse.sources.database import Database
+from tallyhouse.sources.database import Database, DatabaseUsers
 from tallyhouse.sources.messages import CLICK_TOPIC, ORDER_TOPIC
 from tallyhouse.sources.tables import USERS
 from tallyhouse.sources.topics import END, FolderTopic, KafkaTopic, Topic
@@ -38,6 +38,11 @@ def add_locations(parser: ArgumentParser, *names: str) -> None:
         parser.add_argument(f"--{name}", required=True, metavar="FOLDER")
 
 
+def add_root(parser: ArgumentParser) -> None:
+    """The option of commands that record which file a row came from."""
+    parser.add_argument("--root", metavar="FOLDER", help="name files by their path under this")
+
+
 def add_row_limit(parser: ArgumentParser) -> None:
     """The option of commands that print rows."""
     parser.add_argument("--rows", type=int, default=50, help="how many rows to show")
@@ -55,9 +60,9 @@ def add_settings(parser: ArgumentParser, flag: str, meaning: str) -> None:
     )
 
 
-def add_topic_options(parser: ArgumentParser) -> None:
+def add_topic_options(parser: ArgumentParser, required: bool = True) -> None:
     """The options that ``topics`` reads."""
-    place = parser.add_mutually_exclusive_group(required=True)
+    place = parser.add_mutually_exclusive_group(required=required)
     place.add_argument("--brokers", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="folder with one subfolder per topic")
     parser.add_argument("--click-topic", default=CLICK_TOPIC)
@@ -92,7 +97,7 @@ def user_reader(spark: SparkSession, args: Namespace) -> TableReader:
         return lambda: spark.read.schema(USERS).parquet(args.users)
     if args.live_users:
         return UserUpsert(spark, args.live_users).result
-    return _database(spark, args, "--users, --live-users").read_user_ages
+    return DatabaseUsers(_database(spark, args, "--users, --live-users"))
 
 
 def add_store_options(parser: ArgumentParser) -> None:

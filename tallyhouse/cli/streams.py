@@ -23,7 +23,7 @@ from tallyhouse.sources.messages import labelled
 from tallyhouse.sources.replay import stream_folder
 from tallyhouse.sources.tables import RESULTS, USER_UPDATES, USERS
 from tallyhouse.sources.text_files import stream_lines
-from tallyhouse.sources.topics import END
+from tallyhouse.sources.topics import BEGINNING, END
 from tallyhouse.streaming.buyers.alerts import LimitAlerts
 from tallyhouse.streaming.buyers.browsing import ClicksBeforeOrder
 from tallyhouse.streaming.buyers.enrichment import OrderEnrichment
@@ -80,7 +80,8 @@ def totals(spark: SparkSession, args: Namespace) -> None:
 def files_to_totals(spark: SparkSession, args: Namespace) -> None:
     """Publish click and order files as they land, and keep the result table current."""
     store, users = options.result_store(spark, args), options.user_reader(spark, args)
-    chain = FilesToTotals(spark, args.folder, store, users)
+    topics = options.topics(spark, args, BEGINNING) if args.brokers or args.topic_folder else None
+    chain = FilesToTotals(spark, args.folder, store, users, topics)
     lines = labelled(stream_lines(spark, args.clicks), stream_lines(spark, args.orders))
     with _serving(chain.consumer, args) as should_stop:
         if args.once:
@@ -91,7 +92,7 @@ def files_to_totals(spark: SparkSession, args: Namespace) -> None:
 
 def ingest_clicks(spark: SparkSession, args: Namespace) -> None:
     """Append click text files to a typed table, stored by day, as they land."""
-    _serve(ClickIngest(spark, args.folder), stream_lines(spark, args.files), args)
+    _serve(ClickIngest(spark, args.folder), stream_lines(spark, args.files, root=args.root), args)
 
 
 def user_upsert(spark: SparkSession, args: Namespace) -> None:
@@ -144,10 +145,12 @@ def register(commands) -> None:
 
     parser = _add_stream(commands, "files-to-totals", files_to_totals)
     options.add_locations(parser, "clicks", "orders")
+    options.add_topic_options(parser, required=False)
     options.add_store_options(parser)
 
     parser = _add_stream(commands, "ingest-clicks", ingest_clicks)
     options.add_locations(parser, "files")
+    options.add_root(parser)
 
     parser = _add_stream(commands, "user-upsert", user_upsert)
     options.add_locations(parser, "updates")

@@ -37,7 +37,8 @@ class _SortedCells(SnapshotTable):
 class CellTable:
     """The wide-column table as Parquet snapshots in which every file is in key order.
 
-    Until its first change, the table consists of the ``earlier`` cells, if any are given.
+    Until its first change, the table consists of the ``earlier`` cells, if any are given. Every
+    write is recorded under its version, so the next version is known without reading a cell.
     """
 
     def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
@@ -46,27 +47,38 @@ class CellTable:
         self._earlier = earlier
 
     def read(self) -> DataFrame:
+        """All versions of all cells."""
         return self._earlier if self._is_unwritten() else self._snapshots.read()
 
+    def after_load(self, version: datetime) -> DataFrame:
+        """The current cells as a load left them, and whether each ``is_loaded`` by it.
+
+        The loaded cells are current without question, and are not shuffled.
+        """
+        cells, written_at = self.read(), F.col("written_at")
+        loaded = cells.where(written_at == _literal(version))
+        kept = current_cells(without_replaced(cells.where(written_at < _literal(version)), loaded))
+        is_loaded = (written_at == _literal(version)).alias("is_loaded")
+        return loaded.unionByName(kept).select(*CELL_COLUMNS, is_loaded)
+
     def load(self, sorted_cells: DataFrame, name: str) -> datetime | None:
-        """Merge an export in: its cells replace stored ones under equal keys, the rest stay.
+        """Add an export as the newest version of its cells, which readers take over older ones.
 
-        The new cells are staged as they come and never shuffled again; one snapshot then takes them
-        in together with the current version of each stored cell that they do not replace. Returns
-        their ``written_at``, or nothing if an export of that ``name`` was loaded before.
+        The cells are written as they come, and one snapshot takes them in; no stored file is read
+        or rewritten. Returns their ``written_at``, or nothing if that ``name`` was loaded before.
         """
-        batch = Batch(f"export {name}")
-        if self._snapshots.includes(batch):
+        writer = f"export {name}"
+        if self._snapshots.includes(Batch(writer)):
             return None
         version = self._next_version()
-        staged = self._snapshots.stage(sorted_cells.withColumn("written_at", _literal(version)))
+        cells = sorted_cells.withColumn("written_at", _literal(version))
+        self._snapshots.update(lambda _: cells, _batch(writer, version), parts=[])
+        return version
 
-        def survivors(stored: DataFrame) -> DataFrame:
-            stored = self._earlier if self._is_unwritten() else stored
-            kept = without_replaced(stored, self._snapshots.read_staged(staged))
-            return sorted_evenly(current_cells(kept), CELL_KEY)
-
-        return version if self._snapshots.update(survivors, batch, staged=[staged]) else None
+    def compact(self) -> None:
+        """Rewrite the table as one sorted set of files, with each cell's latest version only."""
+        if self._snapshots.exists():
+            self._snapshots.update(lambda cells: sorted_evenly(current_cells(cells), CELL_KEY))
 
     def load_files(self, folder: str) -> datetime | None:
         """Load the cell files of an export, which go by the run id in their file names."""
@@ -92,21 +104,26 @@ class CellTable:
         start = 0 if last_number is None else last_number + 1
         new = with_rowkeys(pair_up(users, missing), start, digits)
 
-        if self._is_unwritten():
-            self._snapshots.create(self._snapshots.compacted(stored))
+        version = self._next_version()
         if new.count:
-            cells = to_sorted_cells(new.rows)
-            self._snapshots.append(cells.withColumn("written_at", _literal(_now())))
+            cells = to_sorted_cells(new.rows).withColumn("written_at", _literal(version))
+            self._snapshots.append(cells, _batch("append", version))
         return new
 
     def _is_unwritten(self) -> bool:
         return self._earlier is not None and not self._snapshots.exists()
 
     def _next_version(self) -> datetime:
-        """Now, or just after the newest stored version if some clock ran ahead."""
-        newest = self.read().agg(F.max("written_at").cast("string")).first()[0]
-        after_newest = [datetime.fromisoformat(newest) + timedelta.resolution] if newest else []
-        return max([_now(), *after_newest])
+        """Now, or just after the newest stored version if some clock ran ahead.
+
+        Before the first change, the earlier cells are taken over with all their versions.
+        """
+        if self._is_unwritten():
+            newest = self._earlier.agg(F.max("written_at").cast("string")).first()[0]
+            taken = _batch("earlier", datetime.fromisoformat(newest) if newest else datetime.min)
+            self._snapshots.create(self._snapshots.compacted(self._earlier), taken)
+        last = max(self._snapshots.last_batches().values(), default=0)
+        return max(_now(), datetime.min + (last + 1) * timedelta.resolution)
 
 
 def user_order_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +132,7 @@ def user_order_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     users, orders, cells = read_tables(spark, data_dir, "t_user", "t_order", "stored_cells")
     pairs = pair_up(users, keyable(orders, Quarantine(spark, f"{folder}/quarantine")))
     table = CellTable(spark, f"{folder}/table", earlier=cells)
-    version = table.load(to_sorted_cells(with_rowkeys(pairs).rows), name=str(data_dir))
-    is_loaded = F.col("written_at") == _literal(version)
-    return table.read().select(*CELL_COLUMNS, is_loaded.alias("is_loaded"))
+    return table.after_load(table.load(to_sorted_cells(with_rowkeys(pairs).rows), str(data_dir)))
 
 
 def user_order_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,5 +148,9 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def _batch(writer: str, version: datetime) -> Batch:
+    return Batch(writer, (version - datetime.min) // timedelta.resolution)
+
+
 def _literal(version: datetime) -> Column:
     return moment(version.isoformat())

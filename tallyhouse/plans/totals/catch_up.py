@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import totals
@@ -12,28 +11,75 @@ from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.results import ResultTable
-from tallyhouse.sources.messages import labelled
+from tallyhouse.sinks.snapshots import SnapshotTable
+from tallyhouse.sources.messages import CLICK_TOPIC, ORDER_TOPIC, labelled
 from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.sources.topics import Topic, by_partition
+
+_WRITER = "catch-up"
+
+
+class _Positions:
+    """The last merged offset of each topic segment, in a table beside the totals.
+
+    A run stores its positions under its number before it commits that number with the totals. So
+    they count exactly when the totals do, and a run that failed in between is simply replaced.
+    """
+
+    def __init__(self, results: ResultTable):
+        schema = "topic string, segment string, last_offset bigint, run bigint"
+        path = f"{results.root.path}/positions"
+        self._table = SnapshotTable(results.spark, path, schema, F.col("run"))
+        self.last_run = results.last_batches().get(_WRITER, 0)
+
+    def read(self) -> DataFrame:
+        return self._table.read([str(self.last_run)]).drop("run")
+
+    def beyond(self, messages: DataFrame) -> DataFrame:
+        """The messages that no run has merged."""
+        if not self.last_run:
+            return messages
+        placed = lookup(messages, self.read(), ["topic", "segment"])
+        return placed.where("last_offset IS NULL OR msg_offset > last_offset").drop("last_offset")
+
+    def advance(self, reached: DataFrame) -> Batch:
+        """Store the next run's positions, and return the batch that makes them count."""
+        run = Batch(_WRITER, self.last_run + 1)
+        segments = reached.unionByName(self.read()).groupBy("topic", "segment")
+        rows = segments.agg(
+            F.max("last_offset").alias("last_offset"), F.lit(run.number).alias("run")
+        )
+        others = set(self._table.parts()) - {str(self.last_run)}
+        self._table.update(lambda _: rows, parts=others)
+        return run
+
+
+def merge_topics(
+    clicks: Topic, orders: Topic, users: DataFrame, table: ResultTable, quarantine: Quarantine
+) -> DataFrame:
+    """``merge_backlog`` for live topics, of which only what no earlier run has merged is read."""
+    positions = _Positions(table).read()
+    new_clicks = clicks.read_after(positions.where(F.col("topic") == CLICK_TOPIC))
+    new_orders = orders.read_after(positions.where(F.col("topic") == ORDER_TOPIC))
+    return merge_backlog(labelled(new_clicks, new_orders), users, table, quarantine)
 
 
 def merge_backlog(
     messages: DataFrame, users: DataFrame, table: ResultTable, quarantine: Quarantine
 ) -> DataFrame:
-    """Add labelled messages to the totals, and report each key's old and new total.
+    """Add labelled messages to the totals in one pass, and report each key's old and new total.
 
-    The last offset of each topic partition is committed together with the totals. A later run
-    skips everything up to there, so a repeated or overlapping backlog adds only what is new. Run
-    one catch-up at a time, on messages that no streaming job counts as well.
+    The last offset of each ``segment``, by default a partition, is committed together with the
+    totals. A later run skips everything up to there, so a repeated or overlapping backlog adds only
+    what is new. Run one catch-up at a time, on messages that no streaming job counts as well.
     """
-    merged_up_to = table.last_batches()
-    ends = dict(messages.groupBy(_partition()).agg(F.max("msg_offset")).collect())
-    new_ends = {name: end for name, end in ends.items() if end > merged_up_to.get(name, end - 1)}
-    backlog = totals.Tally(_between(messages, merged_up_to, new_ends))
-
+    positions = _Positions(table)
+    messages = messages if "segment" in messages.columns else by_partition(messages)
+    backlog = totals.Tally(positions.beyond(messages))
     report = materialize(totals.changes(table.read(), backlog.deltas(users)))
-    if new_ends:
+    if not backlog.last_offsets().isEmpty():
         quarantine.keep("messages", backlog.dead_letters())
-        table.add(report.select("result_key", "delta"), *[Batch(*end) for end in new_ends.items()])
+        table.add(report.select("result_key", "delta"), positions.advance(backlog.last_offsets()))
     return report
 
 
@@ -45,23 +91,3 @@ def totals_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     table.open(read_table(spark, data_dir, "stored_totals"), quarantine)
     clicks, orders, users = read_tables(spark, data_dir, "click_topic", "order_topic", "t_user")
     return merge_backlog(labelled(clicks, orders), users, table, quarantine)
-
-
-def _partition() -> Column:
-    return F.concat_ws("/", "topic", "partition_id").alias("partition")
-
-
-def _between(messages: DataFrame, after: dict[str, int], up_to: dict[str, int]) -> DataFrame:
-    """The messages within each partition's bounds; the upper one holds a live topic still."""
-    bounds = pa.table(
-        {
-            "partition": pa.array(up_to, pa.string()),
-            "after": pa.array([after.get(name) for name in up_to], pa.int64()),
-            "up_to": pa.array(up_to.values(), pa.int64()),
-        }
-    )
-    named = messages.select("*", _partition())
-    bounded = lookup(named, messages.sparkSession.createDataFrame(bounds), ["partition"], "inner")
-    offset = F.col("msg_offset")
-    is_new = F.col("after").isNull() | (offset > F.col("after"))
-    return bounded.where(is_new & (offset <= F.col("up_to"))).select(messages.columns)

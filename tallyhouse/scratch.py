@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +62,13 @@ def short_lived_steps() -> Iterator[None]:
             step.remove()
 
 
+def result_of(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``steps`` returns, and remove what it materialized on the way."""
+    outside = copy_context()
+    with short_lived_steps():
+        return outside.run(materialize, steps())
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each step's shuffle files as the step ends, not at some later collection."""

@@ -53,18 +53,15 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 class AppendTable:
     """A Parquet table that grows by one folder per batch; any Parquet reader can read it."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self.partition_by = partition_by
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the batch's rows, unless that batch has been added before."""
         folder = f"{self.path}/batch={quote(batch.writer, safe='')}-{batch.number:010d}"
-        write_once(rows.select(self.schema.names), folder, self.partition_by)
+        write_once(rows.select(self.schema.names), folder)
 
     def read(self) -> DataFrame:
         paths = [self.path] if Location(self.spark, self.path).exists() else []

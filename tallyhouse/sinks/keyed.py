@@ -10,11 +10,12 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sinks.snapshots import SnapshotTable
+from tallyhouse.sinks.folders import Batch
+from tallyhouse.sinks.logs import LatestLog
 
 
 class KeyedTarget(Protocol):
@@ -31,11 +32,19 @@ class StoreClient(Protocol):
         """Set the cells ``family:qualifier`` of one row; ``None`` removes a cell."""
 
 
-class KeyedTable(SnapshotTable):
-    """A target kept as Parquet snapshots."""
+class KeyedTable:
+    """A target kept as Parquet snapshots. A put appends, and the last put of a key counts."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._log = LatestLog(spark, path, f"{schema}, put_no bigint", ["rowkey"], ["put_no"])
 
     def put(self, rows: DataFrame) -> None:
-        self.update(lambda stored: stored.join(rows, "rowkey", "left_anti").unionByName(rows))
+        put = Batch("put", self._log.last_batches().get("put", 0) + 1)
+        if not self._log.append(rows.withColumn("put_no", F.lit(put.number)), put):
+            raise RuntimeError(f"another process is putting rows into {self._log.root.path}")
+
+    def read(self) -> DataFrame:
+        return self._log.current().drop("put_no")
 
 
 class ClientTarget:

@@ -8,6 +8,7 @@ under ``snapshots/`` then lists the folders that make up the table and the batch
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.times import HOUR
 from tallyhouse.locations import Location
 from tallyhouse.sinks.folders import Batch, read_folders
 
@@ -25,11 +27,12 @@ _WHOLE = "all"
 _NO_VALUE = "none"
 _MAX_FOLDERS_PER_PART = 32
 _COMMIT_ATTEMPTS = 20
+_KEPT_SNAPSHOT_FILES = 60
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The data folders of each part, and the last batch taken from each writer."""
+    """The data folders of each part, oldest first, and the last batch taken from each writer."""
 
     version: int = 0
     parts: dict[str, list[str]] = field(default_factory=dict)
@@ -43,35 +46,23 @@ class Snapshot:
         return {folder for part in wanted for folder in self.parts.get(part, [])}
 
     def following(
-        self,
-        replaced: Collection[str] | None,
-        added: Collection[Staged],
-        batches: Collection[Batch],
+        self, removed: Collection[str], added: dict[str, str], batches: Collection[Batch]
     ) -> Snapshot:
-        """The next snapshot: without the replaced parts (``None``: all), with the added folders."""
-        kept = [] if replaced is None else [part for part in self.parts if part not in replaced]
-        parts = {part: list(self.parts[part]) for part in kept}
-        for staged in added:
-            for part, folder in staged.folders.items():
-                parts.setdefault(part, []).append(folder)
+        """The next snapshot: without the removed folders, and with one added to some parts."""
+        parts = {part: [f for f in own if f not in removed] for part, own in self.parts.items()}
+        for part, folder in added.items():
+            parts.setdefault(part, []).append(folder)
         taken = self.batches | {batch.writer: batch.number for batch in batches}
-        return Snapshot(self.version + 1, parts, taken)
-
-
-@dataclass(frozen=True)
-class Staged:
-    """Rows that are written under a table but belong to no snapshot yet."""
-
-    write_id: str
-    folders: dict[str, str]
+        return Snapshot(self.version + 1, {part: own for part, own in parts.items() if own}, taken)
 
 
 class SnapshotTable:
     """A table with atomic, replay-safe updates.
 
     With ``part_by``, rows are stored by that expression's value (usually a day), and an update
-    rewrites only the parts it names. Superseded data that this object wrote is removed once
-    ``keep`` newer snapshots exist; what earlier runs left is only listed, by ``unused_folders``.
+    rewrites only the parts it names. Data that this object wrote is removed ``keep_seconds`` after
+    it was superseded, which is how long a read may take. What earlier runs left is only listed, by
+    ``unused_folders``.
     """
 
     def __init__(
@@ -80,20 +71,18 @@ class SnapshotTable:
         path: str,
         schema: str,
         part_by: Column | None = None,
-        keep: int = 60,
+        keep_seconds: float = 6 * HOUR,
     ):
-        if keep < 2:
-            raise ValueError("keep at least two snapshots, so that the last change can be read")
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.part_by = part_by
-        self.keep = keep
-        self._own_versions: set[int] = set()
-        self._own_writes: dict[str, int] = {}
+        self.keep_seconds = keep_seconds
+        self._own_versions: list[int] = []
+        self._own_writes: dict[str, float] = {}
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or of the named ones."""
+        """The stored rows, of all parts or of the named ones."""
         return self._rows(self._latest().folders(parts))
 
     def exists(self) -> bool:
@@ -119,109 +108,120 @@ class SnapshotTable:
         new, old = after.folders(), self._snapshot(after.version - 1).folders()
         return self._rows(old - new), self._rows(new - old)
 
-    def create(self, rows: DataFrame) -> bool:
+    def create(self, rows: DataFrame, *batches: Batch) -> bool:
         """Give the table its first rows; does nothing if it exists."""
-        return not self.exists() and self._commit(Snapshot(), rows)
+        return not self.exists() and self._commit(Snapshot(), rows, (), batches, gather=False)
 
     def update(
         self,
         change: Callable[[DataFrame], DataFrame],
         *batches: Batch,
         parts: Collection[str] | None = None,
-        staged: Collection[Staged] = (),
     ) -> bool:
-        """Replace the rows of ``parts`` (default: all) by ``change(rows)`` and any staged rows.
+        """Replace the rows of ``parts`` (default: all) by ``change(rows)``.
 
         Resulting rows that belong in other parts are added to those. If another writer commits
         first, the change is applied again on top of its snapshot. If the table already includes
         the batches that the change stands for, nothing happens and the result is false.
         """
-        for _ in range(_COMMIT_ATTEMPTS):
-            base = self._latest()
-            if batches and all(map(base.includes, batches)):
-                return False
-            rows = change(self._rows(base.folders(parts)))
-            if self._commit(base, rows, parts, batches, staged):
-                return True
-        raise RuntimeError(f"other writers kept changing {self.root.path}")
+
+        def changed(base: Snapshot) -> tuple[DataFrame, set[str]]:
+            return change(self._rows(base.folders(parts))), base.folders(parts)
+
+        return self._commit_once(changed, batches)
 
     def append(self, rows: DataFrame, *batches: Batch) -> bool:
-        """Add rows once per batch, and compact the parts that many small appends have cut up."""
-        rows, parts = rows.select(self.schema.names), self._latest().parts
-        cut_up = [part for part in parts if len(parts[part]) >= _MAX_FOLDERS_PER_PART]
+        """Add rows once per batch. Where many appends have cut a part up, its small recent folders
+        are merged with them, so a row is rewritten only about as often as its folder doubles."""
+        rows = rows.select(self.schema.names)
 
-        def with_rows(stored: DataFrame) -> DataFrame:
-            return self.compacted(stored.unionByName(rows)) if cut_up else rows
+        def added(base: Snapshot) -> tuple[DataFrame, set[str]]:
+            small = {folder for own in base.parts.values() for folder in self._worth_merging(own)}
+            return self.compacted(self._rows(small).unionByName(rows)) if small else rows, small
 
-        return self.update(with_rows, *batches, parts=cut_up)
+        return self._commit_once(added, batches)
 
     def compacted(self, rows: DataFrame) -> DataFrame:
-        """The form in which the rows of many appends are written anew."""
+        """The form in which the rows of several appends are written anew."""
         return rows
 
-    def stage(self, rows: DataFrame, gather: bool = False) -> Staged:
-        """Write rows out of the readers' sight, for a later update to take in without a copy.
-
-        To ``gather`` costs a shuffle, which makes one file of a small part and spreads a large one
-        over many tasks. Rows straight from their source span few parts per task and do without.
-        """
-        write_id = uuid.uuid4().hex
-        folder = self.root / f"data/{write_id}"
-        rows = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema])
-        if self.part_by is None:
-            rows.write.parquet(folder.path)
-            return Staged(write_id, {_WHOLE: write_id})
-        parted = rows.withColumn(_PART, _part_name(self.part_by))
-        if gather:
-            parted = parted.hint("rebalance", _PART)
-        parted.write.partitionBy(_PART).parquet(folder.path)
-        names = [name for name in folder.names() if name.startswith(f"{_PART}=")]
-        return Staged(
-            write_id, {unquote(name.partition("=")[2]): f"{write_id}/{name}" for name in names}
-        )
-
-    def read_staged(self, staged: Staged) -> DataFrame:
-        return self._rows(staged.folders.values())
-
     def unused_folders(self) -> list[str]:
-        """Data folders outside the current snapshot, for a retention job to remove while idle."""
-        used = _writes(self._latest().folders())
+        """Data folders outside the last two snapshots, for a retention job to remove while idle."""
+        latest = self._latest()
+        used = _writes(latest.folders() | self._snapshot(latest.version - 1).folders())
         data = self.root / "data"
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
+    def _worth_merging(self, folders: list[str]) -> list[str]:
+        """Of too many folders, those from the oldest that the newer ones together outweigh."""
+        if len(folders) < _MAX_FOLDERS_PER_PART:
+            return []
+        sizes = [(self.root / f"data/{folder}").content()[1] for folder in folders]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return folders[next(outweighed, -2) :]
+
+    def _commit_once(
+        self, plan: Callable[[Snapshot], tuple[DataFrame, set[str]]], batches: Collection[Batch]
+    ) -> bool:
+        """``plan`` gives the rows to write, and the folders that they replace."""
+        for _ in range(_COMMIT_ATTEMPTS):
+            base = self._latest()
+            if batches and all(map(base.includes, batches)):
+                return False
+            if self._commit(base, *plan(base), batches, gather=True):
+                return True
+        raise RuntimeError(f"other writers kept changing {self.root.path}")
+
     def _commit(
         self,
         base: Snapshot,
         rows: DataFrame,
-        replaced: Collection[str] | None = None,
-        batches: Collection[Batch] = (),
-        staged: Collection[Staged] = (),
+        replaced: Collection[str],
+        batches: Collection[Batch],
+        gather: bool,
     ) -> bool:
-        written = self.stage(rows, gather=bool(replaced))
-        snapshot = base.following(replaced, [written, *staged], batches)
-        draft = self.root / f"snapshots/_draft-{written.write_id}"
+        write_id = uuid.uuid4().hex
+        snapshot = base.following(replaced, self._write(rows, write_id, gather), batches)
+        draft = self.root / f"snapshots/_draft-{write_id}"
         draft.write_text(json.dumps(asdict(snapshot)))
         is_next = max(self._versions(), default=0) == base.version
         if not (is_next and draft.move_unless_taken(self._snapshot_file(snapshot.version))):
             draft.remove()
-            (self.root / f"data/{written.write_id}").remove()
+            (self.root / f"data/{write_id}").remove()
             return False
-        self._own_versions.add(snapshot.version)
-        self._own_writes |= {added.write_id: snapshot.version for added in (written, *staged)}
-        self._expire_own(base, snapshot)
+        self._own_versions.append(snapshot.version)
+        self._own_writes[write_id] = time.monotonic()
+        self._expire_own(_writes(base.folders() | snapshot.folders()))
         return True
 
-    def _expire_own(self, base: Snapshot, latest: Snapshot) -> None:
-        for snapshot in (base, latest):
-            for write_id in _writes(snapshot.folders()) & self._own_writes.keys():
-                self._own_writes[write_id] = snapshot.version
-        expired = latest.version - self.keep
-        for version in [version for version in self._own_versions if version <= expired]:
-            self._snapshot_file(version).remove()
-            self._own_versions.remove(version)
-        for write_id in [name for name, used in self._own_writes.items() if used <= expired]:
-            (self.root / f"data/{write_id}").remove()
-            del self._own_writes[write_id]
+    def _write(self, rows: DataFrame, write_id: str, gather: bool) -> dict[str, str]:
+        """Write rows out of the readers' sight, and return the folder of each of their parts.
+
+        To ``gather`` costs a shuffle, which makes one file of a small part and spreads a large one
+        over many tasks. Rows straight from their source span few parts per task and do without.
+        """
+        folder = self.root / f"data/{write_id}"
+        rows = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema])
+        if self.part_by is None:
+            rows.write.parquet(folder.path)
+            return {_WHOLE: write_id}
+        parted = rows.withColumn(_PART, _part_name(self.part_by))
+        if gather:
+            parted = parted.hint("rebalance", _PART)
+        parted.write.partitionBy(_PART).parquet(folder.path)
+        names = [name for name in folder.names() if name.startswith(f"{_PART}=")]
+        return {unquote(name.partition("=")[2]): f"{write_id}/{name}" for name in names}
+
+    def _expire_own(self, used: set[str]) -> None:
+        while len(self._own_versions) > _KEPT_SNAPSHOT_FILES:
+            self._snapshot_file(self._own_versions.pop(0)).remove()
+        now = time.monotonic()
+        for write_id, last_used in list(self._own_writes.items()):
+            if write_id in used:
+                self._own_writes[write_id] = now
+            elif now - last_used >= self.keep_seconds:
+                (self.root / f"data/{write_id}").remove()
+                del self._own_writes[write_id]
 
     def _rows(self, folders: Collection[str]) -> DataFrame:
         paths = [f"{self.root.path}/data/{folder}" for folder in sorted(folders)]
@@ -244,7 +244,7 @@ class SnapshotTable:
 
 
 def part_names(rows: DataFrame, value: Column) -> set[str]:
-    """The names of the parts that hold the given values: one short string per day or bucket."""
+    """The names of the parts that hold the given values: one short string per day or month."""
     values = rows.select(value.alias(_PART)).distinct()
     return {row[0] for row in values.select(_part_name(F.col(_PART))).collect()}
 

@@ -6,22 +6,29 @@ so the jobs do not know which one they are given.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from contextlib import closing
 from datetime import datetime, timezone
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.locations import Location
-from tallyhouse.sinks.folders import AppendTable, Batch
+from tallyhouse.sinks.folders import AppendTable, Batch, read_folders
 from tallyhouse.sources.replay import stream_folder
 from tallyhouse.sources.tables import MESSAGES
+from tallyhouse.sources.text_files import plain_path
 
 # A consumer starts at a topic's beginning, at its end, or at an ISO time in UTC.
 BEGINNING = "earliest"
 END = "latest"
 
+# How the connector is told to start one partition at its beginning.
+_EARLIEST_OFFSET = -2
+
 
 class Topic(Protocol):
     """Where keyed messages are published and consumed."""
@@ -32,6 +39,12 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
 
+    def read_after(self, positions: DataFrame) -> DataFrame:
+        """The messages beyond the ``last_offset`` of each ``segment``, with their own segment.
+
+        A segment is the unit in which a topic can skip what was read before.
+        """
+
     def stream(self) -> DataFrame:
         """The messages as they arrive."""
 
@@ -59,6 +72,16 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def read_after(self, positions: DataFrame) -> DataFrame:
+        """A segment is the folder of a published batch, which never changes once it is there."""
+        names = [name for name in Location(self.spark, self.path).names() if name[0] not in "._"]
+        listed = self.spark.createDataFrame(pa.table({"segment": pa.array(names, pa.string())}))
+        new = listed.join(positions, "segment", "left_anti").collect()
+        paths = [f"{self.path}/{name}" for (name,) in new]
+        messages = read_folders(self.spark, paths, self._table.schema)
+        folder = F.split_part(plain_path("_metadata.file_path"), F.lit("/"), F.lit(-2))
+        return messages.withColumn("segment", folder if new else F.lit(""))
+
     def stream(self) -> DataFrame:
         Location(self.spark, self.path).make_folder()
         return stream_folder(self.spark, self.path, MESSAGES)
@@ -88,14 +111,34 @@ class KafkaTopic:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**self.options, topic=self.name).save()
 
-    def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.options, subscribe=self.name)
-        return from_kafka_records(reader.load())
+    def read(self, starting_offsets: str = BEGINNING) -> DataFrame:
+        options = {**self.options, "subscribe": self.name, "startingOffsets": starting_offsets}
+        return from_kafka_records(self.spark.read.format("kafka").options(**options).load())
+
+    def read_after(self, positions: DataFrame) -> DataFrame:
+        """A segment is a partition. One without a position is read from its beginning."""
+        starts = dict.fromkeys(map(str, self._partitions()), _EARLIEST_OFFSET)
+        starts |= {row.segment: row.last_offset + 1 for row in positions.collect()}
+        return by_partition(self.read(json.dumps({self.name: starts})))
 
     def stream(self) -> DataFrame:
         options = {**self.options, **kafka_start_options(self.start), "subscribe": self.name}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
+    def _partitions(self) -> list[int]:
+        kafka = self.spark._jvm.org.apache.kafka
+        own = {
+            k.removeprefix("kafka."): v for k, v in self.options.items() if k.startswith("kafka.")
+        }
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(own, as_bytes, as_bytes)) as consumer:
+            return [found.partition() for found in consumer.partitionsFor(self.name)]
+
+
+def by_partition(messages: DataFrame) -> DataFrame:
+    """The messages with their partition as their ``segment``."""
+    return messages.withColumn("segment", F.col("partition_id").cast("string"))
+
 
 def kafka_start_options(start: str) -> dict[str, str]:
     """The connector options for a first start; a restart continues from its checkpoint instead."""

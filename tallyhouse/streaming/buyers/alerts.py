@@ -14,6 +14,7 @@ from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.operators.sequences import time_cuts, with_running
 from tallyhouse.scratch import cached, materialize, new_folder
 from tallyhouse.sinks.folders import Batch
+from tallyhouse.sinks.logs import ChangeLog
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.messages import POSITION, placed_orders
 from tallyhouse.sources.replay import replay_table
@@ -46,7 +47,7 @@ class LimitAlerts(BatchwiseJob):
         self.users = users
         self.ledger = SnapshotTable(spark, f"{folder}/ledger", _LEDGER, F.to_date("arrived_at"))
         self.balances = SumLog(spark, f"{folder}/balances", _BALANCES, ["uid"])
-        self.alerts = SnapshotTable(spark, f"{folder}/alerts", _ALERTS, F.to_date("alerted_at"))
+        self.alerts = ChangeLog(spark, f"{folder}/alerts", _ALERTS, F.to_date("alerted_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         orders = placed_orders(stream.where(F.col("msg_key").isNotNull()))
@@ -62,17 +63,14 @@ class LimitAlerts(BatchwiseJob):
         days = [day for day in self.ledger.parts() if day >= since.split()[0]]
         recent = self.ledger.read(days).where(F.col("arrived_at") >= moment(since))
         stands = F.col("alerted_at") < moment(since)
-
-        def renew(alerts_of_those_days: DataFrame) -> DataFrame:
-            alerted = narrowed(self.alerts.read().where(stands), recent, ["uid"])
-            at_risk = materialize(self._at_risk(recent).join(alerted, "uid", "left_anti"))
-            raised = _first_overruns(lookup(recent, at_risk, ["uid"], "inner"))
-            return alerts_of_those_days.where(stands).unionByName(raised)
-
-        self.alerts.update(renew, batch, parts=days)
+        alerted = self.alerts.current(narrowed(self.alerts.read().where(stands), recent, ["uid"]))
+        at_risk = materialize(self._at_risk(recent).join(alerted, "uid", "left_anti"))
+        raised = _first_overruns(lookup(recent, at_risk, ["uid"], "inner"))
+        in_question = self.alerts.current(self.alerts.read(days).where(~stands))
+        self.alerts.replace(in_question, raised, batch)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.current()
 
     def _at_risk(self, recent: DataFrame) -> DataFrame:
         """The users who would be over their limit but for recent refunds, as they stood before."""

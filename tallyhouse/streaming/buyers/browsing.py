@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import DAY, MINUTE, span
+from tallyhouse.functions.times import DAY, MINUTE
 from tallyhouse.operators.joins import lookup, narrowed
 from tallyhouse.operators.look_back import tick, with_recent_clicks
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import Batch
+from tallyhouse.sinks.logs import ChangeLog
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.messages import labelled, shop_events
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.streaming.job import BatchwiseJob
-from tallyhouse.streaming.state import days_around
+from tallyhouse.streaming.state import days_around, sharing_keys
 
 _CLICKS = "uid string, at timestamp_ntz"
 _MATCHED_ORDERS = (
@@ -27,7 +28,8 @@ class ClicksBeforeOrder(BatchwiseJob):
     """Matches labelled messages of both topics, whichever of them runs ahead.
 
     A new order is matched with all clicks so far, and a stored order with the new clicks only, so
-    each click meets each order exactly once. Only the days within reach are read.
+    each click meets each order exactly once. Only the days within reach are read, and only the
+    orders that gain a click are written again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reach: int = 30 * MINUTE):
@@ -36,7 +38,7 @@ class ClicksBeforeOrder(BatchwiseJob):
         super().__init__(spark, folder)
         self.reach = reach
         self.clicks = SnapshotTable(spark, f"{folder}/clicks", _CLICKS, F.to_date("at"))
-        self.orders = SnapshotTable(spark, f"{folder}/orders", _MATCHED_ORDERS, F.to_date("at"))
+        self.orders = ChangeLog(spark, f"{folder}/orders", _MATCHED_ORDERS, F.to_date("at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return shop_events(stream).drop("pid")
@@ -49,18 +51,14 @@ class ClicksBeforeOrder(BatchwiseJob):
         in_reach = self.clicks.read(days_around(new_orders, "at", before=self.reach))
         for_new = narrowed(in_reach, new_orders, ["uid"])
 
-        days = days_around(new_clicks, "at", after=self.reach)
-        with_orders = sorted(days.intersection(self.orders.parts()))
-        first_day, last_day = F.to_date("at"), F.to_date(F.col("at") + span(self.reach))
-        for_stored = new_clicks.where(first_day.isin(with_orders) | last_day.isin(with_orders))
-
-        def match(stored_orders: DataFrame) -> DataFrame:
-            return self._matched(_sides(new_orders, stored_orders), _sides(for_new, for_stored))
-
-        self.orders.update(match, batch, parts=days)
+        near = self.orders.read(days_around(new_clicks, "at", after=self.reach))
+        stored = materialize(self.orders.current(sharing_keys(near, new_clicks, ["uid"])))
+        for_stored = narrowed(new_clicks, stored, ["uid"])
+        matched = self._matched(_sides(new_orders, stored), _sides(for_new, for_stored))
+        self.orders.replace(stored, matched, batch)
 
     def result(self) -> DataFrame:
-        return self.orders.read().drop("at")
+        return self.orders.current().drop("at")
 
     def _matched(self, orders: DataFrame, clicks: DataFrame) -> DataFrame:
         keys = ["uid", "is_new_order"]

@@ -21,7 +21,7 @@ from tallyhouse.sources.messages import (
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import with_age
-from tallyhouse.streaming.job import BatchwiseJob, TableReader
+from tallyhouse.streaming.job import BatchwiseJob, TableReader, users_of
 
 ENRICHED_ORDERS = (
     "partition_id bigint, msg_offset bigint, uid string, price decimal(18,2), "
@@ -55,7 +55,8 @@ class OrderEnrichment(BatchwiseJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             self.rejected.append(dead_letters(decoded(labelled(orders=rows))), batch)
-            self.orders.append(enriched(rows, self.users()), batch)
+            users = users_of(rows.select(F.col("msg_key").alias("uid")), self.users)
+            self.orders.append(enriched(rows, users), batch)
 
     def result(self) -> DataFrame:
         return self.orders.read()

@@ -33,7 +33,7 @@ class ClickSessions(BatchwiseJob):
         self.sessions.absorb(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().select(
+        return self.sessions.current().select(
             "uid",
             F.col("first.at").alias("session_start"),
             F.col("last.at").alias("session_end"),

@@ -7,6 +7,7 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,6 +26,19 @@ TableReader = Callable[[], DataFrame]
 _POLL_SECONDS = 0.2
 
 
+@runtime_checkable
+class KeyedReader(Protocol):
+    """A reader of users that can also fetch just some of them."""
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The users whose ``uid`` occurs in the rows."""
+
+
+def users_of(rows: DataFrame, users: TableReader) -> DataFrame:
+    """The users as they now stand: at least those of the rows, and no more if that can be asked."""
+    return users.of(rows) if isinstance(users, KeyedReader) else users()
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables in one folder.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import real_time
 from tallyhouse.scratch import cached, new_folder
 from tallyhouse.sinks.folders import AppendTable, Batch
+from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.feeds import CLICK_FEED, REJECTED_LINES
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.text_files import number_lines
@@ -20,11 +21,15 @@ TYPED_CLICKS = (
 
 
 class ClickIngest(BatchwiseJob):
-    """Stores click lines by the day of their own time; a time that is not real becomes null."""
+    """Stores click lines by the day of their own time; a time that is not real becomes null.
+
+    ``clicks.read([day])`` lists only that day's files. A small batch adds one file to each of its
+    days, and a day's small files are merged as they pile up.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.clicks = AppendTable(spark, f"{folder}/clicks", TYPED_CLICKS, ["click_date"])
+        self.clicks = SnapshotTable(spark, f"{folder}/clicks", TYPED_CLICKS, F.col("click_date"))
         self.rejected = AppendTable(spark, f"{folder}/quarantine/lines", REJECTED_LINES)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:

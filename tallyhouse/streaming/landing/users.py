@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import last_per_group
-from tallyhouse.scratch import cached, new_folder
+from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.folders import Batch
-from tallyhouse.sinks.snapshots import SnapshotTable
+from tallyhouse.sinks.logs import LatestLog
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import USER_DETAILS, USER_UPDATES, read_table
 from tallyhouse.sources.warehouse import UPDATE_ORDER, as_first_updates
@@ -19,28 +18,23 @@ class UserUpsert(BatchwiseJob):
     """Keeps each uid's last update by ``changed_at`` and ``update_id``, whenever it is delivered.
 
     Deletions stay in the table, hidden from ``result``, so that an older update that arrives later
-    cannot revive the user. A batch rewrites only the hash buckets of its uids; their number must
-    stay the same for the life of the table. ``result`` can serve other jobs as their user reader.
+    cannot revive the user. A batch appends its own last updates and reads nothing. ``result`` can
+    serve other jobs as their user reader.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        bucket = F.pmod(F.xxhash64("uid"), F.lit(buckets))
-        self.users = SnapshotTable(spark, f"{folder}/users", USER_UPDATES, part_by=bucket)
+        self.users = LatestLog(spark, f"{folder}/users", USER_UPDATES, ["uid"], UPDATE_ORDER)
 
     def open(self, users: DataFrame) -> None:
         """Start from one row per uid of an earlier user table, unless the table exists."""
         self.users.create(as_first_updates(users))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            return last_per_group(stored.unionByName(rows), ["uid"], UPDATE_ORDER)
-
-        with cached(rows):
-            self.users.update(merge, batch, parts=self.users.parts_of(rows))
+        self.users.append(self.users.compacted(rows), batch)
 
     def result(self) -> DataFrame:
-        remaining = self.users.read().where(~F.col("is_deleted"))
+        remaining = self.users.current().where(~F.col("is_deleted"))
         return remaining.select("uid", *USER_DETAILS, "update_id")
 
 

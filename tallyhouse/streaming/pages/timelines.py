@@ -5,31 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, MINUTE, slot_start, span
+from tallyhouse.functions.times import HOUR, MINUTE, moment, slot_start, span
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import Batch
+from tallyhouse.sinks.logs import ChangeLog
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.messages import page_clicks, timed_clicks
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.streaming.job import BatchwiseJob
-from tallyhouse.streaming.state import SumTable
+from tallyhouse.streaming.state import SumLog, SumTable, sharing_keys
 
 
 class ClickHistory(BatchwiseJob):
     """Logs each page's clicks and running total per interval of arrival time.
 
-    A batch rewrites the log from its earliest day on. What came before is taken from a small table
-    of daily sums, so no running sum spans more than one page's day.
+    A batch recounts only its own pages, backwards from their totals to its earliest interval, and
+    writes only the intervals that this changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval_seconds: int = 10):
         super().__init__(spark, folder)
         self.interval_seconds = interval_seconds
-        self.days = SumTable(
-            spark, f"{folder}/days", "pid string, day date, clicks bigint", ["pid", "day"]
-        )
-        self.log = SnapshotTable(
+        self.totals = SumLog(spark, f"{folder}/totals", "pid string, clicks bigint", ["pid"])
+        self.log = ChangeLog(
             spark,
             f"{folder}/log",
             "pid string, interval_start timestamp_ntz, clicks bigint, running_clicks bigint",
@@ -42,31 +41,29 @@ class ClickHistory(BatchwiseJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         fresh = materialize(rows.groupBy("pid", "interval_start").agg(_clicks()))
-        first_day = min(self.log.parts_of(fresh), default=None)
-        if first_day is None:
+        since = fresh.agg(F.min("interval_start").cast("string")).first()[0]
+        if since is None:
             return
-        self.days.add(fresh.withColumn("day", self.log.part_by), batch)
-        since_then = [day for day in self.log.parts() if day >= first_day]
-        self.log.update(lambda stored: self._recounted(stored, fresh), batch, parts=since_then)
+        self.totals.add(fresh, batch)
+        days = [day for day in self.log.parts() if day >= since.split()[0]]
+        since_then = self.log.read(days).where(F.col("interval_start") >= moment(since))
+        stored = materialize(self.log.current(sharing_keys(since_then, fresh, ["pid"])))
+        self.log.replace(stored, self._recounted(stored, fresh), batch)
 
     def result(self) -> DataFrame:
-        return self.log.read()
+        return self.log.current()
 
     def _recounted(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        through_day = F.sum("clicks").over(Window.partitionBy("pid").orderBy("day"))
-        openings = self.days.read().select(
-            "pid", "day", (through_day - F.col("clicks")).alias("opening")
-        )
         intervals = (
             stored.drop("running_clicks")
             .unionByName(fresh)
             .groupBy("pid", "interval_start")
             .agg(F.sum("clicks").alias("clicks"))
-            .withColumn("day", self.log.part_by)
         )
-        in_day = F.sum("clicks").over(Window.partitionBy("pid", "day").orderBy("interval_start"))
-        opened = intervals.join(openings, ["pid", "day"])
-        return opened.withColumn("running_clicks", F.col("opening") + in_day)
+        totals = self.totals.sums_for(fresh).withColumnRenamed("clicks", "total")
+        latest_first = Window.partitionBy("pid").orderBy(F.desc("interval_start"))
+        later = F.sum("clicks").over(latest_first) - F.col("clicks")
+        return intervals.join(totals, "pid").withColumn("running_clicks", F.col("total") - later)
 
 
 class HourlyClicks(BatchwiseJob):

@@ -1,8 +1,8 @@
 """Tables that hold what the streaming jobs know so far.
 
 Spark's own windows and stream joins bound their state by dropping late rows. These jobs may drop
-nothing, so their history lives in tables stored by day, and a batch rewrites only the days it
-touches. Nothing accumulates in executor memory, and losing an executor loses no state.
+nothing, so their history lives in tables stored by day, to which a batch appends its changes.
+Nothing accumulates in executor memory, and losing an executor loses no state.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import HOUR, span
-from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.joins import lookup, narrowed
 from tallyhouse.operators.runs import merge_runs, short_runs
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.folders import Batch
+from tallyhouse.sinks.logs import ChangeLog
 from tallyhouse.sinks.snapshots import SnapshotTable, part_names
 
 _LONG_RUN = 4 * HOUR
@@ -30,6 +31,13 @@ def days_around(rows: DataFrame, time: str, before: int = 0, after: int = 0) ->
     return part_names(rows, F.explode(F.sequence(first, last)))
 
 
+def sharing_keys(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys, null ones too, occur in a batch: all that it can change."""
+    key = F.struct(*keys).alias("_key")
+    wanted = fresh.select(key).distinct()
+    return lookup(stored.select("*", key), wanted, ["_key"], "left_semi").drop("_key")
+
+
 class SumTable(SnapshotTable):
     """One row per key, with the sum of every other column over all batches."""
 
@@ -70,7 +78,7 @@ class SumLog(SumTable):
         return self.compacted(narrowed(self.read(), rows, self.keys))
 
 
-class RunTable(SnapshotTable):
+class RunTable(ChangeLog):
     """Runs of events per key (see ``operators.runs``), stored by the day on which they start.
 
     The few runs that last for hours, those of robots and shared accounts, are stored apart and
@@ -92,8 +100,6 @@ class RunTable(SnapshotTable):
         fresh = materialize(short_runs(events, self.keys, F.struct(self.event_fields), self.gap))
         # A short run ends less than one gap after it starts.
         days = days_around(fresh, "first.at", before=self.gap + _LONG_RUN, after=2 * self.gap)
-        self.update(
-            lambda stored: merge_runs(stored.unionByName(fresh), self.keys, self.gap),
-            batch,
-            parts=days | {_LONG_RUNS_PART},
-        )
+        near = sharing_keys(self.read(days | {_LONG_RUNS_PART}), fresh, self.keys)
+        old = materialize(self.current(near))
+        self.replace(old, merge_runs(old.unionByName(fresh), self.keys, self.gap), batch)

@@ -16,7 +16,7 @@ from tallyhouse.sources.messages import POSITION, placed_orders
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import UNKNOWN_AGE, with_age
-from tallyhouse.streaming.job import BatchwiseJob, TableReader
+from tallyhouse.streaming.job import BatchwiseJob, TableReader, users_of
 from tallyhouse.streaming.state import SumTable
 
 
@@ -61,7 +61,7 @@ class SpendByChangingAge(BatchwiseJob):
             sums = materialize(
                 buyers.agg(F.count("*").alias("order_count"), total("amount").alias("amount"))
             )
-        aged = with_age(sums, self.users(), summed=True)
+        aged = with_age(sums, users_of(sums, self.users), summed=True)
         self.totals.add(aged.withColumn("age", F.coalesce("updated_age", "age")), batch)
 
     def result(self) -> DataFrame:

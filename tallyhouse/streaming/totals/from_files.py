@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +46,21 @@ class FilePublisher(BatchwiseJob):
 
 
 class FilesToTotals:
-    """A publisher and a consumer, each with its own checkpoint, joined by two folder topics."""
-
-    def __init__(self, spark: SparkSession, folder: str, store: ResultStore, users: TableReader):
-        self.clicks = FolderTopic(spark, f"{folder}/topics/{CLICK_TOPIC}")
-        self.orders = FolderTopic(spark, f"{folder}/topics/{ORDER_TOPIC}")
+    """A publisher and a consumer, each with its own checkpoint, joined by two topics.
+
+    Without ``topics``, a click topic and an order topic, two are kept in the chain's own folder.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        store: ResultStore,
+        users: TableReader,
+        topics: Sequence[Topic] | None = None,
+    ):
+        own = (FolderTopic(spark, f"{folder}/topics/{name}") for name in (CLICK_TOPIC, ORDER_TOPIC))
+        self.clicks, self.orders = topics or own
         self.publisher = FilePublisher(spark, f"{folder}/publisher", self.clicks, self.orders)
         self.consumer = RunningTotals(spark, f"{folder}/consumer", store, users)
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import TOTAL
 from tallyhouse.functions.times import MINUTE
-from tallyhouse.scratch import new_folder
+from tallyhouse.scratch import cached, new_folder
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sources.messages import placed_orders
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import with_age
-from tallyhouse.streaming.job import BatchwiseJob, TableReader
+from tallyhouse.streaming.job import BatchwiseJob, TableReader, users_of
 from tallyhouse.streaming.state import RunTable, SumTable
 
 _TOTALS = (
@@ -48,9 +48,9 @@ class SpendWithoutResends(BatchwiseJob):
         return orders.select("uid", "msg_value", F.col("arrived_at").alias("at"), "amount")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.sendings.absorb(with_age(rows, self.users()), batch)
-        removed, added = self.sendings.last_change()
-        self.totals.add(_booked(added, 1).unionByName(_booked(removed, -1)), batch)
+        with cached(rows):
+            self.sendings.absorb(with_age(rows, users_of(rows, self.users)), batch)
+        self.totals.add(_booked(self.sendings.last_entries()), batch)
 
     def result(self) -> DataFrame:
         return self.totals.read().where(F.col("order_count") > 0)
@@ -63,11 +63,12 @@ def stream_spend_without_resends(spark: SparkSession, data_dir: str) -> DataFram
     return job.catch_up(replay_table(spark, data_dir, "order_topic"))
 
 
-def _booked(runs: DataFrame, sign: int) -> DataFrame:
+def _booked(runs: DataFrame) -> DataFrame:
+    sign = F.col("sign")
     resends = sign * (F.col("events") - 1)
     return runs.select(
         F.col("first.age").alias("age"),
-        F.lit(sign).alias("order_count"),
+        sign.alias("order_count"),
         (sign * F.col("first.amount")).cast(TOTAL).alias("amount"),
         resends.alias("resends"),
         (resends * F.col("first.amount")).cast(TOTAL).alias("resent_amount"),

@@ -153,16 +153,29 @@ class TestCellTable:
         assert not CellTable(spark, f"{tmp_path}/table").load(export, "first")
         assert rows_of(table.read()) == loaded
         assert table.load(export, "the same cells under another name")
-        assert rows_of(table.read().select(*CELL_COLUMNS)) == [cell[:4] for cell in loaded]
+        current = rows_of(current_cells(reader).select(*CELL_COLUMNS))
+        assert rows_of(current_cells(table.read()).select(*CELL_COLUMNS)) == current
+        table.compact()
+        assert rows_of(table.read().select(*CELL_COLUMNS)) == current
         assert rows_of(reader) == loaded
 
+    def test_a_small_load_leaves_the_stored_files_and_versions(self, spark, tmp_path, stored_cells):
+        cell = frame(spark, CELLS, [("new", "cf1", "age", "1", None)])
+        CellTable(spark, f"{tmp_path}/table", earlier=stored_cells).load(cell, "first")
+        table = CellTable(spark, f"{tmp_path}/table")
+        before = set(table.read().inputFiles())
+        table.load(cell, "second")
+        after = set(table.read().inputFiles())
+        assert before < after and spark.read.parquet(*after - before).count() == 1
+        assert rows_of(table.read().where("rowkey != 'new'")) == rows_of(stored_cells)
+
     def test_a_load_replaces_only_equal_keys_even_if_dated_ahead(self, spark, tmp_path):
         far_ahead = at(10**11)
         names = [("cf1", "age"), ("cf1", "sex"), ("cf2", "age")]
         earlier = frame(spark, CELLS, [("k", *name, "old", far_ahead) for name in names])
         table = CellTable(spark, f"{tmp_path}/table", earlier)
         table.load(frame(spark, CELLS, [("k", "cf1", "age", "new", None)]), "export")
-        assert [cell[3] for cell in rows_of(table.read())] == ["new", "old", "old"]
+        assert [cell[3] for cell in rows_of(current_cells(table.read()))] == ["new", "old", "old"]
 
     def test_a_second_append_adds_nothing(
         self, spark, tmp_path, users_and_orders, stored_cells, quarantine

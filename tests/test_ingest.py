@@ -3,13 +3,20 @@
 import pytest
 
 from tallyhouse.plans.audits.files import write_malformed_lines
-from tallyhouse.plans.ingest.publishing import publish_files
-from tallyhouse.plans.ingest.typed_tables import load_order_files, load_user_files, order_table
+from tallyhouse.plans.ingest.publishing import order_messages, publish_files
+from tallyhouse.plans.ingest.typed_tables import (
+    load_order_files,
+    load_order_folder,
+    load_user_files,
+    order_table,
+)
 from tallyhouse.sources.feeds import CLICK_FEED, ORDER_FEED
 from tallyhouse.sources.tables import LINES, read_table
+from tallyhouse.sources.text_files import read_lines, stream_lines
 from tallyhouse.sources.topics import FolderTopic
+from tallyhouse.streaming.landing.clicks import ClickIngest
 from tests.checking import rows_of
-from tests.shops import frame
+from tests.shops import frame, write_files
 
 
 def with_headers(spark, **files):
@@ -38,6 +45,37 @@ def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path, quarantine
     assert february < set(table.read().inputFiles())
 
 
+class TestSubfoldersThatRepeatAFileName:
+    @pytest.fixture
+    def root(self, tmp_path):
+        for uid, name in enumerate(["dt=1", "dt=2", "plain/deeper"]):
+            write_files(tmp_path / "in" / name, part=["header", f"{uid},2024-01-01,1,1,c,0"])
+        return f"{tmp_path}/in"
+
+    def test_every_line_has_a_key_of_its_own(self, spark, tmp_path, root, quarantine):
+        keys = [(f"{name}/part.csv", 2) for name in ("dt=1", "dt=2", "plain/deeper")]
+        for rows in (
+            load_user_files(read_lines(spark, root, root), f"{tmp_path}/users", quarantine),
+            load_order_folder(root, order_table(spark, f"{tmp_path}/orders"), quarantine, root),
+            ClickIngest(spark, f"{tmp_path}/clicks").catch_up(stream_lines(spark, root, root=root)),
+        ):
+            assert rows_of(rows.select("file_name", "line_no")) == keys
+        positions = order_messages(read_lines(spark, root)).select("partition_id", "msg_offset")
+        assert positions.distinct().count() == 3
+
+    def test_reloading_or_emptying_one_leaves_the_others(self, spark, tmp_path, root, quarantine):
+        def load(folder):
+            return [
+                uid
+                for (uid,) in rows_of(load_order_folder(folder, table, quarantine).select("uid"))
+            ]
+
+        table, second = order_table(spark, f"{tmp_path}/orders"), tmp_path / "in/dt=2"
+        assert load(root) == ["0", "1", "2"]
+        assert load(write_files(second, part=["header", "9,2024-02-01,1,1,c,0"])) == ["0", "2", "9"]
+        assert load(write_files(second, part=[])) == ["0", "2"]
+
+
 def test_a_failed_delivery_can_be_repeated(spark, tmp_path, quarantine):
     class BrokenTopic:
         def publish(self, messages, batch):

@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.locations import Location
-from tallyhouse.scratch import materialize, shared_folder, short_lived_steps
+from tallyhouse.scratch import materialize, result_of, shared_folder, short_lived_steps
 from tallyhouse.sinks import snapshots
 from tallyhouse.sinks.folders import AppendTable, Batch, write_new
 from tallyhouse.sinks.keyed import hbase_target
+from tallyhouse.sinks.logs import ChangeLog
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.streaming.state import SumLog
@@ -91,6 +92,11 @@ class TestScratch:
             assert passing.exists()
         assert (passing.exists(), ids(lasting)) == (False, [0])
 
+    def test_a_result_outlasts_the_steps_that_led_to_it(self, spark):
+        steps = []
+        result = result_of(lambda: steps.append(materialize(spark.range(2))) or steps[0])
+        assert (Location(spark, steps[0].inputFiles()[0]).exists(), ids(result)) == (False, [0, 1])
+
     def test_a_cluster_without_a_shared_folder_is_refused(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -159,8 +165,39 @@ class TestSnapshotTable:
     def test_only_own_superseded_data_is_removed(self, spark, open_table):
         open_table().create(spark.range(1))
         inherited = open_table().read()
-        table = open_table(keep=2)
+        table = open_table(keep_seconds=0)
         for _ in range(5):
             table.update(lambda rows: rows)
         assert ids(inherited) == ids(table.read()) == [0]
-        assert len(table.unused_folders()) == 2
+        assert len((table.root / "data").names()) == 3
+        assert [folder in inherited.inputFiles()[0] for folder in table.unused_folders()] == [True]
+
+    def test_a_reader_outlasts_any_number_of_quick_commits(self, spark, open_table, monkeypatch):
+        monkeypatch.setattr(snapshots, "_KEPT_SNAPSHOT_FILES", 2)
+        table = open_table()
+        table.create(spark.range(1))
+        reader = table.read()
+        for _ in range(4):
+            table.update(lambda _: spark.range(5, 6))
+        assert (ids(reader), len((table.root / "snapshots").names())) == ([0], 2)
+
+    def test_small_appends_are_merged_without_the_large_ones(self, spark, open_table, monkeypatch):
+        monkeypatch.setattr(snapshots, "_MAX_FOLDERS_PER_PART", 3)
+        table = open_table(part_by=F.lit("day"))
+        table.append(spark.range(50_000))
+        large = set(table.read().inputFiles())
+        for _ in range(6):
+            table.append(spark.range(1))
+        files = set(table.read().inputFiles())
+        assert large < files and len(files - large) <= 2
+        assert table.read().count() == 50_006
+
+
+def test_a_change_log_tells_its_last_entries_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "_MAX_FOLDERS_PER_PART", 2)
+    log = ChangeLog(spark, str(tmp_path), "id bigint", F.lit("day"))
+    log.replace(spark.range(0), spark.range(3), Batch("w", -1))
+    for first in range(3):
+        log.replace(log.current(), spark.range(first + 1, first + 4), Batch("w", first))
+        assert rows_of(log.last_entries()) == [(first, -1), (first + 3, 1)]
+    assert ids(log.current()) == [3, 4, 5]

@@ -1,15 +1,22 @@
 """Text files, topics and replays."""
 
 import gzip
+import json
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import MESSAGES, read_table
-from tallyhouse.sources.text_files import number_lines, read_lines, stream_lines
-from tallyhouse.sources.topics import FolderTopic, from_kafka_records, kafka_start_options
+from tallyhouse.sources.text_files import list_files, number_lines, read_lines, stream_lines
+from tallyhouse.sources.topics import (
+    FolderTopic,
+    KafkaTopic,
+    from_kafka_records,
+    kafka_start_options,
+)
 from tests.checking import rows_of
 from tests.shops import frame, messages, write_files, write_tables
 
@@ -42,11 +49,20 @@ class TestTextFiles:
 
     def test_lines_are_numbered_across_splits(self, spark, files):
         folder, expected = files
-        assert rows_of(read_lines(spark, folder).select(*LINE)) == expected
+        assert rows_of(read_lines(spark, folder, root=folder).select(*LINE)) == expected
+
+    def test_listed_files_are_named_like_their_lines(self, spark, files, tmp_path):
+        folder, expected = files
+        names = {f"file:{folder}/{name}" for name, _, _ in expected}
+        assert {line.file_name for line in read_lines(spark, folder).collect()} == names
+        listed = {name for (name,) in list_files(spark, folder).collect()}
+        assert listed == names | {f"file:{folder}/empty.csv"}
+        with pytest.raises(ValueError, match="does not lie under"):
+            list_files(spark, folder, root=f"{tmp_path}/file")
 
     def test_streamed_lines_are_numbered_across_splits(self, spark, files, tmp_path):
         folder, expected = files
-        stream = stream_lines(spark, folder, files_per_batch=2)
+        stream = stream_lines(spark, folder, files_per_batch=2, root=folder)
         seen = batches_of(stream, tmp_path / "checkpoint", lambda b: number_lines(b).select(*LINE))
         assert sorted(line for batch in seen for line in batch) == expected
 
@@ -84,6 +100,15 @@ class TestTopics:
         arrival = datetime(2024, 11, 3, 6, 30, 0, 1)
         assert rows_of(from_kafka_records(records)) == [(None, "t,首", 3, 9, arrival)]
 
+    def test_kafka_is_asked_only_for_new_offsets(self, spark):
+        # The broker's address is made up, and no connection is opened.
+        topic = KafkaTopic(spark, "broker:9092", "t_click")
+        positions = frame(spark, "segment string, last_offset bigint", [("1", 41)])
+        read = mock.Mock(return_value=frame(spark, MESSAGES, []))
+        with mock.patch.multiple(topic, read=read, _partitions=lambda: [0, 1]):
+            assert "segment" in topic.read_after(positions).columns
+        assert json.loads(*read.call_args.args) == {"t_click": {"0": -2, "1": 42}}
+
     def test_kafka_starts_at_either_end_or_at_a_utc_time(self):
         assert kafka_start_options("earliest") == {"startingOffsets": "earliest"}
         for start in ("1970-01-01 00:00:02", "1970-01-01T01:00:02+01:00"):

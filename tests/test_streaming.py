@@ -5,6 +5,7 @@ import threading
 from decimal import Decimal
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,6 +17,7 @@ from tallyhouse.sources.messages import labelled
 from tallyhouse.sources.replay import stream_folder
 from tallyhouse.sources.tables import MESSAGES, USER_UPDATES, USERS
 from tallyhouse.sources.text_files import stream_lines
+from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.streaming.buyers.alerts import LimitAlerts
 from tallyhouse.streaming.buyers.browsing import ClicksBeforeOrder
 from tallyhouse.streaming.buyers.enrichment import OrderEnrichment
@@ -191,13 +193,79 @@ class TestLandingFiles:
 
     def test_a_file_with_an_old_date_is_still_picked_up(self, spark, tmp_path, folder):
         files = write_files(tmp_path / "files", a=["header", f"u,{at(0)},p"])
-        ClickIngest(spark, folder).catch_up(stream_lines(spark, files))
+        job = ClickIngest(spark, folder)
+        job.catch_up(stream_lines(spark, files, root=files))
         write_files(tmp_path / "files", b=["header", "u,never,p"])
         os.utime(f"{files}/b.csv", (1, 1))
-        ClickIngest(spark, folder).catch_up(stream_lines(spark, files))
-        by_day = spark.read.parquet(f"{folder}/clicks").select("file_name", "line_no", "click_date")
+        ClickIngest(spark, folder).catch_up(stream_lines(spark, files, root=files))
+        by_day = job.clicks.read().select("file_name", "line_no", "click_date")
         assert rows_of(by_day) == [("a.csv", 2, at(0).date()), ("b.csv", 2, None)]
 
+    def test_a_batch_writes_one_file_per_day_and_a_day_is_read_alone(self, spark, tmp_path, folder):
+        lines = ["header", f"u,{at(0)},p", f"u,{at(DAY)},p"]
+        job = ClickIngest(spark, folder)
+        job.catch_up(
+            stream_lines(spark, write_files(tmp_path / "files", **dict.fromkeys("abcd", lines)))
+        )
+        one_day = job.clicks.read([str(at(0).date())])
+        assert (
+            len(job.result().inputFiles()), len(one_day.inputFiles()), one_day.count()
+        ) == (2, 1, 4)
+
+    def test_the_chain_runs_through_the_topics_that_it_is_given(self, spark, tmp_path, folder):
+        topics = [FolderTopic(spark, f"{tmp_path}/{name}") for name in "co"]
+        table = ResultTable(spark, f"{tmp_path}/results")
+        lines = stream_lines(spark, write_files(tmp_path / "files", a=["header", "u,t,p"]))
+        chain = FilesToTotals(spark, folder, table, partial(one_user, spark), topics)
+        assert rows_of(chain.catch_up(labelled(clicks=lines))) == [("click+p", "1")]
+        assert topics[0].read().count() == 1
+
+
+def visits(spark, make, users: int, second: int):
+    """One click on a page of their own, or one order, from each of so many users."""
+    sent = [make(str(uid), uid + 11, second) for uid in range(users)]
+    return frame(spark, MESSAGES, messages(*sent, first_offset=second * 10**6))
+
+
+def all_users(spark):
+    return frame(spark, USERS, [(str(uid), 30, "F", "2024-01-01", "10") for uid in range(5000)])
+
+
+def updates(spark, users: int, second: int):
+    rows = [(second, str(uid), at(second), False, second, *"Fdl") for uid in range(users)]
+    return frame(spark, USER_UPDATES, rows)
+
+
+@pytest.fixture(scope="module")
+def rows_written_by_a_small_batch(request, spark, tmp_path_factory):
+    """Per job: on the state that 500 users left within the same minute, and on that of 5,000."""
+    clicks, orders = partial(visits, spark, click), partial(visits, spark, order)
+    with_users = {"users": partial(all_users, spark)}
+    jobs = {
+        "users": (UserUpsert, partial(updates, spark)),
+        "sessions": (ClickSessions, clicks),
+        "history": (ClickHistory, clicks),
+        "resends": (partial(SpendWithoutResends, **with_users), orders),
+        "alerts": (partial(LimitAlerts, **with_users), orders),
+        "browsing": (ClicksBeforeOrder, lambda *size: labelled(clicks(*size), orders(*size))),
+    }
+
+    def written(name, stored_users):
+        (job_type, batch_of), folder, sizes = jobs[name], tmp_path_factory.mktemp(name), []
+        job = job_type(spark, str(folder))
+        for number, rows in enumerate([batch_of(stored_users, 30), batch_of(100, 10)]):
+            job.apply(job.prepare(rows), Batch("w", number))
+            sizes.append(sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")))
+        return sizes[1] - sizes[0]
+
+    return side_by_side(request, lambda name: (written(name, 500), written(name, 5000)))
+
+
+@pytest.mark.parametrize("name", ["users", "sessions", "history", "resends", "alerts", "browsing"])
+def test_a_late_batch_writes_no_more_on_ten_times_the_state(rows_written_by_a_small_batch, name):
+    on_small_state, on_large_state = rows_written_by_a_small_batch[name].result()
+    assert 100 <= on_small_state == on_large_state <= 500
+
 
 class TestStartPosition:
     @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,12 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.functions.keys import CLICK_PREFIX
 from tallyhouse.operators.totals import Tally
-from tallyhouse.plans.totals.catch_up import merge_backlog
+from tallyhouse.plans.totals.catch_up import merge_backlog, merge_topics
 from tallyhouse.plans.totals.repairs import resend_repaired
 from tallyhouse.plans.totals.stored import decode_totals
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.results import DatabaseResultTable, ResultTable
-from tallyhouse.sources.database import Database
+from tallyhouse.sources.database import Database, DatabaseUsers
 from tallyhouse.sources.messages import dead_letters, decoded, labelled
 from tallyhouse.sources.tables import MESSAGES, RESULTS, USERS, read_tables
 from tallyhouse.sources.topics import FolderTopic
@@ -85,6 +86,32 @@ def test_a_later_delivery_with_the_same_positions_counts_too(spark, tmp_path, ta
     assert rows_of(table.read()) == [("click+a", "2")]
 
 
+def test_a_catch_up_reads_only_new_deliveries_and_notes_no_files(
+    spark, tmp_path, table, quarantine
+):
+    def deliver_and_merge(day):
+        from_many_files = [("u", "t,a", file, 2, None) for file in range(300)]
+        topics[0].publish(frame(spark, MESSAGES, from_many_files), Batch(day))
+        return rows_of(merge_topics(*topics, frame(spark, USERS, []), table, quarantine))
+
+    topics = [FolderTopic(spark, f"{tmp_path}/{name}") for name in ("clicks", "orders")]
+    assert deliver_and_merge("6/1 9:00+é") == [("click+a", "insert", None, 300, 300)]
+    for file in tmp_path.glob("clicks/*/*.parquet"):
+        file.write_text("made unreadable, so that reading it again would fail")
+    assert deliver_and_merge("6/1 9:00+é") == []
+    assert deliver_and_merge("tuesday") == [("click+a", "update", 300, 300, 600)]
+    assert table.last_batches() == {"catch-up": 2}
+
+
+def test_positions_count_only_once_their_totals_do(spark, table, quarantine):
+    backlog = labelled(clicks=frame(spark, MESSAGES, messages(click("u", "a", 0))))
+    with mock.patch.object(table, "add", side_effect=OSError), pytest.raises(OSError):
+        merge_backlog(backlog, frame(spark, USERS, []), table, quarantine)
+    for _ in range(2):
+        merge_backlog(backlog, frame(spark, USERS, []), table, quarantine)
+        assert rows_of(table.read()) == [("click+a", "1")]
+
+
 def test_a_tally_keeps_every_rejected_message(spark, odd_tables):
     sent = labelled(*read_tables(spark, odd_tables, "click_topic", "order_topic"))
     twice = sent.union(sent)
@@ -94,6 +121,7 @@ def test_a_tally_keeps_every_rejected_message(spark, odd_tables):
 def test_repaired_letters_reach_the_totals_once_and_nothing_is_guessed(spark, tmp_path):
     clicks = frame(spark, MESSAGES, messages(("u", "t\ta", 0), ("u", "t,", 0)))
     values = ["u\t1\t0", "u,¥2,0", "u, 4.5,0.5 ", "u,8,", "u,16,10%", "u,3 2,0", None]
+    values.append("u,¥1,234.00,0")
     orders = frame(spark, MESSAGES, messages(*[("u", value, 0) for value in values]))
     topics = [FolderTopic(spark, f"{tmp_path}/{name}") for name in ("clicks", "orders")]
     for _ in range(2):
@@ -154,7 +182,7 @@ class TestDatabase:
     def test_an_error_fails_the_job_and_undoes_the_whole_batch(self, spark, tmp_path, store):
         topic = FolderTopic(spark, f"{tmp_path}/topic")
         topic.publish(frame(spark, MESSAGES, messages(order("", 1), order("u", 2))), Batch("w"))
-        job = RunningTotals(spark, f"{tmp_path}/job", store, store.database.read_user_ages)
+        job = RunningTotals(spark, f"{tmp_path}/job", store, DatabaseUsers(store.database))
         with store.database.transaction() as execute:
             execute("ALTER TABLE streaming_result ADD CONSTRAINT c CHECK (result_key <> 'buy+30')")
         with pytest.raises(StreamingQueryException, match="check constraint"):
@@ -180,6 +208,15 @@ class TestDatabase:
         assert users.rdd.getNumPartitions() == 10
         assert rows_of(users) == [("", 1), ("5", 2), ("9", 3), ("u", 30)]
 
+    def test_only_the_users_of_a_batch_are_fetched(self, spark, store):
+        with store.database.transaction() as execute:
+            for user in (("u ", 5), ("o'brien", 6), ("o'brien", 7), ("5 ", 8)):
+                execute("INSERT INTO t_user VALUES (?, ?)", *user)
+        uids = ["u ", "u ", "o'brien", "5", "unknown", "' OR '' = '", None]
+        users = DatabaseUsers(store.database).of(frame(spark, "uid string", [(u,) for u in uids]))
+        assert rows_of(users) == [("5", 2), ("o'brien", 6), ("o'brien", 7), ("u ", 5)]
+        assert store.database.read("t_user_wanted", "uid string").isEmpty()
+
     def test_secrets_are_not_printed(self, spark):
         # The address and password are made up for this test.
         database = Database(spark, "jdbc:x://host?password=sesame", {"password": "sesame"})
