@@ -85,7 +85,8 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     if window_words < 1:
         raise ValueError("a window has at least one word")
     items = evaluated_once(benchmark, F.col("item_id").cast("string").alias("item_id"), _words())
-    first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1))))
+    n_windows = F.greatest(F.size("words") - window_words + 1, F.lit(1))
+    first = F.explode(F.sequence(F.lit(1), n_windows))
     window = F.array_join(F.slice("words", "first", window_words), " ").alias("window")
     placed = items.where(F.size("words") > 0).withColumn("first", first)
     return materialize(placed.select("item_id", window).distinct())

@@ -10,6 +10,7 @@ The trees are compiled into one SQL expression, so no Python runs on the executo
 
 from __future__ import annotations
 
+import codecs
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,7 +78,9 @@ def fit_span_model(
     slope, intercept = calibration_line(margins, labels)
     chances = sigmoid(slope * margins + intercept)
     of_kind = {kind: features[:, names.index(f"is_{kind}")] > 0 for kind in KINDS}
-    thresholds = {k: lowest_threshold(chances[own], labels[own], min_precision) for k, own in of_kind.items()}
+    thresholds = {
+        k: lowest_threshold(chances[own], labels[own], min_precision) for k, own in of_kind.items()
+    }
     return SpanModel(fitted, slope, intercept, thresholds)
 
 
@@ -102,7 +105,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     def between(start: Column, end: Column) -> Column:
         kept = F.substring("wide", 4 * start + 1, 4 * F.greatest(end - start, F.lit(0)))
-        return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), kept), "UTF-32")
+        # Decoding drops a leading byte order mark, which must not be one of the text's own.
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), kept), "UTF-32")
 
     def up_to_mark(span: Column, reached: Column) -> Column:
         mark = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
@@ -141,7 +145,8 @@ def _selected(docs: DataFrame, model: SpanModel) -> DataFrame:
     probability = model.probability().alias("probability")
     scored = evaluated_once(propose_spans(docs), *DOC_KEY, *fields, probability)
     widest_first = ["start", F.desc("end"), F.desc("is_base"), F.desc("probability"), "kind"]
-    earlier = Window.partitionBy(*DOC_KEY).orderBy(*widest_first).rowsBetween(Window.unboundedPreceding, -1)
+    in_document = Window.partitionBy(*DOC_KEY).orderBy(*widest_first)
+    earlier = in_document.rowsBetween(Window.unboundedPreceding, -1)
     is_outermost = F.col("end") > F.coalesce(F.max("end").over(earlier), F.lit(0))
     span = F.struct(*fields, "probability")
     return materialize(

@@ -41,7 +41,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' CRC-32."""
     pieces = pack_for_training(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
     checksum = F.crc32("token_bytes").alias("ids_crc32")
@@ -135,7 +137,8 @@ def quality_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``pack_documents`` with the training vocabulary."""
-    return pack_documents(docs, read_tokenizer(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT_ID)
+    tokenizer = read_tokenizer(PACKING_TOKENIZER, tokenizer_dir)
+    return pack_documents(docs, tokenizer, END_OF_DOCUMENT_ID)
 
 
 def _is_held_out() -> Column:

@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.ragged import Ragged, byte_classes, find_runs, substrings
@@ -45,7 +46,9 @@ _COUNTED_BYTES = 2**23
 _CANDIDATES_PER_PREDICTION = 2**14
 
 _FINDING = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
-_RESULT = pa.struct({"n_candidates": pa.int64(), "secrets": pa.list_(_FINDING), "text": pa.string()})
+_RESULT = pa.struct(
+    {"n_candidates": pa.int64(), "secrets": pa.list_(_FINDING), "text": pa.string()}
+)
 
 
 class Candidate(NamedTuple):
@@ -176,7 +179,7 @@ def scan_secrets(
     empty text has no candidates and stays as it is. Nothing is shuffled.
     """
 
-    @F.arrow_udf("n_candidates long, secrets array<struct<start int, end int, score double>>, text string")
+    @F.arrow_udf(from_arrow_type(_RESULT))
     def scan(texts: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array(_scan(texts.to_pylist(), paths.to_pylist(), model, min_score), _RESULT)
 

@@ -57,21 +57,18 @@ _CUES = {
     "other": "version|release|build|isbn|ean|order|invoice|serial|tracking|ref|id|section|"
     "timestamp|total|price|pages",
 }
-_DATE = r"^(?:[12][0-9]{3}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2[12][0-9]{3})\b"
+_YEAR, _DAY_OR_MONTH = "[12][0-9]{3}", "[0-3]?[0-9]"
+_DATE = rf"^(?:{_YEAR}(?:[./-]{_DAY_OR_MONTH}){{2}}|(?:{_DAY_OR_MONTH}[./-]){{2}}{_YEAR})\b"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
 def propose_spans(docs: DataFrame) -> DataFrame:
     """One row per match of a generator: ``DOC_KEY``, ``kind``, ``start`` and ``end`` in code
     points, ``is_base`` if it is strict and passes its check, and the ``span_features``."""
-    generators = F.array(
-        *[
-            F.struct(F.lit(number).alias("generator"), *[F.lit(v).alias(k) for k, v in g._asdict().items()])
-            for number, g in enumerate(GENERATORS)
-        ]
-    )
+    generators = F.array(*map(_as_struct, GENERATORS))
     texts = evaluated_once(docs.where(F.col("text").rlike(r"[0-9@:\[({]")), *doc_key(), "text")
-    tried = texts.select("*", F.inline(generators)).where(F.regexp_like("text", F.col("hint")))
+    each = texts.select("*", F.posexplode(generators).alias("generator", "spec"))
+    tried = each.select("*", "spec.*").where(F.regexp_like("text", F.col("hint")))
     own = [*DOC_KEY, "generator", "kind", "strict"]
     values = F.regexp_extract_all("text", F.col("pattern"), 0).alias("values")
     matched = evaluated_once(tried, *own, "text", "pattern", values).where(F.size("values") > 0)
@@ -137,6 +134,10 @@ def span_features() -> dict[str, Column]:
     }
 
 
+def _as_struct(generator: Generator) -> Column:
+    return F.struct(*[F.lit(value).alias(name) for name, value in generator._asdict().items()])
+
+
 def _length(text: Column) -> Column:
     return F.length(text)
 

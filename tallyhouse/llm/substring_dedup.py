@@ -92,7 +92,7 @@ def _shared_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _named(pieces: DataFrame) -> DataFrame:
-    """Write the pieces with ``piece``, 128 bits of the SHA-256 of their bytes, and their ``size``."""
+    """Write the pieces with their ``size`` and, as ``piece``, 128 bits of their SHA-256."""
     name = F.unhex(F.substring(F.sha2("bytes", 256), 1, 32))
     return materialize(pieces.withColumns({"piece": name, "size": F.length("bytes")}))
 

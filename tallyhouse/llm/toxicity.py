@@ -132,7 +132,7 @@ def minimize_pu_risk(
 def pu_gradient(
     positives: SparseRows, mixture: SparseRows, prior: float, weights: np.ndarray, loss: Loss
 ) -> np.ndarray:
-    """The gradient of the whole risk or, while the risk on clean texts is negative, the way back."""
+    """The gradient of the whole risk or, while that on clean texts is negative, the way back."""
     margins = positives.times(weights)
     mixture_loss, mixture_slope = loss(mixture.times(weights))
     positive_loss, positive_slope = loss(margins)

@@ -52,8 +52,8 @@ def fit_forest(features: np.ndarray, labels: np.ndarray, trees: int, depth: int)
         return random.choice(n_features, math.isqrt(n_features) + 1, replace=False)
 
     samples = (random.integers(max(n_rows, 1), size=n_rows) for _ in range(trees))
-    weights = np.ones(n_rows)
-    return [_grow(features[s], labels[s] * 1.0, weights, depth, 1e-9, some_features) for s in samples]
+    targets, weights = labels.astype(float), np.ones(n_rows)
+    return [_grow(features[s], targets[s], weights, depth, 1e-9, some_features) for s in samples]
 
 
 def fit_boosted(
@@ -83,7 +83,7 @@ def _grow(
     ridge: float,
     choices: Callable[[], Iterable[int]],
 ) -> Tree:
-    """A tree whose leaves hold ``sum(targets) / (sum(weights) + ridge)``, split by squared error."""
+    """A least-squares tree whose leaves hold ``sum(targets) / (sum(weights) + ridge)``."""
     total, weight = targets.sum(), weights.sum()
     value = float(total / (weight + ridge))
     best, split = total * value + 1e-6, None

@@ -62,7 +62,9 @@ def groups_within(fingerprints, distance: int) -> dict[int, frozenset]:
     while unseen:
         group = [unseen.pop()]
         for member in group:
-            close = {other for other in unseen if ((member ^ other) % 2**64).bit_count() <= distance}
+            close = {
+                other for other in unseen if ((member ^ other) % 2**64).bit_count() <= distance
+            }
             unseen -= close
             group += close
         groups |= dict.fromkeys(group, frozenset(group))
@@ -114,7 +116,9 @@ def line_rows(rows, min_lines: int, min_chars: int) -> list[tuple]:
     for doc_id, text in dict.fromkeys(rows):
         lines, gone = (text or "").split("\n"), set()
         for at, line in enumerate(lines):
-            size = max((_shared(lines[at:], other[start:]) for other, start in starts[line]), default=0)
+            size = max(
+                (_shared(lines[at:], other[start:]) for other, start in starts[line]), default=0
+            )
             chars = sum(len(line.strip()) for line in lines[at : at + size])
             if text and size >= min_lines and chars >= min_chars:
                 gone.update(range(at, at + size))
@@ -134,7 +138,9 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def _shared(left: list, right: list) -> int:
-    return next((n for n, (a, b) in enumerate(zip(left, right)) if a != b), min(len(left), len(right)))
+    return next(
+        (n for n, (a, b) in enumerate(zip(left, right)) if a != b), min(len(left), len(right))
+    )
 
 
 def _is_valid(kind: str, value: str) -> bool:

@@ -9,7 +9,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.shops import frame
+from tests.shops import arrow_table, frame
+
+LAYOUTS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
+}
 
 # Names that the operators use for columns of their own.
 CLASHING = (
@@ -24,9 +30,9 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "One two\tTHREE",
-    "a\x00b \x1c c\x85d e f\x0bg\x0ch\r\n",
-    "ÀÉ İstanbul ΟΔΟΣ straße K é ﻿ 首页 \U0001f600\U0001f600",
-    "it's <|endoftext|>  <|startoftext|>they'LL  \n <|endoftext|> 1234567   x",
+    "a\x00b \x1c c\x85d\u00a0e\u2003f\x0bg\x0ch\r\n",
+    "ÀÉ İstanbul ΟΔΟΣ straße \u212a e\u0301 \ufeff 首页 \U0001f600\U0001f600",
+    "it's <|endoftext|>  <|startoftext|>they'LL  \n <|endoftext|> 1234567 \u00a0 x",
     "ha " * 400,
     "x" * 3000,
 ]
@@ -41,7 +47,7 @@ def prose(chance: random.Random, words: int, line_words: int = 12) -> str:
 
 
 def odd_corpus(long_words: int = 60_000) -> list[tuple]:
-    """Odd texts, copies, shared passages, one very long text, and null and repeated ids and rows."""
+    """Odd texts, copies, shared passages, a very long text, null ids, repeated ids and rows."""
     chance = random.Random(0)
     plain = [prose(chance, chance.randint(20, 150)) for _ in range(12)]
     passage = prose(chance, 60)
@@ -60,6 +66,13 @@ def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
     return docs.select(*[F.lit("mine").alias(name) for name in CLASHING], "*")
 
 
+def write_corpus(folder, **rows_by_table) -> str:
+    """Write the three tables into a folder; those not given are empty."""
+    for name, schema in LAYOUTS.items():
+        pq.write_table(arrow_table(schema, rows_by_table.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def sample_rows(tables: str, name: str, *columns: str) -> list[tuple]:
     table = pq.read_table(f"{tables}/{name}.parquet", columns=list(columns))
     return list(zip(*[column.to_pylist() for column in table.columns]))

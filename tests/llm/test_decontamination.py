@@ -28,13 +28,17 @@ ITEMS = [
 
 
 def benchmark(spark, items):
-    return frame(spark, "item_id bigint, text string", items).selectExpr("*", "0 AS words", "0 AS window")
+    return frame(
+        spark, "item_id bigint, text string", items
+    ).selectExpr("*", "0 AS words", "0 AS window")
 
 
 def test_hits_in_the_sample_are_exact(spark, sample_tables):
     rows = sample_rows(sample_tables, "documents", "doc_id", "text")
     found = contamination_rows(rows, sample_rows(sample_tables, "benchmark", "item_id", "text"))
-    expected = [(i, n, len(hit), len(ids), digest(",".join(ids)), bool(hit)) for i, n, hit, ids in found]
+    expected = [
+        (i, n, len(hit), len(ids), digest(",".join(ids)), bool(hit)) for i, n, hit, ids in found
+    ]
     assert any(row[-1] for row in expected)
     assert_rows(benchmark_overlap(spark, sample_tables), expected)
 
@@ -42,7 +46,9 @@ def test_hits_in_the_sample_are_exact(spark, sample_tables):
 @pytest.mark.usefixtures("like_a_cluster")
 def test_hits_in_odd_rows_are_exact(spark):
     words = QUESTION.split()
-    quoting = [QUESTION, "_".join(words[2:]), " ".join(words[:9]), f"So: {QUESTION} {QUESTION} End."]
+    quoting = [
+        QUESTION, "_".join(words[2:]), " ".join(words[:9]), f"So: {QUESTION} {QUESTION} End."
+    ]
     rows = odd_corpus() + list(enumerate(quoting, 200))
     found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS))
     assert_rows(found, contamination_rows(rows, ITEMS))

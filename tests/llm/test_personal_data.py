@@ -20,7 +20,14 @@ from tallyhouse.llm.queries import personal_data_report
 from tallyhouse.llm.span_candidates import KINDS
 from tallyhouse.llm.trees import fit_boosted, sigmoid
 from tests.llm.brute_force import base_spans, digest
-from tests.llm.corpora import assert_documents, assert_rows, documents, odd_corpus, prose, sample_rows
+from tests.llm.corpora import (
+    assert_documents,
+    assert_rows,
+    documents,
+    odd_corpus,
+    prose,
+    sample_rows,
+)
 
 # The kind, the word before, and the value with # for any digit.
 CASES = [
@@ -38,7 +45,7 @@ TRICKY = [
     "1.2.3.4.5.6.7.8 256.1.1.1.1 0000000000001.02.3.255 1.2.3.",
     "4111 1111-1111 1111, 4111111111111112, 4111  1111 1111 1111, 1 4111111111111111",
     "+1 (234) 567-8901. +12345678 ++4912345678901234 +1.2.3.4.5.6.7.8.9) +4222222222222",
-    "\U0001f600é﻿ 10.0.0.1\n4111111111111111@10.0.0.2",
+    "\U0001f600é\ufeff 10.0.0.1\n4111111111111111@10.0.0.2",
 ]
 
 
@@ -78,7 +85,9 @@ def model(labelled):
 
 def test_base_spans_of_the_sample_are_exact(spark, sample_tables, model):
     report = personal_data_report(read_corpus_table(spark, sample_tables, "documents"), model)
-    assert_rows(report.drop("spans"), report_rows(sample_rows(sample_tables, "documents", "doc_id", "text")))
+    assert_rows(
+        report.drop("spans"), report_rows(sample_rows(sample_tables, "documents", "doc_id", "text"))
+    )
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -91,7 +100,9 @@ def test_base_spans_of_odd_and_jumbled_texts_are_exact_and_stay(spark, model):
     assert_rows(report.drop("spans"), report_rows(rows))
     texts = dict(rows)
     for doc_id, spans in report.where("doc_id >= 200").select("doc_id", "spans").collect():
-        assert {"{}:{}:{}".format(*span) for span in base_spans(texts[doc_id])} <= set(spans.split(","))
+        assert {
+            "{}:{}:{}".format(*span) for span in base_spans(texts[doc_id])
+        } <= set(spans.split(","))
 
 
 def test_very_long_runs_neither_overflow_nor_take_quadratic_time(spark, model):
@@ -106,13 +117,15 @@ def test_the_model_adds_the_spans_of_unseen_texts(spark, model):
     unseen = labelled_rows(1, 400)
     docs = documents(spark, [(row["doc_id"], row["text"]) for row in unseen])
     found = dict(find_personal_data(docs, model).collect())
-    places = [[{name: s[name] for name in ("kind", "start", "end")} for s in found[n]] for n in range(400)]
+    places = [
+        [{name: s[name] for name in ("kind", "start", "end")} for s in found[n]] for n in range(400)
+    ]
     assert np.mean([own == row["spans"] for own, row in zip(places, unseen)]) >= 0.98
 
 
 def test_redaction_replaces_spans_and_nothing_else(spark, model):
     texts = {
-        "﻿\U0001f600 a@b.org﻿, call 5550123456": "﻿\U0001f600 [EMAIL]﻿, call [PHONE]",
+        "\ufeff\U0001f600 a@b.org\ufeff, call 5550123456": "\ufeff\U0001f600 [EMAIL]\ufeff, call [PHONE]",
         "4111111111111111@10.0.0.2!": "[EMAIL]!",
         "my order 5550123456": "my order 5550123456",
         None: None,

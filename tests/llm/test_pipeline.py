@@ -3,7 +3,6 @@
 import random
 import re
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -12,20 +11,7 @@ from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.personal_data import SpanModel, redact_personal_data
 from tallyhouse.llm.trees import Tree
 from tallyhouse.scratch import materialize
-from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose
-from tests.shops import arrow_table
-
-LAYOUTS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-}
-
-
-def write_corpus(folder, **rows_by_table) -> str:
-    for name, schema in LAYOUTS.items():
-        pq.write_table(arrow_table(schema, rows_by_table.get(name, [])), folder / f"{name}.parquet")
-    return str(folder)
+from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, write_corpus
 
 
 def test_every_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path):
@@ -33,7 +19,9 @@ def test_every_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path
     clean = [(n, prose(chance, 200)) for n in range(20)] + [(None, prose(chance, 30_000))]
     one_line, question, twice = (prose(chance, n, line_words=n) for n in (3000, 15, 40))
     cases = {
-        "quality_rules": [(30, prose(chance, 900).replace(" ", "$$$ ")), *[(31, t) for t in ODD_TEXTS]],
+        "quality_rules": [
+            (30, prose(chance, 900).replace(" ", "$$$ ")), *[(31, t) for t in ODD_TEXTS]
+        ],
         "line_dedup": [(40, clean[0][1])],
         "simhash_near_dedup": [(51, f"{one_line} more"), (52, twice)],
         "benchmark_decontamination": [(60, f"{prose(chance, 50)} {question}")],
@@ -76,7 +64,9 @@ def test_native_operators_run_no_python_on_the_executors(spark, monkeypatch, ope
 
     plans, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    docs = spark.range(3).selectExpr("id AS doc_id", "id AS item_id", "concat(id, ' a@b.org') AS text")
+    docs = spark.range(3).selectExpr(
+        "id AS doc_id", "id AS item_id", "concat(id, ' a@b.org') AS text"
+    )
     if operator == "decontamination":
         materialize(find_contamination(docs, docs))
     else:

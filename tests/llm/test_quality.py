@@ -9,7 +9,14 @@ from tallyhouse.llm.corpus import read_corpus_table
 from tallyhouse.llm.quality import fit_log_ratios, judge_quality, keep_quality
 from tallyhouse.llm.queries import quality_ratios, quality_verdicts
 from tests.llm.brute_force import quality_measures
-from tests.llm.corpora import assert_documents, assert_rows, documents, odd_corpus, prose, sample_rows
+from tests.llm.corpora import (
+    assert_documents,
+    assert_rows,
+    documents,
+    odd_corpus,
+    prose,
+    sample_rows,
+)
 
 REPETITIVE = [
     (200, "a b c d e f a b c d e " + " ".join(map(str, range(39)))),
@@ -35,9 +42,13 @@ def test_without_trusted_texts_only_the_fixed_rules_decide(spark):
 
 
 def test_verdicts_agree_with_held_out_labels(spark, large_tables):
-    docs, labels = (read_corpus_table(spark, large_tables, name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_corpus_table(spark, large_tables, name) for name in ("documents", "labels")
+    )
     judged = judge_quality(docs, quality_ratios(docs, labels.where("doc_id % 2 = 0")))
-    tested = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed").toPandas()
+    tested = judged.join(
+        labels.where("doc_id % 2 = 1"), "doc_id"
+    ).where("NOT base_failed").toPandas()
     assert tested[tested.quality == 1].kept.all()
     assert tested[tested.quality == 0].kept.mean() < 0.05
 

@@ -35,10 +35,14 @@ def test_pieces_hold_each_window_once_and_equal_windows_share_an_anchor(texts, g
     with mock.patch.object(radix, "SLICE_BYTES", 25):
         for pieces in anchored_pieces(Ragged.of_texts(pa.array(texts)), size, gram):
             for row, start, length, anchor, _ in zip(*pieces):
-                for at, window in enumerate(windows(texts[row][start : start + length], size), start):
+                for at, window in enumerate(
+                    windows(texts[row][start : start + length], size), start
+                ):
                     places[row, at] += 1
                     anchors[window].add(anchor)
-    assert places == {(row, at): 1 for row, t in enumerate(texts) for at in range(len(t) - size + 1)}
+    assert places == {
+        (row, at): 1 for row, t in enumerate(texts) for at in range(len(t) - size + 1)
+    }
     assert all(len(found) == 1 for found in anchors.values())
 
 
@@ -52,9 +56,13 @@ def test_removals_in_the_sample_are_exact(spark, sample_tables):
 @pytest.mark.parametrize("size", [21, 200])
 def test_removals_in_odd_rows_are_exact(spark, size):
     passage = "".join(random.Random(10).choices("0123456789", k=size))
-    edges = [f"é{passage[1:]}é", f"è{passage[1:]}è", f"<{passage[::-1][1:]}>", f"[{passage[::-1][1:]}]"]
+    edges = [
+        f"é{passage[1:]}é", f"è{passage[1:]}è", f"<{passage[::-1][1:]}>", f"[{passage[::-1][1:]}]"
+    ]
     rows = odd_corpus() + list(enumerate([*edges, "y" * size, "z" * (size + 1)], 200))
-    assert_rows(remove_repeated_substrings(documents(spark, rows), size), substring_rows(rows, size))
+    assert_rows(
+        remove_repeated_substrings(documents(spark, rows), size), substring_rows(rows, size)
+    )
 
 
 def test_crowded_anchors_are_divided_without_loss(spark, monkeypatch):

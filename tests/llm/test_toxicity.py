@@ -23,7 +23,11 @@ def test_held_out_documents_are_classified_well(spark, large_tables):
     scored = toxicity_scores(spark, large_tables).collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in scored)
     assert all(row.predicted == (row.score >= 0.5) and 0 <= row.score <= 1 for row in scored)
-    pairs = [(row.predicted, labels[row.doc_id]) for row in scored if row.held_out and row.doc_id in labels]
+    pairs = [
+        (row.predicted, labels[row.doc_id])
+        for row in scored
+        if row.held_out and row.doc_id in labels
+    ]
     caught = pairs.count((1, 1))
     assert caught >= 0.9 * (caught + pairs.count((0, 1)))
     assert caught >= 0.9 * (caught + pairs.count((1, 0)))
@@ -33,9 +37,13 @@ def test_labels_of_held_out_documents_change_no_score(spark, sample_tables, tmp_
     labels = pq.read_table(f"{sample_tables}/labels.parquet")
     hidden = [is_held_out(doc_id) for doc_id in labels["doc_id"].to_pylist()]
     flipped = pc.if_else(hidden, pc.subtract(1, labels["toxic"]), labels["toxic"])
-    pq.write_table(labels.drop("toxic").append_column("toxic", flipped), tmp_path / "labels.parquet")
+    pq.write_table(
+        labels.drop("toxic").append_column("toxic", flipped), tmp_path / "labels.parquet"
+    )
     (tmp_path / "documents.parquet").symlink_to(f"{sample_tables}/documents.parquet")
-    assert rows_of(toxicity_scores(spark, tmp_path)) == rows_of(toxicity_scores(spark, sample_tables))
+    assert rows_of(toxicity_scores(spark, tmp_path)) == rows_of(
+        toxicity_scores(spark, sample_tables)
+    )
 
 
 def test_toxic_texts_that_nobody_confirmed_are_found(spark):
@@ -77,4 +85,7 @@ def test_without_examples_every_text_scores_zero(spark):
 
 def test_examples_without_words_give_finite_scores(spark):
     blank = documents(spark, [(1, ""), (2, None)])
-    assert all(0 <= row.score <= 1 for row in score_toxicity(blank, fit_toxicity(blank, blank, 1)).collect())
+    assert all(
+        0 <= row.score <= 1
+        for row in score_toxicity(blank, fit_toxicity(blank, blank, 1)).collect()
+    )
