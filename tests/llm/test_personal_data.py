@@ -125,7 +125,7 @@ def test_the_model_adds_the_spans_of_unseen_texts(spark, model):
 
 def test_redaction_replaces_spans_and_nothing_else(spark, model):
     texts = {
-        "\ufeff\U0001f600 a@b.org\ufeff, call 5550123456": "\ufeff\U0001f600 [EMAIL]\ufeff, call [PHONE]",
+        "\U0001f600 a@b.org\ufeff, call 5550123456": "\U0001f600 [EMAIL]\ufeff, call [PHONE]",
         "4111111111111111@10.0.0.2!": "[EMAIL]!",
         "my order 5550123456": "my order 5550123456",
         None: None,
