@@ -69,6 +69,11 @@ def test_export_load_and_scan(command):
     assert loads == [{"loaded": True}, {"loaded": False}]
     assert command("scan --table @/store --start u-").count("u-2024-06-01-000000000") == 10
 
+    command(export.replace("@/cells", "@/again"))
+    command("load --export @/again --table @/store")
+    assert [json.loads(command("compact --table @/store")) for _ in range(2)] == [{"cells": 10}] * 2
+    assert len(json.loads(command("unused-folders --table @/store"))["folders"]) == 2
+
 
 def test_append_put_and_user_updates(spark, tmp_path, command):
     source = f"{USERS} --orders @/tables/t_order.parquet --quarantine @/q"
@@ -97,9 +102,9 @@ def test_dead_letters_are_repaired_and_counted(spark, tmp_path, command, publish
 def test_ingest(spark, tmp_path, command):
     users = command("ingest-users --files @/users --table @/typed-users --quarantine @/q")
     orders = command("ingest-orders --files @/orders --table @/typed-orders --quarantine @/q")
-    command("ingest-clicks --files @/clicks --folder @/job --once")
+    command("ingest-clicks --files @/clicks --folder @/job --once --output @/typed-clicks")
     assert [json.loads(report)["rows"] for report in (users, orders)] == [1, 2]
-    assert spark.read.parquet(f"{tmp_path}/job/clicks").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/typed-clicks").count() == 2
 
 
 def test_both_streams_run_until_a_stop_file_appears(tmp_path, command, published, results):

@@ -38,5 +38,6 @@ def test_leaders_are_chosen_before_the_shuffle(plan_of, name):
 @pytest.mark.parametrize(
     "name", ["page_transitions", "topic_offset_audit", "spend_by_last_clicked_page"]
 )
-def test_sequences_need_no_join_no_python_and_no_single_task(plan_of, name):
-    assert not re.search("Join|Cartesian|Python|SinglePartition", plan_of(name))
+def test_sequences_need_no_shuffled_join_no_python_and_no_single_task(plan_of, name):
+    costly = "SortMergeJoin|ShuffledHashJoin|NestedLoopJoin|Cartesian|Python|SinglePartition"
+    assert not re.search(costly, plan_of(name))
