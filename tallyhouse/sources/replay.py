@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-import math
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.locations import Location
-from tallyhouse.scratch import new_folder
-from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
+from tallyhouse.sources.tables import SCHEMAS, table_path
 
 # A backlog of any size is worked off in batches of at most this many bytes of files.
 MAX_BATCH_BYTES = 256 * 2**30
 
-_MIN_ROWS_PER_TASK = 20_000
-
 
 def file_stream_reader(
     spark: SparkSession, files_per_batch: int | None = None, batch_bytes: int = MAX_BATCH_BYTES
@@ -40,31 +34,12 @@ def stream_folder(spark: SparkSession, folder: str, schema: str, **batch_size: i
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """All rows of a table as a stream of about ``batches`` micro-batches, or more if it is huge.
 
-    A batch consists of whole files. A table of many files is streamed where it lies; one of too
-    few is first cut into more, in the shared folder and in its stored order.
+    The table is streamed where it lies. A batch consists of whole files, so one file is one batch.
     """
     path = table_path(data_dir, name)
     files, size = Location(spark, path).content()
-    if files > batches:
-        # One file of slack, since a batch ends before the file that would exceed its size.
-        batch_bytes = min(size // batches + size // files, MAX_BATCH_BYTES)
-        return stream_folder(spark, path, SCHEMAS[name], batch_bytes=batch_bytes)
-    folder, files = _cut_into_files(read_table(spark, data_dir, name), batches)
-    return stream_folder(spark, folder, SCHEMAS[name], files_per_batch=math.ceil(files / batches))
-
-
-def _cut_into_files(table: DataFrame, batches: int) -> tuple[str, int]:
-    spark = table.sparkSession
-    rows, cores = table.count(), spark.sparkContext.defaultParallelism
-    files_per_batch = max(1, min(cores, rows // (batches * _MIN_ROWS_PER_TASK)))
-    rows_per_file = math.ceil(rows / (batches * files_per_batch))
-    folder = Location(spark, new_folder(spark, "replay"))
-    # The copy is read once, which does not repay building dictionaries.
-    writer = table.write.option("parquet.enable.dictionary", False)
-    writer.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
-    folder.remove_on_exit()
-    # Names follow the stored order, but a file stream goes by modification time.
-    names = [name for name in folder.names() if name.endswith(".parquet")]
-    for second, name in enumerate(names, start=int(time.time()) - len(names)):
-        (folder / name).set_modified_ms(second * 1000)
-    return folder.path, len(names)
+    # One file of slack, since a batch ends before the file that would exceed its size.
+    batch_bytes = min(size // batches + size // max(files, 1) + 1, MAX_BATCH_BYTES)
+    # A file stream refuses the path of a file, but takes a pattern that matches just that path.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return stream_folder(spark, pattern, SCHEMAS[name], batch_bytes=batch_bytes)

@@ -53,8 +53,9 @@ def quarantine(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample_tables(tmp_path_factory):
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return shops.cut_into_files(tables, tmp_path_factory.mktemp("sample"))
 
 
 @pytest.fixture(scope="session")
@@ -64,7 +65,8 @@ def large_tables():
 
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
-    return shops.write_tables(tmp_path_factory.mktemp("odd"), **shops.odd_shop())
+    tables = shops.write_tables(tmp_path_factory.mktemp("odd"), **shops.odd_shop())
+    return shops.cut_into_files(tables, tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")

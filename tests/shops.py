@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -23,6 +24,8 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+_STREAMED = ("click_topic", "order_topic", "click_lines", "order_lines", "user_updates")
+
 # The last two sort differently as UTF-8 and as UTF-16.
 UIDS = ["2", "10", "02", "u", "U", "u 1", "u-1", "u ", "", "13", "28", "～", "\U0001f600"]
 PAGES = ["p1", "p2", "p3", "p4", "p5", "P1", "p1 ", "p1+x", "o'page", "首页", ""]
@@ -55,6 +58,26 @@ def write_tables(folder: Path, **rows_by_table) -> str:
     return str(folder)
 
 
+def cut_into_files(tables: str, folder: Path, files: int = 9) -> str:
+    """The same tables, with those that are streamed cut into files that landed one after another.
+
+    A replay of them has three batches or more, so that a job's state is carried between batches.
+    """
+    folder.mkdir(exist_ok=True)
+    for source in Path(tables).glob("*.parquet"):
+        target = folder / source.name
+        if source.stem not in _STREAMED:
+            target.symlink_to(source)
+            continue
+        target.mkdir()
+        table = pq.read_table(source)
+        size = len(table) // files + 1
+        for number in range(files):
+            pq.write_table(table.slice(number * size, size), target / f"{number}.parquet")
+            os.utime(target / f"{number}.parquet", (number + 1, number + 1))
+    return str(folder)
+
+
 def write_files(folder: Path, **lines_by_file: list[str]) -> str:
     """Write text files named ``<keyword>.csv`` into a folder."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -18,7 +18,7 @@ from tallyhouse.sources.topics import (
     kafka_start_options,
 )
 from tests.checking import rows_of
-from tests.shops import frame, messages, write_files, write_tables
+from tests.shops import cut_into_files, frame, messages, write_files, write_tables
 
 LINE = ("file_name", "line_no", "line_text")
 
@@ -70,10 +70,16 @@ class TestTextFiles:
 class TestReplay:
     SENT = messages(*[("u", "t,p", second) for second in range(9)])
 
-    def test_a_single_file_comes_in_batches_in_its_stored_order(self, spark, tmp_path):
-        tables = write_tables(tmp_path / "tables", click_topic=self.SENT)
+    def test_a_single_file_is_one_batch(self, spark, tmp_path):
+        tables = write_tables(tmp_path / "tables", click_topic=self.SENT, order_topic=self.SENT)
         seen = batches_of(replay_table(spark, tables, "click_topic"), tmp_path / "checkpoint")
-        assert seen == [self.SENT[:3], self.SENT[3:6], self.SENT[6:]]
+        assert seen == [self.SENT]
+
+    def test_files_come_in_batches_in_the_order_that_they_landed(self, spark, tmp_path):
+        whole = write_tables(tmp_path / "whole", click_topic=self.SENT)
+        tables = cut_into_files(whole, tmp_path / "cut")
+        seen = batches_of(replay_table(spark, tables, "click_topic"), tmp_path / "checkpoint")
+        assert (len(seen), sum(seen, [])) == (3, self.SENT)
 
     def test_a_table_of_many_files_comes_whole(self, spark, tmp_path):
         frame(spark, MESSAGES, self.SENT).repartition(6).write.parquet(
