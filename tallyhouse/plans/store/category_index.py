@@ -19,6 +19,9 @@ from tallyhouse.sources.tables import read_table
 
 INDEX_ORDER = ("cate_id", "buy_time", "rowkey")
 
+# Up to so many row keys go into the Parquet scan, which skips the row groups that lack them.
+_MAX_KEYS_IN_SCAN = 2000
+
 
 def write_category_index(cells: DataFrame, output: str) -> DataFrame:
     """Write one sorted entry per row that now has a category and a time, and return them."""
@@ -32,7 +35,10 @@ def category_rows(
     """The rows of one category with a ``buy_time`` from ``start`` up to but excluding ``stop``."""
     time = F.col("buy_time")
     entries = index.where((F.col("cate_id") == category) & (time >= start) & (time < stop))
-    return to_rows(lookup(cells, materialize(entries.select("rowkey")), ["rowkey"], "left_semi"))
+    keys = materialize(entries.select("rowkey"))
+    if keys.count() <= _MAX_KEYS_IN_SCAN:
+        return to_rows(cells.where(F.col("rowkey").isin([key for (key,) in keys.collect()])))
+    return to_rows(lookup(cells, keys, ["rowkey"], "left_semi"))
 
 
 def store_category_index(spark: SparkSession, data_dir: str) -> DataFrame:

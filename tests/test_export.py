@@ -197,7 +197,11 @@ def test_adjoining_scans_make_up_the_table(stored_cells):
     assert all(scans) and sum(scans, []) == rows_of(current_cells(stored_cells))
 
 
-def test_the_category_index_is_sorted_and_finds_what_a_scan_does(spark, tmp_path, stored_cells):
+@pytest.mark.parametrize("keys_in_scan", [0, 2000])
+def test_the_category_index_is_sorted_and_finds_what_a_scan_does(
+    spark, tmp_path, stored_cells, monkeypatch, keys_in_scan
+):
+    monkeypatch.setattr("tallyhouse.plans.store.category_index._MAX_KEYS_IN_SCAN", keys_in_scan)
     index = write_category_index(stored_cells, f"{tmp_path}/index")
     entries = sum(file_contents(index.inputFiles(), *INDEX_ORDER), [])
     assert entries == sorted(entries)
