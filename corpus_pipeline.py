@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences.
 
+    spark-submit corpus_pipeline.py --data TABLES --output FOLDER
+
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables
 that holds ``labels`` and ``benchmark``. All but the last return documents with the columns that
 they were given. Nulls, ties, repeated rows and further columns fare as each operator says, and no
@@ -8,6 +10,9 @@ documents give no sequences.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +22,8 @@ from tallyhouse.llm.line_dedup import drop_repeated_lines
 from tallyhouse.llm.quality import keep_quality
 from tallyhouse.llm.queries import pack_for_training, quality_ratios
 from tallyhouse.llm.simhash import drop_near_duplicates
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import result_of
+from tallyhouse.sinks.folders import refuse_existing, write_new
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +65,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _after(spark, sf_dir, STAGES)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a folder of tables, and write the packed pieces to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="FOLDER")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.builder.config("spark.ui.enabled", False).getOrCreate()
+    refuse_existing(spark, args.output)
+    write_new(run(spark, args.data), args.output)
+
+
+def _after(spark: SparkSession, sf_dir: str, stages: Sequence[tuple]) -> DataFrame:
+    """The result of these stages. What one was given is removed once its own is written."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
+    return result_of(lambda: stage(spark, _after(spark, sf_dir, earlier), sf_dir))
+
+
+if __name__ == "__main__":
+    main()
