@@ -12,14 +12,14 @@ from collections.abc import Iterable
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import DOC_KEY, doc_key, whole_text, with_results
 from tallyhouse.llm.spans import SPANS, SPANS_TYPE, merged, outside, span_lists
 from tallyhouse.llm.suffix_array import SUFFIX, common_prefixes, earlier_copies, suffix_array
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, result_of
 
 # Shorter text, such as a closing bracket or "Yes.", repeats by chance rather than by copying.
 MIN_CHARS = 20
@@ -34,7 +34,9 @@ def deduplicate_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_
     ``\\n`` and compared exactly, by 128-bit hashes; runs never cross documents.
 
     A null text stays null and, like an empty one, has one empty line. Rows that repeat both id and
-    text are one document, and all get its result.
+    text are one document, and all get its result. Earlier means a smaller id, with nulls last and
+    ties broken by a digest of the text. Long texts are read whole, other columns are ignored, and
+    an empty table gives no rows.
     """
     n_lines = F.size(F.split(F.coalesce("doc.text", F.lit("")), "\n")).cast("bigint")
     cut = _cut(docs.select("doc_id", "text"), min_lines, min_chars)
@@ -52,9 +54,7 @@ def drop_repeated_lines(
 
 def _cut(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Each ``doc`` with the ``removed`` spans and the ``text`` that is left."""
-    copies = earlier_copies(common_prefixes(suffix_array(_repeated_lines(docs))))
-    run = F.struct(F.col("pos").alias("start"), (F.col("pos") + F.col("length")).alias("end"))
-    runs = materialize(copies.groupBy(*DOC_KEY).agg(F.collect_list(run).alias("runs")))
+    runs = result_of(lambda: _later_runs(docs))
 
     @F.arrow_udf(f"text string, removed {SPANS}")
     def delete(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -66,16 +66,21 @@ def _cut(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
     affected_text = F.when(F.col("runs").isNotNull(), F.col("doc.text"))
     # Marked so that a later filter on the result does not make Spark call it a second time.
-    cut = with_results(docs, runs).withColumn("cut", delete.asNondeterministic()(affected_text, "runs"))
+    deletion = delete.asNondeterministic()(affected_text, "runs")
+    cut = with_results(docs, runs).withColumn("cut", deletion)
     return cut.select("doc", "cut.removed", F.coalesce("cut.text", "doc.text").alias("text"))
 
 
+def _later_runs(docs: DataFrame) -> DataFrame:
+    """Per ``DOC_KEY``, from each line on, the longest of its ``runs`` that also occurs earlier."""
+    copies = earlier_copies(common_prefixes(suffix_array(_repeated_lines(docs))))
+    run = F.struct(F.col("pos").alias("start"), (F.col("pos") + F.col("length")).alias("end"))
+    return copies.groupBy(*DOC_KEY).agg(F.collect_list(run).alias("runs"))
+
+
 def _repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines that occur more than once, as symbols for ``suffix_array``."""
-    hashes = F.transform(
-        F.split(whole_text(), "\n"),
-        lambda line: F.struct(F.xxhash64(line).alias("major"), F.xxhash64(F.lit(1), line).alias("minor")),
-    )
+    hashes = F.transform(F.split(whole_text(), "\n"), _line_hash)
     sequences = docs.select(*doc_key(), hashes.alias("lines")).dropDuplicates(DOC_KEY)
     placed = sequences.select(*DOC_KEY, F.posexplode("lines").alias("pos", "line"))
     lines = materialize(placed.select(*SUFFIX, "line.*"))
@@ -83,10 +88,18 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     return lookup(lines, materialize(repeated), ["major"], "left_semi")
 
 
+def _line_hash(line: Column) -> Column:
+    return F.struct(F.xxhash64(line).alias("major"), F.xxhash64(F.lit(1), line).alias("minor"))
+
+
 def _without_runs(
     text: str, runs: Iterable[tuple[int, int]], min_lines: int, min_chars: int
 ) -> tuple[str, list[tuple[int, int]]]:
     lines = text.split("\n")
     chars = list(accumulate((len(line.strip()) for line in lines), initial=0))
-    removed = merged((a, b) for a, b in runs if b - a >= min_lines and chars[b] - chars[a] >= min_chars)
+    removed = merged(
+        (start, end)
+        for start, end in runs
+        if end - start >= min_lines and chars[end] - chars[start] >= min_chars
+    )
     return "\n".join(line for kept in outside(lines, removed) for line in kept), removed

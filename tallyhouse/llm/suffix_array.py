@@ -9,12 +9,14 @@ document or by place, so a third of all rows may be the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import DOC_KEY
@@ -24,35 +26,45 @@ from tallyhouse.scratch import materialize
 
 SUFFIX = [*DOC_KEY, "pos"]
 
-_BLOCK_SUFFIXES = 2**16
-_COPIES = "doc_no bigint, doc_digest bigint, pos int, length int"
+# For a sorted row, where the rows begin that equal it in these columns.
+_CLASS_STARTS = {"major_start": ["major"], "pair_start": ["major", "minor"]}
+_CARRIED = [*SUFFIX, "room", "stretch", "names"]
+_BLOCK_SIZE = 2**12
+_RESOLVED = "doc_no bigint, doc_digest bigint, pos int, place bigint, length int, lcp int"
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
     """Sort the suffixes by prefix doubling (Manber and Myers, 1990); equal ones by position.
 
     Returns ``SUFFIX``, ``room``, the ``place`` in the array from 0, and ``names``. Entry ``h`` of
-    those is the rank of the suffix's first ``2 ** h`` symbols, and the last one that of all.
+    those is the first place of a suffix with the same ``2 ** h`` symbols, and the last one that of
+    an equal suffix. A round sorts only the suffixes that are long enough to move in it.
     """
-    stretch = F.col("pos") - F.row_number().over(_in_text_order())
-    last = F.max("pos").over(Window.partitionBy(*DOC_KEY, "stretch"))
-    bounded = symbols.withColumn("stretch", stretch).withColumn("room", last - F.col("pos") + 1)
-    no_names = F.array().cast("array<bigint>")
-    suffixes, classes = _ranked(bounded.withColumn("names", no_names))
-    longest = suffixes.agg(F.max("room")).first()[0] or 0
-    width, classes_before = 1, 0
-    while width < longest and classes > classes_before:
+    unbroken = F.col("pos") - F.row_number().over(_in_text_order())
+    in_stretch = Window.partitionBy(*DOC_KEY, "unbroken")
+    bounded = symbols.withColumn("unbroken", unbroken).withColumns(
+        {
+            "room": F.max("pos").over(in_stretch) - F.col("pos") + 1,
+            "stretch": F.count("*").over(in_stretch),
+            "names": F.array().cast("array<bigint>"),
+        }
+    )
+    moving, settled, width = _named(_sorted(bounded), shift=F.lit(0)), [], 1
+    longest = moving.agg(F.max("room")).first()[0] or 0
+    while width < longest:
         rank = F.element_at("names", -1)
         onward = F.when(F.col("room") > width, F.lead(rank, width).over(_in_text_order()))
-        classes_before, width = classes, 2 * width
-        halves = {"major": rank, "minor": onward.otherwise(-1)}
-        suffixes, classes = _ranked(suffixes.withColumns(halves))
-    return suffixes
+        within_reach = reduce(DataFrame.union, settled, moving).where(F.col("stretch") >= width)
+        halves = within_reach.withColumns({"major": rank, "minor": onward.otherwise(-1)})
+        settled.append(moving.where(F.col("room") < width))
+        # Classes move whole or not at all, so each is rearranged within the places that it has.
+        resorted = _sorted(halves.where(F.col("room") >= width))
+        moving, width = _named(resorted, shift=F.col("major") - F.col("major_start")), 2 * width
+    return reduce(DataFrame.union, settled, moving).drop("stretch")
 
 
 def common_prefixes(suffixes: DataFrame) -> DataFrame:
-    """``SUFFIX``, ``place``, the rank ``head`` of its first symbol, and ``lcp``: how many symbols
-    it shares with the suffix before it in the array.
+    """``SUFFIX``, ``place`` and ``lcp``: how many symbols it shares with the suffix before it.
 
     The names bound each length within a factor of two. Where both suffixes merely continue the
     pair one position earlier, their match ends where that one does. Only the others are compared
@@ -76,7 +88,7 @@ def common_prefixes(suffixes: DataFrame) -> DataFrame:
     )
     own_end = F.when(~F.col("continues"), F.col("pos") + F.coalesce("mismatch", "at_most"))
     lcp = F.last(own_end, ignorenulls=True).over(_in_text_order()) - F.col("pos")
-    return pairs.join(mismatches, SUFFIX, "left").select(*SUFFIX, "place", "head", lcp.alias("lcp"))
+    return pairs.join(mismatches, SUFFIX, "left").select(*SUFFIX, "place", lcp.alias("lcp"))
 
 
 def earlier_copies(prefixes: DataFrame) -> DataFrame:
@@ -84,74 +96,79 @@ def earlier_copies(prefixes: DataFrame) -> DataFrame:
 
     The suffixes that share ``d`` symbols form an interval of the array in which no ``lcp`` is under
     ``d``, and all but the earliest of them are copies of that length. Intervals are resolved in
-    blocks of the array. Of one that leaves its block only the earliest member goes on to a second
-    pass, which thus sees a few rows per block.
+    blocks of the array. Of one that leaves its block only the earliest member goes on, to a pass
+    over blocks of such blocks, and so forth: four passes cover 2 ** 48 suffixes.
     """
-
-    def in_block(block: pa.Table) -> pa.Table:
-        return _resolve_block(block.sort_by("place"))
-
-    def across_blocks(open_ends: pa.Table) -> pa.Table:
-        ordered = open_ends.sort_by("place")
-        return ordered.select(SUFFIX).append_column("length", [_copy_lengths(ordered)])
-
-    blocks = prefixes.withColumn("block", F.expr(f"place div {_BLOCK_SUFFIXES}")).groupBy("block")
-    schema = f"{_COPIES}, place bigint, head bigint, lcp int"
-    local = materialize(blocks.applyInArrow(in_block, schema))
-    open_ends = local.where("lcp IS NOT NULL").drop("length")
-    further = open_ends.groupBy("head").applyInArrow(across_blocks, _COPIES)
-    copies = further.unionByName(local.select(further.columns)).where("length > 0")
-    return copies.groupBy(*SUFFIX).agg(F.max("length").alias("length"))
+    found, open_ends, span = [], prefixes, 1
+    while True:
+        span *= _BLOCK_SIZE
+        blocks = open_ends.withColumn("block", F.expr(f"place div {span}")).groupBy("block")
+        resolved = materialize(blocks.applyInArrow(_resolve_block, _RESOLVED))
+        found.append(resolved.where("length > 0"))
+        if resolved.where(F.col("place") >= span).count() == 0:
+            break
+        open_ends = resolved.where("lcp IS NOT NULL")
+    return reduce(DataFrame.union, found).groupBy(*SUFFIX).agg(F.max("length").alias("length"))
 
 
 def _in_text_order() -> WindowSpec:
     return Window.partitionBy(*DOC_KEY).orderBy("pos")
 
 
-def _ranked(halves: DataFrame) -> tuple[DataFrame, int]:
-    """Sort by (``major``, ``minor``) and name each row by the place of the first equal one.
+def _named(in_order: DataFrame, shift: Column) -> DataFrame:
+    named = in_order.withColumn("names", F.array_append("names", F.col("pair_start") + shift))
+    return materialize(named.select(*_CARRIED, (F.col("place") + shift).alias("place")))
+
+
+def _sorted(halves: DataFrame) -> DataFrame:
+    """Add each row's ``place`` in the order of (``major``, ``minor``), and its ``_CLASS_STARTS``.
 
     Tasks number their own ranges. One summary row per range then gives its first place, and the
-    name of a class that began in an earlier range. Also returns the number of classes.
+    start of a class that began in an earlier range.
     """
-    rows = halves.select(*SUFFIX, "room", "names", "major", "minor")
-    schema = f"{rows.schema.toDDL()}, range bigint, serial bigint, opener bigint"
+    rows = halves.select(*_CARRIED, "major", "minor")
+    added = "".join(f", {name} bigint" for name in ("range", "place", *_CLASS_STARTS))
     in_order = sorted_evenly(rows, ["major", "minor", *SUFFIX])
-    ranged = materialize(in_order.mapInArrow(_number_range, schema))
-    value = F.struct("major", "minor")
-    summaries = ranged.groupBy("range").agg(
-        F.count("*"), F.expr("count_if(serial = opener)"), F.max("opener"), F.min(value), F.max(value)
-    )
-    shifts, start, classes, last_value, last_name = [], 0, 0, None, 0
-    for number, size, opened, last_opener, lowest, highest in sorted(summaries.collect()):
-        first_name = last_name if lowest == last_value else start
-        shifts.append((number, start, first_name))
-        classes += opened - (lowest == last_value)
-        last_value, last_name = highest, start + last_opener if last_opener else first_name
-        start += size
-    table = pa.table(list(np.array(shifts, np.int64).reshape(-1, 3).T), ["range", "start", "name"])
-    name = F.when(F.col("opener") == 0, F.col("name")).otherwise(F.col("start") + F.col("opener"))
-    suffixes = ranged.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "range").select(
-        *SUFFIX,
-        "room",
-        F.array_append("names", name).alias("names"),
-        (F.col("start") + F.col("serial")).alias("place"),
-    )
-    return suffixes, classes
+    ranged = materialize(in_order.mapInArrow(_number_range, rows.schema.toDDL() + added))
+    ends = [
+        F.struct(F.min(F.struct(*key)), F.max(F.struct(*key)), F.max(name)).alias(name)
+        for name, key in _CLASS_STARTS.items()
+    ]
+    ranges = sorted(ranged.groupBy("range").agg(F.count("*").alias("size"), *ends).collect())
+    offsets = list(accumulate((row.size for row in ranges), initial=0))[:-1]
+    shifts = {"range": [row.range for row in ranges], "offset": offsets}
+    places = {"place": F.col("offset") + F.col("place")}
+    for name in _CLASS_STARTS:
+        shifts[f"first_{name}"] = list(_first_starts(offsets, [row[name] for row in ranges]))
+        own = F.col("offset") + F.col(name)
+        places[name] = F.when(F.col(name) == 0, F.col(f"first_{name}")).otherwise(own)
+    table = pa.table({name: pa.array(values, pa.int64()) for name, values in shifts.items()})
+    shifted = ranged.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "range")
+    return shifted.withColumns(places)
+
+
+def _first_starts(offsets: Iterable[int], ends: Iterable[tuple]) -> Iterator[int]:
+    """Where each range's first class begins, from its lowest and highest key and its last class."""
+    last_key, last_start = None, 0
+    for offset, (lowest, highest, own_last_start) in zip(offsets, ends):
+        first_start = last_start if lowest == last_key else offset
+        last_key, last_start = highest, offset + own_last_start if own_last_start else first_start
+        yield first_start
 
 
 def _number_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the ``range``, a ``serial`` within it, and as ``opener`` that of the first equal row."""
-    seen, last_value, last_opener = 0, None, 0
+    """Add the ``range``, and the ``place`` and ``_CLASS_STARTS`` within it."""
+    seen, last = 0, dict.fromkeys(_CLASS_STARTS, (None, 0))
     for batch in batches:
-        major, minor = batch["major"].to_numpy(), batch["minor"].to_numpy()
-        opens = changes(major, minor)
-        opens[0] = (major[0], minor[0]) != last_value
-        serial = np.arange(seen, seen + len(batch))
-        opener = np.maximum.accumulate(np.where(opens, serial, last_opener))
-        seen, last_value, last_opener = seen + len(batch), (major[-1], minor[-1]), opener[-1]
-        added = [np.full(len(batch), TaskContext.get().partitionId()), serial, opener]
-        yield pa.record_batch(batch.columns + added, [*batch.column_names, "range", "serial", "opener"])
+        places = np.arange(seen, seen := seen + len(batch))
+        added = {"range": np.full(len(batch), TaskContext.get().partitionId()), "place": places}
+        for name, key in _CLASS_STARTS.items():
+            columns, (last_key, last_start) = [batch[part].to_numpy() for part in key], last[name]
+            opens = changes(*columns)
+            opens[0] = [column[0] for column in columns] != last_key
+            added[name] = np.maximum.accumulate(np.where(opens, places, last_start))
+            last[name] = [column[-1] for column in columns], added[name][-1]
+        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
 
 
 def _bounded_neighbours(suffixes: DataFrame) -> DataFrame:
@@ -166,13 +183,14 @@ def _bounded_neighbours(suffixes: DataFrame) -> DataFrame:
     first_difference = F.coalesce(F.array_position(agreeing, False), F.lit(1)).cast("int")
     pairs = suffixes.join(previous, "place", "left").withColumn("level", first_difference - 1)
     are_equal, differing_width = F.col("level") < 0, F.expr("shiftleft(1, level)")
+    at_least = F.shiftright(differing_width, 1)
     at_most = F.least(differing_width - 1, "room", "room_before")
     bounded = pairs.select(
         *SUFFIX,
         "place",
         "before",
         F.col("names")[0].alias("head"),
-        F.when(are_equal, F.col("room")).otherwise(F.shiftright(differing_width, 1)).alias("at_least"),
+        F.when(are_equal, F.col("room")).otherwise(at_least).alias("at_least"),
         F.when(are_equal, F.col("room")).otherwise(at_most).alias("at_most"),
     )
     onward = F.col("before").withField("pos", F.col("before.pos") + 1)
@@ -197,12 +215,12 @@ def _copy_lengths(ordered: pa.Table) -> np.ndarray:
 def _resolve_block(block: pa.Table) -> pa.Table:
     """The lengths within the block. Rows that may match more outside it keep an ``lcp``, which now
     refers to the previous such row."""
+    block = block.sort_by("place")
     lengths, lcps = _copy_lengths(block), block["lcp"].to_numpy()
     to_start = np.minimum.accumulate(lcps)
     to_end = np.minimum.accumulate(np.append(lcps[1:], np.iinfo(np.int32).max)[::-1])[::-1]
     is_open = np.maximum(to_start, to_end) > lengths
     carried = np.zeros(len(lcps), np.int32)
     carried[is_open] = np.minimum.reduceat(lcps, np.append(0, np.flatnonzero(is_open)[:-1] + 1))
-    columns = {name: block[name] for name in SUFFIX} | {"length": lengths}
-    places = {"place": block["place"], "head": block["head"]}
-    return pa.table(columns | places | {"lcp": pa.array(carried, mask=~is_open)})
+    places = {name: block[name] for name in (*SUFFIX, "place")}
+    return pa.table(places | {"length": lengths, "lcp": pa.array(carried, mask=~is_open)})

@@ -20,9 +20,11 @@ SYMBOLS = "doc_no bigint, doc_digest bigint, pos int, major bigint, minor bigint
 
 def test_order_prefixes_and_copies_hold_across_tasks_and_blocks(spark, settings, monkeypatch):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    monkeypatch.setattr(suffixes, "_BLOCK_SUFFIXES", 9)
+    monkeypatch.setattr(suffixes, "_BLOCK_SIZE", 9)
     chance = random.Random(9)
-    texts = [chance.choices([1, 2, 3, None], [9, 4, 1, 1], k=chance.randint(1, 30)) for _ in range(40)]
+    texts = [
+        chance.choices([1, 2, 3, None], [9, 4, 1, 1], k=chance.randint(1, 30)) for _ in range(40)
+    ]
     texts += [texts[0], [1] * 21, [1, 2] * 9, *[[3]] * 99]
     tails = {
         (doc, 0, pos): text[pos : [*text, None].index(None, pos)]
@@ -36,7 +38,7 @@ def test_order_prefixes_and_copies_hold_across_tasks_and_blocks(spark, settings,
     ordered = sorted(tails, key=tails.get)
     lcps = [0, *(len(commonprefix([tails[a], tails[b]])) for a, b in pairwise(ordered))]
     expected = [(*suffix, place, lcps[place]) for place, suffix in enumerate(ordered)]
-    assert_rows(prefixes.drop("head"), expected)
+    assert_rows(prefixes, expected)
     lengths = {
         suffix: max(len(commonprefix([tail, tails[other]])) * (other < suffix) for other in tails)
         for suffix, tail in tails.items()
@@ -45,21 +47,27 @@ def test_order_prefixes_and_copies_hold_across_tasks_and_blocks(spark, settings,
 
 
 def test_runs_in_the_sample_are_exact(spark, sample_tables):
-    found = line_rows(sorted(sample_rows(sample_tables, "documents", "doc_id", "text")), 1, MIN_CHARS)
+    found = line_rows(
+        sorted(sample_rows(sample_tables, "documents", "doc_id", "text")), 1, MIN_CHARS
+    )
     expected = [(i, n, sum(b - a for a, b in runs), len(runs), text) for i, n, runs, text in found]
     assert_rows(deduplicated_lines(spark, sample_tables), expected)
 
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_runs_in_odd_rows_are_exact(spark):
-    rows = sorted([*odd_corpus(), (50, "a\nb\n" * 4), (51, "b\na\nc")], key=lambda r: (r[0] is None, r[0]))
+    rows = sorted(
+        [*odd_corpus(), (50, "a\nb\n" * 4), (51, "b\na\nc")], key=lambda r: (r[0] is None, r[0])
+    )
     found = deduplicate_lines(documents(spark, rows), min_lines=2, min_chars=2)
     assert_rows(found, line_rows(rows, min_lines=2, min_chars=2))
 
 
 def test_short_lines_go_only_as_part_of_a_longer_run(spark):
     notice = "All rights are reserved by the owner."
-    rows = [(1, f"{notice}\nYes."), (2, f"Mine.\n{notice}\nYes."), (3, "Yes."), (4, notice), (5, None)]
+    rows = [
+        (1, f"{notice}\nYes."), (2, f"Mine.\n{notice}\nYes."), (3, "Yes."), (4, notice), (5, None)
+    ]
     expected = [rows[0], (2, "Mine."), rows[2], rows[4]]
     assert_documents(drop_repeated_lines(documents(spark, rows)), expected)
 
