@@ -2,8 +2,8 @@
 
 Links are moved towards smaller nodes until every component is a star around its smallest one
 (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Both moves are a minimum
-per node and a lookup, so a node with very many links is never gathered. Between moves, each task
-also turns the links that it happens to hold into stars, which saves most of the rounds.
+per node and a lookup, so a node with very many links is never gathered. Between moves, the links
+are dealt into shares of bounded size, and each share is turned into stars, which saves rounds.
 """
 
 from __future__ import annotations
@@ -71,7 +71,9 @@ def _contracted(edges: DataFrame) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return star_batches(np.stack([end.to_numpy() for end in b.columns]) for b in batches)
 
-    return materialize(edges.distinct().mapInArrow(contract, STARS))
+    edges = materialize(edges.distinct())
+    shares = edges.repartition(edges.count() // _LINKS_PER_TASK + 1)
+    return materialize(shares.mapInArrow(contract, STARS))
 
 
 def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:

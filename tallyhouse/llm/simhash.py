@@ -4,14 +4,17 @@ The 64 bits are split into blocks. Two fingerprints at most ``d`` bits apart agr
 but ``d``, so they meet in a join on some choice of that many blocks (Manku et al., "Detecting
 Near-Duplicates for Web Crawling", 2007), where their distance is then verified.
 
-Equal fingerprints are joined as one. A crowded bucket is cut into tiles, each two of which are
-compared in a task of their own, and a task passes on only enough links to connect what it found.
+Equal fingerprints are joined as one. A crowded bucket is split by the same principle on further
+blocks until none is left, and buckets are compared in small tiles. A task passes on only enough
+links to connect what it found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +33,10 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 
 _WORDS = byte_classes(rb"[^\x20\x09-\x0D]")
-_BUCKET = ["mask", "blocks"]
+_SHINGLES_AT_ONCE = 2**15
+_BUCKET = ["level", "mask", "blocks"]
 _TILE_SIZE = 1024
+_MOST_TILES_PER_BUCKET = 16
 # Blocks are made finer until unrelated fingerprints fill a bucket no further than this.
 _USUAL_BUCKET_SIZE = 256
 _MOST_BLOCKS_PER_KEY = 4
@@ -45,7 +50,9 @@ def near_duplicate_groups(
     That is the smallest id that links of at most ``max_distance`` bits lead to, or null if all of
     them are null. Words are split at ASCII white space, with A-Z lowered. A text of too few words
     is one shingle. A bit is 1 if it is set in over half of the shingles' hashes, so a tie gives 0.
-    Null and empty texts have fingerprint 0, and are linked like any other.
+    Null and empty texts have fingerprint 0, and are linked like any other. Repeated rows get the
+    same result. Long texts are read whole, null ids are carried along, other columns are ignored,
+    and an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     firsts = materialize(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")))
@@ -73,11 +80,15 @@ def fingerprints(texts: Ragged, shingle_words: int) -> np.ndarray:
     widths = np.minimum(words.lengths, shingle_words)
     counts = np.where(widths > 0, words.lengths - widths + 1, 0)
     first = ranges(words.offsets[:-1], counts)
-    spans = zip(edges[first].tolist(), (edges[first + np.repeat(widths, counts)] - 1).tolist())
-    hashes = np.array([xxh64_intdigest(spaced[a:b], HASH_SEED) for a, b in spans], "<u8")
-
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    ones = Ragged(hashes, offsets_of(counts)).sums(bits, np.int32)
+    starts, ends = edges[first], edges[first + np.repeat(widths, counts)] - 1
+
+    ones = np.zeros((len(texts), 64), np.int32)
+    for done in range(0, len(starts), _SHINGLES_AT_ONCE):
+        some = slice(done, done + _SHINGLES_AT_ONCE)
+        spans = zip(starts[some].tolist(), ends[some].tolist())
+        hashes = np.array([xxh64_intdigest(spaced[a:b], HASH_SEED) for a, b in spans], "<u8")
+        by_text = Ragged(hashes, np.clip(offsets_of(counts) - done, 0, len(hashes)))
+        ones += by_text.sums(np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64), np.int32)
     return np.packbits(ones > counts[:, None] // 2).view("<i8")
 
 
@@ -92,9 +103,7 @@ def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
         n_blocks = max_distance + per_key
         if n_fingerprints <= _USUAL_BUCKET_SIZE << (64 // n_blocks * per_key):
             break
-    blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
-    masks = [sum(chosen) for chosen in combinations(blocks, per_key)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    return _masks(range(64), n_blocks, per_key)
 
 
 def close_links(distinct: DataFrame, max_distance: int) -> DataFrame:
@@ -130,17 +139,38 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
+def _masks(bits: Sequence[int], n_blocks: int, per_key: int) -> list[int]:
+    """Deal the bits into blocks, and give each choice of ``per_key`` blocks as a signed mask."""
+    blocks = [sum(1 << bit for bit in bits[first::n_blocks]) for first in range(n_blocks)]
+    masks = [sum(chosen) for chosen in combinations(blocks, per_key)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
+def _in_buckets(entries: DataFrame, masks: list[int]) -> DataFrame:
+    """Each entry once per mask, which is added to its own, with the ``blocks`` under both."""
+    more = F.explode(F.array(*[F.lit(mask).cast("bigint") for mask in masks]))
+    masked = entries.withColumn("more", more).selectExpr("fingerprint", "mask | more AS mask")
+    return masked.withColumn("blocks", F.expr("fingerprint & mask"))
+
+
 def _tiles(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Per bucket, its fingerprints as ``members`` of so many ``tiles`` that each is small."""
-    masks = F.array(*[F.lit(m).cast("bigint") for m in block_masks(distinct.count(), max_distance)])
-    entries = distinct.select("fingerprint", F.explode(masks).alias("mask"))
-    entries = entries.withColumn("blocks", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    needed = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / _TILE_SIZE).alias("tiles"))
-    sized = lookup(entries, materialize(needed.where("tiles > 1")), _BUCKET).fillna(1, ["tiles"])
+    """Per bucket, its fingerprints as the ``members`` of a few small ``tiles``."""
+    masks = block_masks(distinct.count(), max_distance)
+    entries, levels = _in_buckets(distinct.withColumn("mask", F.lit(0)), masks), []
     tile = F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile")
     members = F.collect_list("fingerprint").alias("members")
-    tiles = sized.groupBy(*_BUCKET, "tiles", tile).agg(members)
-    return materialize(tiles.where("tiles > 1 OR size(members) > 1"))
+    is_crowded = F.col("tiles") > _MOST_TILES_PER_BUCKET
+    while True:
+        entries = entries.withColumn("level", F.lit(len(levels)))
+        needed = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / _TILE_SIZE).alias("tiles"))
+        large = materialize(needed.where("tiles > 1"))
+        sized = lookup(entries, large, _BUCKET).fillna(1, ["tiles"])
+        levels.append(sized.where(~is_crowded).groupBy(*_BUCKET, "tiles", tile).agg(members))
+        if large.where(is_crowded).isEmpty():
+            break
+        other_blocks = _masks(Random(len(levels)).sample(range(64), 64), max_distance + 1, 1)
+        entries = materialize(_in_buckets(sized.where(is_crowded), other_blocks).distinct())
+    return materialize(reduce(DataFrame.union, levels).where("tiles > 1 OR size(members) > 1"))
 
 
 def _close(tile_pairs: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:

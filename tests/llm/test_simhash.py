@@ -7,9 +7,21 @@ import pytest
 from tallyhouse.llm import components, simhash
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.queries import simhash_groups
-from tallyhouse.llm.simhash import block_masks, close_links, drop_near_duplicates, near_duplicate_groups
+from tallyhouse.llm.simhash import (
+    block_masks,
+    close_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 from tests.llm.brute_force import groups_within, simhash_rows
-from tests.llm.corpora import assert_documents, assert_rows, documents, odd_corpus, prose, sample_rows
+from tests.llm.corpora import (
+    assert_documents,
+    assert_rows,
+    documents,
+    odd_corpus,
+    prose,
+    sample_rows,
+)
 from tests.shops import frame
 
 
@@ -42,9 +54,12 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "_TILE_SIZE", 16)
+    monkeypatch.setattr(simhash, "_MOST_TILES_PER_BUCKET", 12)
     chance = random.Random(5)
     centre = chance.getrandbits(64)
-    values = {flipped(centre, chance.sample(range(30, 64), chance.randint(0, 7))) for _ in range(500)}
+    values = {
+        flipped(centre, chance.sample(range(30, 64), chance.randint(0, 7))) for _ in range(500)
+    }
     links = close_links(frame(spark, "fingerprint bigint", [(value,) for value in values]), 4)
     roots = {value: min(group) for value, group in groups_within(values, 4).items()}
     assert_rows(connected_components(links), [pair for pair in roots.items() if pair[0] != pair[1]])
@@ -58,12 +73,14 @@ def test_close_fingerprints_share_a_key_at_every_size(count):
         assert any(mask & difference == 0 for mask in masks)
 
 
-def test_a_chain_and_a_hub_are_connected_without_help_from_the_tasks(spark, settings, monkeypatch):
+def test_a_chain_and_a_hub_are_connected_by_tasks_that_hold_two_links(spark, settings, monkeypatch):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
-    monkeypatch.setattr(components, "_LINKS_PER_TASK", 1)
+    monkeypatch.setattr(components, "_LINKS_PER_TASK", 2)
     chain = random.Random(7).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *[(200, leaf) for leaf in range(100, 120)], (5, 5), (300, 300)]
-    expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in [*range(101, 120), 200]]
+    expected = [(node, 0) for node in range(1, 40)] + [
+        (node, 100) for node in [*range(101, 120), 200]
+    ]
     assert_rows(connected_components(frame(spark, "a bigint, b bigint", links)), expected)
 
 
