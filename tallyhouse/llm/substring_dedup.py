@@ -28,7 +28,7 @@ from tallyhouse.llm.radix import anchored_pieces, repeated_suffixes
 from tallyhouse.llm.ragged import Ragged, changes
 from tallyhouse.llm.spans import SPANS, SPANS_TYPE, merged, span_lists
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import materialize, shuffles_released
+from tallyhouse.scratch import materialize, result_of, shuffles_released
 
 WINDOW_BYTES = 200
 
@@ -45,17 +45,14 @@ def remove_repeated_substrings(docs: DataFrame, window_bytes: int = WINDOW_BYTES
     never cross texts. ``kept`` is binary, since a span may end inside a character.
 
     A null text is empty, and one shorter than a window loses nothing. Repeated rows are copies of
-    each other like any others.
+    each other like any others. Long texts are read whole, null ids are carried along, other columns
+    are ignored, and an empty table gives no rows.
     """
     if window_bytes < 1:
         raise ValueError("a window has at least one byte")
     texts = docs.select("doc_id", whole_text().alias("text"))
-    gram = math.ceil(window_bytes / 3)
     with shuffles_released(docs.sparkSession):
-        pieces = _uncrowded(_shared_pieces(texts, window_bytes, gram), window_bytes, gram)
-        repeats = materialize(_repeats(pieces, window_bytes))
-        placed = lookup(pieces.drop("bytes", "anchor"), repeats, ["piece"], "inner")
-        removed = materialize(_by_document(placed))
+        removed = result_of(lambda: _removed_spans(texts, window_bytes))
     whole = evaluated_once(
         with_results(texts, removed),
         F.col("doc.doc_id").alias("doc_id"),
@@ -66,6 +63,14 @@ def remove_repeated_substrings(docs: DataFrame, window_bytes: int = WINDOW_BYTES
     return whole.select("doc_id", n_bytes, "removed", _bytes_outside("removed").alias("kept"))
 
 
+def _removed_spans(texts: DataFrame, window: int) -> DataFrame:
+    gram = math.ceil(window / 3)
+    shared = result_of(lambda: _shared_pieces(texts, window, gram))
+    pieces = _uncrowded(shared, window, gram)
+    repeats = materialize(_repeats(pieces, window))
+    return _by_document(lookup(pieces.drop("bytes", "anchor"), repeats, ["piece"], "inner"))
+
+
 def _shared_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """The pieces whose anchor is seen more than once, with their bytes."""
 
@@ -92,9 +97,9 @@ def _shared_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _named(pieces: DataFrame) -> DataFrame:
-    """Write the pieces with their ``size`` and, as ``piece``, 128 bits of their SHA-256."""
+    """The pieces with their ``size`` and, as ``piece``, 128 bits of their SHA-256."""
     name = F.unhex(F.substring(F.sha2("bytes", 256), 1, 32))
-    return materialize(pieces.withColumns({"piece": name, "size": F.length("bytes")}))
+    return pieces.withColumns({"piece": name, "size": F.length("bytes")})
 
 
 def _uncrowded(pieces: DataFrame, window: int, gram: int) -> DataFrame:
@@ -129,7 +134,7 @@ def _divided(pieces: DataFrame, window: int, gram: int) -> DataFrame:
                 yield pa.record_batch([*keys, starts, found.anchor, cut], names)
 
     sources = pieces.select(*DOC_KEY, "start", "bytes")
-    return _named(sources.mapInArrow(divide, f"{_PLACE}, anchor bigint, bytes binary"))
+    return materialize(_named(sources.mapInArrow(divide, f"{_PLACE}, anchor bigint, bytes binary")))
 
 
 def _repeats(pieces: DataFrame, window: int) -> DataFrame:
