@@ -54,7 +54,7 @@ def pack_documents(
     end_id: int,
     tiers: Sequence[int] = TIERS,
     step_tokens: int = 2**15,
-    shard_bytes: int = 2**25,
+    shard_bytes: int = 2**24,
 ) -> DataFrame:
     """One row per piece of a document; each of its tokens, and then ``end_id``, is in exactly one.
 
@@ -65,7 +65,8 @@ def pack_documents(
 
     Per shard, one sequence may be shorter than its tier, and one step of each tier not full. A null
     or empty text is the one token ``end_id``. Every row is packed, a repeated one as often as it
-    occurs. Ties go by id and text, so the order of the rows does not matter.
+    occurs. Ties go by id and text, so the order of the rows does not matter. Long texts are read
+    whole, null ids are carried along, other columns are ignored, and an empty table gives no rows.
     """
     if not tiers or min(tiers) < 1 or step_tokens < max(tiers):
         raise ValueError("tiers must be positive, and a step must hold the longest of them")
