@@ -51,13 +51,23 @@ def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> Data
 
 
 def having_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``. Texts are shuffled only for very many ids."""
-    ids = ids.select("doc_id").distinct()
+    """``doc_id`` and ``text`` of the documents in ``ids``; shuffled only for very many ids."""
+    docs, ids = docs.select("doc_id", "text"), ids.select("doc_id").distinct()
     if ids.count() <= MAX_BROADCAST_IDS:
         return docs.join(F.broadcast(ids), "doc_id", "left_semi")
     return lookup(docs, ids, ["doc_id"], "left_semi")
 
 
+def thinned(rows: DataFrame, limit: int) -> DataFrame:
+    """About twice ``limit`` of the rows, or all if they are fewer, each with the hash ``draw``.
+
+    The first ``limit`` by ``draw`` are a training sample that depends only on the rows' content.
+    Taken from all rows, Spark would first gather that many from every task in one.
+    """
+    drawn = rows.withColumn("draw", F.xxhash64(*rows.columns))
+    return drawn.where(F.pmod("draw", F.lit(max(rows.count(), 1))) < 2 * limit)
+
+
 def evaluated_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """``rows.select(columns)`` for columns that cost as much as a text is long.
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import doc_key, whole_text
+from tallyhouse.llm.corpus import thinned, whole_text
 from tallyhouse.llm.ragged import Ragged, SpanHasher, byte_classes, changes, find_runs
 from tallyhouse.llm.trees import sigmoid
 from tallyhouse.scratch import materialize
@@ -32,8 +32,8 @@ Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 _FEATURE_BITS = 22
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _LETTERS = byte_classes(rb"[0-9a-z\x80-\xff]")
-# Twice the log-likelihood ratio. Chance gives a feature such a surplus about once in 400 times.
-_MIN_EVIDENCE = 8.0
+# Twice the log-likelihood ratio. Chance gives a feature such a surplus about once in 80 times.
+_MIN_EVIDENCE = 5.0
 
 
 @dataclass(frozen=True)
@@ -63,10 +63,10 @@ def fit_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior is a share between 0 and 1, not {prior}")
     toxic = materialize(toxic.select("doc_id", "text"))
-    if toxic.isEmpty() or unlabelled.isEmpty():
-        return ToxicityModel(np.zeros(0, np.int64), np.array([0, -np.inf]))
     cues = _telling_features(toxic, unlabelled, max_cues)
     positives, mixture = (_examples(docs, cues, max_examples) for docs in (toxic, unlabelled))
+    if not (positives.shape[0] and mixture.shape[0]):
+        return ToxicityModel(np.zeros(0, np.int64), np.array([0, -np.inf]))
     return ToxicityModel(cues, minimize_pu_risk(positives, mixture, prior))
 
 
@@ -74,6 +74,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1, and ``predicted`` (1 from a score of 0.5) for every row.
 
     Only the text counts, so equal texts tie. A null or empty text scores as one without cues.
+    Repeated rows get the same score. Long texts are read whole, null ids are carried along, other
+    columns are ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf("double")
@@ -222,8 +224,9 @@ def _examples(docs: DataFrame, cues: np.ndarray, limit: int) -> SparseRows:
     def encode(texts: pa.Array) -> pa.Array:
         return _encode(texts, cues)
 
-    encoded = docs.select(*doc_key(), encode(whole_text()).alias("encoded"))
-    sample = encoded.orderBy("doc_digest").limit(limit).toArrow()
+    drawn = thinned(docs.select("doc_id", whole_text().alias("text")), limit)
+    encoded = drawn.select("draw", encode("text").alias("encoded"))
+    sample = encoded.orderBy("draw").limit(limit).toArrow()
     return _design(sample["encoded"].combine_chunks(), len(cues))
 
 
