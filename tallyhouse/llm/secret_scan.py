@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyhouse.llm.corpus import whole_text
+from tallyhouse.llm.corpus import thinned, whole_text
 from tallyhouse.llm.ragged import Ragged, byte_classes, find_runs, substrings
 from tallyhouse.llm.spans import merged, outside
 from tallyhouse.llm.trees import Tree, fit_forest
+from tallyhouse.scratch import materialize
 
 REDACTED = "[SECRET]"
 CONTEXT_CHARS = 40
@@ -138,8 +139,14 @@ def common_words(docs: DataFrame, size: int = 50_000) -> list[str]:
                 yield pa.record_batch(found.value_counts().flatten(), ["word", "n"])
 
     by_slice = docs.select(whole_text()).mapInArrow(count, "word string, n bigint")
-    totals = by_slice.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return totals.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_pylist()
+    totals = materialize(by_slice.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    # How many words have each count tells the lowest count that can be among the most frequent.
+    lowest = words_so_far = 0
+    for lowest, words in totals.groupBy("n").count().orderBy(F.desc("n")).take(size):
+        if (words_so_far := words_so_far + words) >= size:
+            break
+    frequent = totals.where(F.col("n") >= lowest).orderBy(F.desc("n"), "word").limit(size)
+    return frequent.toArrow()["word"].to_pylist()
 
 
 def fit_secret_model(
@@ -156,7 +163,7 @@ def fit_secret_model(
     """
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in Candidate._fields]
     labelled = findings.where("is_secret IS NOT NULL").select(*texts, "is_secret").distinct()
-    rows = labelled.orderBy(F.xxhash64(*labelled.columns)).take(max_findings)
+    rows = thinned(labelled, max_findings).orderBy("draw").drop("draw").take(max_findings)
     candidates = [Candidate(*row[:-1]) for row in rows]
     labels = np.array([row.is_secret for row in rows], bool)
     vocabulary = Vocabulary(
@@ -176,7 +183,9 @@ def scan_secrets(
     A secret is a candidate that scores ``min_score`` or more, with its ``start`` and ``end`` in
     code points and that ``score``. Secrets may overlap, and are then redacted as one. ``path``
     names the column that says where a document is from; a null there is an unknown path. A null or
-    empty text has no candidates and stays as it is. Nothing is shuffled.
+    empty text has no candidates and stays as it is. Nothing is shuffled. Repeated rows get the same
+    result. Long texts are read whole, null ids are carried along, other columns are ignored, and an
+    empty table gives no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_RESULT))
