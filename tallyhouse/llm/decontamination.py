@@ -45,7 +45,8 @@ def find_contamination(
     Words are runs of ASCII letters, digits and anything beyond ASCII, with A-Z lowered. An item of
     fewer than ``window_words`` is one window. Null and empty texts have no words, and so neither
     hit nor are hit. An item with a null id hits words but is not listed. Repeated rows of either
-    table change nothing.
+    table change nothing. Shingles of equal rarity go by position. Long texts are read whole, null
+    ids are carried along, other columns are ignored, and no documents give no rows.
     """
     windows = _item_windows(benchmark, window_words)
     hits = materialize(_occurrences(docs, windows, window_words, min_containment))

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import DOC_KEY, doc_key, evaluated_once, with_results
+from tallyhouse.llm.corpus import DOC_KEY, doc_key, evaluated_once, thinned, with_results
 from tallyhouse.llm.span_candidates import KINDS, propose_spans, span_features
 from tallyhouse.llm.trees import Tree, fit_boosted, sigmoid
 from tallyhouse.operators.joins import lookup
@@ -65,8 +65,8 @@ def fit_span_model(
     place = [*DOC_KEY, "kind", "start", "end"]
     judged = propose_spans(labelled).join(truth.withColumn("is_right", F.lit(True)), place, "left")
     names = list(span_features())
-    examples = judged.select(*place, "is_right", F.array(*names).alias("features"))
-    rows = examples.orderBy(F.xxhash64(*place, "features")).take(max_candidates)
+    examples = materialize(judged.select(*place, "is_right", F.array(*names).alias("features")))
+    rows = thinned(examples, max_candidates).orderBy("draw").take(max_candidates)
 
     features = np.array([row.features for row in rows], np.float64).reshape(-1, len(names))
     labels = np.array([bool(row.is_right) for row in rows], bool)
@@ -90,7 +90,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     A span has a ``start`` and ``end`` in code points, a ``kind``, ``is_base`` and a
     ``probability``. All base spans stay, even where they overlap. One that the model selects is
     added unless it lies within another; of equal ones the likeliest stays, then the first kind by
-    name. A null or empty text has no spans, and repeated rows get the same.
+    name. A null or empty text has no spans, and repeated rows get the same. Long texts are read
+    whole, null ids are carried along, other columns are ignored, and an empty table gives no rows.
     """
     found = lookup(docs.select("doc_id", *doc_key()), _selected(docs, model), DOC_KEY)
     return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))

@@ -45,6 +45,7 @@ def fit_log_ratios(
     All rows of both are counted. The raw counts are scaled to the trusted total before each bucket
     gains ``smoothing``, so that both multinomials hold equally much of the uniform one. An n-gram
     too rare to expect among the trusted texts then says nothing, and without any every ratio is 0.
+    Copies count in full: a text with very many, none of them trusted, looks untrustworthy.
     """
     trusted_counts, raw_counts = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
     expected = raw_counts * (trusted_counts.sum() / max(raw_counts.sum(), 1))
@@ -62,7 +63,9 @@ def judge_quality(
     - ``base_failed``: fewer than ten words, or over a fifth of them repeated
     - ``kept``: not ``base_failed``, and ``score`` is ``min_score`` or more (a tie is kept)
 
-    A null or empty text has all measures and its score at 0, and fails for its length.
+    A null or empty text has all measures and its score at 0, and fails for its length. Repeated
+    rows are each counted and judged. Long texts are read whole, null ids are carried along, other
+    columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _verdict(log_ratios, min_score).alias("v")).select("doc_id", "v.*")
 

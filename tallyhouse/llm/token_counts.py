@@ -18,7 +18,9 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens`` for every row, without a shuffle.
 
     Nothing is added, padded or cut off. A special string inside a text is one token, as it is for
-    the ``tokenizers`` library by default. A null or empty text has no bytes and no tokens.
+    the ``tokenizers`` library by default. A null or empty text has no bytes and no tokens. Pairs of
+    equal rank merge from the left, and repeated rows are each counted. Long texts are read whole,
+    null ids are carried along, other columns are ignored, and an empty table gives no rows.
     """
     encoder = BatchEncoder(tokenizer_json)
 

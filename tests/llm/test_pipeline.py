@@ -45,8 +45,9 @@ def test_every_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path
     assert {piece.doc_id for piece in pack(spark, docs, tables).collect()} == dict(staying).keys()
 
 
-def test_the_sample_ends_as_full_sequences(spark, sample_tables):
-    pieces = corpus_pipeline.run(spark, sample_tables).drop("token_bytes").toPandas()
+def test_the_sample_ends_as_full_sequences(spark, sample_tables, tmp_path):
+    corpus_pipeline.main(["--data", sample_tables, "--output", f"{tmp_path}/pieces"])
+    pieces = spark.read.parquet(f"{tmp_path}/pieces").drop("token_bytes").toPandas()
     assert 700 < pieces.doc_id.nunique() < 900
     sequences = pieces.groupby("sequence_id").agg({"length": "sum", "tier": "max"})
     assert (sequences.length != sequences.tier).sum() <= 1
