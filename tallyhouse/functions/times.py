@@ -44,6 +44,11 @@ def slot_start(time: Column | str, seconds: int) -> Column:
     return F.expr(_ORIGIN) + (slot_number(time, seconds) * seconds).cast("interval second")
 
 
+def numbered_day(number: Column | str) -> Column:
+    """The date of the slot with that number, when the clock is cut into days."""
+    return F.date_add(F.to_date(F.expr(_ORIGIN)), as_column(number).cast("int"))
+
+
 def quotient(number: Column | str, divisor: int) -> Column:
     """Integer division, exact over the whole range of ``bigint``."""
     return F.call_function("div", as_column(number), F.lit(divisor))
