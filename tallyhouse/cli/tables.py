@@ -13,6 +13,7 @@ from tallyhouse.cli import options
 from tallyhouse.models.ages import AgeModel
 from tallyhouse.models.repeat_purchase import RepeatPurchaseModel, buyer_histories
 from tallyhouse.models.segments import SegmentModel, buyer_measures
+from tallyhouse.plans.privacy.erasure import erase_deleted_users
 from tallyhouse.sinks.folders import refuse_existing, write_new
 from tallyhouse.sources.tables import read_table
 
@@ -46,6 +47,12 @@ def score(spark: SparkSession, args: Namespace) -> None:
     options.report(rows=write_new(scored, args.output).count())
 
 
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Copy the tables that name users to a new folder, without the users who were deleted."""
+    account = erase_deleted_users(spark, args.data, args.output).orderBy("table_name")
+    options.report(tables=[entry.asDict() for entry in account.collect()])
+
+
 def register(commands) -> None:
     """Add this module's commands to the parser's subcommands."""
     parser = options.add_command(commands, "run", run)
@@ -55,6 +62,8 @@ def register(commands) -> None:
     options.add_settings(parser, "--set", "a parameter of the job")
     options.add_row_limit(parser)
 
+    options.add_locations(options.add_command(commands, "erase", erase), "data", "output")
+
     parser = options.add_command(commands, "score", score)
     parser.add_argument("kind", choices=["segments", "ages", "repeat-purchase"])
     options.add_locations(parser, "model", "data", "output")

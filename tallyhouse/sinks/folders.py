@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -50,6 +51,20 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         staged.remove()
 
 
+@contextmanager
+def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden folder for several tables, which takes the new path if the block ends well."""
+    refuse_existing(spark, path)
+    target = Location(spark, path)
+    staged = target.sibling(f"_staged-{uuid.uuid4().hex}")
+    try:
+        yield staged.path
+        if not staged.move_unless_taken(target):
+            raise FileExistsError(f"output location exists already: {path}")
+    finally:
+        staged.remove()
+
+
 class AppendTable:
     """A Parquet table that grows by one folder per batch; any Parquet reader can read it."""
 
