@@ -24,12 +24,14 @@ from tallyhouse.sources.replay import stream_folder
 from tallyhouse.sources.tables import RESULTS, USER_UPDATES, USERS
 from tallyhouse.sources.text_files import stream_lines
 from tallyhouse.sources.topics import BEGINNING, END
+from tallyhouse.streaming.buyers.age_lookups import AgeLookupAudit
 from tallyhouse.streaming.buyers.alerts import LimitAlerts
 from tallyhouse.streaming.buyers.browsing import ClicksBeforeOrder
 from tallyhouse.streaming.buyers.enrichment import OrderEnrichment
 from tallyhouse.streaming.buyers.sessions import ClickSessions
 from tallyhouse.streaming.job import BATCH_INTERVAL, StreamJob, run_until
 from tallyhouse.streaming.landing.clicks import ClickIngest
+from tallyhouse.streaming.landing.delivery import FileDelivery
 from tallyhouse.streaming.landing.topics import DeadLetters, TopicArchive
 from tallyhouse.streaming.landing.users import UserUpsert
 from tallyhouse.streaming.pages.from_position import ClicksFromPosition
@@ -52,6 +54,7 @@ ORDER_AND_USER_JOBS = {
     "enrichment": OrderEnrichment,
     "without-resends": SpendWithoutResends,
     "limit-alerts": LimitAlerts,
+    "age-lookups": AgeLookupAudit,
 }
 BOTH_TOPIC_JOBS = {
     "archive": TopicArchive,
@@ -90,6 +93,12 @@ def files_to_totals(spark: SparkSession, args: Namespace) -> None:
             run_until(chain.start(lines, args.interval), should_stop)
 
 
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Publish click and order files as they land, and keep a receipt of what each file sent."""
+    lines = [stream_lines(spark, folder, root=args.root) for folder in (args.clicks, args.orders)]
+    _serve(FileDelivery(spark, args.folder, *options.topics(spark, args)), labelled(*lines), args)
+
+
 def ingest_clicks(spark: SparkSession, args: Namespace) -> None:
     """Append click text files to a typed table, stored by day, as they land."""
     _serve(ClickIngest(spark, args.folder), stream_lines(spark, args.files, root=args.root), args)
@@ -148,6 +157,11 @@ def register(commands) -> None:
     options.add_topic_options(parser, required=False)
     options.add_store_options(parser)
 
+    parser = _add_stream(commands, "deliver", deliver)
+    options.add_locations(parser, "clicks", "orders")
+    options.add_topic_options(parser)
+    options.add_root(parser)
+
     parser = _add_stream(commands, "ingest-clicks", ingest_clicks)
     options.add_locations(parser, "files")
     options.add_root(parser)

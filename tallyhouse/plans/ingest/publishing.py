@@ -1,7 +1,7 @@
 """Click and order files as messages keyed by uid.
 
 Fields pass unchecked: judging their content is left to the consumers. Each message also proposes
-a position, its file as the partition and its line as the offset, for a folder topic to use.
+a position, its file as the partition and its line as the offset, by which a topic keeps its order.
 """
 
 from __future__ import annotations
@@ -69,4 +69,5 @@ def _messages(records: DataFrame, *value_fields: str) -> DataFrame:
         F.concat_ws(",", *value_fields).alias("msg_value"),
         F.xxhash64("file_name").alias("partition_id"),
         F.col("line_no").alias("msg_offset"),
+        "file_name",
     )

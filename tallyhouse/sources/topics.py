@@ -34,7 +34,7 @@ class Topic(Protocol):
     """Where keyed messages are published and consumed."""
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
-        """Send the messages; any failure is raised."""
+        """Send the messages, those of one key and partition by offset; any failure is raised."""
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
@@ -108,7 +108,7 @@ class KafkaTopic:
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        records = to_kafka_records(messages)
         records.write.format("kafka").options(**self.options, topic=self.name).save()
 
     def read(self, starting_offsets: str = BEGINNING) -> DataFrame:
@@ -154,6 +154,17 @@ def start_time(start: str) -> datetime:
     return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
 
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as the connector's columns.
+
+    A broker keeps the order of one producer only, so one task sends all that a key has in one
+    proposed partition, such as a file. A hot key's other partitions go to other tasks.
+    """
+    sent_by = messages.repartition("partition_id", "msg_key")
+    in_order = sent_by.sortWithinPartitions("partition_id", "msg_offset")
+    return in_order.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The connector's columns as messages."""
     return records.select(

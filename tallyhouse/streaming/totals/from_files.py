@@ -6,45 +6,19 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.ingest.publishing import click_messages, order_messages, unpublishable
-from tallyhouse.scratch import cached, new_folder
-from tallyhouse.sinks.folders import AppendTable, Batch
+from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.results import ResultStore, ResultTable
-from tallyhouse.sources.feeds import REJECTED_LINES
 from tallyhouse.sources.messages import CLICK_TOPIC, ORDER_TOPIC, labelled
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.text_files import number_lines
 from tallyhouse.sources.topics import FolderTopic, Topic
-from tallyhouse.streaming.job import BATCH_INTERVAL, BatchwiseJob, TableReader
+from tallyhouse.streaming.job import BATCH_INTERVAL, TableReader
+from tallyhouse.streaming.landing.delivery import FilePublisher
 from tallyhouse.streaming.totals.result_table import RunningTotals
 
 
-class FilePublisher(BatchwiseJob):
-    """Publishes lines, labelled with the topic they are meant for, as keyed messages."""
-
-    def __init__(self, spark: SparkSession, folder: str, click_topic: Topic, order_topic: Topic):
-        super().__init__(spark, folder)
-        self.click_topic = click_topic
-        self.order_topic = order_topic
-        self.rejected = AppendTable(spark, f"{folder}/quarantine/lines", REJECTED_LINES)
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            lines = number_lines(rows)
-            clicks = lines.where(F.col("topic") == CLICK_TOPIC)
-            orders = lines.where(F.col("topic") == ORDER_TOPIC)
-            self.rejected.append(unpublishable(clicks, orders), batch)
-            self.click_topic.publish(click_messages(clicks), batch)
-            self.order_topic.publish(order_messages(orders), batch)
-
-    def result(self) -> DataFrame:
-        return labelled(self.click_topic.read(), self.order_topic.read())
-
-
 class FilesToTotals:
     """A publisher and a consumer, each with its own checkpoint, joined by two topics.
 
