@@ -12,6 +12,7 @@ from tallyhouse.functions.keys import ROW_NUMBER_DIGITS
 from tallyhouse.plans.export.cell_files import export_files
 from tallyhouse.plans.export.pairs import KeyedPairs
 from tallyhouse.plans.export.puts import COPIES, PUT_ROWS, put_user_orders
+from tallyhouse.plans.ingest.folder_sync import SyncedOrders
 from tallyhouse.plans.ingest.publishing import click_messages, order_messages, publish_files
 from tallyhouse.plans.ingest.typed_tables import load_order_folder, load_user_files, order_table
 from tallyhouse.plans.store.loads import CellTable
@@ -99,6 +100,15 @@ def ingest_orders(spark: SparkSession, args: Namespace) -> None:
     options.report(rows=orders.count(), rejected=quarantine.counts)
 
 
+def sync_orders(spark: SparkSession, args: Namespace) -> None:
+    """Bring an order table in step with a tree of text files, reading only those that changed."""
+    quarantine, table = Quarantine(spark, args.quarantine), SyncedOrders(spark, args.table)
+    files = table.sync(args.root, quarantine)
+    if args.compact:
+        table.compact()
+    options.report(files=files, rejected=quarantine.counts)
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish click and order text files as keyed messages on their two topics."""
     quarantine = Quarantine(spark, args.quarantine)
@@ -175,6 +185,10 @@ def register(commands) -> None:
         options.add_locations(parser, "files", "table", "quarantine")
         options.add_root(parser)
 
+    parser = options.add_command(commands, "sync-orders", sync_orders)
+    options.add_locations(parser, "root", "table", "quarantine")
+    parser.add_argument("--compact", action="store_true", help="then rewrite it without old rows")
+
     parser = options.add_command(commands, "publish", publish)
     options.add_locations(parser, "clicks", "orders", "quarantine")
     options.add_topic_options(parser)

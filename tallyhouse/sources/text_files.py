@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.locations import Location
+from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.replay import file_stream_reader
 
@@ -22,12 +23,37 @@ _SPLIT = ["file_path", "split_start"]
 # At three numbers per split, this covers 250 TB of large files without shuffling a line.
 _MAX_BROADCAST_SPLITS = 2_000_000
 
+_PATH_BUCKETS = 2**16
+
 
 def read_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of every line of the files under a folder."""
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    # Numbering reads the lines twice, and two scans cut files differently if executors come or go.
-    return number_lines(materialize(_with_serial(_with_origin(text, folder, root))))
+    return _numbered(_with_origin(spark.read.text(folder, recursiveFileLookup=True), folder, root))
+
+
+def file_stamps(spark: SparkSession, root: str) -> DataFrame:
+    """``file_name``, ``file_path``, ``size`` and ``modified_ms`` of a tree's non-empty files."""
+    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    stamps = files.where(F.col("length") > 0).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("length").alias("size"),
+        F.unix_millis("modificationTime").alias("modified_ms"),
+    )
+    return stamps.select(_file_name(spark, root, root), "*")
+
+
+def read_lines_of(files: DataFrame, root: str) -> DataFrame:
+    """``read_lines`` for one or more of a tree's ``file_stamps``.
+
+    The scan is told the hash buckets of their paths, which unlike the paths are of bounded number,
+    and opens no file in any other bucket.
+    """
+    spark = files.sparkSession
+    bucket = f"pmod(xxhash64(file_path), {_PATH_BUCKETS})"
+    wanted = ", ".join(str(row[0]) for row in files.selectExpr(bucket).distinct().collect())
+    text = spark.read.text(root, recursiveFileLookup=True)
+    near = _with_origin(text, root, root).where(f"{bucket} IN ({wanted})")
+    return lookup(_numbered(near), files.select("file_name"), ["file_name"], "left_semi")
 
 
 def stream_lines(
@@ -74,6 +100,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.drop(*_SPLIT, *split_key, "serial", "shift")
 
 
+def _numbered(scanned: DataFrame) -> DataFrame:
+    # Numbering reads the lines twice, and two scans cut files differently if executors come or go.
+    return number_lines(materialize(_with_serial(scanned)))
+
+
 def _with_origin(text: DataFrame, folder: str, root: str | None) -> DataFrame:
     lines = text.select(
         F.col("_metadata.file_path").alias("file_path"),
