@@ -19,7 +19,7 @@ from tallyhouse.scratch import materialize, short_lived_steps
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.feeds import ORDER_FEED
-from tallyhouse.sources.text_files import file_stamps, read_lines_of
+from tallyhouse.sources.text_files import file_stamps, read_lines, read_lines_of
 
 LOADED_FILES = "file_name string, size bigint, modified_ms bigint, load_id string"
 
@@ -36,7 +36,9 @@ class SyncedOrders:
 
     def read(self) -> DataFrame:
         """The orders of the files as the last finished run found them."""
-        return self._current(self.loads.read()).drop("load_id")
+        # The list comes first: one committed later could name a load that these rows lack.
+        files = self.files.read()
+        return _listed_in(files, self.loads.read()).drop("load_id")
 
     def sync(self, root: str, quarantine: Quarantine) -> dict[str, int]:
         """Bring the table in step with the tree, and count the files by what became of them.
@@ -47,12 +49,11 @@ class SyncedOrders:
         with short_lived_steps():
             known = self.files.read()
             listed = materialize(file_stamps(self.spark, root).join(known, _STAMP, "left"))
-            fresh = listed.where(F.col("load_id").isNull())
             files, unchanged = listed.select(F.count("*"), F.count("load_id")).first()
             dropped = known.join(listed, "file_name", "left_anti").count()
             loaded, load_id = files - unchanged, uuid.uuid4().hex
             if loaded:
-                lines = read_lines_of(fresh, root)
+                lines = _unloaded_lines(listed, root, are_all_new=not unchanged)
                 quarantine.keep("lines", ORDER_FEED.rejected(lines))
                 self.loads.append(typed_orders(lines).withColumn("load_id", F.lit(load_id)))
             if loaded or dropped:
@@ -61,8 +62,16 @@ class SyncedOrders:
 
     def compact(self) -> None:
         """Rewrite the table without the hidden rows: those of replaced files and of failed runs."""
-        self.loads.update(self._current)
+        self.loads.update(lambda rows: _listed_in(self.files.read(), rows))
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        keys = ["file_name", "load_id"]
-        return lookup(rows, self.files.read().select(keys), keys, "left_semi").select(rows.columns)
+
+def _unloaded_lines(listed: DataFrame, root: str, are_all_new: bool) -> DataFrame:
+    if are_all_new:
+        return read_lines(listed.sparkSession, root, root)
+    # Written so that their true size, not the whole tree's, decides how they are joined.
+    return read_lines_of(materialize(listed.where(F.col("load_id").isNull())), root)
+
+
+def _listed_in(files: DataFrame, rows: DataFrame) -> DataFrame:
+    keys = ["file_name", "load_id"]
+    return lookup(rows, files.select(keys), keys, "left_semi").select(rows.columns)
