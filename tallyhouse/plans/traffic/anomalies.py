@@ -48,8 +48,9 @@ def _with_baseline(hourly: DataFrame) -> DataFrame:
     """
     sent = hourly.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
     target = (F.col("hour_start") + F.col("days_ago") * span(DAY)).alias("hour_start")
-    own = F.max(F.when(F.col("days_ago") == 0, F.col("count")))
-    earlier = F.collect_list(F.when(F.col("days_ago") > 0, F.col("count")))
-    median = F.get(F.sort_array(earlier, asc=False), BASELINE_DAYS // 2)
-    hours = sent.groupBy("pid", target).agg(own.alias("clicks"), median.alias("baseline"))
-    return hours.fillna(0, ["clicks", "baseline"])
+    own, *earlier = [
+        F.max(F.when(F.col("days_ago") == days, F.col("count")).otherwise(0))
+        for days in range(BASELINE_DAYS + 1)
+    ]
+    median = F.sort_array(F.array(earlier))[BASELINE_DAYS // 2]
+    return sent.groupBy("pid", target).agg(own.alias("clicks"), median.alias("baseline"))
