@@ -35,7 +35,7 @@ def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     """Write a folder that must not exist yet, and return its rows as written."""
     if not write_once(rows, path, partition_by):
         raise FileExistsError(f"output location exists already: {path}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return read_folders(rows.sparkSession, [path], rows.schema)
 
 
 def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
@@ -86,6 +86,10 @@ class AppendTable:
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """The rows of any number of Parquet folders, with the columns in the schema's order."""
     if not paths:
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in schema]
         return spark.range(1).selectExpr(nulls).limit(0)
-    return spark.read.schema(schema).parquet(*paths).select(schema.names)
+    return spark.read.schema(schema).parquet(*paths).select(*map(_quoted, schema.names))
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
