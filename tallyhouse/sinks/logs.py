@@ -38,8 +38,15 @@ class LatestLog(SnapshotTable):
 class ChangeLog(SnapshotTable):
     """A set of rows, logged with a ``sign`` of 1 when they enter it and of -1 when they leave."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part_by: Column):
-        super().__init__(spark, path, f"{schema}, sign bigint", part_by)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        part_by: Column,
+        timed_by: str | None = None,
+    ):
+        super().__init__(spark, path, f"{schema}, sign bigint", part_by, timed_by=timed_by)
         self.columns = self.schema.names[:-1]
 
     def current(self, entries: DataFrame | None = None) -> DataFrame:

@@ -16,13 +16,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.functions.times import HOUR
+from tallyhouse.functions.times import HOUR, second_number
 from tallyhouse.locations import Location
 from tallyhouse.sinks.folders import Batch, read_folders
 
 _PART = "part"
+_SECOND = "stored_second"
 _WHOLE = "all"
 _NO_VALUE = "none"
 _MAX_FOLDERS_PER_PART = 32
@@ -63,6 +64,9 @@ class SnapshotTable:
     rewrites only the parts it names. Data that this object wrote is removed ``keep_seconds`` after
     it was superseded, which is how long a read may take. What earlier runs left is only listed, by
     ``unused_folders``.
+
+    ``timed_by`` names a timestamp from which on rows are often asked for. Spark pushes no filter on
+    a timestamp without a zone into Parquet, so its second is also stored, as a hidden number.
     """
 
     def __init__(
@@ -72,12 +76,14 @@ class SnapshotTable:
         schema: str,
         part_by: Column | None = None,
         keep_seconds: float = 6 * HOUR,
+        timed_by: str | None = None,
     ):
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.part_by = part_by
         self.keep_seconds = keep_seconds
+        self.timed_by = timed_by
         self._own_versions: list[int] = []
         self._own_writes: dict[str, float] = {}
 
@@ -85,6 +91,15 @@ class SnapshotTable:
         """The stored rows, of all parts or of the named ones."""
         return self._rows(self._latest().folders(parts))
 
+    def read_since(self, parts: Collection[str], second: Column | int) -> DataFrame:
+        """The rows of these parts but those timed before a constant ``second_number``.
+
+        Files and pages that hold only such rows are skipped unread.
+        """
+        timed = StructType([*self.schema, StructField(_SECOND, LongType())])
+        rows = read_folders(self.spark, self._paths(self._latest().folders(parts)), timed)
+        return rows.where((F.col(_SECOND) >= second) | F.isnull(_SECOND)).drop(_SECOND)
+
     def exists(self) -> bool:
         return bool(self._versions())
 
@@ -202,12 +217,16 @@ class SnapshotTable:
         """
         folder = self.root / f"data/{write_id}"
         rows = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema])
+        if self.timed_by:
+            rows = rows.withColumn(_SECOND, second_number(self.timed_by))
         if self.part_by is None:
             rows.write.parquet(folder.path)
             return {_WHOLE: write_id}
         parted = rows.withColumn(_PART, _part_name(self.part_by))
         if gather:
             parted = parted.hint("rebalance", _PART)
+        if self.timed_by:
+            parted = parted.sortWithinPartitions(_PART, _SECOND)
         parted.write.partitionBy(_PART).parquet(folder.path)
         names = [name for name in folder.names() if name.startswith(f"{_PART}=")]
         return {unquote(name.partition("=")[2]): f"{write_id}/{name}" for name in names}
@@ -224,8 +243,10 @@ class SnapshotTable:
                 del self._own_writes[write_id]
 
     def _rows(self, folders: Collection[str]) -> DataFrame:
-        paths = [f"{self.root.path}/data/{folder}" for folder in sorted(folders)]
-        return read_folders(self.spark, paths, self.schema)
+        return read_folders(self.spark, self._paths(folders), self.schema)
+
+    def _paths(self, folders: Collection[str]) -> list[str]:
+        return [f"{self.root.path}/data/{folder}" for folder in sorted(folders)]
 
     def _versions(self) -> list[int]:
         names = (self.root / "snapshots").names()

@@ -20,7 +20,7 @@ from tallyhouse.sources.messages import POSITION, placed_orders
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.job import BatchwiseJob, TableReader
-from tallyhouse.streaming.state import SumLog
+from tallyhouse.streaming.state import SumLog, rows_from
 
 _LEDGER = (
     "uid string, arrived_at timestamp_ntz, partition_id bigint, msg_offset bigint, "
@@ -45,9 +45,13 @@ class LimitAlerts(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, users: TableReader):
         super().__init__(spark, folder)
         self.users = users
-        self.ledger = SnapshotTable(spark, f"{folder}/ledger", _LEDGER, F.to_date("arrived_at"))
+        self.ledger = SnapshotTable(
+            spark, f"{folder}/ledger", _LEDGER, F.to_date("arrived_at"), timed_by="arrived_at"
+        )
         self.balances = SumLog(spark, f"{folder}/balances", _BALANCES, ["uid"])
-        self.alerts = ChangeLog(spark, f"{folder}/alerts", _ALERTS, F.to_date("alerted_at"))
+        self.alerts = ChangeLog(
+            spark, f"{folder}/alerts", _ALERTS, F.to_date("alerted_at"), timed_by="alerted_at"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         orders = placed_orders(stream.where(F.col("msg_key").isNotNull()))
@@ -60,13 +64,12 @@ class LimitAlerts(BatchwiseJob):
                 return
             self.ledger.append(rows, batch)
             self.balances.add(rows.withColumn("order_count", F.lit(1)), batch)
-        days = [day for day in self.ledger.parts() if day >= since.split()[0]]
-        recent = self.ledger.read(days).where(F.col("arrived_at") >= moment(since))
+        recent = materialize(rows_from(self.ledger, since))
         stands = F.col("alerted_at") < moment(since)
         alerted = self.alerts.current(narrowed(self.alerts.read().where(stands), recent, ["uid"]))
         at_risk = materialize(self._at_risk(recent).join(alerted, "uid", "left_anti"))
         raised = _first_overruns(lookup(recent, at_risk, ["uid"], "inner"))
-        in_question = self.alerts.current(self.alerts.read(days).where(~stands))
+        in_question = self.alerts.current(rows_from(self.alerts, since))
         self.alerts.replace(in_question, raised, batch)
 
     def result(self) -> DataFrame:

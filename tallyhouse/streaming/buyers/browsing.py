@@ -15,7 +15,7 @@ from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.messages import labelled, shop_events
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.streaming.job import BatchwiseJob
-from tallyhouse.streaming.state import days_around, sharing_keys
+from tallyhouse.streaming.state import period_around, sharing_keys
 
 _CLICKS = "uid string, at timestamp_ntz"
 _MATCHED_ORDERS = (
@@ -28,7 +28,7 @@ class ClicksBeforeOrder(BatchwiseJob):
     """Matches labelled messages of both topics, whichever of them runs ahead.
 
     A new order is matched with all clicks so far, and a stored order with the new clicks only, so
-    each click meets each order exactly once. Only the days within reach are read, and only the
+    each click meets each order exactly once. Only the time within reach is read, and only the
     orders that gain a click are written again.
     """
 
@@ -37,8 +37,9 @@ class ClicksBeforeOrder(BatchwiseJob):
             raise ValueError("orders look back a day at most")
         super().__init__(spark, folder)
         self.reach = reach
-        self.clicks = SnapshotTable(spark, f"{folder}/clicks", _CLICKS, F.to_date("at"))
-        self.orders = ChangeLog(spark, f"{folder}/orders", _MATCHED_ORDERS, F.to_date("at"))
+        day = F.to_date("at")
+        self.clicks = SnapshotTable(spark, f"{folder}/clicks", _CLICKS, day, timed_by="at")
+        self.orders = ChangeLog(spark, f"{folder}/orders", _MATCHED_ORDERS, day, timed_by="at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return shop_events(stream).drop("pid")
@@ -48,10 +49,10 @@ class ClicksBeforeOrder(BatchwiseJob):
         new_orders = events.where("is_order")
         new_clicks = events.where(~F.col("is_order")).select("uid", "at")
         self.clicks.append(new_clicks, batch)
-        in_reach = self.clicks.read(days_around(new_orders, "at", before=self.reach))
+        in_reach = self.clicks.read_since(*period_around(new_orders, "at", before=self.reach))
         for_new = narrowed(in_reach, new_orders, ["uid"])
 
-        near = self.orders.read(days_around(new_clicks, "at", after=self.reach))
+        near = self.orders.read_since(*period_around(new_clicks, "at", after=self.reach))
         stored = materialize(self.orders.current(sharing_keys(near, new_clicks, ["uid"])))
         for_stored = narrowed(new_clicks, stored, ["uid"])
         matched = self._matched(_sides(new_orders, stored), _sides(for_new, for_stored))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, MINUTE, moment, slot_start, span
+from tallyhouse.functions.times import HOUR, MINUTE, slot_start, span
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import Batch
@@ -14,7 +14,7 @@ from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.messages import page_clicks, timed_clicks
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.streaming.job import BatchwiseJob
-from tallyhouse.streaming.state import SumLog, SumTable, sharing_keys
+from tallyhouse.streaming.state import SumLog, SumTable, rows_from, sharing_keys
 
 
 class ClickHistory(BatchwiseJob):
@@ -33,6 +33,7 @@ class ClickHistory(BatchwiseJob):
             f"{folder}/log",
             "pid string, interval_start timestamp_ntz, clicks bigint, running_clicks bigint",
             part_by=F.to_date("interval_start"),
+            timed_by="interval_start",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -45,8 +46,7 @@ class ClickHistory(BatchwiseJob):
         if since is None:
             return
         self.totals.add(fresh, batch)
-        days = [day for day in self.log.parts() if day >= since.split()[0]]
-        since_then = self.log.read(days).where(F.col("interval_start") >= moment(since))
+        since_then = rows_from(self.log, since)
         stored = materialize(self.log.current(sharing_keys(since_then, fresh, ["pid"])))
         self.log.replace(stored, self._recounted(stored, fresh), batch)
 

@@ -8,27 +8,46 @@ Nothing accumulates in executor memory, and losing an executor loses no state.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.times import HOUR, span
+from tallyhouse.functions.times import HOUR, moment, second_number, span
 from tallyhouse.operators.joins import lookup, narrowed
 from tallyhouse.operators.runs import merge_runs, short_runs
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.logs import ChangeLog
-from tallyhouse.sinks.snapshots import SnapshotTable, part_names
+from tallyhouse.sinks.snapshots import SnapshotTable
 
 _LONG_RUN = 4 * HOUR
 _LONG_RUNS_PART = "long"
 
 
-def days_around(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> set[str]:
-    """The parts for all days from ``before`` seconds ahead of a row's time to ``after`` it."""
+class Period(NamedTuple):
+    """The time that a batch reaches: its ``days``, and the number of its ``first_second``."""
+
+    days: set[str]
+    first_second: int
+
+
+def period_around(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> Period:
+    """All time from ``before`` seconds ahead of a row's time to ``after`` it."""
     first, last = F.to_date(F.col(time) - span(before)), F.to_date(F.col(time) + span(after))
-    return part_names(rows, F.explode(F.sequence(first, last)))
+    day = F.explode(F.sequence(first, last)).alias("day")
+    reached = rows.select(day, second_number(time).alias("second"))
+    by_day = reached.groupBy("day").agg(F.min("second").alias("second"))
+    earliest = dict(by_day.select(F.col("day").cast("string"), "second").collect())
+    return Period(set(earliest), min(earliest.values(), default=0) - before)
+
+
+def rows_from(table: SnapshotTable, start: str) -> DataFrame:
+    """The rows timed at ``start`` or later, of a table stored by the day of that time."""
+    days = [day for day in table.parts() if day >= start.split()[0]]
+    recent = table.read_since(days, second_number(moment(start)))
+    return recent.where(F.col(table.timed_by) >= moment(start))
 
 
 def sharing_keys(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,8 +100,9 @@ class SumLog(SumTable):
 class RunTable(ChangeLog):
     """Runs of events per key (see ``operators.runs``), stored by the day on which they start.
 
-    The few runs that last for hours, those of robots and shared accounts, are stored apart and
-    looked at for every batch. Any other run that an event can join starts shortly before it.
+    The few runs that last for hours, those of robots and shared accounts, are stored apart. Any
+    other run that an event can join starts shortly before it. Runs of either kind that ended more
+    than a gap before a batch's earliest event are not read.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: str, event: str, gap: int):
@@ -90,7 +110,7 @@ class RunTable(ChangeLog):
         is_long = F.col("last.at") > F.col("first.at") + span(_LONG_RUN)
         part = F.when(is_long, _LONG_RUNS_PART).otherwise(F.to_date("first.at").cast("string"))
         schema = f"{keys}, first struct<{event}>, last struct<{event}>, events bigint"
-        super().__init__(spark, path, schema, part)
+        super().__init__(spark, path, schema, part, timed_by="last.at")
         self.keys = StructType.fromDDL(keys).names
         self.event_fields = StructType.fromDDL(event).names
         self.gap = gap
@@ -99,7 +119,7 @@ class RunTable(ChangeLog):
         """Extend, join and open runs with a batch of events, however late they are."""
         fresh = materialize(short_runs(events, self.keys, F.struct(self.event_fields), self.gap))
         # A short run ends less than one gap after it starts.
-        days = days_around(fresh, "first.at", before=self.gap + _LONG_RUN, after=2 * self.gap)
-        near = sharing_keys(self.read(days | {_LONG_RUNS_PART}), fresh, self.keys)
-        old = materialize(self.current(near))
+        starts = period_around(fresh, "first.at", before=self.gap + _LONG_RUN, after=2 * self.gap)
+        near = self.read_since(starts.days | {_LONG_RUNS_PART}, starts.first_second + _LONG_RUN)
+        old = materialize(self.current(sharing_keys(near, fresh, self.keys)))
         self.replace(old, merge_runs(old.unionByName(fresh), self.keys, self.gap), batch)

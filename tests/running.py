@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from unittest import mock
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import sizing, skew
 
@@ -37,6 +37,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows a plan without a shuffle takes out of its files, before any filter."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
     """The outcome of ``check(name)`` for each selected test that uses the requesting fixture.
 

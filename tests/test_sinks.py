@@ -16,8 +16,10 @@ from tallyhouse.sinks.keyed import hbase_target
 from tallyhouse.sinks.logs import ChangeLog
 from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.snapshots import SnapshotTable
-from tallyhouse.streaming.state import SumLog
+from tallyhouse.streaming.state import SumLog, rows_from
 from tests.checking import rows_of
+from tests.running import scanned_rows
+from tests.shops import at
 
 
 def ids(rows) -> list[int]:
@@ -37,6 +39,10 @@ class TestFolders:
             write_new(spark.range(1), str(tmp_path))
         assert [path.name for path in tmp_path.iterdir()] == ["mine"]
 
+    def test_column_names_are_taken_literally(self, spark, tmp_path):
+        rows = spark.range(1).select("id", "id").toDF("page.url", "it`s")
+        assert write_new(rows, f"{tmp_path}/out").columns == rows.columns
+
     def test_a_failed_write_leaves_nothing(self, spark, tmp_path):
         with pytest.raises(PySparkException, match="disk full"):
             write_new(failing(spark), f"{tmp_path}/out")
@@ -201,3 +207,26 @@ def test_a_change_log_tells_its_last_entries_across_merges(spark, tmp_path, monk
         log.replace(log.current(), spark.range(first + 1, first + 4), Batch("w", first))
         assert rows_of(log.last_entries()) == [(first, -1), (first + 3, 1)]
     assert ids(log.current()) == [3, 4, 5]
+
+
+class TestTimedTables:
+    @staticmethod
+    def table(spark, folder, timed_by="at"):
+        schema = "id bigint, at timestamp_ntz"
+        return SnapshotTable(spark, str(folder), schema, F.to_date("at"), timed_by=timed_by)
+
+    @staticmethod
+    def half_seconds(spark, count):
+        time = f"TIMESTAMP_NTZ '{at(0)}' + id * INTERVAL '0.5' SECOND AS at"
+        return spark.range(count).selectExpr("id", time).orderBy(F.hash("id"))
+
+    def test_earlier_rows_of_the_same_file_are_skipped_unread(self, spark, tmp_path):
+        table = self.table(spark, tmp_path)
+        table.append(self.half_seconds(spark, 150_000))
+        recent = rows_from(table, str(at(74_998.5)))
+        assert scanned_rows(recent) <= 20_000
+        assert ids(recent) == [149_997, 149_998, 149_999]
+
+    def test_rows_stored_without_their_second_are_still_found(self, spark, tmp_path):
+        self.table(spark, tmp_path, timed_by=None).append(self.half_seconds(spark, 5))
+        assert ids(rows_from(self.table(spark, tmp_path), str(at(1.5)))) == [3, 4]

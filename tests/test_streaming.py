@@ -13,6 +13,7 @@ from tallyhouse.catalog import table_jobs
 from tallyhouse.locations import Location
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.results import ResultTable
+from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.messages import labelled
 from tallyhouse.sources.replay import stream_folder
 from tallyhouse.sources.tables import MESSAGES, USER_UPDATES, USERS
@@ -33,7 +34,7 @@ from tallyhouse.streaming.totals.from_files import FilesToTotals
 from tallyhouse.streaming.totals.resends import SpendWithoutResends
 from tallyhouse.streaming.totals.result_table import RunningTotals
 from tests.checking import assert_same_rows, expected_of, rows_of
-from tests.running import side_by_side
+from tests.running import scanned_rows, side_by_side
 from tests.shops import at, click, frame, messages, order, write_files
 
 HOUR, DAY = 3600, 86400
@@ -236,12 +237,11 @@ def updates(spark, users: int, second: int):
     return frame(spark, USER_UPDATES, rows)
 
 
-@pytest.fixture(scope="module")
-def rows_written_by_a_small_batch(request, spark, tmp_path_factory):
-    """Per job: on the state that 500 users left within the same minute, and on that of 5,000."""
+def jobs_with_history(spark) -> dict[str, tuple]:
+    """Each job's type, and what makes a batch for it from a number of users and a second."""
     clicks, orders = partial(visits, spark, click), partial(visits, spark, order)
     with_users = {"users": partial(all_users, spark)}
-    jobs = {
+    return {
         "users": (UserUpsert, partial(updates, spark)),
         "sessions": (ClickSessions, clicks),
         "history": (ClickHistory, clicks),
@@ -250,6 +250,12 @@ def rows_written_by_a_small_batch(request, spark, tmp_path_factory):
         "browsing": (ClicksBeforeOrder, lambda *size: labelled(clicks(*size), orders(*size))),
     }
 
+
+@pytest.fixture(scope="module")
+def rows_written_by_a_small_batch(request, spark, tmp_path_factory):
+    """Per job: on the state that 500 users left within the same minute, and on that of 5,000."""
+    jobs = jobs_with_history(spark)
+
     def written(name, stored_users):
         (job_type, batch_of), folder, sizes = jobs[name], tmp_path_factory.mktemp(name), []
         job = job_type(spark, str(folder))
@@ -267,6 +273,33 @@ def test_a_late_batch_writes_no_more_on_ten_times_the_state(rows_written_by_a_sm
     assert 100 <= on_small_state == on_large_state <= 500
 
 
+@pytest.fixture(scope="module")
+def history_read_by_a_timely_batch(request, spark, tmp_path_factory):
+    """Per job, the rows of each scan that 100 users cause two hours after 3,000 came."""
+    read_since, this_run = SnapshotTable.read_since, threading.local()
+
+    def counted(table, *period):
+        this_run.scans.append(scanned_rows(read_since(table, *period)))
+        return read_since(table, *period)
+
+    def scans(name):
+        job_type, batch_of = jobs_with_history(spark)[name]
+        job = job_type(spark, str(tmp_path_factory.mktemp(name)))
+        for number, rows in enumerate([batch_of(3000, 30), batch_of(100, 2 * HOUR)]):
+            this_run.scans = []
+            job.apply(job.prepare(rows), Batch("w", number))
+        return this_run.scans
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SnapshotTable, "read_since", counted)
+        return side_by_side(request, scans)
+
+
+@pytest.mark.parametrize("name", ["sessions", "history", "resends", "alerts", "browsing"])
+def test_a_timely_batch_skips_the_earlier_hours_of_its_day(history_read_by_a_timely_batch, name):
+    assert max(history_read_by_a_timely_batch[name].result()) <= 100
+
+
 class TestStartPosition:
     @pytest.mark.parametrize(
         ("start", "clicks"), [("earliest", 4), ("latest", 1), (str(at(5)), 3), (str(at(DAY)), 1)]
