@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -13,24 +13,35 @@ from tallyhouse.cli import batch, streams, tables
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands; each sets ``run`` to the function that carries it out."""
+    """The parser of all the shop's commands."""
+    registrars = [module.register for module in (batch, streams, tables)]
+    return command_parser("tallyhouse", tallyhouse.__doc__, *registrars)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one of the shop's commands."""
+    execute(build_parser(), argv)
+
+
+def command_parser(name: str, description: str, *registrars: Callable) -> argparse.ArgumentParser:
+    """A parser of the commands that the registrars add; each sets ``run`` to its function."""
     parser = argparse.ArgumentParser(
-        prog="tallyhouse",
-        description=tallyhouse.__doc__,
+        prog=name,
+        description=description,
         epilog="@FILE stands for the arguments in that file, one per line.",
         fromfile_prefix_chars="@",
     )
     parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web pages")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for module in (batch, streams, tables):
-        module.register(commands)
+    for register in registrars:
+        register(commands)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def execute(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
     """Run one command. No error is caught, so a failed job ends the process as failed."""
-    args = build_parser().parse_args(argv)
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(tallyhouse.__name__).setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"tallyhouse {args.command}")
+    builder = SparkSession.builder.appName(f"{parser.prog} {args.command}")
     args.run(builder.config("spark.ui.enabled", args.spark_ui).getOrCreate(), args)
