@@ -11,17 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.definitions import definition_of, with_shared_terms
-from tallyhouse.sources.tables import SCHEMAS, table_path
 
 _LIST_OF_TEXT = pa.list_(pa.string())
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = table_path(data_dir, name)
-            files = f"{path}/*.parquet" if Path(path).is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
