@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    spark-submit corpus_pipeline.py --data TABLES --output FOLDER
+    spark-submit corpus_pipeline.py --data TABLES --output FOLDER [--stages FOLDER]
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables
 that holds ``labels`` and ``benchmark``. All but the last return documents with the columns that
@@ -16,14 +16,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.cli.options import report
 from tallyhouse.llm.corpus import read_corpus_table
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.line_dedup import drop_repeated_lines
 from tallyhouse.llm.quality import keep_quality
 from tallyhouse.llm.queries import pack_for_training, quality_ratios
 from tallyhouse.llm.simhash import drop_near_duplicates
-from tallyhouse.scratch import result_of
-from tallyhouse.sinks.folders import refuse_existing, write_new
+from tallyhouse.locations import Location
+from tallyhouse.scratch import result_of, short_lived_steps
+from tallyhouse.sinks.folders import appearing_whole, refuse_existing, write_new
+
+_SOURCE_NOTE = "source.txt"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,15 +72,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _after(spark, sf_dir, STAGES)
 
 
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but the documents that each filtering stage keeps stay in ``folder``.
+
+    A stage whose result is there is not run again, so a run that failed goes on where it stopped.
+    Each stage's rows in and out are printed. A folder that was begun on other tables is refused;
+    tables that changed in place are not noticed, and need a new folder.
+    """
+    _claim(Location(spark, folder), Location(spark, sf_dir).full_path())
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    *filters, (_, last) = STAGES
+    for number, (name, stage) in enumerate(filters, start=1):
+        result = Location(spark, folder) / f"{number}-{name}"
+        if not (reused := result.exists()):
+            with short_lived_steps():
+                write_new(stage(spark, docs, sf_dir), result.path)
+        given, docs = docs, spark.read.parquet(result.path)
+        report(stage=name, rows_in=given.count(), rows_out=docs.count(), reused=reused)
+    return last(spark, docs, sf_dir)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline on a folder of tables, and write the packed pieces to a new folder."""
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
     parser.add_argument("--output", required=True, metavar="FOLDER")
+    parser.add_argument("--stages", metavar="FOLDER", help="keep each stage here, and resume")
     args = parser.parse_args(arguments)
     spark = SparkSession.builder.config("spark.ui.enabled", False).getOrCreate()
     refuse_existing(spark, args.output)
-    write_new(run(spark, args.data), args.output)
+    pieces = resume(spark, args.data, args.stages) if args.stages else run(spark, args.data)
+    report(pieces=write_new(pieces, args.output).count())
+
+
+def _claim(folder: Location, source: str) -> None:
+    """Make the folder with a note of its ``source``, or make sure that it has that note."""
+    if not folder.exists():
+        with appearing_whole(folder.spark, folder.path) as staged:
+            (Location(folder.spark, staged) / _SOURCE_NOTE).write_text(source)
+    note = folder / _SOURCE_NOTE
+    if not note.exists() or note.read_text() != source:
+        raise FileExistsError(f"{folder.path} exists, and does not hold stages of {source}")
 
 
 def _after(spark: SparkSession, sf_dir: str, stages: Sequence[tuple]) -> DataFrame:
