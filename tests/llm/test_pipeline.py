@@ -1,9 +1,11 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
+import json
 import random
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
@@ -53,6 +55,33 @@ def test_the_sample_ends_as_full_sequences(spark, sample_tables, tmp_path):
     assert (sequences.length != sequences.tier).sum() <= 1
 
 
+def test_a_failed_run_goes_on_where_it_stopped(spark, tmp_path, monkeypatch, capsys):
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            begun.append(doc_id)
+            if begun == [1, 2]:
+                return docs.where("raise_error('power cut') IS NULL")
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    begun, folder = [], f"{tmp_path}/stages"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in (1, 2, 3)])
+    tables = write_corpus(tmp_path, documents=[(n, "a", "en", "web", 1) for n in (1, 2, 3, 4)])
+    with pytest.raises(PySparkException, match="power cut"):
+        corpus_pipeline.resume(spark, tables, folder)
+    corpus_pipeline.main(["--data", tables, "--output", f"{tmp_path}/out", "--stages", folder])
+    assert begun == [1, 2, 2, 3]
+    assert [row.doc_id for row in spark.read.parquet(f"{tmp_path}/out").collect()] == [4]
+    assert list(map(json.loads, capsys.readouterr().out.splitlines()))[1:3] == [
+        {"stage": "without_1", "rows_in": 4, "rows_out": 3, "reused": True},
+        {"stage": "without_2", "rows_in": 3, "rows_out": 2, "reused": False},
+    ]
+    for other_tables, taken in [(f"{tmp_path}/other", folder), (tables, tables)]:
+        with pytest.raises(FileExistsError, match="does not hold stages"):
+            corpus_pipeline.resume(spark, other_tables, taken)
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
 
