@@ -30,6 +30,7 @@ from tallyhouse.llm.tokenizing import BatchEncoder
 from tallyhouse.operators.skew import hot_groups
 
 TIERS = (1024, 2048, 4096)
+STEP_TOKENS = 2**15
 
 _PLACES = ("start", "length", "sequence_id", "offset", "tier", "step_id")
 _PIECES = (
@@ -53,7 +54,7 @@ def pack_documents(
     tokenizer_json: str,
     end_id: int,
     tiers: Sequence[int] = TIERS,
-    step_tokens: int = 2**15,
+    step_tokens: int = STEP_TOKENS,
     shard_bytes: int = 2**24,
 ) -> DataFrame:
     """One row per piece of a document; each of its tokens, and then ``end_id``, is in exactly one.

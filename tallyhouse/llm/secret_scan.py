@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -31,6 +31,7 @@ from tallyhouse.scratch import materialize
 
 REDACTED = "[SECRET]"
 CONTEXT_CHARS = 40
+MIN_SCORE = 0.5
 
 _CANDIDATES = (
     re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,}+(?:\.[A-Za-z0-9_-]{8,}+)*+={0,2})"),
@@ -176,7 +177,7 @@ def fit_secret_model(
 
 
 def scan_secrets(
-    docs: DataFrame, model: SecretModel, path: str | None = None, min_score: float = 0.5
+    docs: DataFrame, model: SecretModel, path: str | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_candidates``, its ``secrets`` and its redacted ``text``.
 
@@ -187,17 +188,18 @@ def scan_secrets(
     result. Long texts are read whole, null ids are carried along, other columns are ignored, and an
     empty table gives no rows.
     """
-
-    @F.arrow_udf(from_arrow_type(_RESULT))
-    def scan(texts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array(_scan(texts.to_pylist(), paths.to_pylist(), model, min_score), _RESULT)
-
-    origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-    scanned = docs.select("doc_id", "text", scan(whole_text(), origin).alias("scan"))
+    scanned = docs.select("doc_id", "text", _scanned(model, path, min_score).alias("scan"))
     redacted = F.coalesce("scan.text", "text").alias("text")
     return scanned.select("doc_id", "scan.n_candidates", "scan.secrets", redacted)
 
 
+def redact_secrets(
+    docs: DataFrame, model: SecretModel, path: str | None = None, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The rows with the ``text`` that ``scan_secrets`` leaves, and otherwise unchanged."""
+    return docs.withColumn("text", F.coalesce(_scanned(model, path, min_score)["text"], "text"))
+
+
 def candidates_in(text: str, path: str) -> Iterator[tuple[int, int, Candidate]]:
     """The start, end and surroundings of each candidate, in order."""
     spans = {match.span(1) for pattern in _CANDIDATES for match in pattern.finditer(text)}
@@ -206,6 +208,17 @@ def candidates_in(text: str, path: str) -> Iterator[tuple[int, int, Candidate]]:
         yield start, end, Candidate(path, before, text[start:end], after)
 
 
+def _scanned(model: SecretModel, path: str | None, min_score: float) -> Column:
+    """A row's ``n_candidates`` and ``secrets``, and its redacted ``text`` if it has any."""
+
+    @F.arrow_udf(from_arrow_type(_RESULT))
+    def scan(texts: pa.Array, paths: pa.Array) -> pa.Array:
+        return pa.array(_scan(texts.to_pylist(), paths.to_pylist(), model, min_score), _RESULT)
+
+    origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
+    return scan(whole_text(), origin)
+
+
 def _scan(texts: list[str], paths: list[str], model: SecretModel, min_score: float) -> list[tuple]:
     counts, secrets = [0] * len(texts), [[] for _ in texts]
     found = ((row, *c) for row, doc in enumerate(zip(texts, paths)) for c in candidates_in(*doc))

@@ -48,19 +48,44 @@ def remove_repeated_substrings(docs: DataFrame, window_bytes: int = WINDOW_BYTES
     each other like any others. Long texts are read whole, null ids are carried along, other columns
     are ignored, and an empty table gives no rows.
     """
-    if window_bytes < 1:
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    whole = _with_removed(texts, window_bytes, F.col("doc.doc_id").alias("doc_id"))
+    n_bytes = F.length("bytes").cast("bigint").alias("n_bytes")
+    return whole.select("doc_id", n_bytes, "removed", _bytes_outside("removed").alias("kept"))
+
+
+def drop_repeated_substrings(docs: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame:
+    """The rows with the text that ``remove_repeated_substrings`` keeps; not those it leaves blank.
+
+    A character goes whole if any of its bytes goes, so the texts stay valid UTF-8.
+    """
+    widened = F.transform(
+        "removed",
+        lambda span: F.struct(
+            _character_edge(span.start, step=-1).alias("start"),
+            _character_edge(span.end, step=1).alias("end"),
+        ),
+    )
+    is_whole = F.size("removed") == 0
+    text = F.when(is_whole, F.col("doc.text")).otherwise(_bytes_outside("widened").cast("string"))
+    cut = _with_removed(docs, window_bytes, F.col("doc")).withColumn("widened", widened)
+    left = evaluated_once(cut, F.col("doc").withField("text", text).alias("doc"), "removed")
+    return left.where(is_whole | F.col("doc.text").rlike(r"\S")).select("doc.*")
+
+
+def _with_removed(docs: DataFrame, window: int, carried: Column) -> DataFrame:
+    """Per row: what is ``carried`` of its ``doc``, its ``bytes`` and the ``removed`` spans."""
+    if window < 1:
         raise ValueError("a window has at least one byte")
     texts = docs.select("doc_id", whole_text().alias("text"))
     with shuffles_released(docs.sparkSession):
-        removed = result_of(lambda: _removed_spans(texts, window_bytes))
-    whole = evaluated_once(
-        with_results(texts, removed),
-        F.col("doc.doc_id").alias("doc_id"),
+        removed = result_of(lambda: _removed_spans(texts, window))
+    return evaluated_once(
+        with_results(docs, removed),
+        carried,
         F.col("doc.text").cast("binary").alias("bytes"),
         F.coalesce("removed", F.array()).alias("removed"),
     )
-    n_bytes = F.length("bytes").cast("bigint").alias("n_bytes")
-    return whole.select("doc_id", n_bytes, "removed", _bytes_outside("removed").alias("kept"))
 
 
 def _removed_spans(texts: DataFrame, window: int) -> DataFrame:
@@ -172,6 +197,15 @@ def _by_document(placed: DataFrame) -> DataFrame:
     return placed.groupBy(*DOC_KEY).agg(maximal(F.collect_set(span)).alias("removed"))
 
 
+def _character_edge(place: Column, step: int) -> Column:
+    """The nearest place in ``bytes``, going by ``step``, that is not inside a character."""
+    edge = place + 3 * step
+    for nearer in (place + 2 * step, place + step, place):
+        continues = F.substring("bytes", nearer + 1, 1).between(b"\x80", b"\xbf")
+        edge = F.when(continues, edge).otherwise(nearer)
+    return edge
+
+
 def _bytes_outside(spans: str) -> Column:
     """The ``bytes`` without merged spans. Spark joins strings without reading their characters."""
     starts = F.array_prepend(F.col(spans)["end"], 0)
