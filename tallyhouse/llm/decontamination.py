@@ -24,7 +24,9 @@ from tallyhouse.scratch import materialize
 WINDOW_WORDS = 10
 
 # All of ASCII but its letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+# Java looks listed characters up in one table. Ranges it tries in turn, which is many times slower.
+_WORD = "[^{}]+".format("".join(rf"\x{ord(separator):02X}" for separator in _SEPARATORS))
 _SHINGLE_WORDS = 3
 # The Bloom filter has at most so many rows of 64 bits, however large the benchmark is.
 _FILTER_SLOTS = 2**21
@@ -58,7 +60,7 @@ def find_contamination(
         .groupBy(*DOC_KEY)
         .agg(F.collect_set("word").alias("hit_words"), F.collect_set("item_id").alias("item_ids"))
     )
-    n_words = F.regexp_count(whole_text(), F.lit(f"[^{_SEPARATORS}]+")).cast("bigint")
+    n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint")
     counted = docs.select("doc_id", *doc_key(), n_words.alias("n_words"))
     lists = [F.sort_array(F.coalesce(c, F.array())).alias(c) for c in ("hit_words", "item_ids")]
     return lookup(counted, materialize(found), DOC_KEY).select("doc_id", "n_words", *lists)
@@ -77,8 +79,11 @@ def drop_contaminated(
 
 
 def _words() -> Column:
-    lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0).alias("words")
+    """The pass that lowers A-Z also turns separators into spaces, so no pattern is matched."""
+    spaced = F.translate(
+        whole_text(), ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS)
+    )
+    return F.array_remove(F.split(spaced, " "), "").alias("words")
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -1,12 +1,15 @@
 """Benchmark passages against brute force. The items are made up."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
 from tallyhouse.llm.queries import benchmark_overlap
+from tallyhouse.scratch import materialize
 from tests.llm.brute_force import contamination_rows, digest
 from tests.llm.corpora import assert_documents, assert_rows, documents, odd_corpus, sample_rows
 from tests.shops import frame
@@ -54,6 +57,20 @@ def test_hits_in_odd_rows_are_exact(spark):
     assert_rows(found, contamination_rows(rows, ITEMS))
 
 
+def test_words_end_at_every_separator_without_slow_character_ranges(spark, monkeypatch):
+    def record(writer, path):
+        plans.append(writer._df._jdf.queryExecution().analyzed().toString())
+        write(writer, path)
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    marks = [*map(chr, range(256)), "\u2003", "\U0001f600"]
+    rows = [(n, f"{mark}Two{mark}{mark}three{mark}") for n, mark in enumerate(marks)]
+    found = materialize(find_contamination(documents(spark, rows), benchmark(spark, ITEMS)))
+    assert_rows(found, contamination_rows(rows, ITEMS))
+    assert not re.search(r"\\x\w\w-\\x\w\w", "".join(plans))
+
+
 def test_texts_of_few_words_and_a_saturated_filter_stay_exact(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_FILTER_SLOTS", 1)
     chance = random.Random(8)
