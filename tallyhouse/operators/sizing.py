@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A hash table or a sort of so many narrow rows takes some tens of megabytes.
+ROWS_PER_TASK = 500_000
+
 _MIN_SOURCE_BYTES_PER_TASK = 2**20
 
 
@@ -30,6 +34,19 @@ def task_count(rows: DataFrame) -> int:
     return min(max(deserved, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """About ``count`` rows, dealt out so that a task gets no more than about ``ROWS_PER_TASK``.
+
+    Spark sizes tasks by compressed bytes, which leaves millions of narrow rows in one. An aggregate
+    that hardly reduces them holds them all. Each key must have few rows; an aggregate or a window
+    within the keys then needs no further shuffle.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows
+    tasks = max(math.ceil(count / ROWS_PER_TASK), shuffle_partitions(rows.sparkSession))
+    return rows.repartition(tasks, *keys)
+
+
 def _plan(rows: DataFrame):
     # PySpark prints these estimates, in ``explain("cost")``, but has no call that returns them.
     return rows._jdf.queryExecution().optimizedPlan()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import last_per_group
+from tallyhouse.operators.sizing import in_bounded_tasks
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.snapshots import SnapshotTable
 
@@ -53,11 +54,14 @@ class ChangeLog(SnapshotTable):
         """The rows that are in the set, or those among some filtered ``entries`` from ``read``."""
         return self.compacted(self.read() if entries is None else entries).drop("sign")
 
-    def replace(self, old: DataFrame, new: DataFrame, batch: Batch) -> None:
-        """Exchange current rows for others, once per batch. Rows in both are not written."""
+    def replace(self, old: DataFrame, new: DataFrame, batch: Batch, growth: int = 0) -> None:
+        """Exchange current rows for others, once per batch. Rows in both are not written.
+
+        ``growth`` is about how many more rows ``new`` has than ``old``. It only sizes the tasks.
+        """
         leaving = old.select(*self.columns, F.lit(-1).alias("sign"))
         entering = new.select(*self.columns, F.lit(1).alias("sign"))
-        self.append(self.compacted(leaving.unionByName(entering)), batch)
+        self.append(self._netted(leaving.unionByName(entering), 2 * old.count() + growth), batch)
 
     def last_entries(self) -> DataFrame:
         """What the newest batch logged, even if it was merged with older entries."""
@@ -65,4 +69,8 @@ class ChangeLog(SnapshotTable):
         return self.compacted(written.unionByName(merged_away.withColumn("sign", -F.col("sign"))))
 
     def compacted(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+        return self._netted(rows, rows.count())
+
+    def _netted(self, entries: DataFrame, count: int) -> DataFrame:
+        dealt = in_bounded_tasks(entries, self.columns, count)
+        return dealt.groupBy(*self.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, MINUTE, slot_start, span
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.sizing import in_bounded_tasks
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.logs import ChangeLog
@@ -21,7 +23,8 @@ class ClickHistory(BatchwiseJob):
     """Logs each page's clicks and running total per interval of arrival time.
 
     A batch recounts only its own pages, backwards from their totals to its earliest interval, and
-    writes only the intervals that this changes.
+    writes only the intervals that this changes. Each day of a page is recounted apart, from the
+    page's total at the end of that day, so no task holds a page's whole history.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval_seconds: int = 10):
@@ -42,28 +45,32 @@ class ClickHistory(BatchwiseJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         fresh = materialize(rows.groupBy("pid", "interval_start").agg(_clicks()))
-        since = fresh.agg(F.min("interval_start").cast("string")).first()[0]
+        since, n_fresh = fresh.agg(F.min("interval_start").cast("string"), F.count("*")).first()
         if since is None:
             return
-        self.totals.add(fresh, batch)
+        # Written down, the pages have a true size, and filter the log without shuffling it.
+        pages = materialize(_summed(fresh, "pid"))
+        self.totals.add(pages, batch)
         since_then = rows_from(self.log, since)
-        stored = materialize(self.log.current(sharing_keys(since_then, fresh, ["pid"])))
-        self.log.replace(stored, self._recounted(stored, fresh), batch)
+        stored = materialize(self.log.current(sharing_keys(since_then, pages, ["pid"])))
+        self.log.replace(stored, self._recounted(stored, fresh, pages), batch, growth=n_fresh)
 
     def result(self) -> DataFrame:
         return self.log.current()
 
-    def _recounted(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        intervals = (
+    def _recounted(self, stored: DataFrame, fresh: DataFrame, pages: DataFrame) -> DataFrame:
+        page_day = ["pid", "day"]
+        counts = (
             stored.drop("running_clicks")
             .unionByName(fresh)
-            .groupBy("pid", "interval_start")
-            .agg(F.sum("clicks").alias("clicks"))
+            .withColumn("day", F.to_date("interval_start"))
         )
-        totals = self.totals.sums_for(fresh).withColumnRenamed("clicks", "total")
-        latest_first = Window.partitionBy("pid").orderBy(F.desc("interval_start"))
-        later = F.sum("clicks").over(latest_first) - F.col("clicks")
-        return intervals.join(totals, "pid").withColumn("running_clicks", F.col("total") - later)
+        totals = self.totals.sums_for(pages).withColumnRenamed("clicks", "total")
+        days = _summed(counts, *page_day).join(totals, "pid")
+        closing = materialize(days.select(*page_day, _counted_back("day", "pid").alias("total")))
+        dealt = in_bounded_tasks(lookup(counts, closing, page_day), page_day, counts.count())
+        intervals = _summed(dealt, *page_day, "total", "interval_start")
+        return intervals.withColumn("running_clicks", _counted_back("interval_start", *page_day))
 
 
 class HourlyClicks(BatchwiseJob):
@@ -157,3 +164,13 @@ def stream_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clicks() -> Column:
     return F.count("*").alias("clicks")
+
+
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("clicks").alias("clicks"))
+
+
+def _counted_back(time: str, *keys: str) -> Column:
+    """The keys' ``total`` without the clicks of their later rows."""
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc(time))
+    return F.col("total") - (F.sum("clicks").over(latest_first) - F.col("clicks"))

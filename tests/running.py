@@ -9,6 +9,7 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import sizing, skew
 
@@ -44,6 +45,12 @@ def scanned_rows(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_of_largest_task(rows: DataFrame) -> int:
+    """The most rows that one task of a plan's last stage gives."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
 def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
     """The outcome of ``check(name)`` for each selected test that uses the requesting fixture.
 

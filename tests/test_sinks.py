@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.locations import Location
 from tallyhouse.scratch import materialize, result_of, shared_folder, short_lived_steps
+from tallyhouse.operators import sizing
 from tallyhouse.sinks import snapshots
 from tallyhouse.sinks.folders import AppendTable, Batch, write_new
 from tallyhouse.sinks.keyed import hbase_target
@@ -18,7 +19,7 @@ from tallyhouse.sinks.quarantine import Quarantine
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.streaming.state import SumLog, rows_from
 from tests.checking import rows_of
-from tests.running import scanned_rows
+from tests.running import rows_of_largest_task, scanned_rows
 from tests.shops import at
 
 
@@ -209,6 +210,18 @@ def test_a_change_log_tells_its_last_entries_across_merges(spark, tmp_path, monk
     assert ids(log.current()) == [3, 4, 5]
 
 
+@pytest.mark.parametrize("size", [500, 2000])
+def test_a_change_log_is_merged_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    log = ChangeLog(spark, str(tmp_path), "id bigint", F.lit("day"))
+    log.replace(spark.range(0), spark.range(size), Batch("w", 0))
+    assert rows_of_largest_task(log.last_entries()) <= 150
+    log.replace(log.current(), spark.range(1, size + 1), Batch("w", 1))
+    assert rows_of(log.last_entries()) == [(0, -1), (size, 1)]
+    assert ids(log.current()) == list(range(1, size + 1))
+    assert rows_of_largest_task(log.current()) <= 150
+
+
 class TestTimedTables:
     @staticmethod
     def table(spark, folder, timed_by="at"):

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.catalog import table_jobs
 from tallyhouse.locations import Location
+from tallyhouse.operators import sizing
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.results import ResultTable
 from tallyhouse.sinks.snapshots import SnapshotTable
@@ -34,7 +35,7 @@ from tallyhouse.streaming.totals.from_files import FilesToTotals
 from tallyhouse.streaming.totals.resends import SpendWithoutResends
 from tallyhouse.streaming.totals.result_table import RunningTotals
 from tests.checking import assert_same_rows, expected_of, rows_of
-from tests.running import scanned_rows, side_by_side
+from tests.running import rows_of_largest_task, scanned_rows, side_by_side
 from tests.shops import at, click, frame, messages, order, write_files
 
 HOUR, DAY = 3600, 86400
@@ -300,6 +301,26 @@ def test_a_timely_batch_skips_the_earlier_hours_of_its_day(history_read_by_a_tim
     assert max(history_read_by_a_timely_batch[name].result()) <= 100
 
 
+def test_no_task_holds_the_whole_history_of_a_page(spark, folder, monkeypatch):
+    def measured(old, new, batch, **sizes):
+        largest.append(rows_of_largest_task(new))
+        replace(old, new, batch, **sizes)
+
+    job = ClickHistory(spark, folder)
+    largest, replace = [], job.log.replace
+    monkeypatch.setattr(job.log, "replace", measured)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 20)
+    seconds = range(0, 20 * DAY, 2 * HOUR)
+    for number, times in enumerate([seconds, seconds[100:]]):
+        rows = frame(spark, MESSAGES, messages(*[click("u", "a", second) for second in times]))
+        job.apply(job.prepare(rows), Batch("w", number))
+    assert rows_of(job.result()) == [
+        ("a", at(second), 1 + (n >= 100), n + 1 + max(n - 99, 0))
+        for n, second in enumerate(seconds)
+    ]
+    assert max(*largest, rows_of_largest_task(job.result())) <= len(seconds) / 3
+
+
 class TestStartPosition:
     @pytest.mark.parametrize(
         ("start", "clicks"), [("earliest", 4), ("latest", 1), (str(at(5)), 3), (str(at(DAY)), 1)]
