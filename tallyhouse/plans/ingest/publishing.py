Read each line from its source once in stream_file_delivery

Symptom: A batch read much of its source twice, and each topic's receipt took two more passes over the lines.
Evidence: The quarantine's two scans filled the batch's cache at the same time on different executors, reading 2.56 M rows for 1.72 M lines; keys and line counts were then scanned and shuffled apart.
Fix: One pass fills the cache before anything is written, and one aggregate over sent and unsent lines makes a receipt. Writes keep their order and the receipt table keeps its schema.
Effect: at 1 GB of input CPU 415 -> 358 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 4.05 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1132 -> 1019 s, shuffle 1.23 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 41.65 -> 24.29 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 409 -> 355 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 4.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -2,6 +2,9 @@
 
 Fields pass unchecked: judging their content is left to the consumers. Each message also proposes
 a position, its file as the partition and its line as the offset, by which a topic keeps its order.
+
+With ``keep_unsent``, headers and short lines stay among the messages, so that one pass can account
+for a whole file. Only the rows marked ``is_sent`` are then messages.
 """
 
 from __future__ import annotations
@@ -11,23 +14,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import split_fields
+from tallyhouse.operators.parsing import with_parsed
 from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.folders import Batch
 from tallyhouse.sinks.quarantine import Quarantine
-from tallyhouse.sources.feeds import CLICK_FEED, ORDER_FEED
+from tallyhouse.sources.feeds import CLICK_FEED, ORDER_FEED, Feed
 from tallyhouse.sources.messages import CLICK_TOPIC, ORDER_TOPIC, labelled
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.sources.topics import FolderTopic, Topic
 
 
-def click_messages(lines: DataFrame) -> DataFrame:
+def click_messages(lines: DataFrame, keep_unsent: bool = False) -> DataFrame:
     """One message ``click_time,pid`` per accepted click line."""
-    return _messages(CLICK_FEED.records(lines), "click_time", "pid")
+    return _messages(CLICK_FEED, lines, ["click_time", "pid"], keep_unsent)
 
 
-def order_messages(lines: DataFrame) -> DataFrame:
+def order_messages(lines: DataFrame, keep_unsent: bool = False) -> DataFrame:
     """One message ``uid,price,discount`` per accepted order line."""
-    return _messages(ORDER_FEED.records(lines), "uid", "price", "discount")
+    return _messages(ORDER_FEED, lines, ["uid", "price", "discount"], keep_unsent)
 
 
 def unpublishable(click_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -63,11 +68,19 @@ def publish_click_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(clicks.read(), orders.read()).select("topic", "msg_key", "msg_value")
 
 
-def _messages(records: DataFrame, *value_fields: str) -> DataFrame:
-    return records.select(
+def _messages(
+    feed: Feed, lines: DataFrame, value_fields: list[str], keep_unsent: bool
+) -> DataFrame:
+    message = [
         F.col("uid").alias("msg_key"),
         F.concat_ws(",", *value_fields).alias("msg_value"),
         F.xxhash64("file_name").alias("partition_id"),
         F.col("line_no").alias("msg_offset"),
         "file_name",
-    )
+    ]
+    if not keep_unsent:
+        return feed.records(lines).select(message)
+    split = with_parsed(lines, fields=split_fields("line_text"))
+    named = split.withColumns({name: feed.field(name) for name in feed.fields})
+    is_sent = ~feed.is_skipped() & feed.fault().isNull()
+    return named.select(*message, is_sent.alias("is_sent"))

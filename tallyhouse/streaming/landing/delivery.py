@@ -16,7 +16,7 @@ from tallyhouse.sources.text_files import number_lines
 from tallyhouse.sources.topics import FolderTopic, Topic
 from tallyhouse.streaming.job import BatchwiseJob
 
-# A file has one entry per key that it sent, and one without a key that counts its data lines.
+# A file has one entry per key that it sent, and one without a key for its other lines.
 RECEIPTS = (
     "topic string, file_name string, msg_key string, messages bigint, value_bytes bigint, "
     "last_line_no bigint, data_lines bigint"
@@ -35,6 +35,8 @@ class FilePublisher(BatchwiseJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
+            # Fill the cache first, or the quarantine's two scans would each read the source.
+            rows.select().write.format("noop").mode("append").save()
             numbered = number_lines(rows)
             lines = {topic: numbered.where(F.col("topic") == topic) for topic in self.topics}
             self.rejected.append(unpublishable(lines[CLICK_TOPIC], lines[ORDER_TOPIC]), batch)
@@ -88,11 +90,13 @@ def stream_file_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _receipt_entries(topic: str, lines: DataFrame) -> DataFrame:
-    messages = _MESSAGES_OF[topic](lines)
-    sent = messages.groupBy("file_name", "msg_key").agg(
-        F.count("*").alias("messages"),
-        F.sum(F.octet_length("msg_value")).alias("value_bytes"),
-        F.max("msg_offset").alias("last_line_no"),
+    outcomes = _MESSAGES_OF[topic](lines, keep_unsent=True)
+    is_sent, line_no = F.col("is_sent"), F.col("msg_offset")
+    entries = outcomes.groupBy("file_name", F.when(is_sent, F.col("msg_key")).alias("msg_key")).agg(
+        F.count_if(is_sent).alias("messages"),
+        F.sum(F.when(is_sent, F.octet_length("msg_value"))).alias("value_bytes"),
+        F.max(F.when(is_sent, line_no)).alias("last_line_no"),
+        F.count_if(~is_sent & (line_no != 1)).alias("rejected"),
     )
-    files = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") != 1).alias("data_lines"))
-    return sent.unionByName(files, allowMissingColumns=True).withColumn("topic", F.lit(topic))
+    data_lines = F.col("messages") + F.col("rejected")
+    return entries.withColumns({"topic": F.lit(topic), "data_lines": data_lines})

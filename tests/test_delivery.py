@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
 from tallyhouse.plans.ingest.publishing import click_messages
+from tallyhouse.sinks.folders import Batch
 from tallyhouse.sources.messages import labelled
 from tallyhouse.sources.tables import LINES
 from tallyhouse.sources.text_files import stream_lines
@@ -18,6 +19,16 @@ from tests.checking import rows_of
 from tests.shops import frame, write_files
 
 
+@pytest.fixture
+def delivery(spark, tmp_path):
+    topics = [FolderTopic(spark, f"{tmp_path}/topics/{name}") for name in ("clicks", "orders")]
+    return FileDelivery(spark, f"{tmp_path}/job", *topics)
+
+
+def landed(spark, clicks, orders):
+    return labelled(frame(spark, LINES, clicks), frame(spark, LINES, orders))
+
+
 def test_files_in_subfolders_are_delivered_once_and_receipted(spark, tmp_path):
     places = "--clicks @/c --orders @/o --root @ --folder @/job --topic-folder @/topics"
     deliver = f"deliver {places} --click-topic views --once".replace("@", str(tmp_path)).split()
@@ -48,6 +59,47 @@ def test_a_failing_topic_fails_the_job_and_the_other_gets_nothing_twice(spark, t
     assert (working.publish.call_count, failing.publish.call_count) == (1, 2)
 
 
+def test_receipts_agree_with_the_topics_and_the_quarantine_on_odd_lines(spark, delivery):
+    texts = ["h,t,p", "u,t,p", ",t,é", "cut,off", "", "v,t,,", None]
+    clicks = [("a", no, text) for no, text in enumerate(texts, 1)]
+    clicks += [("a", 2, "u,t,p"), ("a", None, "w,t,p"), ("b", None, "u,t,p"), (None, 2, "u,t,p")]
+    orders = [("a", 1, "u,d,5,1,c,0"), ("b", 2, "u,t,p"), ("c", 9, "u,d,5,1,c,0,more")]
+    delivery.apply(landed(spark, clicks, orders), Batch("test", 0))
+    delivery.apply(landed(spark, [("a", 8, "u,t,p"), ("a", 9, "x")], []), Batch("test", 1))
+    assert rows_of(delivery.result()) == [
+        ("t_click", None, 1, 1, 3, 2, 0),
+        ("t_click", "a", 5, 2, 13, 8, 4),
+        ("t_click", "b", 0, 0, 0, None, 0),
+        ("t_order", "a", 0, 0, 0, None, 0),
+        ("t_order", "b", 0, 0, 0, None, 1),
+        ("t_order", "c", 1, 1, 5, 9, 0),
+    ]
+    assert [topic.read().count() for topic in delivery.topics.values()] == [6, 1]
+    assert delivery.rejected.read().count() == 5
+
+
+def test_a_batch_is_wholly_cached_before_the_quarantine_scans_it(spark, delivery):
+    def wholly_cached():
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rdd.id() for rdd in stored if rdd.numCachedPartitions() == rdd.numPartitions()}
+
+    earlier, seen = wholly_cached(), set()
+    with mock.patch.object(delivery.rejected, "append", lambda *_: seen.update(wholly_cached())):
+        delivery.apply(landed(spark, [("a", 2, "u,t,p")], [("a", 2, "cut,off")]), Batch("test"))
+    assert len(seen - earlier) == 1
+
+
+def test_a_receipt_takes_one_scan_of_its_lines(spark, delivery):
+    scans = []
+
+    def count_scans(entries, _):
+        scans.append(entries._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+
+    with mock.patch.object(delivery.receipts, "append", count_scans):
+        delivery.apply(landed(spark, [("a", 2, "u,t,p")], [("a", 2, "cut,off")]), Batch("test"))
+    assert scans == [1, 1]
+
+
 def test_one_task_sends_a_files_messages_of_one_key_in_line_order(spark, like_a_cluster):
     rows = [(name, no, f"{no % 3},{name},{no}") for name in "ab" for no in range(90, 1, -1)]
     records = to_kafka_records(click_messages(frame(spark, LINES, rows).repartition(5)))
