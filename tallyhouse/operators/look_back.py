Shuffle ordinary buyers' clicks once in spend_by_last_clicked_page

Symptom: The job shuffled 2.4 times the size of its input.
Evidence: Reducing clicks to one row per buyer and second shuffled 49 MB and left 2.53 M of 2.64 M rows; the sweep then shuffled 71 MB more, with copies for overlapping time slots. Only hot accounts need either step.
Fix: A sample finds the hot uids, which keep both steps and so their bound per task. All other clicks go straight to the sweep, whose task count follows the size of the input.
Effect: at 1 GB of input CPU 494 -> 401 s, shuffle 1.36 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.76 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 403 -> 118 MB; at 6 GB of input CPU 2123 -> 1570 s, shuffle 8.38 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 4.57 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 554 -> 454 s, shuffle 1.28 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.75 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 369 -> 118 MB.

@@ -1,9 +1,10 @@
 """What a visitor clicked in a stretch of time before a given moment, without a range join.
 
 Joining each moment to the clicks in its reach multiplies a busy account's orders by its clicks.
-Here clicks are reduced to one row per visitor and second and sorted in among the moments, and
-running aggregates answer every moment in one sweep. The sweep is cut into slots of time that
-overlap by the reach, so a task's share of any visitor is bounded by the seconds in a slot.
+Here clicks are sorted in among the moments, and running aggregates answer every moment in one
+sweep. A hot visitor's clicks are first reduced to one row per second, and its sweep is cut into
+slots of time that overlap by the reach, so a task's share of it is bounded by the seconds in a
+slot. Visitors known not to be hot need neither step, and their clicks are shuffled only once.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import as_column
 from tallyhouse.functions.times import quotient, second_number, slot_start
+from tallyhouse.operators.sizing import task_count
 
 
 def tick(time: Column | str) -> Column:
@@ -23,39 +25,64 @@ def tick(time: Column | str) -> Column:
 
 
 def with_recent_clicks(
-    moments: DataFrame, clicks: DataFrame, keys: Sequence[str], reach: int, slot: int
+    moments: DataFrame,
+    clicks: DataFrame,
+    keys: Sequence[str],
+    reach: int,
+    slot: int,
+    hot_keys: Column | None = None,
 ) -> DataFrame:
     """Describe the clicks from ``reach`` seconds before each moment up to it, both included.
 
     ``moments`` has one row per key and ``tick``; ``clicks`` has the keys, ``click_time`` in
     whole seconds, and ``pid``. Adds ``recent_clicks``, and the ``last_click`` among them with its
     ``last_pid`` (the smallest if several tie). ``slot`` is in seconds, and at least the reach.
+
+    ``hot_keys`` is a ``hot_key_condition``; without one, every key is treated as hot. It changes
+    no result, and costs a second scan of the clicks if any key is hot.
     """
     if slot < reach:
         raise ValueError("a slot must be at least as long as the reach")
-    per_second = clicks.groupBy(*keys, "click_time").agg(
-        F.count("*").alias("_clicks"), F.min("pid").alias("_pid")
+    is_hot = F.lit(True) if hot_keys is None else hot_keys
+
+    def slot_of(ticks: Column | str) -> Column:
+        return F.when(is_hot, quotient(ticks, 2 * slot)).otherwise(0)
+
+    per_second = (
+        clicks.where(is_hot)
+        .groupBy(*keys, "click_time")
+        .agg(F.count("*").alias("_clicks"), F.min("pid").alias("_pid"))
     )
-    slots_in_reach = F.sequence(
-        quotient("tick", 2 * slot), quotient(F.col("tick") + 2 * reach, 2 * slot)
+    one_by_one = clicks.where(~is_hot).select(
+        *keys, "click_time", F.lit(1).alias("_clicks"), F.col("pid").alias("_pid")
     )
-    events = per_second.withColumn("tick", second_number("click_time") * 2).withColumn(
-        "_slot", F.explode(slots_in_reach)
+    slots_in_reach = F.sequence(slot_of("tick"), slot_of(F.col("tick") + 2 * reach))
+    events = (
+        per_second.unionByName(one_by_one)
+        .withColumn("tick", second_number("click_time") * 2)
+        .withColumn("_slot", F.explode(slots_in_reach))
     )
-    timeline = moments.withColumn("_slot", quotient("tick", 2 * slot)).unionByName(
+    timeline = moments.withColumn("_slot", slot_of("tick")).unionByName(
         events, allowMissingColumns=True
     )
+    if hot_keys is not None:
+        # Whole visits compress well, so tasks sized by their bytes would sort too many rows.
+        timeline = timeline.repartition(task_count(timeline), *keys, "_slot")
 
     in_slot = Window.partitionBy(*keys, "_slot").orderBy("tick")
     so_far = in_slot.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     out_of_reach = in_slot.rangeBetween(Window.unboundedPreceding, -2 * reach - 1)
     count = F.coalesce(F.sum("_clicks").over(so_far), F.lit(0))
     expired = F.coalesce(F.sum("_clicks").over(out_of_reach), F.lit(0))
+    # Within a tick the smallest page comes last of the clicks, and the moment after it.
+    by_page = in_slot.orderBy("tick", F.desc_nulls_last("_pid"))
+    last_tick = F.max(F.when(F.col("_clicks").isNotNull(), F.col("tick"))).over(by_page)
+    last_pid = F.last("_pid", ignorenulls=True).over(by_page)
     swept = timeline.withColumns(
         {
             "recent_clicks": count - expired,
             "last_click": F.last("click_time", ignorenulls=True).over(so_far),
-            "last_pid": F.last("_pid", ignorenulls=True).over(so_far),
+            "last_pid": F.when(F.col("tick") - last_tick <= 2 * reach, last_pid),
         }
     )
     found = F.col("recent_clicks") > 0
@@ -63,5 +90,5 @@ def with_recent_clicks(
         *moments.columns,
         "recent_clicks",
         F.when(found, F.col("last_click")).alias("last_click"),
-        F.when(found, F.col("last_pid")).alias("last_pid"),
+        "last_pid",
     )

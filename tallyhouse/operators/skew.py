@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ MIN_HOT_ROWS = 50_000
 SAMPLE_FRACTION = 0.002
 
 _SLICES_PER_PARTITION = 4
+# A key that the sample holds no more often than this may be there by chance.
+_CHANCE_SIGHTINGS = 10
 
 
 def hot_groups(rows: DataFrame, *hashes: Column) -> dict[int, int]:
@@ -33,3 +36,16 @@ def hot_groups(rows: DataFrame, *hashes: Column) -> dict[int, int]:
     sampled = largest.pop(None, 0)
     wanted = {group: math.ceil(count * slices / sampled) for group, count in largest.items()}
     return {group: count for group, count in wanted.items() if count > 1}
+
+
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key holds more than a slice of these rows, going by a sample; never null.
+
+    ``MIN_HOT_ROWS`` does not apply, so a key that dominates a small table is hot too.
+    """
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    key = F.xxhash64(*keys)
+    counts = rows.sample(SAMPLE_FRACTION, seed=0).select(key.alias("group")).rollup("group").count()
+    largest = dict(counts.orderBy(F.desc("count"), "group").take(slices + 1))
+    ordinary = max(largest.pop(None, 0) / slices, _CHANCE_SIGHTINGS)
+    return key.isin([group for group, count in largest.items() if count > ordinary])

@@ -12,6 +12,7 @@ from tallyhouse.functions.times import DAY, quotient, span
 from tallyhouse.operators.look_back import tick, with_recent_clicks
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.sequences import time_cuts, with_previous, with_running
+from tallyhouse.operators.skew import hot_key_condition
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.messages import (
     EVENT_ORDER,
@@ -32,7 +33,8 @@ def last_click_spend(clicks: DataFrame, orders: DataFrame, reach: int = DAY) ->
     moments = orders.groupBy("uid", tick("arrived_at").alias("tick")).agg(
         F.count("*").alias("order_count"), total("amount").alias("amount")
     )
-    credited = with_recent_clicks(moments, clicks, ["uid"], reach, slot=4 * reach)
+    hot = hot_key_condition(clicks.select("uid").union(orders.select("uid")), ["uid"])
+    credited = with_recent_clicks(moments, clicks, ["uid"], reach, slot=4 * reach, hot_keys=hot)
     return credited.groupBy(F.col("last_pid").alias("pid")).agg(
         F.sum("order_count").alias("order_count"), total("amount").alias("amount")
     )

@@ -45,6 +45,20 @@ def scanned_rows(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all the shuffles of a plan write."""
+
+    def written(node) -> int:
+        is_shuffle = node.nodeName() == "Exchange"
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        children = node.children()
+        return own + sum(written(children.apply(index)) for index in range(children.size()))
+
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", False):
+        rows.collect()
+        return written(rows._jdf.queryExecution().executedPlan())
+
+
 def rows_of_largest_task(rows: DataFrame) -> int:
     """The most rows that one task of a plan's last stage gives."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]

@@ -24,7 +24,7 @@ from tallyhouse.operators.numbering import (
 from tallyhouse.operators.runs import merge_runs, short_runs
 from tallyhouse.operators.sequences import time_cuts, with_previous, with_running
 from tallyhouse.operators.sizing import fits_broadcast
-from tallyhouse.operators.skew import hot_groups
+from tallyhouse.operators.skew import hot_groups, hot_key_condition
 from tallyhouse.scratch import materialize
 from tests.checking import rows_of
 from tests.shops import at, frame
@@ -163,8 +163,9 @@ def test_a_flood_of_one_key_at_one_instant_is_divided(spark, monkeypatch):
     assert largest_share(previous) < 0.25
 
 
+@pytest.mark.parametrize("hot", [None, [], ["a", "c"]])
 @pytest.mark.parametrize("slot", [10, 25, 1000])
-def test_recent_clicks_equal_a_range_join(spark, slot):
+def test_recent_clicks_equal_a_range_join(spark, slot, hot):
     chance = random.Random(2)
     clicks = [(chance.choice("ab"), chance.randrange(200), chance.choice("xyz")) for _ in range(80)]
     moments = [(uid, half / 2) for uid in "abc" for half in range(440)]
@@ -186,10 +187,21 @@ def test_recent_clicks_equal_a_range_join(spark, slot):
         ["uid"],
         reach=10,
         slot=slot,
+        hot_keys=None if hot is None else F.col("uid").isin(hot),
     )
     assert rows_of(found.drop("tick")) == [brute_force(*moment) for moment in moments]
 
 
+@pytest.mark.parametrize("hot_uid", ["guest", None])
+def test_the_sweep_of_a_hot_key_is_spread_over_tasks(spark, like_a_cluster, hot_uid):
+    rows = [(hot_uid if second % 2 else str(second), at(second), "p") for second in range(2000)]
+    clicks = frame(spark, "uid string, click_time timestamp_ntz, pid string", rows)
+    moments = clicks.select("uid", tick("click_time").alias("tick"))
+    hot = hot_key_condition(clicks, ["uid"])
+    found = with_recent_clicks(moments, clicks, ["uid"], reach=10, slot=10, hot_keys=hot)
+    assert largest_share(materialize(found)) < 0.25
+
+
 def test_runs_found_apart_merge_into_those_of_all_events(spark):
     def runs(*seconds):
         events = frame(spark, "key string, at timestamp_ntz", [("k", at(s)) for s in seconds])

@@ -1,4 +1,4 @@
-"""Funnels and unusual hours on made-up clicks, at their boundaries and against brute force."""
+"""Traffic reports on made-up clicks, at their boundaries and against brute force."""
 
 import random
 from collections import defaultdict
@@ -9,10 +9,12 @@ import pytest
 
 from tallyhouse.functions.times import DAY, HOUR
 from tallyhouse.plans.traffic.anomalies import unusual_hours
+from tallyhouse.plans.traffic.attribution import last_click_spend
 from tallyhouse.plans.traffic.funnel import funnel_users
-from tallyhouse.sources.messages import labelled, shop_events
+from tallyhouse.sources.messages import labelled, placed_orders, shop_events, visitor_clicks
 from tallyhouse.sources.tables import MESSAGES
 from tests.checking import rows_of
+from tests.running import shuffled_rows
 from tests.shops import at, click, frame, messages, order
 
 BUYS = "buys"
@@ -75,3 +77,34 @@ def test_spikes_and_silent_hours_are_found_between_the_first_week_and_the_last_h
         ("edges", at(169 * HOUR), 6, 0, "spike"),
         ("outage", at(169 * HOUR), 0, 6, "drop"),
     ]
+
+
+def spend_by_page(spark, clicks, orders):
+    clicks, orders = (frame(spark, MESSAGES, messages(*sent)) for sent in (clicks, orders))
+    return last_click_spend(visitor_clicks(clicks), placed_orders(orders))
+
+
+@pytest.mark.parametrize("with_hot_keys", [False, True])
+def test_the_last_page_is_found_among_ties_repeats_and_nulls(spark, request, with_hot_keys):
+    if with_hot_keys:
+        request.getfixturevalue("like_a_cluster")
+    # The damaged messages are made up for the test.
+    damaged = [("u", None, 1), ("u", "never,p", 1)]
+    clicks = [click("u", page, 0) for page in "cbbd"]
+    clicks += [click("u", "a", -1), click("u", "", 1), click(None, "n", 0), click("", "e", 0)]
+    orders = [order("u", 1, time) for time in (-2, -0.5, 0, 0, DAY, DAY + 0.000001)]
+    orders += [order(None, 10), order("", 100), order("stranger", 1000)]
+    assert rows_of(spend_by_page(spark, clicks + damaged, orders + damaged)) == [
+        (None, 4, 1012),
+        ("a", 1, 1),
+        ("b", 3, 3),
+        ("e", 1, 100),
+    ]
+
+
+def test_ordinary_clicks_are_shuffled_once_and_a_flood_is_reduced_first(spark, like_a_cluster):
+    ordinary = [click(str(uid), "p", day * DAY) for uid in range(100) for day in range(20)]
+    flood = [click("robot", "q", 0)] * 1000
+    spend = spend_by_page(spark, ordinary + flood, [order("1", 5), order("robot", 7)])
+    assert shuffled_rows(spend) < 1.1 * len(ordinary)
+    assert rows_of(spend) == [("p", 1, 5), ("q", 1, 7)]
