Shuffle pages and categories as sets in user_activity_profile

Symptom: The job shuffled 1.7 times the size of its input.
Evidence: The two distinct counts sent one row per user and page or category, each repeating the uid and every other aggregate: 64 of the 85 MB, and 18 MB more to regroup those rows by user.
Fix: A user's values travel as one set per task, gathered by sorting. A sample finds the hot users, whose sets are cut into one slice per shuffle partition. One sum by uid merges the three sources in place of two full joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 502 -> 459 s, shuffle 0.93 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.82 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 252 -> 201 MB; at 6 GB of input CPU 1738 -> 1325 s, shuffle 6.29 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 4.89 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 436 -> 423 s, shuffle 0.81 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.80 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sketches import distinct_sketch, sketch_estimate
 from tallyhouse.functions.text import total
+from tallyhouse.operators.distinct import distinct_subtotals, sets_by_sorting
+from tallyhouse.operators.sizing import task_count
+from tallyhouse.operators.skew import hot_key_condition
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sinks.folders import write_new
 from tallyhouse.sources.messages import visitor_clicks
@@ -67,23 +70,41 @@ def active_users(clicks: DataFrame) -> DataFrame:
 
 
 def user_profiles(users: DataFrame, orders: DataFrame, clicks: DataFrame) -> DataFrame:
-    """One record per uid that any of the three sources knows."""
-    browsing = clicks.groupBy("uid").agg(
+    """One record per uid that any of the three sources knows.
+
+    Computing it under ``sets_by_sorting`` takes less memory.
+    """
+    browsing = distinct_subtotals(
+        clicks,
+        ["uid"],
+        "pid",
+        hot_key_condition(clicks, ["uid"]),
         F.count("*").alias("clicks"),
-        F.count_distinct("pid").alias("page_count"),
         F.max("click_time").alias("last_click"),
+    ).withColumnRenamed("value_count", "page_count")
+    orders = orders.where(F.col("uid").isNotNull())
+    buying = distinct_subtotals(
+        priced(orders),
+        ["uid"],
+        "cate_id",
+        hot_key_condition(orders, ["uid"]),
+        F.count("*").alias("order_count"),
+        F.sum("amount").alias("amount"),
+    ).withColumnRenamed("value_count", "category_count")
+    activity = browsing.unionByName(buying, allowMissingColumns=True)
+    subtotals = user_ages(users).unionByName(activity, allowMissingColumns=True)
+    # A source has about one subtotal per uid, so summing before the shuffle would only take memory.
+    by_user = subtotals.repartition(task_count(subtotals), "uid").groupBy("uid")
+    everyone = by_user.agg(
+        F.bool_or("is_known").alias("is_known"),
+        F.min("age").alias("age"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("page_count").alias("page_count"),
+        F.max("last_click").alias("last_click"),
+        F.sum("order_count").alias("order_count"),
+        F.sum("category_count").alias("category_count"),
+        total("amount").alias("amount"),
     )
-    buying = (
-        priced(orders.where(F.col("uid").isNotNull()))
-        .groupBy("uid")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_distinct("cate_id").alias("category_count"),
-            total("amount").alias("amount"),
-        )
-    )
-    known = user_ages(users).select("uid", "is_known", "age")
-    everyone = known.join(browsing, "uid", "full").join(buying, "uid", "full")
     return everyone.fillna({"is_known": False, "age": UNKNOWN_AGE}).fillna(0)
 
 
@@ -107,4 +128,5 @@ def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One written record per user that combines age, browsing and buying."""
     users, orders, messages = read_tables(spark, data_dir, "t_user", "t_order", "click_topic")
     profiles = user_profiles(users, orders, visitor_clicks(messages))
-    return write_new(profiles, f"{new_folder(spark, 'profiles')}/table")
+    with sets_by_sorting(spark):
+        return write_new(profiles, f"{new_folder(spark, 'profiles')}/table")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import quotient
 from tallyhouse.operators import sequences, skew
+from tallyhouse.operators.distinct import distinct_subtotals
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import lookup, many_to_many, narrowed
 from tallyhouse.operators.look_back import tick, with_recent_clicks
@@ -202,6 +203,17 @@ def test_the_sweep_of_a_hot_key_is_spread_over_tasks(spark, like_a_cluster, hot_
     assert largest_share(materialize(found)) < 0.25
 
 
+def test_only_a_hot_keys_different_values_are_counted_in_slices(spark, like_a_cluster):
+    values = [*range(1000), *range(500), None]
+    rows = frame(spark, "key string, value int", [*(("hot", v) for v in values), *[("k", 1)] * 2])
+    hot = hot_key_condition(rows, ["key"])
+    *slices, ordinary = rows_of(distinct_subtotals(rows, ["key"], "value", hot, F.count("*")))
+    _, row_counts, value_counts = zip(*slices)
+    assert ordinary == ("k", 2, 1)
+    assert (len(slices), sum(row_counts), sum(value_counts)) == (8, 1501, 1000)
+    assert max(value_counts) < 250
+
+
 def test_runs_found_apart_merge_into_those_of_all_events(spark):
     def runs(*seconds):
         events = frame(spark, "key string, at timestamp_ntz", [("k", at(s)) for s in seconds])

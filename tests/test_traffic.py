@@ -8,11 +8,13 @@ from itertools import pairwise, product
 import pytest
 
 from tallyhouse.functions.times import DAY, HOUR
+from tallyhouse.plans.traffic import audience
 from tallyhouse.plans.traffic.anomalies import unusual_hours
 from tallyhouse.plans.traffic.attribution import last_click_spend
+from tallyhouse.plans.traffic.audience import user_profiles
 from tallyhouse.plans.traffic.funnel import funnel_users
 from tallyhouse.sources.messages import labelled, placed_orders, shop_events, visitor_clicks
-from tallyhouse.sources.tables import MESSAGES
+from tallyhouse.sources.tables import MESSAGES, ORDERS, USERS
 from tests.checking import rows_of
 from tests.running import shuffled_rows
 from tests.shops import at, click, frame, messages, order
@@ -108,3 +110,44 @@ def test_ordinary_clicks_are_shuffled_once_and_a_flood_is_reduced_first(spark, l
     spend = spend_by_page(spark, ordinary + flood, [order("1", 5), order("robot", 7)])
     assert shuffled_rows(spend) < 1.1 * len(ordinary)
     assert rows_of(spend) == [("p", 1, 5), ("q", 1, 7)]
+
+
+def profiles(spark, users, orders, clicks):
+    """The profiles of ``(uid, age)`` users, ``(uid, price, cate_id)`` orders and click messages."""
+    users = [(uid, age, "F", "2024-01-03", "5") for uid, age in users]
+    orders = [(uid, "2024-06-01", price, "1", cate_id, "0") for uid, price, cate_id in orders]
+    clicks = visitor_clicks(frame(spark, MESSAGES, messages(*clicks)))
+    return user_profiles(frame(spark, USERS, users), frame(spark, ORDERS, orders), clicks)
+
+
+@pytest.mark.parametrize("copies", [1, 50])
+def test_profiles_count_repeats_but_no_nulls_whether_hot_or_not(spark, like_a_cluster, copies):
+    # The damaged prices and messages are made up for the test.
+    users = [("u", 40), ("u", 30), ("u", 30), ("u", None), ("idle", None), (None, 20)]
+    orders = [("u", "1", "c"), ("u", "2", ""), ("u", "4", None), ("u", "much", "d")]
+    orders += [("buyer", "5", None), ("unpriced", None, "c"), (None, "8", "c")]
+    clicks = [click("u", "p", 1), click("u", "p", 3), click("u", "P", 2), click("u", "", 9)]
+    clicks += [("u", None, 9), click("", "p", 4), click(None, "p", 5)]
+    assert rows_of(profiles(spark, users, orders * copies, clicks * copies)) == [
+        ("", False, 0, copies, 1, at(4), 0, 0, 0),
+        ("buyer", False, 0, 0, 0, None, copies, 0, 5 * copies),
+        ("idle", True, 0, 0, 0, None, 0, 0, 0),
+        ("u", True, 30, 3 * copies, 2, at(3), 3 * copies, 2, 7 * copies),
+    ]
+
+
+def test_profiles_shuffle_no_row_per_page_or_category_of_ordinary_users(spark, like_a_cluster):
+    pairs = [(str(uid), str(item)) for uid in range(100) for item in range(40)]
+    orders = [(uid, "1", item) for uid, item in pairs]
+    found = profiles(spark, [("0", 30)], orders, [click(uid, item, 0) for uid, item in pairs])
+    assert shuffled_rows(found) < len(pairs) / 4
+
+
+def test_the_profile_table_is_written_by_sorting_and_the_session_is_left_as_it_was(
+    spark, odd_tables, monkeypatch, capsys
+):
+    monkeypatch.setattr(audience, "write_new", lambda rows, _: rows.explain())
+    audience.user_activity_profile(spark, odd_tables)
+    plan = capsys.readouterr().out
+    assert "SortAggregate" in plan and "ObjectHashAggregate" not in plan and "Join" not in plan
+    assert spark.conf.get("spark.sql.execution.useObjectHashAggregateExec") == "true"
